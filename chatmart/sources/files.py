@@ -1,0 +1,44 @@
+"""The few file operations that DataFrames lack, on whichever file system holds the path."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below `folder`, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a new folder below `parent` that is removed again when the application ends."""
+    path = join(parent, f"{name}-{uuid.uuid4().hex}")
+    make_folder(spark, path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name in one step, so that no reader sees half of it."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

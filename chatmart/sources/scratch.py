@@ -1,0 +1,56 @@
+"""Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+What is kept there survives the loss of any executor.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chatmart.sources import files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="chatmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder. It lasts until the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, for several uses or a stable one."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: slower to write, cheaper to use again.
+
+    Readers fetch only their columns, and the planner sees the true size instead of an estimate
+    that compounds with every pass of an iterative job.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "stage")
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,17 @@
+"""Plain SQL statements of what the queries return, for DuckDB.
+
+They state each result in the simplest way, with no thought for scale. The tests compare every
+query with its statement.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """The statement in the `sql` folder of the query's package, or None if it has none."""
+    package = query.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
