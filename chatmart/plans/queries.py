@@ -82,7 +82,9 @@ def warehouse_refresh(
     """Continue from the last checkpoint with the landed export, and return all messages after it."""
     warehouse, landing = _warehouse_and_export(Dataset(spark, data_dir))
     refresh_warehouse(warehouse, landing, latest)
-    messages = _messages_with_reactions(warehouse).selectExpr("*", "member_id AS author_id")
+    reactions = warehouse.read(schemas.REACTIONS).distinct()
+    messages = with_reaction_count(warehouse.read(schemas.MESSAGES), reactions)
+    messages = messages.selectExpr("*", "member_id AS author_id")
     return conform(messages, warehouse.read(schemas.MEMBERS), "member_id").select(
         "channel_id", "author_id", "epoch_ts", "member_id", "text", "reactions"
     )
@@ -178,18 +180,18 @@ def load_reactions_incremental(
     data = Dataset(spark, data_dir)
     warehouse = _history_copy(data)
     load = history.load_incremental(warehouse, data.pages(schemas.HISTORY), latest)
-    added = load.new_reactions.selectExpr(*REACTION_KEY, "true AS added")
-    reactions = warehouse.read(schemas.REACTIONS).join(added, list(REACTION_KEY), "left")
+    reactions = (
+        warehouse.read(schemas.REACTIONS)
+        .selectExpr(*REACTION_KEY, "false AS added")
+        .union(load.new_reactions.selectExpr(*REACTION_KEY, "true"))
+        .groupBy(*REACTION_KEY)
+        .agg(F.expr("bool_or(added) AS is_new"))
+    )
     messages = warehouse.read(schemas.MESSAGES).selectExpr(
         "message_id", "channel_id", "member_id AS author_id", "epoch_ts"
     )
-    return lookup(reactions, messages, "message_id", "inner").selectExpr(
-        "channel_id",
-        "author_id",
-        "epoch_ts",
-        "reaction_name",
-        "member_id",
-        "added IS NOT NULL AS is_new",
+    return lookup(reactions, messages, "message_id", "inner").select(
+        "channel_id", "author_id", "epoch_ts", "reaction_name", "member_id", "is_new"
     )
 
 

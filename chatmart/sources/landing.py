@@ -117,6 +117,11 @@ def parse_pages(checked: DataFrame, endpoint: Endpoint, export_id: int = 0) -> D
     )
 
 
+def endpoint_pages(lines: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The pages of one endpoint among the lines of all, as a table or as a stream."""
+    return parse_pages(check_lines(lines.where(f"folder = '{endpoint.name}'")), endpoint)
+
+
 def read_pages(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFrame:
     """Every landed response of an endpoint, failed ones included, as one table."""
     return parse_pages(check_lines(read_lines(spark, landing, endpoint)), endpoint)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatmart import schemas
@@ -14,13 +14,14 @@ from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_month
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.directory import merge_members
-from chatmart.plans.history import MessageMerge, landed_messages
+from chatmart.plans.history import MessageMerge, landed_messages, merge_history
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
 from chatmart.sources.dataset import Dataset
+from chatmart.sources.landing import endpoint_pages
 from chatmart.sources.routing import route_lines
 from chatmart.sources.scratch import checkpoint
 from chatmart.sources.tables import Table, in_months, months_of, within_months
-from chatmart.streaming.feeds import for_each_batch
+from chatmart.streaming.feeds import drain, for_each_batch, watch
 from chatmart.warehouse.store import Warehouse
 
 _LATE_REACTION_KEY = ("channel_id", "author_id", "epoch_ts", "reaction_name", "member_id")
@@ -32,17 +33,34 @@ LATE_REACTIONS = TableSpec(
 )
 
 
-def history_writer(
-    pages: DataFrame, warehouse: Warehouse, with_reactions: bool = True
-) -> DataStreamWriter:
-    """Merge a stream of history pages into the message table and then the reaction table."""
+def _months_touched(copies: DataFrame) -> Column:
+    return in_months(months_of(with_month(copies)))
+
+
+def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Merge a stream of history pages into messages and reactions, and report what is faulty."""
+
+    def merge_batch(batch: DataFrame) -> None:
+        batch = checkpoint(batch)
+        scope = _months_touched(flatten_messages(succeeded(batch), content=()))
+        merge_history(warehouse, batch, select=lambda copies: copies, scope=scope)
+
+    return for_each_batch(pages, merge_batch)
+
+
+def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
+    """Merge the wrapped history lines that landed anywhere below a folder since the last call."""
+    warehouse.require_initialised()
+    pages = endpoint_pages(watch(warehouse.spark, landing, schemas.LANDED_LINES), schemas.HISTORY)
+    drain(history_writer(pages, warehouse), stream_checkpoint)
+
+
+def message_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Merge a stream of history pages into the message table alone."""
 
     def merge_batch(batch: DataFrame) -> None:
         copies, _ = landed_messages(batch, warehouse.read(schemas.CHANNELS))
-        merge = MessageMerge(warehouse, copies, in_months(months_of(with_month(copies))))
-        merge.write_messages()
-        if with_reactions:
-            warehouse.table(schemas.REACTIONS).append(merge.new_reactions())
+        MessageMerge(warehouse, copies, _months_touched(copies)).write_messages()
 
     return for_each_batch(pages, merge_batch)
 

@@ -30,7 +30,7 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table after every history page has been merged into it as it landed."""
     data = Dataset(spark, data_dir)
     warehouse = working_copy(data, schemas.MESSAGES, schemas.CHANNELS)
-    writer = partial(loads.history_writer, warehouse=warehouse, with_reactions=False)
+    writer = partial(loads.message_writer, warehouse=warehouse)
     backfill(data.pages(HISTORY), HISTORY.pages, writer)
     return warehouse.read(schemas.MESSAGES).select(*schemas.MESSAGE_KEY, "text", "fetch_seq")
 

@@ -17,7 +17,7 @@ from chatmart.operators.merge import upsert_members
 from chatmart.operators.responses import succeeded
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.jdbc import Database
-from chatmart.sources.landing import check_lines, parse_pages
+from chatmart.sources.landing import endpoint_pages
 from chatmart.warehouse import dimensions, views
 from chatmart.warehouse.export import export_tables
 from chatmart.warehouse.store import working_copy
@@ -47,8 +47,7 @@ def dim_reaction_received(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member view as it stands once the landed user directory is merged in."""
     data = Dataset(spark, data_dir)
-    lines = data.landed_lines.where(f"folder = '{schemas.MEMBER_LIST.name}'")
-    pages = succeeded(parse_pages(check_lines(lines), schemas.MEMBER_LIST))
+    pages = succeeded(endpoint_pages(data.landed_lines, schemas.MEMBER_LIST))
     return views.dim_member(upsert_members(data.members, flatten_members(pages)))
 
 
