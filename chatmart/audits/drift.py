@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import DAY, epoch_value, is_valid_epoch
+from chatmart.functions.epochs import HOUR, epoch_value, is_valid_epoch
 from chatmart.operators import flatten
 from chatmart.operators.joins import lookup
 from chatmart.operators.merge import differences, latest_per_key
 from chatmart.operators.responses import newest_complete_export, pages_of_export, succeeded
 from chatmart.operators.sequences import with_previous, with_running_total
-from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, REACTION_KEY
-from chatmart.sources.scratch import checkpoint
+from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_MATCH, REACTION_KEY
+from chatmart.sources.scratch import checkpoint, stage
 
 TRACKED_ATTRIBUTES = ("name", "real_name", "time_zone", "is_admin", "is_deleted")
 
@@ -24,8 +24,8 @@ def missed_reactions(pages: DataFrame, messages: DataFrame, reactions: DataFrame
     """How the reactions on each stored message's newest copy differ from the stored ones."""
     copies = flatten.flatten_messages(succeeded(pages), ["reactions"]).drop("export_id")
     newest = checkpoint(
-        latest_per_key(copies, MESSAGE_KEY)
-        .join(messages.select("message_id", *MESSAGE_KEY), list(MESSAGE_KEY))
+        latest_per_key(copies, MESSAGE_MATCH)
+        .join(messages.select("message_id", *MESSAGE_KEY), MESSAGE_MATCH)
         .select("message_id", "reactions")
     )
     shown = flatten.explode_reactions(newest, ["message_id"]).toDF(*REACTION_KEY)
@@ -34,21 +34,20 @@ def missed_reactions(pages: DataFrame, messages: DataFrame, reactions: DataFrame
 
 
 def edit_history(pages: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each copy of a message whose text differs from the version before it, the stored row first."""
-    copies = (
-        flatten.flatten_messages(succeeded(pages), ["text"])
-        .where(is_valid_epoch())
-        .select(*MESSAGE_KEY, *ARRIVAL_ORDER, "text")
-        .distinct()
-    )
-    refetched = flatten.flatten_messages(succeeded(pages), []).select(*MESSAGE_KEY).distinct()
-    stored = messages.selectExpr(*MESSAGE_KEY, "coalesce(text, '') AS text").join(
-        refetched, list(MESSAGE_KEY), "left_semi"
-    )
+    """Each copy of a message whose text differs from the version before it, the stored row first.
+
+    Few messages are ever edited. A first pass finds them by shuffling hashes alone, so that only
+    their texts have to be put in order.
+    """
+    copies = flatten.flatten_messages(succeeded(pages), ["text"]).where(is_valid_epoch())
+    stored = messages.selectExpr(*MESSAGE_KEY, "coalesce(text, '') AS text")
     # A stored row has no `fetch_seq` here, and null sorts first.
-    versions = copies.unionByName(stored, allowMissingColumns=True).withColumn(
-        "chunk", F.expr(f"fetch_seq DIV {_RESPONSES_PER_CHUNK}")
+    everything = copies.unionByName(stored, allowMissingColumns=True).withColumns(
+        {"message": F.xxhash64(*MESSAGE_KEY), "chunk": F.expr(f"fetch_seq DIV {_RESPONSES_PER_CHUNK}")}
     )
+    varies = F.expr("min(xxhash64(text)) != max(xxhash64(text)) AS varies")
+    edited = stage(everything.groupBy("message").agg(varies).where("varies").select("message"))
+    versions = lookup(everything, edited, "message", "left_semi").distinct()
     compared = with_previous(versions, MESSAGE_KEY, "chunk", ARRIVAL_ORDER, ["text"])
     edits = checkpoint(compared.where("text != previous.text"))
     return with_running_total(edits, MESSAGE_KEY, "chunk", ARRIVAL_ORDER, "1").selectExpr(
@@ -68,7 +67,7 @@ def vanished_messages(pages: DataFrame, messages: DataFrame) -> DataFrame:
     """
     walk = ["channel_id", "export_id"]
     items = flatten.flatten_history_items(succeeded(pages))
-    spans = (
+    spans = checkpoint(
         items.withColumn("time", epoch_value())
         .groupBy(*walk, "fetch_seq")
         .agg(F.expr("min(time) AS opens"), F.expr("max(time) AS closes"))
@@ -76,20 +75,17 @@ def vanished_messages(pages: DataFrame, messages: DataFrame) -> DataFrame:
     )
     reach = spans.groupBy(*walk).agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes"))
     stored = messages.select("message_id", *MESSAGE_KEY).withColumn("time", epoch_value())
-    shown = items.select("export_id", *MESSAGE_KEY).distinct()
-    unseen = (
-        lookup(stored, reach, "channel_id", "inner")
-        .where("time > opens AND time < closes")
-        .join(shown, shown.columns, "left_anti")
-        .selectExpr(*walk, "time", "0 AS step", "message_id", "epoch_ts")
+    reached = lookup(stored, reach, "channel_id", "inner").where("time > opens AND time < closes")
+    shown = items.select(*MESSAGE_MATCH, "export_id").distinct()
+    unseen = reached.join(shown, shown.columns, "left_anti").selectExpr(
+        *walk, "time", "0 AS step", "message_id", "epoch_ts"
     )
     ends = spans.selectExpr(*walk, "stack(2, opens, 1, closes, -1) AS (time, step)")
-    events = checkpoint(
-        unseen.unionByName(ends, allowMissingColumns=True).selectExpr("*", f"time DIV {DAY} AS day")
-    )
+    events = unseen.unionByName(ends, allowMissingColumns=True)
+    events = stage(events.selectExpr("*", f"time DIV {HOUR} AS hour"))
     # At equal times a span closes before the message and opens after it: its ends are outside.
     return (
-        with_running_total(events, walk, "day", ["time", "step"], "step")
+        with_running_total(events, walk, "hour", ["time", "step"], "step")
         .where("step = 0 AND running_total > 0")
         .groupBy("message_id", "channel_id", "epoch_ts")
         .agg(F.expr("min(export_id) AS first_missing_export"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # `<@ID>` and `<@ID|label>` mention a member; links and channels use angle brackets too.
@@ -21,9 +21,33 @@ def mentioned_ids(text: str = "text") -> Column:
     return F.expr(f"regexp_extract_all({text}, r'{_MENTION}', 1)")
 
 
+def _without_markup(text: str) -> str:
+    return f"IF(contains({text}, '<'), regexp_replace({text}, r'{_MARKUP}', ' '), {text})"
+
+
+def _letter_runs(text: str) -> str:
+    return f"regexp_extract_all({text}, r'{_WORD}', 0)"
+
+
 def words(text: str = "text") -> Column:
     """The runs of Unicode letters outside markup, in their original case."""
-    return F.expr(f"regexp_extract_all(regexp_replace({text}, r'{_MARKUP}', ' '), r'{_WORD}', 0)")
+    return F.expr(_letter_runs(_without_markup(text)))
+
+
+def word_counts(messages: DataFrame, *keys: str) -> DataFrame:
+    """The `uses` of each lower-cased `word` in all texts, by `keys`.
+
+    Splitting at spaces is far cheaper than matching letters, so the pieces are counted first and
+    only each distinct piece is then taken apart.
+    """
+    return (
+        messages.selectExpr(*keys, f"explode(split({_without_markup('text')}, ' ')) AS piece")
+        .groupBy(*keys, "piece")
+        .agg(F.expr("count(*) AS uses"))
+        .selectExpr(*keys, "uses", f"explode({_letter_runs('piece')}) AS word")
+        .groupBy(*keys, F.expr("lower(word) AS word"))
+        .agg(F.expr("sum(uses) AS uses"))
+    )
 
 
 def utf16_length(text: str) -> Column:

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.sources.scratch import checkpoint
 
-_ITERATIONS = 20
 # The ridge penalty is this over the number of examples, so it fades as evidence grows.
 _PRIOR_STRENGTH = 20.0
 
@@ -20,15 +18,21 @@ _PRIOR_STRENGTH = 20.0
 def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Learn the Boolean `label` of the examples, and add its predicted `probability` to `rows`.
 
-    Unless the examples show both outcomes, every row gets their smoothed share of positives.
+    Features are expected on a scale of about one. Examples that agree to the first decimal are
+    learned from as one weighted row, so the optimizer's passes do not grow with the data. Unless
+    the examples show both outcomes, every row gets their smoothed share of positives.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    examples = checkpoint(assembler.transform(examples).selectExpr("_features", "INT(label) AS label"))
-    total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    point = F.array(*(F.expr(f"rint(10 * DOUBLE({name})) / 10") for name in features))
+    cells = checkpoint(
+        examples.groupBy(point.alias("point"), F.expr("INT(label) AS label"))
+        .agg(F.expr("count(*) AS weight"))
+        .select(array_to_vector("point").alias("features"), "label", "weight")
+    )
+    total, positive = (n or 0 for n in cells.selectExpr("sum(weight)", "sum(weight * label)").first())
     if positive in (0, total):
         return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-    model = LogisticRegression(
-        featuresCol="_features", maxIter=_ITERATIONS, regParam=_PRIOR_STRENGTH / total, tol=1e-4
-    ).fit(examples)
-    scored = model.transform(assembler.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    learner = LogisticRegression(weightCol="weight", regParam=_PRIOR_STRENGTH / total, tol=1e-4)
+    model = learner.fit(cells)
+    terms = (f"{w!r}D * DOUBLE({name})" for w, name in zip(model.coefficients.toArray().tolist(), features))
+    odds = " + ".join([f"{model.intercept!r}D", *terms])
+    return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({odds})))"))

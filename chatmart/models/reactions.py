@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import midnight, timed
-from chatmart.functions.text import words
+from chatmart.functions.text import word_counts, words
 from chatmart.models.classifier import with_probability
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_reaction_count
-from chatmart.sources.scratch import stage
+from chatmart.sources.scratch import checkpoint, stage
 from chatmart.warehouse.views import with_author_kind
 
 # An author's or channel's record counts as much as the overall rate after this many messages.
 _PRIOR_MESSAGES = 30
-# The model uses the words, at most this many, whose rate differs by three standard errors.
-_VOCABULARY_SIZE = 500
-_FEATURES = ("author_odds", "channel_odds", "log_length", "is_blank", "is_bot", "telling_words")
+_VOCABULARY_SIZE = 1_000
+_FEATURES = ("author_odds", "channel_odds", "log_length", "is_blank", "is_bot", "lively", "dull")
 
 
-def _with_odds(
-    posts: DataFrame, history: DataFrame, key: str, rate: float, name: str
-) -> DataFrame:
+def _with_odds(posts: DataFrame, history: DataFrame, key: str, rate: float, name: str) -> DataFrame:
     """Add the smoothed log odds of a reaction for the post's `key`.
 
     A post in the history is left out of its own odds, or the model would learn to overtrust them.
@@ -33,49 +29,61 @@ def _with_odds(
     records = history.groupBy(key).agg(
         F.expr("count_if(label) AS hits"), F.expr("count_if(NOT label) AS misses")
     )
-    hits = f"coalesce(hits, 0) - INT(is_history AND label) + {_PRIOR_MESSAGES * rate}"
-    misses = f"coalesce(misses, 0) - INT(is_history AND NOT label) + {_PRIOR_MESSAGES * (1 - rate)}"
-    return lookup(posts, records, key).selectExpr(*posts.columns, f"ln(({hits}) / ({misses})) AS {name}")
+    hits = f"coalesce(hits, 0) - INT(is_history AND label) + {_PRIOR_MESSAGES * rate}D"
+    misses = f"coalesce(misses, 0) - INT(is_history AND NOT label) + {_PRIOR_MESSAGES * (1 - rate)}D"
+    odds = f"ln(({hits}) / ({misses})) AS {name}"
+    return lookup(posts, records, key).selectExpr(*posts.columns, odds)
+
 
+def _telling_words(history: DataFrame) -> tuple[list[str], list[str]]:
+    """The words that come with reactions more often than words at large, and those that do less.
 
-def _telling_words(history: DataFrame, rate: float) -> list[str]:
-    surprise = f"abs(count_if(label) - {rate} * count(*)) / sqrt({rate * (1 - rate)} * count(*))"
+    A word's rate must differ by a quarter and by four standard errors.
+    """
+    counts = checkpoint(word_counts(history, "label"))
+    rate = counts.selectExpr("(sum(IF(label, uses, 0)) + 1) / (sum(uses) + 2)").first()[0] or 0.5
     ranked = (
-        history.selectExpr("explode(words) AS word", "label")
-        .groupBy("word")
-        .agg(F.expr(f"{surprise} AS surprise"), F.expr("count(*) AS messages"))
-        .where(f"surprise > 3 AND messages >= {_PRIOR_MESSAGES}")
+        counts.groupBy("word")
+        .agg(F.expr("sum(uses) AS uses"), F.expr(f"sum(IF(label, uses, 0)) / sum(uses) - {rate}D AS lift"))
+        .withColumn("surprise", F.expr(f"abs(lift) * sqrt(uses / {rate * (1 - rate)}D)"))
+        .where(f"abs(lift) > {rate / 4}D AND surprise > 4 AND uses >= {_PRIOR_MESSAGES}")
         .orderBy(F.desc("surprise"), "word")
     )
-    return [row.word for row in ranked.limit(_VOCABULARY_SIZE).collect()]
+    telling = ranked.limit(_VOCABULARY_SIZE).collect()
+    return [r.word for r in telling if r.lift > 0], [r.word for r in telling if r.lift < 0]
+
+
+def _uses_any(vocabulary: list[str]) -> Column:
+    if not vocabulary:
+        return F.lit(False)
+    return F.exists(words("coalesce(text, '')"), lambda word: F.lower(word).isin(vocabulary))
 
 
 def reaction_chances(
     messages: DataFrame, reactions: DataFrame, members: DataFrame, cut: date
 ) -> DataFrame:
     """Learn from the messages before `cut`, and score those from it on."""
-    posts = stage(
-        with_author_kind(with_reaction_count(timed(messages), reactions), members)
-        .withColumn("words", F.array_distinct(words("lower(coalesce(text, ''))")))
-        .selectExpr(
-            "message_id",
-            "member_id",
-            "channel_id",
-            "words",
-            "ln(1 + coalesce(length(text), 0)) AS log_length",
-            "coalesce(text, '') = '' AS is_blank",
-            "author_kind = 'bot' AS is_bot",
-            f"second < {midnight(cut)} AS is_history",
-            "reactions > 0 AS label",
-        )
+
+    def labelled(posts: DataFrame) -> DataFrame:
+        return with_reaction_count(posts, reactions).selectExpr("*", "reactions > 0 AS label")
+
+    texts = timed(messages).selectExpr("*", f"second < {midnight(cut)} AS is_history")
+    lively, dull = _telling_words(labelled(texts.where("is_history")))
+    measured = texts.select(
+        "message_id",
+        "member_id",
+        "channel_id",
+        "is_history",
+        F.expr("ln(1 + coalesce(length(text), 0)) AS log_length"),
+        F.expr("coalesce(text, '') = '' AS is_blank"),
+        _uses_any(lively).alias("lively"),
+        _uses_any(dull).alias("dull"),
     )
+    posts = with_author_kind(labelled(measured), members)
+    posts = stage(posts.selectExpr("*", "author_kind = 'bot' AS is_bot"))
     history = posts.where("is_history")
     rate = history.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
-    # A vocabulary may not be empty, and no word is ''.
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        _telling_words(history, rate) or [""], "words", "telling_words"
-    )
-    described = _with_odds(vectorizer.transform(posts), history, "member_id", rate, "author_odds")
-    described = _with_odds(described, history, "channel_id", rate, "channel_odds")
-    scored = with_probability(described.where("NOT is_history"), described.where("is_history"), _FEATURES)
+    posts = _with_odds(posts, history, "member_id", rate, "author_odds")
+    posts = _with_odds(posts, history, "channel_id", rate, "channel_odds")
+    scored = with_probability(posts.where("NOT is_history"), posts.where("is_history"), _FEATURES)
     return scored.selectExpr("message_id", "label AS has_reaction", "probability")

@@ -10,45 +10,38 @@ from chatmart.operators.joins import lookup
 from chatmart.operators.merge import absent_from
 from chatmart.operators.messages import with_month
 from chatmart.operators.numbering import number_rows
-from chatmart.schemas import MESSAGE_KEY, REACTION_KEY
+from chatmart.schemas import MESSAGE_KEY, MESSAGE_MATCH, REACTION_KEY
 
 _FIRST_SEEN = "min(struct(fetch_seq, item_index)) AS first_seen"
 
 
 def greatest_message_id(messages: DataFrame, reactions: DataFrame) -> int:
     """The greatest id in use, or 0. Reactions count, lest a new message inherit orphaned ones."""
-    ids = messages.select("message_id").union(reactions.select("message_id"))
-    return ids.agg(F.max("message_id")).first()[0] or 0
+    greatest = messages.selectExpr("max(message_id)").union(reactions.selectExpr("max(message_id)"))
+    return max((row[0] for row in greatest.collect() if row[0] is not None), default=0)
 
 
-def _with_ids(messages: DataFrame, last_id: int) -> DataFrame:
-    """Keep each `stored_id`; number the messages without one from `last_id` by `first_seen`."""
-    new_ones_first = [F.expr("stored_id IS NOT NULL"), "first_seen.fetch_seq", "first_seen.item_index"]
-    return (
-        number_rows(messages, new_ones_first, "message_id")
-        .withColumn("message_id", F.expr(f"coalesce(stored_id, message_id + {last_id})"))
-        .drop("first_seen")
-    )
-
+def _number_new_ones(messages: DataFrame) -> DataFrame:
+    new_ones_first = F.expr("stored_id IS NOT NULL")
+    order = [new_ones_first, "first_seen.fetch_seq", "first_seen.item_index"]
+    return number_rows(messages, order, "place").drop("first_seen")
 
-def assign_message_ids(copies: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
-    """One row for each landed message with its `message_id` and, if it is known, `stored_id`.
 
-    New ids continue from `last_id` without gaps, in order of first appearance.
-    """
-    landed = copies.groupBy(*MESSAGE_KEY).agg(F.expr(_FIRST_SEEN))
+def number_messages(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each landed message with its `stored_id`, or else its `place` in order of first appearance."""
+    landed = copies.groupBy(*MESSAGE_MATCH).agg(F.expr(_FIRST_SEEN))
     known = stored.selectExpr(*MESSAGE_KEY, "message_id AS stored_id")
-    return _with_ids(landed.join(known, list(MESSAGE_KEY), "left"), last_id)
+    return _number_new_ones(landed.join(known, MESSAGE_MATCH, "left"))
 
 
-def message_changes(copies: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
-    """One row for each landed message, as the message table should hold it.
+def message_changes(copies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like `number_messages`, and with what the message table should hold for each message.
 
-    Beside the table's columns come `action` (`inserted`, `updated` or `unchanged`),
-    `first_export`, and `is_newer`: whether the newest copy postdates the stored row and so has
-    to be written. The result is checkpointed, so it outlives a rewrite of `stored`.
+    Beside `text`, `fetch_seq` and `month_key` come `action` (`inserted`, `updated` or
+    `unchanged`), `first_export`, and `is_newer`: whether the newest copy postdates the stored row
+    and so has to be written. The result is staged, so it outlives a rewrite of `stored`.
     """
-    landed = copies.groupBy(*MESSAGE_KEY).agg(
+    landed = copies.groupBy(*MESSAGE_MATCH).agg(
         F.expr("max(struct(fetch_seq, item_index, text)) AS newest"),
         F.expr(_FIRST_SEEN),
         F.expr("min(export_id) AS first_export"),
@@ -57,7 +50,7 @@ def message_changes(copies: DataFrame, stored: DataFrame, last_id: int) -> DataF
         *MESSAGE_KEY, "message_id AS stored_id", "text AS stored_text", "fetch_seq AS stored_seq"
     )
     compared = (
-        landed.join(known, list(MESSAGE_KEY), "left")
+        landed.join(known, MESSAGE_MATCH, "left")
         .withColumn("is_newer", F.expr("stored_seq IS NULL OR newest.fetch_seq > stored_seq"))
         .selectExpr(
             *MESSAGE_KEY,
@@ -72,14 +65,21 @@ def message_changes(copies: DataFrame, stored: DataFrame, last_id: int) -> DataF
             "stored_id",
         )
     )
-    return with_month(_with_ids(compared, last_id).drop("stored_id"))
+    return _number_new_ones(with_month(compared))
+
+
+def with_message_id(numbered: DataFrame, last_id: int) -> DataFrame:
+    """Known messages keep their id; the ids of new ones continue from `last_id` without gaps."""
+    message_id = F.expr(f"coalesce(stored_id, place + {last_id})")
+    return numbered.withColumn("message_id", message_id).drop("place")
 
 
 def upsert_messages(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored messages with the changed ones replaced and the new ones added."""
-    replaced = changes.where("action != 'inserted'").select("message_id")
+    pending = changes.where("is_newer")
+    replaced = pending.where("action != 'inserted'").select("message_id")
     kept = stored.join(replaced, "message_id", "left_anti")
-    return kept.unionByName(changes.select(*stored.columns))
+    return kept.unionByName(pending.select(*stored.columns))
 
 
 def new_reactions(copies: DataFrame, changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Graph algorithms as joins and aggregations over a table of edges (`source`, `target`).
 
 No node's neighbours are ever gathered in one place, and lineage is cut in the shared folder as
-the algorithms go, so a lost executor costs one pass at most.
+the algorithms go, so a lost executor costs a few passes at most.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 from chatmart.operators.joins import lookup
 from chatmart.sources.scratch import checkpoint, stage
 
+# A node with more edges than this would hold up the task that joins them.
+HUB_EDGES = 50_000
+
 _STEPS_PER_BLEND = 10
 _MAX_BLENDS = 100
 _MAX_LAYERS_IN_PLAN = 16
+_PASSES_IN_PLAN = 3
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,6 +37,20 @@ def _send(edges: DataFrame, values: DataFrame) -> DataFrame:
     return lookup(edges, values.withColumnRenamed("node", "source"), "source", "inner")
 
 
+def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`_send` for many passes in one plan, which share a single shuffle of the edges.
+
+    Where no node has very many edges, the values also stay in the partitions in which the last
+    pass summed them, and a pass costs one shuffle. Otherwise the hot nodes have to be split.
+    """
+    degrees = edges.groupBy("source").count()
+    if degrees.where(f"count > {HUB_EDGES}").isEmpty():
+        return lambda values: edges.join(
+            values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source"
+        )
+    return partial(_send, edges)
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank `score` of each `node`. Scores add up to 1.
 
@@ -48,11 +67,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .union(nodes.selectExpr("node", "node", "NULL"))
     )
     scores = links.where("share IS NULL").selectExpr("source AS node", "1D AS s0")
+    send = _sender(links)
     for _ in range(_MAX_BLENDS):
         for step in range(1, _STEPS_PER_BLEND + 1):
             earlier = (F.expr(f"max(IF(share IS NULL, s{k}, NULL)) AS s{k}") for k in range(step))
             inflow = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
-            scores = _send(links, scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
+            scores = send(scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
         scores, miss = _blend(checkpoint(scores), _STEPS_PER_BLEND)
         if miss <= tolerance:
             total = scores.agg(F.sum("s0")).first()[0] or 1.0
@@ -151,9 +171,12 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 def heaviest_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The `label` that reaches each target `node` with the most `weight`; the least one on a tie."""
+    return _count_votes(_send(edges, labels))
+
+
+def _count_votes(votes: DataFrame) -> DataFrame:
     return (
-        _send(edges, labels)
-        .groupBy("target", "label")
+        votes.groupBy("target", "label")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy(F.expr("target AS node"))
         .agg(F.expr("min(struct(-weight, label)).label AS label"))
@@ -169,6 +192,9 @@ def propagate_labels(edges: DataFrame, passes: int) -> DataFrame:
     loops = edges.groupBy("source").agg(F.expr("source AS target"), F.expr("max(weight) AS weight"))
     links = stage(edges.unionByName(loops))
     labels = links.where("source = target").selectExpr("source AS node", "source AS label")
-    for _ in range(passes):
-        labels = checkpoint(heaviest_label(links, labels))
+    send = _sender(links)
+    for done in range(1, passes + 1):
+        labels = _count_votes(send(labels))
+        if done == passes or done % _PASSES_IN_PLAN == 0:
+            labels = checkpoint(labels)
     return labels

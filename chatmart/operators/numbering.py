@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.sources.scratch import checkpoint
+from chatmart.sources.scratch import stage
 
 # `monotonically_increasing_id` holds the row's place within its partition in this many low bits.
 _ROW_BITS = 33
@@ -17,10 +17,10 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows 1, 2, 3 and so on by `order`, in the column `name`.
 
-    The rows are cut into ranges, counted off within each range and checkpointed, so that a lost
+    The rows are cut into ranges, counted off within each range and staged, so that a lost
     executor cannot renumber them. Only one count for each range is collected.
     """
-    placed = checkpoint(
+    placed = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())

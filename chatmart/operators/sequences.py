@@ -21,7 +21,7 @@ def with_previous(
     `order` must leave no ties within a group.
     """
     previous = F.lag(F.struct(*values))
-    in_chunk = Window.partitionBy(*group, chunk).orderBy(*order)
+    in_chunk = Window.partitionBy(chunk, *group).orderBy(*order)
     in_group = Window.partitionBy(*group).orderBy(*order)
     linked = rows.withColumns(
         {"previous": previous.over(in_chunk), "_followed": F.lead(F.lit(True)).over(in_chunk)}
@@ -39,7 +39,7 @@ def with_running_total(
     rows: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str
 ) -> DataFrame:
     """Add `running_total`: the sum of the expression `value` up to and including each row."""
-    keys = [*group, chunk]
+    keys = [chunk, *group]
     earlier_chunks = (
         Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -1,83 +1,65 @@
-"""Stretches of activity that are separated by silence.
+"""Stretches of activity that are separated by more than `gap` seconds of silence.
 
-Messages are first cut into fragments within each key and UTC day, so that a hot key spreads over
-as many tasks as it has days. Only the fragments close to midnight, at most two for a key and
-day, are then chained along the key.
+Messages in the same slot of `gap` seconds always share a session. So they are first summed by
+slot, which needs no order and happens before the shuffle, and only the slots are put in order.
+However hot a key is, it has no more than 17,568 half-hour slots a year.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from chatmart.functions.epochs import DAY
+from chatmart.operators.joins import lookup
 
 DEFAULT_GAP = 1_800
 
 
-def _near_midnight(gap: int) -> str:
-    return f"(started % {DAY} < {gap} OR ended % {DAY} >= {DAY - gap})"
+def _with_slot(messages: DataFrame, gap: int) -> DataFrame:
+    return messages.selectExpr("*", f"second DIV {gap} AS slot")
 
 
-def _chain(
-    spans: DataFrame, ordered: WindowSpec, first: str, last: str, gap: int, name: str
-) -> DataFrame:
-    """Give each span, as `name`, the first second of the unbroken run that it belongs to."""
-    return (
-        spans.withColumn("_before", F.lag(last).over(ordered))
-        .withColumn(name, F.expr(f"max(IF({first} - _before <= {gap}, NULL, {first}))").over(ordered))
-        .drop("_before")
+def _with_session_start(slots: DataFrame, key: str, gap: int) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy("started")
+    latest_opening = F.expr(f"max(IF(started - _before <= {gap}, NULL, started))").over(in_order)
+    return slots.withColumn("_before", F.lag("ended").over(in_order)).withColumn(
+        "_session", latest_opening
     )
 
 
-def _with_fragment_start(messages: DataFrame, key: str, gap: int) -> DataFrame:
-    in_day = Window.partitionBy(key, "day").orderBy("second")
-    return _chain(messages, in_day, "second", "second", gap, "started")
-
-
-def _with_session_start(fragments: DataFrame, key: str, gap: int) -> DataFrame:
-    along_key = Window.partitionBy(key).orderBy("started")
-    return _chain(fragments.where(_near_midnight(gap)), along_key, "started", "ended", gap, "_start")
-
-
-def daily_fragments(messages: DataFrame, key: str, gap: int = DEFAULT_GAP) -> DataFrame:
-    """The sessions within each `day`, with their `started` and `ended` seconds and `messages`."""
+def busy_slots(messages: DataFrame, *keys: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """Each slot with a message: its number of `messages` and the seconds it `started` and `ended`."""
     return (
-        _with_fragment_start(messages, key, gap)
-        .groupBy(key, "day", "started")
-        .agg(F.expr("max(second) AS ended"), F.expr("count(*) AS messages"))
+        _with_slot(messages, gap)
+        .groupBy(*keys, "slot")
+        .agg(
+            F.expr("min(second) AS started"),
+            F.expr("max(second) AS ended"),
+            F.expr("count(*) AS messages"),
+        )
     )
 
 
-def join_fragments(fragments: DataFrame, key: str, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Whole sessions from daily fragments: those that run past midnight become one."""
-    joined = (
-        _with_session_start(fragments, key, gap)
-        .groupBy(key, F.expr("_start AS started"))
+def join_slots(slots: DataFrame, key: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """The sessions of each key, from its busy slots."""
+    return (
+        _with_session_start(slots, key, gap)
+        .groupBy(key, F.expr("_session AS started"))
         .agg(F.expr("max(ended) AS ended"), F.expr("sum(messages) AS messages"))
     )
-    return fragments.where(f"NOT {_near_midnight(gap)}").select(*joined.columns).union(joined)
 
 
 def sessions_with_participants(
     messages: DataFrame, key: str, participant: str, gap: int = DEFAULT_GAP
 ) -> DataFrame:
-    """Whole sessions, with the exact number of distinct values of `participant` other than null."""
-    fragment = [key, "day", "started"]
-    totals = [F.expr("max(ended) AS ended"), F.expr("sum(messages) AS messages")]
-    voices = (
-        _with_fragment_start(messages, key, gap)
-        .groupBy(*fragment, participant)
-        .agg(F.expr("max(second) AS ended"), F.expr("count(*) AS messages"))
-    )
-    fragments = voices.groupBy(*fragment).agg(
-        *totals, F.expr(f"count({participant}) AS participants")
-    )
-    chained = _with_session_start(fragments, key, gap).select(*fragment, "_start")
-    joined = (
-        voices.join(chained, fragment)
-        .groupBy(key, F.expr("_start AS started"))
-        .agg(*totals, F.expr(f"count(DISTINCT {participant}) AS participants"))
+    """The sessions of each key, with the exact number of distinct participants other than null."""
+    slots = _with_session_start(busy_slots(messages, key, gap=gap), key, gap)
+    return (
+        lookup(_with_slot(messages, gap), slots.select(key, "slot", "_session"), [key, "slot"])
+        .groupBy(key, F.expr("_session AS started"))
+        .agg(
+            F.expr("max(second) AS ended"),
+            F.expr("count(*) AS messages"),
+            F.expr(f"count(DISTINCT {participant}) AS participants"),
+        )
     )
-    return fragments.where(f"NOT {_near_midnight(gap)}").select(*joined.columns).union(joined)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chatmart import schemas
 from chatmart.functions.epochs import epoch_of, epoch_value
 from chatmart.operators.messages import in_window
-from chatmart.plans.history import merge_history
+from chatmart.plans.history import HistoryMerge
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
 from chatmart.session import run_together
 from chatmart.sources.tables import literal_rows
@@ -62,8 +62,8 @@ def load_exports(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     spark = warehouse.spark
     windows, message_count = run_together(
         spark,
-        lambda: export_windows(pages, last_checkpoint(warehouse.read(schemas.LOAD_LOG))),
-        warehouse.read(schemas.MESSAGES).count,
+        lambda: export_windows(pages, last_checkpoint(warehouse.load_log)),
+        warehouse.messages.count,
     )
     bounds = F.broadcast(literal_rows(spark, _WINDOW, windows))
     time = epoch_value()
@@ -74,8 +74,9 @@ def load_exports(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
     oldest = min((window.oldest for window in windows), default=0)
     latest = max((window.latest for window in windows), default=0)
-    load = merge_history(warehouse, pages, in_own_window, in_window(oldest, latest, monthly=True))
-    inserted = load.changes.where("action = 'inserted'").groupBy("first_export").count()
+    merge = HistoryMerge(warehouse, pages, in_window(oldest, latest, monthly=True), in_own_window)
+    merge.write()
+    inserted = merge.changes.where("action = 'inserted'").groupBy("first_export").count()
     clean_bounds = [window.latest for window in windows if not window.failed_pages]
     inserted_by_export, _ = run_together(
         spark, lambda: dict(inserted.collect()), lambda: record_checkpoints(warehouse, *clean_bounds)

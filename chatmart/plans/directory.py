@@ -7,6 +7,7 @@ is gone, so only a listing without any failed page may replace them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from chatmart.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Step = Callable[[Warehouse, DataFrame], None]
+
 
 def merge_members(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert the listed users into the member table and keep its `Unknown` row."""
@@ -74,14 +77,14 @@ def replace_stars(warehouse: Warehouse, pages: DataFrame) -> None:
     A member without one keeps their earlier stars and does not hold up anyone else.
     """
     stars = warehouse.table(schemas.STARS)
-    pages = responses.scope_to_known(pages, warehouse.read(schemas.MEMBERS), "member_id")
-    listed = responses.newest_complete_exports(pages, "member_id").select("member_id")
-    kept = lookup(stars.read(), listed, "member_id", "left_anti")
-    fresh = flatten.flatten_stars(responses.once(responses.newest_listings(pages, "member_id")))
+    exports = responses.newest_complete_exports(pages, "member_id")
+    exports = responses.scope_to_known(exports, warehouse.members, "member_id")
+    kept = lookup(stars.read(), exports.select("member_id"), "member_id", "left_anti")
+    fresh = flatten.flatten_stars(responses.once(lookup(pages, exports, exports.columns, "left_semi")))
     stars.replace(kept.unionByName(fresh.select(*kept.columns)))
 
 
-def load_listing(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, *steps) -> None:
+def load_listing(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, *steps: Step) -> None:
     """Run some of the steps above on an endpoint's pages, and report the failed pages meanwhile."""
     run_together(
         warehouse.spark,

@@ -7,147 +7,122 @@ and both merges are idempotent. A load that stops anywhere can simply be run aga
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
-from chatmart.functions.epochs import Epoch
-from chatmart.operators.changes import (
-    greatest_message_id,
-    message_changes,
-    new_reactions,
-    upsert_messages,
-)
+from chatmart.functions.epochs import Epoch, is_valid_epoch
+from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
 from chatmart.operators.messages import in_window, repair_text
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.failures import report_failures
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
-from chatmart.schemas import TableSpec
 from chatmart.session import run_together
 from chatmart.sources.scratch import checkpoint
 from chatmart.sources.tables import in_months
 from chatmart.warehouse.store import Warehouse
 
-# Called with each table once it is written. By raising, it stops the load between two writes.
-Progress = Callable[[TableSpec], None]
 
+class HistoryMerge:
+    """The merge of history pages into a warehouse, worked out but not yet written.
 
-@dataclass(frozen=True)
-class HistoryLoad:
-    """What a load did.
+    Only the good pages of known channels count; failed pages and faulty messages are reported
+    right away. `select` picks the message copies to merge. `scope` filters the stored messages
+    and must keep at least those that have such a copy.
 
-    `changes` has a row for each landed message, with its `action`. The inserted ones got ids
-    above `last_stored_id`.
+    `changes` then has a row for each merged message, with its `action`. The inserted ones get
+    the ids that follow `last_stored_id`.
     """
 
-    changes: DataFrame
-    new_reactions: DataFrame
-    last_stored_id: int
-    any_page_failed: bool
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        pages: DataFrame,
+        scope: Column,
+        select: Callable[[DataFrame], DataFrame] = lambda copies: copies,
+    ):
+        self.warehouse = warehouse
+        good = scope_to_known(succeeded(pages), warehouse.channels, "channel_id")
+        accepted, faults = repair_text(flatten_messages(good, ["text"]))
+        self._reacted = select(flatten_messages(good, ["reactions"]).where(is_valid_epoch()))
+        self._stored, self._stored_reactions = warehouse.messages, warehouse.reactions
+        numbered, self.last_stored_id, self.any_page_failed, _ = run_together(
+            warehouse.spark,
+            lambda: changes.message_changes(select(accepted), self._stored.where(scope)),
+            lambda: changes.greatest_message_id(self._stored, self._stored_reactions),
+            lambda: report_failures(warehouse, schemas.HISTORY, pages),
+            lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(faults),
+        )
+        self.changes = changes.with_message_id(numbered, self.last_stored_id)
+        overwrites = F.expr("bool_or(is_newer AND action != 'inserted')")
+        self._overwrites_by_month = dict(self.changes.groupBy("month_key").agg(overwrites).collect())
+
+    @cached_property
+    def new_reactions(self) -> DataFrame:
+        """The reactions that this merge adds."""
+        stored = self._stored_reactions.where(in_months(self._overwrites_by_month))
+        return checkpoint(changes.new_reactions(self._reacted, self.changes, stored))
+
+    def write_messages(self) -> None:
+        """Rewrite the months in which a stored row changes, and append to those that only grow."""
+        rewritten = [month for month, overwrites in self._overwrites_by_month.items() if overwrites]
+        merged = changes.upsert_messages(self._stored.where(in_months(rewritten)), self.changes)
+        self.warehouse.table(schemas.MESSAGES).merge_months(merged, rewritten)
 
+    def write_reactions(self) -> None:
+        """Append the new reactions. Their messages must have been written."""
+        self.warehouse.table(schemas.REACTIONS).append(self.new_reactions)
 
-def landed_messages(pages: DataFrame, channels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted message copies on the good pages of known channels, and their faults."""
-    return repair_text(flatten_messages(scope_to_known(succeeded(pages), channels, "channel_id")))
+    def write(self) -> None:
+        run_together(self.warehouse.spark, self.write_messages, lambda: self.new_reactions)
+        self.write_reactions()
 
 
-class MessageMerge:
-    """The merge of message copies into a warehouse, worked out but not yet written.
+class IncrementalLoad(HistoryMerge):
+    """The merge of every channel's history from the last checkpoint up to `latest`.
 
-    `scope` is a filter on the stored messages that keeps at least those with a landed copy.
+    `latest` is the time up to which landing is complete. `lookback` starts the window that many
+    seconds earlier, to pick up late edits and reactions.
     """
 
-    def __init__(self, warehouse: Warehouse, copies: DataFrame, scope: Column):
-        self._copies = copies
-        self._messages = warehouse.table(schemas.MESSAGES)
-        self._stored = self._messages.read()
-        self._stored_reactions = warehouse.read(schemas.REACTIONS)
-        self.last_stored_id = greatest_message_id(self._stored, self._stored_reactions)
-        self.changes = message_changes(copies, self._stored.where(scope), self.last_stored_id)
-        self._months = (
-            self.changes.groupBy("month_key")
-            .agg(
-                F.expr("bool_or(is_newer) AS any_write"),
-                F.expr("bool_or(is_newer AND action != 'inserted') AS any_overwrite"),
-            )
-            .collect()
+    def __init__(self, warehouse: Warehouse, pages: DataFrame, latest: Epoch, lookback: int = 0):
+        self.oldest, self.latest = last_checkpoint(warehouse.load_log) - lookback, latest
+        super().__init__(
+            warehouse,
+            pages,
+            scope=in_window(self.oldest, latest, monthly=True),
+            select=lambda copies: copies.where(in_window(self.oldest, latest)),
         )
 
-    def write_messages(self) -> None:
-        """Rewrite the months in which a stored row changes; append to those that only grow."""
-        rewritten = [month.month_key for month in self._months if month.any_overwrite]
-        grown = [m.month_key for m in self._months if m.any_write and not m.any_overwrite]
-        pending = self.changes.where("is_newer")
-        if rewritten:
-            months = in_months(rewritten)
-            merged = upsert_messages(self._stored.where(months), pending.where(months))
-            self._messages.replace_months(merged)
-        if grown:
-            self._messages.append(pending.where(in_months(grown)))
+    def write_checkpoint(self) -> None:
+        """Log the upper bound, unless a page failed: the next load must then cover it again."""
+        if not self.any_page_failed:
+            record_checkpoints(self.warehouse, self.latest)
 
-    def new_reactions(self) -> DataFrame:
-        """The reactions to append once the messages are written."""
-        stored = self._stored_reactions.where(in_months(m.month_key for m in self._months))
-        return checkpoint(new_reactions(self._copies, self.changes, stored))
-
-
-def merge_history(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    select: Callable[[DataFrame], DataFrame],
-    scope: Column,
-    on_written: Progress | None = None,
-) -> HistoryLoad:
-    """Merge the landed copies that `select` keeps, and report failed pages and faulty messages."""
-    notify = on_written or (lambda table: None)
-    accepted, faults = landed_messages(pages, warehouse.read(schemas.CHANNELS))
-    merge, any_page_failed, _ = run_together(
-        warehouse.spark,
-        lambda: MessageMerge(warehouse, select(accepted), scope),
-        lambda: report_failures(warehouse, schemas.HISTORY, pages),
-        lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(faults),
-    )
-    _, reactions = run_together(warehouse.spark, merge.write_messages, merge.new_reactions)
-    notify(schemas.MESSAGES)
-    warehouse.table(schemas.REACTIONS).append(reactions)
-    notify(schemas.REACTIONS)
-    return HistoryLoad(merge.changes, reactions, merge.last_stored_id, any_page_failed)
+    def write(self) -> None:
+        super().write()
+        self.write_checkpoint()
 
 
 def load_incremental(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    latest: Epoch,
-    lookback: int = 0,
-    on_written: Progress | None = None,
-) -> HistoryLoad:
-    """Load every channel's history from the last checkpoint up to `latest`.
-
-    `latest` is the time up to which landing is complete. `lookback` starts the window that many
-    seconds earlier, to pick up late edits and reactions. A failed page holds the checkpoint
-    back, so that the next load covers its stretch again.
-    """
-    oldest = last_checkpoint(warehouse.read(schemas.LOAD_LOG)) - lookback
-    load = merge_history(
-        warehouse,
-        pages,
-        select=lambda copies: copies.where(in_window(oldest, latest)),
-        scope=in_window(oldest, latest, monthly=True),
-        on_written=on_written,
-    )
-    if not load.any_page_failed:
-        record_checkpoints(warehouse, latest)
+    warehouse: Warehouse, pages: DataFrame, latest: Epoch, lookback: int = 0
+) -> IncrementalLoad:
+    """Work out an incremental load and write it."""
+    load = IncrementalLoad(warehouse, pages, latest, lookback)
+    load.write()
     return load
 
 
-def reprocess(warehouse: Warehouse, pages: DataFrame, latest: Epoch) -> HistoryLoad:
-    """Discard messages, reactions and the log, and load history from its beginning.
-
-    The log is emptied first, so that a load which follows a stop also starts from the beginning.
-    """
+def discard_history(warehouse: Warehouse) -> None:
+    """Empty the log, then reactions and messages, so that any later load starts from the beginning."""
     for spec in (schemas.LOAD_LOG, schemas.REACTIONS, schemas.MESSAGES):
         warehouse.table(spec).clear()
+
+
+def reprocess(warehouse: Warehouse, pages: DataFrame, latest: Epoch) -> IncrementalLoad:
+    """Rebuild messages and reactions from the landed pages alone."""
+    discard_history(warehouse)
     return load_incremental(warehouse, pages, latest)

@@ -5,8 +5,6 @@ The dataset itself never changes, so they show what a load would do to it.
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +22,16 @@ from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines
 from chatmart.sources.scratch import scratch_folder
-from chatmart.sources.tables import write_table
-from chatmart.warehouse.store import Warehouse, working_copy
+from chatmart.sources.tables import Table, write_table
+from chatmart.warehouse.store import Warehouse
 from chatmart.warehouse.views import channel_names, conform
+from chatmart.warehouse.working_copy import WorkingCopy
 
 # Default upper bounds of a load: 2016-07-28 for `landed_lines`, 2017-01-01 for `history_pages`.
 LINES_COMPLETE_UNTIL = 1_469_664_000
 PAGES_COMPLETE_UNTIL = 1_483_228_800
 
 
-class _LoadStopped(Exception):
-    """Ends a load between two of its writes."""
-
-
 def _landed_export(data: Dataset) -> str:
     landing = scratch_folder(data.spark, "landing")
     land_lines(data.landed_lines, landing)
@@ -44,35 +39,35 @@ def _landed_export(data: Dataset) -> str:
 
 
 def _warehouse_and_export(data: Dataset) -> tuple[Warehouse, str]:
-    warehouse = working_copy(data)
-    _, landing = run_together(
-        data.spark, lambda: warehouse.initialise(contents=data), lambda: _landed_export(data)
+    warehouse = WorkingCopy(data)
+    landing, _ = run_together(
+        data.spark,
+        lambda: _landed_export(data),
+        lambda: warehouse.initialise(specs=warehouse.missing_tables()),
     )
     return warehouse, landing
 
 
-def _history_copy(data: Dataset) -> Warehouse:
-    tables = (schemas.MESSAGES, schemas.REACTIONS, schemas.CHANNELS, schemas.LOAD_LOG)
-    return working_copy(data, *tables)
-
-
-def _load_listing(data: Dataset, endpoint: Endpoint, step, *tables: TableSpec) -> Warehouse:
-    warehouse = working_copy(data, *tables)
+def _load_listing(data: Dataset, endpoint: Endpoint, step: directory.Step) -> Warehouse:
+    warehouse = WorkingCopy(data)
     directory.load_listing(warehouse, endpoint, data.pages(endpoint), step)
     return warehouse
 
 
+def _incremental_load(data: Dataset, latest: Epoch, lookback: int = 0) -> history.IncrementalLoad:
+    return history.IncrementalLoad(WorkingCopy(data), data.pages(schemas.HISTORY), latest, lookback)
+
+
 def _messages_with_reactions(warehouse: Warehouse) -> DataFrame:
-    return with_reaction_count(warehouse.read(schemas.MESSAGES), warehouse.read(schemas.REACTIONS))
+    return with_reaction_count(warehouse.messages, warehouse.reactions)
 
 
 def warehouse_init_and_load(
     spark: SparkSession, data_dir: str, latest: Epoch = LINES_COMPLETE_UNTIL
 ) -> DataFrame:
     """Create a warehouse, load the landed export into it, and count the rows of its tables."""
-    data = Dataset(spark, data_dir)
-    warehouse = working_copy(data)
-    refresh_warehouse(warehouse, _landed_export(data), latest, initialise=True)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    refresh_warehouse(warehouse, _landed_export(Dataset(spark, data_dir)), latest, initialise=True)
     return warehouse.row_counts()
 
 
@@ -82,10 +77,10 @@ def warehouse_refresh(
     """Continue from the last checkpoint with the landed export, and return all messages after it."""
     warehouse, landing = _warehouse_and_export(Dataset(spark, data_dir))
     refresh_warehouse(warehouse, landing, latest)
-    reactions = warehouse.read(schemas.REACTIONS).distinct()
-    messages = with_reaction_count(warehouse.read(schemas.MESSAGES), reactions)
+    reactions = warehouse.reactions.distinct()
+    messages = with_reaction_count(warehouse.messages, reactions)
     messages = messages.selectExpr("*", "member_id AS author_id")
-    return conform(messages, warehouse.read(schemas.MEMBERS), "member_id").select(
+    return conform(messages, warehouse.members, "member_id").select(
         "channel_id", "author_id", "epoch_ts", "member_id", "text", "reactions"
     )
 
@@ -105,29 +100,29 @@ def warehouse_reprocess(
             F.expr("sum(reactions) AS reactions"),
         )
     )
-    channels = channel_names(warehouse.read(schemas.CHANNELS)).where(f"channel_id != '{UNKNOWN}'")
+    channels = channel_names(warehouse.channels).where(f"channel_id != '{UNKNOWN}'")
     return channels.join(totals, "channel_id", "left").fillna(0)
 
 
 def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table after the landed user directory is merged into it."""
     data = Dataset(spark, data_dir)
-    loaded = _load_listing(data, schemas.MEMBER_LIST, directory.merge_members, schemas.MEMBERS)
-    return loaded.read(schemas.MEMBERS).drop("fetch_seq")
+    loaded = _load_listing(data, schemas.MEMBER_LIST, directory.merge_members)
+    return loaded.members.drop("fetch_seq")
 
 
 def load_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel table after the landed channel directory is merged into it."""
     data = Dataset(spark, data_dir)
-    loaded = _load_listing(data, schemas.CHANNEL_LIST, directory.merge_channels, schemas.CHANNELS)
-    return loaded.read(schemas.CHANNELS).drop("fetch_seq")
+    loaded = _load_listing(data, schemas.CHANNEL_LIST, directory.merge_channels)
+    return loaded.channels.drop("fetch_seq")
 
 
 def load_channel_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memberships after the newest complete channel listing has replaced them."""
-    data, table = Dataset(spark, data_dir), schemas.CHANNEL_MEMBERS
-    loaded = _load_listing(data, schemas.CHANNEL_LIST, directory.replace_channel_members, table)
-    return loaded.read(table)
+    data = Dataset(spark, data_dir)
+    loaded = _load_listing(data, schemas.CHANNEL_LIST, directory.replace_channel_members)
+    return loaded.channel_members
 
 
 def load_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +148,7 @@ def load_group_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known member's starred channels and messages, from their newest complete listing."""
     data = Dataset(spark, data_dir)
-    tables = filter(data.has, (schemas.MEMBERS, schemas.STARS))
-    loaded = _load_listing(data, schemas.STAR_LIST, directory.replace_stars, *tables)
+    loaded = _load_listing(data, schemas.STAR_LIST, directory.replace_stars)
     return loaded.read(schemas.STARS)
 
 
@@ -162,10 +156,10 @@ def load_messages_incremental(
     spark: SparkSession, data_dir: str, latest: Epoch = PAGES_COMPLETE_UNTIL
 ) -> DataFrame:
     """The message table after an incremental load, with the id that each row had before it."""
-    data = Dataset(spark, data_dir)
-    warehouse = _history_copy(data)
-    load = history.load_incremental(warehouse, data.pages(schemas.HISTORY), latest)
-    return warehouse.read(schemas.MESSAGES).selectExpr(
+    load = _incremental_load(Dataset(spark, data_dir), latest)
+    load.write_messages()
+    load.write_checkpoint()
+    return load.warehouse.messages.selectExpr(
         *MESSAGE_KEY,
         "text",
         f"IF(message_id <= {load.last_stored_id}, message_id, NULL) AS stored_id",
@@ -177,17 +171,15 @@ def load_reactions_incremental(
     spark: SparkSession, data_dir: str, latest: Epoch = PAGES_COMPLETE_UNTIL
 ) -> DataFrame:
     """The reactions after an incremental load, each with its message and whether it is new."""
-    data = Dataset(spark, data_dir)
-    warehouse = _history_copy(data)
-    load = history.load_incremental(warehouse, data.pages(schemas.HISTORY), latest)
+    load = _incremental_load(Dataset(spark, data_dir), latest)
+    load.write()
     reactions = (
-        warehouse.read(schemas.REACTIONS)
-        .selectExpr(*REACTION_KEY, "false AS added")
+        load.warehouse.reactions.selectExpr(*REACTION_KEY, "false AS added")
         .union(load.new_reactions.selectExpr(*REACTION_KEY, "true"))
         .groupBy(*REACTION_KEY)
         .agg(F.expr("bool_or(added) AS is_new"))
     )
-    messages = warehouse.read(schemas.MESSAGES).selectExpr(
+    messages = load.warehouse.messages.selectExpr(
         "message_id", "channel_id", "member_id AS author_id", "epoch_ts"
     )
     return lookup(reactions, messages, "message_id", "inner").select(
@@ -202,9 +194,8 @@ def load_history_lookback(
     lookback: int = 30 * DAY,
 ) -> DataFrame:
     """Load from before the checkpoint to catch late edits and reactions; say what each message got."""
-    data = Dataset(spark, data_dir)
-    pages = data.pages(schemas.HISTORY)
-    load = history.load_incremental(_history_copy(data), pages, latest, lookback)
+    load = _incremental_load(Dataset(spark, data_dir), latest, lookback)
+    load.write()
     return with_reaction_count(load.changes, load.new_reactions).selectExpr(
         *MESSAGE_KEY, "text", "action", "reactions AS new_reactions"
     )
@@ -215,7 +206,7 @@ def reprocess_history(
 ) -> DataFrame:
     """Rebuild messages and reactions from all landed history, and return the messages."""
     data = Dataset(spark, data_dir)
-    warehouse = working_copy(data, schemas.CHANNELS)
+    warehouse = WorkingCopy(data)
     history.reprocess(warehouse, data.pages(schemas.HISTORY), latest)
     messages = with_epoch_keys(_messages_with_reactions(warehouse), "epoch_ts")
     return messages.select(*MESSAGE_KEY, "text", "date_key", "reactions")
@@ -226,18 +217,11 @@ def load_restart_after_stop(
 ) -> DataFrame:
     """A recovery drill: stop a load after its message write, run it again, and count by channel."""
     data = Dataset(spark, data_dir)
-    root, pages = _history_copy(data).root, data.pages(schemas.HISTORY)
-
-    def stop_after_messages(written: TableSpec) -> None:
-        if written is schemas.MESSAGES:
-            raise _LoadStopped
-
-    with suppress(_LoadStopped):
-        history.load_incremental(Warehouse(spark, root), pages, latest, on_written=stop_after_messages)
-    restarted = Warehouse(spark, root)
-    history.load_incremental(restarted, pages, latest)
+    warehouse, pages = WorkingCopy(data), data.pages(schemas.HISTORY)
+    history.IncrementalLoad(warehouse, pages, latest).write_messages()
+    history.load_incremental(warehouse, pages, latest)
     return (
-        _messages_with_reactions(restarted)
+        _messages_with_reactions(warehouse)
         .groupBy("channel_id")
         .agg(F.expr("count(*) AS messages"), F.expr("sum(reactions) AS reactions"))
     )
@@ -246,15 +230,19 @@ def load_restart_after_stop(
 def load_exports_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all landed exports; only those without failures advance the checkpoint."""
     data = Dataset(spark, data_dir)
-    return catch_up.load_exports(_history_copy(data), data.pages(schemas.HISTORY))
+    return catch_up.load_exports(WorkingCopy(data), data.pages(schemas.HISTORY))
 
 
 def assign_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of each landed message: its stored one, or the next free one in order of arrival."""
     data = Dataset(spark, data_dir)
     copies = flatten_messages(succeeded(data.pages(schemas.HISTORY)), content=())
-    last_id = changes.greatest_message_id(data.messages, data.reactions)
-    ids = changes.assign_message_ids(copies.where(is_valid_epoch()), data.messages, last_id)
+    numbered, last_id = run_together(
+        spark,
+        lambda: changes.number_messages(copies.where(is_valid_epoch()), data.messages),
+        lambda: changes.greatest_message_id(data.messages, data.reactions),
+    )
+    ids = changes.with_message_id(numbered, last_id)
     return ids.selectExpr(*MESSAGE_KEY, "message_id", "stored_id IS NULL AS is_new")
 
 
@@ -264,7 +252,7 @@ def repair_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = succeeded(data.pages(schemas.HISTORY))
     accepted, _ = repair_text(flatten_messages(once(pages)))
     _, faults = repair_text(flatten_messages(pages, content=["text"]))
-    report = working_copy(data).table(schemas.MESSAGE_FAULTS)
+    report = Table(spark, scratch_folder(spark, "faults"), schemas.MESSAGE_FAULTS)
     run_together(
         spark,
         lambda: write_table(accepted, scratch_folder(spark, "accepted-messages"), "append"),

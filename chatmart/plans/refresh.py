@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from chatmart import schemas
 from chatmart.functions.epochs import Epoch
-from chatmart.plans import directory, history
-from chatmart.plans.history import HistoryLoad
-from chatmart.schemas import Endpoint
+from chatmart.plans import directory
+from chatmart.plans.history import IncrementalLoad, discard_history
+from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, GROUP_LIST, HISTORY, MEMBER_LIST, STAR_LIST
 from chatmart.session import run_together
-from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import read_pages
-from chatmart.sources.scratch import checkpoint
+from chatmart.sources.scratch import stage
 from chatmart.warehouse.store import Warehouse
 from chatmart.warehouse.views import register_views
 
@@ -28,7 +24,7 @@ def refresh_warehouse(
     reprocess: bool = False,
     lookback: int = 0,
     extend_calendar: bool = False,
-) -> HistoryLoad:
+) -> IncrementalLoad:
     """Load members, channels, groups and stars, then history up to `latest`, then the checkpoint.
 
     `initialise` first creates the warehouse, replacing any earlier one. `reprocess` keeps members
@@ -39,35 +35,32 @@ def refresh_warehouse(
     if not initialise:
         warehouse.require_initialised()
 
-    # Every step below reads its pages more than once, so the JSON is parsed once, up front. An
+    # Every step reads its pages more than once, so the JSON is parsed once, up front. An
     # unreadable landing folder thereby stops the job before anything is replaced.
-    def parse(endpoint: Endpoint) -> tuple[str, DataFrame]:
-        return endpoint.name, checkpoint(read_pages(spark, landing, endpoint))
-
-    pages = dict(run_together(spark, *(partial(parse, e) for e in schemas.ENDPOINTS)))
+    parsed = run_together(spark, *(partial(stage, read_pages(spark, landing, e)) for e in ENDPOINTS))
+    pages = dict(zip(ENDPOINTS, parsed))
+    load = {e: partial(directory.load_listing, warehouse, e, pages[e]) for e in ENDPOINTS}
     if initialise:
         warehouse.initialise(overwrite=True)
 
-    def load(endpoint: Endpoint, *steps) -> None:
-        directory.load_listing(warehouse, endpoint, pages[endpoint.name], *steps)
+    def members_then_stars() -> None:
+        load[MEMBER_LIST](directory.merge_members)
+        load[STAR_LIST](directory.replace_stars)
 
-    def load_members_then_their_stars() -> None:
-        load(schemas.MEMBER_LIST, directory.merge_members)
-        load(schemas.STAR_LIST, directory.replace_stars)
+    def channels_then_history_plan() -> IncrementalLoad:
+        load[CHANNEL_LIST](directory.merge_channels, directory.replace_channel_members)
+        if reprocess:
+            discard_history(warehouse)
+        return IncrementalLoad(warehouse, pages[HISTORY], latest, lookback)
 
-    run_together(
+    history, _, _ = run_together(
         spark,
-        load_members_then_their_stars,
-        partial(
-            load, schemas.CHANNEL_LIST, directory.merge_channels, directory.replace_channel_members
-        ),
-        partial(load, schemas.GROUP_LIST, directory.replace_user_groups),
+        channels_then_history_plan,
+        members_then_stars,
+        partial(load[GROUP_LIST], directory.replace_user_groups),
     )
-    if reprocess:
-        loaded = history.reprocess(warehouse, pages[schemas.HISTORY.name], latest)
-    else:
-        loaded = history.load_incremental(warehouse, pages[schemas.HISTORY.name], latest, lookback)
     if extend_calendar:
-        warehouse.extend_calendar(loaded.changes)
-    register_views(Dataset(spark, warehouse.root))
-    return loaded
+        warehouse.extend_calendar(history.changes)
+    history.write()
+    register_views(warehouse)
+    return history

@@ -34,11 +34,12 @@ def conversation_sessions(messages: DataFrame, gap: int = DEFAULT_GAP) -> DataFr
 
 def reply_times(messages: DataFrame) -> DataFrame:
     """How long it takes in each channel until someone else writes, with exact quantiles."""
-    posts = authored(timed(messages)).select(
-        "channel_id", "day", epoch_value().alias("time"), "message_id", "member_id", "second"
+    posts = authored(timed(messages)).withColumns(
+        {"time": epoch_value(), "hour": F.expr(f"second DIV {HOUR}")}
     )
+    order = ["time", "message_id"]
     replies = (
-        with_previous(posts, ["channel_id"], "day", ["time", "message_id"], ["member_id", "second"])
+        with_previous(posts, ["channel_id"], "hour", order, ["member_id", "second"])
         .where("member_id != previous.member_id")
         .selectExpr("channel_id", "second - previous.second AS delay")
     )

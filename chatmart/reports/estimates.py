@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import month_key, timed
-from chatmart.functions.text import words
+from chatmart.functions.text import word_counts
 from chatmart.operators.messages import authored
 from chatmart.schemas import TableSpec
 from chatmart.sources.scratch import checkpoint
@@ -83,12 +83,8 @@ def frequent_words(messages: DataFrame, min_share: float = 0.0015) -> DataFrame:
     The counts are exact. Every task sums its own words before the shuffle, which then spreads
     over the vocabulary, whereas a year's sketches would all have to be merged by one task.
     """
-    counts = checkpoint(
-        timed(messages)
-        .select(F.expr("year(day) AS year"), F.explode(words()).alias("word"))
-        .groupBy("year", F.expr("lower(word) AS word"))
-        .agg(F.expr("count(*) AS count_estimate"))
-    )
+    yearly = timed(messages).selectExpr("year(day) AS year", "text")
+    counts = checkpoint(word_counts(yearly, "year").withColumnRenamed("uses", "count_estimate"))
     one_row_a_year = counts.groupBy("year").agg(F.expr("sum(count_estimate) AS total_words"))
     with_totals = counts.join(F.broadcast(one_row_a_year), "year")
     return with_totals.where(f"count_estimate > {min_share} * total_words")

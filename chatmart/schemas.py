@@ -11,6 +11,9 @@ from dataclasses import dataclass, field
 UNKNOWN = "Unknown"
 
 MESSAGE_KEY = ("channel_id", "member_id", "epoch_ts")
+# The same key in the order to group and join by. Spark sorts on the first bytes of the first
+# column before it compares whole rows, and a hot channel would make those all alike.
+MESSAGE_MATCH = ["epoch_ts", "channel_id", "member_id"]
 REACTION_KEY = ("message_id", "reaction_name", "member_id")
 
 # Where an entry stands among all landed responses. Of several copies, the last one wins.
@@ -27,7 +30,7 @@ def typed(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Columns and layout of a table. A monthly table has one folder per `month_key` (yyyymm)."""
 
@@ -42,7 +45,7 @@ class TableSpec:
         return f"{self.prefix}{self.name}.parquet"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Endpoint:
     """One kind of request to the chat service.
 

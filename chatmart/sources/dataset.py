@@ -16,17 +16,17 @@ class Dataset:
     A warehouse root has the same layout, so every report runs on one as it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = folder
+        self.root = root
 
     def has(self, spec: TableSpec) -> bool:
-        return files.exists(self.spark, files.join(self.folder, spec.folder))
+        return files.exists(self.spark, files.join(self.root, spec.folder))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The declared columns, and `month_key` as well where the table lies in monthly folders."""
         reader = self.spark.read.schema(schemas.ddl(spec.columns))
-        return reader.parquet(files.join(self.folder, spec.folder)).drop(WHOLE)
+        return reader.parquet(files.join(self.root, spec.folder)).drop(WHOLE)
 
     def pages(self, endpoint: Endpoint) -> DataFrame:
         return self.read(endpoint.pages)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart.operators.merge import absent_from
 from chatmart.schemas import TableSpec, ddl
+from chatmart.session import run_together
 from chatmart.sources import files
 
 MONTH = "month_key"
@@ -94,24 +95,46 @@ class Table:
         stored = self.read() if where is None else self.read().where(where)
         self.append(absent_from(stored, rows, self.spec.key))
 
+    def merge_months(self, rows: DataFrame, replaced: Collection[int]) -> None:
+        """Make `rows` the whole content of the `replaced` months, and append the rest of them.
+
+        `rows` may read those months of this table, and must hold a row for each of them.
+        """
+        if not replaced:
+            self._write(rows, "append")
+            return
+        is_replaced = in_months(replaced)
+        run_together(
+            self.spark,
+            lambda: self._swap(rows.where(is_replaced)),
+            lambda: self._write(rows.where(~is_replaced), "append"),
+        )
+
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in `rows`, which may read this table; others stay."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._swap(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every row. Unless the table is monthly, `rows` may read the table itself."""
-        old_files = [] if self.spec.monthly else self.read().inputFiles()
+        old_files = self._files() if self.exists() and not self.spec.monthly else []
         if not old_files:
             self._write(rows, "overwrite", partitionOverwriteMode="static")
             return
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        if old_files[0] in self.read().inputFiles():
+        self._swap(rows)
+        if old_files[0] in self._files():
             # No rows came, so Spark had no partition to swap in.
             self.clear()
 
     def clear(self) -> None:
         """Leave the table existing and empty."""
-        self._write(no_rows(self.spark, self._columns), "overwrite", partitionOverwriteMode="static")
+        nothing = no_rows(self.spark, self._columns)
+        self._write(nothing, "overwrite", partitionOverwriteMode="static")
+
+    def _files(self) -> list[str]:
+        return self.read().inputFiles()
+
+    def _swap(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         declared = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.columns.items()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatmart import schemas
@@ -14,7 +14,7 @@ from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_month
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.directory import merge_members
-from chatmart.plans.history import MessageMerge, landed_messages, merge_history
+from chatmart.plans.history import HistoryMerge
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import endpoint_pages
@@ -33,19 +33,14 @@ LATE_REACTIONS = TableSpec(
 )
 
 
-def _months_touched(copies: DataFrame) -> Column:
-    return in_months(months_of(with_month(copies)))
+def _merge_of(batch: DataFrame, warehouse: Warehouse) -> HistoryMerge:
+    keys = flatten_messages(succeeded(batch), content=())
+    return HistoryMerge(warehouse, batch, scope=in_months(months_of(with_month(keys))))
 
 
 def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge a stream of history pages into messages and reactions, and report what is faulty."""
-
-    def merge_batch(batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        scope = _months_touched(flatten_messages(succeeded(batch), content=()))
-        merge_history(warehouse, batch, select=lambda copies: copies, scope=scope)
-
-    return for_each_batch(pages, merge_batch)
+    """Merge a stream of history pages into messages and reactions. Each page is parsed once."""
+    return for_each_batch(pages, lambda batch: _merge_of(checkpoint(batch), warehouse).write())
 
 
 def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
@@ -57,12 +52,7 @@ def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -
 
 def message_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge a stream of history pages into the message table alone."""
-
-    def merge_batch(batch: DataFrame) -> None:
-        copies, _ = landed_messages(batch, warehouse.read(schemas.CHANNELS))
-        MessageMerge(warehouse, copies, _months_touched(copies)).write_messages()
-
-    return for_each_batch(pages, merge_batch)
+    return for_each_batch(pages, lambda batch: _merge_of(batch, warehouse).write_messages())
 
 
 def member_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

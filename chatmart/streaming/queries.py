@@ -17,7 +17,7 @@ from chatmart.sources.tables import Table
 from chatmart.streaming import loads, summaries
 from chatmart.streaming.feeds import backfill
 from chatmart.streaming.summaries import DailySummary
-from chatmart.warehouse.store import working_copy
+from chatmart.warehouse.working_copy import WorkingCopy
 
 
 def _summarise(spark: SparkSession, data_dir: str, source: TableSpec, summary: DailySummary) -> str:
@@ -29,10 +29,10 @@ def _summarise(spark: SparkSession, data_dir: str, source: TableSpec, summary: D
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message table after every history page has been merged into it as it landed."""
     data = Dataset(spark, data_dir)
-    warehouse = working_copy(data, schemas.MESSAGES, schemas.CHANNELS)
+    warehouse = WorkingCopy(data)
     writer = partial(loads.message_writer, warehouse=warehouse)
     backfill(data.pages(HISTORY), HISTORY.pages, writer)
-    return warehouse.read(schemas.MESSAGES).select(*schemas.MESSAGE_KEY, "text", "fetch_seq")
+    return warehouse.messages.select(*schemas.MESSAGE_KEY, "text", "fetch_seq")
 
 
 def stream_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def stream_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table after every directory page has been merged into it as it landed."""
     data = Dataset(spark, data_dir)
-    warehouse = working_copy(data)
-    members = warehouse.table(schemas.MEMBERS)
-    members.replace(with_unknown_row(data.members, "member_id"))
+    warehouse = WorkingCopy(data)
     writer = partial(loads.member_writer, warehouse=warehouse)
     backfill(data.pages(MEMBER_LIST), MEMBER_LIST.pages, writer)
-    return members.read().drop("image_url", "is_owner", "is_primary_owner", "is_bot")
+    # Every batch keeps the `Unknown` row, but without any page there is no batch.
+    members = with_unknown_row(warehouse.members, "member_id")
+    return members.drop("image_url", "is_owner", "is_primary_owner", "is_bot")
 
 
 def stream_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_channel_daily_activity(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_member_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's stretches of activity across all channels. A late message may join two."""
-    root = _summarise(spark, data_dir, schemas.MESSAGES, summaries.SESSION_FRAGMENTS)
+    root = _summarise(spark, data_dir, schemas.MESSAGES, summaries.MEMBER_SLOTS)
     return summaries.member_sessions(spark, root)
 
 

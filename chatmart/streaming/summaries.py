@@ -18,7 +18,7 @@ from chatmart.functions.epochs import month_key, timed, utc_timestamp
 from chatmart.operators.flatten import flatten_messages, list_length
 from chatmart.operators.messages import authored
 from chatmart.operators.responses import succeeded
-from chatmart.operators.sessions import daily_fragments, join_fragments
+from chatmart.operators.sessions import busy_slots, join_slots
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
 from chatmart.sources.scratch import checkpoint
 from chatmart.sources.tables import MONTH, Table, in_months
@@ -54,7 +54,8 @@ class DailySummary:
         touched = F.expr(f"day IN ({listed})")
         ledger.append_absent(entries, months & touched)
         recounted = self.count(ledger.read().where(months & touched)).withColumn(MONTH, month_key())
-        totals.replace_months(totals.read().where(months & ~touched).unionByName(recounted))
+        kept = totals.read().where(months & ~touched)
+        totals.replace_months(kept.union(recounted.select(*kept.columns)))
 
 
 def _count_channel_days(messages: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ FETCH_HEALTH = DailySummary(
     count=_count_fetch_windows,
 )
 
-# From messages: each member's sessions within a day. `member_sessions` joins them over midnight.
-SESSION_FRAGMENTS = DailySummary(
+# From messages: the half hours in which each member wrote. `member_sessions` joins them up.
+MEMBER_SLOTS = DailySummary(
     ledger=TableSpec(
         "seen_posts",
         {"message_id": "bigint", "member_id": "string", "second": "bigint", "day": "date"},
@@ -144,18 +145,18 @@ SESSION_FRAGMENTS = DailySummary(
         monthly=True,
     ),
     totals=TableSpec(
-        "session_fragments",
+        "member_slots",
         {"member_id": "string", "day": "date", **typed("bigint", "started", "ended", "messages")},
         monthly=True,
     ),
     entries_of=lambda messages: authored(timed(messages)),
-    count=lambda posts: daily_fragments(posts, "member_id"),
+    count=lambda posts: busy_slots(posts, "member_id", "day"),
 )
 
 
 def member_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each member's whole sessions so far, those that are still open included."""
-    return join_fragments(SESSION_FRAGMENTS.read(spark, root), "member_id").select(
+    return join_slots(MEMBER_SLOTS.read(spark, root), "member_id").select(
         "member_id",
         utc_timestamp("started").alias("started_at"),
         utc_timestamp("ended").alias("ended_at"),

@@ -18,9 +18,11 @@ from chatmart.operators.responses import succeeded
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.jdbc import Database
 from chatmart.sources.landing import endpoint_pages
+from chatmart.sources.scratch import scratch_folder
+from chatmart.sources.tables import Table
 from chatmart.warehouse import dimensions, views
 from chatmart.warehouse.export import export_tables
-from chatmart.warehouse.store import working_copy
+from chatmart.warehouse.store import Warehouse
 
 _MESSAGE_COLUMNS = ("message_id", *schemas.MESSAGE_KEY, "text")
 _FISCAL_COLUMNS = ("fiscal_month", "fiscal_quarter", "fiscal_quarter_name", "fiscal_year")
@@ -64,9 +66,9 @@ def fact_channel_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a calendar in which every message finds its day, and return its plain columns."""
-    data = Dataset(spark, data_dir)
-    dates = working_copy(data).table(schemas.DATES)
-    dates.replace(dimensions.full_calendar(spark, dimensions.years_covering(data.messages)))
+    years = dimensions.years_covering(Dataset(spark, data_dir).messages)
+    dates = Table(spark, scratch_folder(spark, "calendar"), schemas.DATES)
+    dates.replace(dimensions.full_calendar(spark, years))
     return dates.read().drop("holiday_text", *_FISCAL_COLUMNS)
 
 
@@ -124,9 +126,10 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write messages and reactions in monthly folders, and return control totals read from them."""
-    warehouse = working_copy(Dataset(spark, data_dir), schemas.MESSAGES, schemas.REACTIONS)
-    texts = warehouse.read(schemas.MESSAGES).selectExpr("month_key", "true AS is_message", "text")
-    reactions = warehouse.read(schemas.REACTIONS).selectExpr("month_key", "false", "NULL")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.import_tables(Dataset(spark, data_dir), [schemas.MESSAGES, schemas.REACTIONS])
+    texts = warehouse.messages.selectExpr("month_key", "true AS is_message", "text")
+    reactions = warehouse.reactions.selectExpr("month_key", "false", "NULL")
     return (
         texts.union(reactions)
         .groupBy("month_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
@@ -14,8 +14,7 @@ from chatmart.operators.messages import with_message_month, with_month
 from chatmart.schemas import TableSpec
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.scratch import scratch_folder
-from chatmart.sources.tables import Table
+from chatmart.sources.tables import MONTH, Table
 from chatmart.warehouse import dimensions
 from chatmart.warehouse.dimensions import DEFAULT_YEARS
 
@@ -24,12 +23,16 @@ class WarehouseError(RuntimeError):
     """The warehouse is not in the state that the job needs."""
 
 
-class Warehouse:
-    """The tables below `root`. Only one load may write to a warehouse at a time."""
+def rows_to_store(source: Dataset, spec: TableSpec) -> DataFrame:
+    """A dataset's table as a warehouse holds it: messages and reactions are filed by month."""
+    rows = source.read(spec)
+    if not spec.monthly or MONTH in rows.columns:
+        return rows
+    return with_month(rows) if spec is schemas.MESSAGES else with_message_month(rows, source.messages)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+
+class Warehouse(Dataset):
+    """A dataset that loads write to, one load at a time."""
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
@@ -37,23 +40,25 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def missing_tables(self) -> list[TableSpec]:
+        return [spec for spec in schemas.WAREHOUSE_TABLES if not self.has(spec)]
+
     def require_initialised(self) -> None:
-        if missing := [s.name for s in schemas.WAREHOUSE_TABLES if not self.table(s).exists()]:
-            raise WarehouseError(f"{self.root} is not initialised: it lacks {', '.join(missing)}")
+        if missing := ", ".join(spec.name for spec in self.missing_tables()):
+            raise WarehouseError(f"{self.root} is not initialised: it lacks {missing}")
 
     def initialise(
         self,
         years: range = DEFAULT_YEARS,
         fiscal_offset: int = DEFAULT_FISCAL_OFFSET,
         overwrite: bool = False,
-        contents: Dataset | None = None,
+        specs: Sequence[TableSpec] = schemas.WAREHOUSE_TABLES,
     ) -> None:
-        """Generate the calendar and the clock, and create the stage tables.
+        """Create the stage tables empty, and generate the calendar and the clock.
 
-        They start empty, except for those found in `contents`. Earlier tables are replaced only
-        with `overwrite`.
+        Earlier tables are replaced only with `overwrite`.
         """
-        if not overwrite and any(self.table(s).exists() for s in schemas.WAREHOUSE_TABLES):
+        if not overwrite and any(map(self.has, specs)):
             raise WarehouseError(f"{self.root} already holds a warehouse")
 
         def create(spec: TableSpec) -> None:
@@ -61,24 +66,15 @@ class Warehouse:
                 self.table(spec).replace(dimensions.full_calendar(self.spark, years, fiscal_offset))
             elif spec is schemas.TIMES:
                 self.table(spec).replace(dimensions.time_dimension(self.spark))
-            elif contents is not None and contents.has(spec):
-                self._copy(contents, spec)
             else:
                 self.table(spec).clear()
 
-        run_together(self.spark, *(partial(create, spec) for spec in schemas.WAREHOUSE_TABLES))
+        run_together(self.spark, *(partial(create, spec) for spec in specs))
 
     def import_tables(self, source: Dataset, specs: Sequence[TableSpec]) -> None:
-        """Replace tables with those of a dataset, filing messages and reactions by month."""
-        run_together(self.spark, *(partial(self._copy, source, spec) for spec in specs))
-
-    def _copy(self, source: Dataset, spec: TableSpec) -> None:
-        rows = source.read(spec)
-        if spec is schemas.MESSAGES:
-            rows = with_month(rows)
-        elif spec is schemas.REACTIONS:
-            rows = with_message_month(rows, source.messages)
-        self.table(spec).replace(rows)
+        """Replace tables with those of a dataset, to move an existing warehouse here."""
+        copies = (partial(self.table(spec).replace, rows_to_store(source, spec)) for spec in specs)
+        run_together(self.spark, *copies)
 
     def extend_calendar(self, messages: DataFrame) -> None:
         """Add whole years to the calendar until these messages all find their day in it."""
@@ -99,10 +95,3 @@ class Warehouse:
             for spec in schemas.WAREHOUSE_TABLES
         )
         return reduce(DataFrame.union, counts)
-
-
-def working_copy(source: Dataset, *specs: TableSpec) -> Warehouse:
-    """A warehouse in scratch space that starts with copies of these tables, for a load to change."""
-    warehouse = Warehouse(source.spark, scratch_folder(source.spark, "warehouse"))
-    warehouse.import_tables(source, specs)
-    return warehouse

@@ -17,6 +17,7 @@ from chatmart.sources.tables import Table
 from chatmart.streaming import loads, summaries
 from chatmart.streaming.feeds import backfill, drain, watch
 from chatmart.warehouse.store import Warehouse
+from chatmart.warehouse.working_copy import WorkingCopy
 from tests.support import bag, data_files, frame, item, page, rows_of, write_dataset
 
 JANUARY, FEBRUARY, MARCH, AUGUST = "1452000000.1", "1455000000.1", "1458000000.1", "1470200000"
@@ -59,11 +60,11 @@ def pages_of(spark, *pages):
 
 
 def contents(warehouse: Warehouse) -> tuple[Counter, Counter]:
-    return rows_of(warehouse.read(schemas.MESSAGES)), rows_of(warehouse.read(schemas.REACTIONS))
+    return rows_of(warehouse.messages), rows_of(warehouse.reactions)
 
 
 def runs(warehouse: Warehouse) -> Counter:
-    return rows_of(warehouse.read(schemas.LOAD_LOG), "run_id", "high_water")
+    return rows_of(warehouse.load_log, "run_id", "high_water")
 
 
 def test_a_load_touches_only_its_months_and_a_replay_changes_nothing(spark, new_warehouse):
@@ -75,11 +76,11 @@ def test_a_load_touches_only_its_months_and_a_replay_changes_nothing(spark, new_
     assert rows_of(table.read(), "message_id", "text") == bag(
         (5, "old"), (7, "edited"), (10, "two"), (11, "Unknown")
     )
-    assert rows_of(warehouse.read(schemas.REACTIONS)) == bag(
+    assert rows_of(warehouse.reactions) == bag(
         (7, "tada", "U2", 201602), (7, "tada", "", 201602), (10, "eyes", "U2", 201603), (9, "orphan", "U2", 0)
     )
     assert january and january <= data_files(table.path)
-    assert last_checkpoint(warehouse.read(schemas.LOAD_LOG)) == LATEST
+    assert last_checkpoint(warehouse.load_log) == LATEST
 
     before, files = contents(warehouse), data_files(table.path)
     history.load_incremental(warehouse, pages_of(spark, *PAGES), LATEST, lookback=LATEST - CHECKPOINT)
@@ -89,29 +90,38 @@ def test_a_load_touches_only_its_months_and_a_replay_changes_nothing(spark, new_
     )
 
 
-@pytest.mark.parametrize("last_written", [schemas.MESSAGES, schemas.REACTIONS], ids=lambda t: t.name)
-def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, last_written):
-    def stop(written):
-        if written is last_written:
-            raise InterruptedError
-
+@pytest.mark.parametrize("reactions_written", [False, True])
+def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, reactions_written):
     unbroken, stopped, pages = new_warehouse(), new_warehouse(), pages_of(spark, *PAGES)
     history.load_incremental(unbroken, pages, LATEST)
-    with pytest.raises(InterruptedError):
-        history.load_incremental(stopped, pages, LATEST, on_written=stop)
-    assert last_checkpoint(stopped.read(schemas.LOAD_LOG)) == CHECKPOINT
+
+    first_try = history.IncrementalLoad(stopped, pages, LATEST)
+    first_try.write_messages()
+    if reactions_written:
+        first_try.write_reactions()
+    assert last_checkpoint(stopped.load_log) == CHECKPOINT
 
     history.load_incremental(stopped, pages, LATEST)
     assert (contents(stopped), runs(stopped)) == (contents(unbroken), runs(unbroken))
 
 
+def test_a_working_copy_ends_like_a_real_one_and_leaves_its_source(spark, stored, new_warehouse):
+    real, copy, source_files = new_warehouse(), WorkingCopy(stored), data_files(stored.root)
+    for warehouse in (real, copy):
+        history.load_incremental(warehouse, pages_of(spark, *PAGES), LATEST)
+
+    written = Warehouse(spark, copy.root)
+    assert (contents(written), runs(written)) == (contents(real), runs(real))
+    assert data_files(stored.root) == source_files
+
+
 def test_catching_up_equals_one_load_for_each_export(spark, new_warehouse):
     together, in_turn, pages = new_warehouse(), new_warehouse(), pages_of(spark, *PAGES, FAILED_PAGE)
 
     for export in sorted(catch_up.load_exports(together, pages).collect()):
-        assert last_checkpoint(in_turn.read(schemas.LOAD_LOG)) == export.oldest
+        assert last_checkpoint(in_turn.load_log) == export.oldest
         history.load_incremental(in_turn, pages.where(f"export_id = {export.export_id}"), export.latest)
-        assert in_turn.read(schemas.MESSAGES).count() == export.messages_after
+        assert in_turn.messages.count() == export.messages_after
 
     assert (contents(together), runs(together)) == (contents(in_turn), runs(in_turn))
     assert len(runs(together)) == 4
@@ -135,10 +145,10 @@ def test_an_older_page_that_arrives_later_undoes_no_edit(spark, new_warehouse, t
         writer = partial(loads.history_writer, warehouse=warehouse)
         deliver(spark, tmp_path, writer, schemas.HISTORY.pages, arrivals)
 
-    assert rows_of(warehouse.read(schemas.MESSAGES), "text", "fetch_seq") == bag(
+    assert rows_of(warehouse.messages, "text", "fetch_seq") == bag(
         ("edited late", 5), ("edited", 4), ("two", 3), ("Unknown", 3)
     )
-    assert warehouse.read(schemas.REACTIONS).count() == 4
+    assert warehouse.reactions.count() == 4
 
 
 def test_late_reactions_are_added_once_even_if_the_checkpoint_is_lost(spark, stored, tmp_path):

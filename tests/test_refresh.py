@@ -133,7 +133,7 @@ def test_first_load(first_load):
         "dates": 1096,
         "times": 86_400,
     }
-    assert rows_of(first_load.read(schemas.MESSAGES), "message_id", "member_id", "text") == bag(
+    assert rows_of(first_load.messages, "message_id", "member_id", "text") == bag(
         (1, "U1", "it's midnight 新年"), (2, "U9", "bye 2015"), (3, "", "")
     )
     failures = first_load.read(schemas.failed_responses(schemas.STAR_LIST))
@@ -169,7 +169,7 @@ def test_second_load(warehouse, refresh, switches, messages, reactions, runs, ed
 
     assert (counts["messages"], counts["reactions"], counts["load_log"]) == (messages, reactions, runs)
     assert (counts["members"], counts["channel_members"], counts["stars"]) == (4, 3, 2)
-    assert (("happy new year",) in rows_of(warehouse.read(schemas.MESSAGES), "text")) == edited
+    assert (("happy new year",) in rows_of(warehouse.messages, "text")) == edited
 
 
 def test_failures_hold_back_the_checkpoint_and_keep_snapshots(warehouse, refresh):
@@ -183,7 +183,7 @@ def test_failures_hold_back_the_checkpoint_and_keep_snapshots(warehouse, refresh
     assert (counts["messages"], counts["channels"], counts["channel_members"]) == (4, 4, 3)
     assert (counts["user_groups"], counts["group_members"], counts["group_channels"]) == (0, 0, 0)
     assert rows_of(warehouse.read(schemas.STARS), "member_id") == bag(("U1",), ("U1",), ("U2",))
-    assert rows_of(warehouse.read(schemas.LOAD_LOG), "high_water") == bag((Decimal(FIRST_BOUND),))
+    assert rows_of(warehouse.load_log, "high_water") == bag((Decimal(FIRST_BOUND),))
     failures = warehouse.read(schemas.failed_responses(schemas.HISTORY))
     assert rows_of(failures, "error") == bag(("unreadable",))
 
@@ -214,7 +214,7 @@ def test_the_stream_picks_up_late_changes(spark, warehouse, tmp_path):
 
     counts = dict(warehouse.row_counts().collect())
     assert (counts["messages"], counts["reactions"], counts["load_log"]) == (4, 4, 1)
-    assert (1, "happy new year") in rows_of(warehouse.read(schemas.MESSAGES), "message_id", "text")
+    assert (1, "happy new year") in rows_of(warehouse.messages, "message_id", "text")
 
 
 def test_named_queries_and_sql_run_on_a_warehouse(spark, first_load, tmp_path, capsys):
