@@ -20,7 +20,7 @@ from chatmart.sources.tables import write_table
 from chatmart.streaming.loads import follow_landing
 from chatmart.warehouse.export import export_tables
 from chatmart.warehouse.store import Warehouse, WarehouseError
-from chatmart.warehouse.views import register_views
+from chatmart.warehouse.views import publish_to_catalog, register_views
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -48,6 +48,17 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_tables(data, database, args.since_month, args.replace)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    publish_to_catalog(Warehouse(spark, args.warehouse), args.database)
+    return spark.sql(f"SHOW VIEWS IN `{args.database}`").where("NOT isTemporary")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.compact(args.months)
+    return warehouse.row_counts()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     register_views(Dataset(spark, args.warehouse))
     return spark.sql(args.statement)
@@ -107,6 +118,14 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--since-month", type=int, metavar="YYYYMM", help="skip earlier months")
     scope.add_argument("--replace", action="store_true", help="replace every table, merge none")
 
+    publish = command("publish", _publish, "put the tables and views into the catalog")
+    publish.add_argument("warehouse")
+    publish.add_argument("database")
+
+    compact = command("compact", _compact, "merge the small files of some months")
+    compact.add_argument("warehouse")
+    compact.add_argument("months", type=int, nargs="+", metavar="YYYYMM")
+
     sql = command("sql", _sql, "run a statement on the reporting views")
     sql.add_argument("warehouse")
     sql.add_argument("statement")

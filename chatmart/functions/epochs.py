@@ -37,6 +37,14 @@ def _utc_date(second: str) -> str:
     return f"date_from_unix_date(try_cast({second} DIV {DAY} AS INT))"
 
 
+def _utc_timestamp(second: str) -> str:
+    return f"timestampadd(SECOND, {second}, {_TIME_ZERO})"
+
+
+def _date_key(day: str) -> str:
+    return f"year({day}) * 10000 + month({day}) * 100 + dayofmonth({day})"
+
+
 def is_valid_epoch(epoch: str = "epoch_ts") -> Column:
     """Whether the value is a usable time; false, not null, for a missing one."""
     return F.expr(f"{epoch} IS NOT NULL AND {_is_valid(epoch)}")
@@ -47,11 +55,6 @@ def epoch_value(epoch: str = "epoch_ts") -> Column:
     return F.expr(f"IF({_is_valid(epoch)}, try_cast({epoch} AS DECIMAL(16,6)), NULL)")
 
 
-def epoch_second(epoch: str = "epoch_ts") -> Column:
-    """A valid time with its fraction cut off, else null."""
-    return F.expr(f"IF({_is_valid(epoch)}, {_whole_seconds(epoch)}, NULL)")
-
-
 def epoch_month(epoch: str = "epoch_ts") -> Column:
     """The monthly folder of a message: yyyymm of a valid time, else 0."""
     return F.when(is_valid_epoch(epoch), month_key(_utc_date(_whole_seconds(epoch)))).otherwise(0)
@@ -59,7 +62,7 @@ def epoch_month(epoch: str = "epoch_ts") -> Column:
 
 def utc_timestamp(second: str) -> Column:
     """Whole epoch seconds as a timestamp without a zone."""
-    return F.expr(f"timestampadd(SECOND, {second}, {_TIME_ZERO})")
+    return F.expr(_utc_timestamp(second))
 
 
 def utc_now() -> Column:
@@ -74,7 +77,7 @@ def epoch_of(timestamp: str) -> Column:
 
 def date_key(day: str = "day") -> Column:
     """A date as the integer yyyymmdd."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + dayofmonth({day})")
+    return F.expr(_date_key(day))
 
 
 def month_key(day: str = "day") -> Column:
@@ -87,14 +90,19 @@ def month_number(key: str = "month_key") -> Column:
     return F.expr(f"CAST({key} DIV 100 * 12 + {key} % 100 AS INT)")
 
 
+def epoch_keys_sql(epoch: str, timestamp: str) -> list[str]:
+    """SQL for a whole-second timestamp, `date_key` and `time_key`; all null for an invalid time."""
+    second = f"IF({_is_valid(epoch)}, {_whole_seconds(epoch)}, NULL)"
+    return [
+        f"{_utc_timestamp(second)} AS {timestamp}",
+        f"{_date_key(_utc_date(second))} AS date_key",
+        f"CAST({second} % {DAY} AS INT) AS time_key",
+    ]
+
+
 def with_epoch_keys(rows: DataFrame, epoch: str, timestamp: str = "event_ts") -> DataFrame:
-    """Add a whole-second timestamp, `date_key` and `time_key`; all null for an invalid time."""
-    keys = {
-        timestamp: utc_timestamp("_second"),
-        "date_key": date_key(_utc_date("_second")),
-        "time_key": F.expr(f"CAST(_second % {DAY} AS INT)"),
-    }
-    return rows.withColumn("_second", epoch_second(epoch)).withColumns(keys).drop("_second")
+    """Add the timestamp of a time and its keys into the calendar and the clock."""
+    return rows.selectExpr("*", *epoch_keys_sql(epoch, timestamp))
 
 
 def timed(messages: DataFrame) -> DataFrame:

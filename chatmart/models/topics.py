@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chatmart.functions.text import words
+from chatmart.operators.enrich import channel_names
 from chatmart.operators.joins import lookup
 from chatmart.sources.scratch import checkpoint
 from chatmart.sources.tables import literal_rows, no_rows
-from chatmart.warehouse.views import channel_names
 
 TOPIC_MIX = {
     "channel_id": "string",

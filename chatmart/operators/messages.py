@@ -78,6 +78,15 @@ def with_reaction_count(messages: DataFrame, reactions: DataFrame) -> DataFrame:
     return messages.join(counts, "message_id", "left").fillna({"reactions": 0})
 
 
+def channel_totals(messages: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Each channel's number of messages and of the reactions on them: the control totals of a load."""
+    return (
+        with_reaction_count(messages, reactions)
+        .groupBy("channel_id")
+        .agg(F.expr("count(*) AS messages"), F.expr("sum(reactions) AS reactions"))
+    )
+
+
 def with_month(messages: DataFrame) -> DataFrame:
     """Add the message's `month_key`. It follows from the key, so a message never changes folder."""
     return messages.withColumn("month_key", epoch_month())

@@ -12,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart import schemas
 from chatmart.functions.epochs import epoch_of, epoch_value
 from chatmart.operators.messages import in_window
 from chatmart.plans.history import HistoryMerge

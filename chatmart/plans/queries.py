@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from chatmart import schemas
 from chatmart.functions.epochs import DAY, Epoch, is_valid_epoch, with_epoch_keys
 from chatmart.operators import changes
+from chatmart.operators.enrich import channel_names, conform
 from chatmart.operators.flatten import flatten_messages
 from chatmart.operators.joins import lookup
-from chatmart.operators.messages import repair_text, with_reaction_count
+from chatmart.operators.messages import channel_totals, repair_text, with_reaction_count
 from chatmart.operators.responses import once, succeeded
 from chatmart.plans import catch_up, directory, history, load_log
 from chatmart.plans.refresh import refresh_warehouse
@@ -24,7 +25,6 @@ from chatmart.sources.landing import land_lines
 from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table, write_table
 from chatmart.warehouse.store import Warehouse
-from chatmart.warehouse.views import channel_names, conform
 from chatmart.warehouse.working_copy import WorkingCopy
 
 # Default upper bounds of a load: 2016-07-28 for `landed_lines`, 2017-01-01 for `history_pages`.
@@ -220,11 +220,7 @@ def load_restart_after_stop(
     warehouse, pages = WorkingCopy(data), data.pages(schemas.HISTORY)
     history.IncrementalLoad(warehouse, pages, latest).write_messages()
     history.load_incremental(warehouse, pages, latest)
-    return (
-        _messages_with_reactions(warehouse)
-        .groupBy("channel_id")
-        .agg(F.expr("count(*) AS messages"), F.expr("sum(reactions) AS reactions"))
-    )
+    return channel_totals(warehouse.messages, warehouse.reactions)
 
 
 def load_exports_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

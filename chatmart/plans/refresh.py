@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from chatmart.functions.epochs import Epoch
 from chatmart.plans import directory
 from chatmart.plans.history import IncrementalLoad, discard_history
-from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, GROUP_LIST, HISTORY, MEMBER_LIST, STAR_LIST
+from chatmart.schemas import (
+    CHANNEL_LIST,
+    ENDPOINTS,
+    GROUP_LIST,
+    HISTORY,
+    MEMBER_LIST,
+    STAR_LIST,
+    Endpoint,
+)
 from chatmart.session import run_together
 from chatmart.sources.landing import read_pages
 from chatmart.sources.scratch import stage
@@ -27,9 +37,9 @@ def refresh_warehouse(
 ) -> IncrementalLoad:
     """Load members, channels, groups and stars, then history up to `latest`, then the checkpoint.
 
-    `initialise` first creates the warehouse, replacing any earlier one. `reprocess` keeps members
-    and channels but reloads history from its beginning. `extend_calendar` adds the years that
-    the loaded messages need. The reporting views are registered at the end.
+    `initialise` first creates the warehouse, replacing any earlier one, and in the end registers
+    its views. `reprocess` keeps members and channels but reloads history from its beginning.
+    `extend_calendar` adds the years that the loaded messages need.
     """
     spark = warehouse.spark
     if not initialise:
@@ -37,8 +47,10 @@ def refresh_warehouse(
 
     # Every step reads its pages more than once, so the JSON is parsed once, up front. An
     # unreadable landing folder thereby stops the job before anything is replaced.
-    parsed = run_together(spark, *(partial(stage, read_pages(spark, landing, e)) for e in ENDPOINTS))
-    pages = dict(zip(ENDPOINTS, parsed))
+    def parse(endpoint: Endpoint) -> tuple[Endpoint, DataFrame]:
+        return endpoint, stage(read_pages(spark, landing, endpoint))
+
+    pages = dict(run_together(spark, *(partial(parse, endpoint) for endpoint in ENDPOINTS)))
     load = {e: partial(directory.load_listing, warehouse, e, pages[e]) for e in ENDPOINTS}
     if initialise:
         warehouse.initialise(overwrite=True)
@@ -62,5 +74,6 @@ def refresh_warehouse(
     if extend_calendar:
         warehouse.extend_calendar(history.changes)
     history.write()
-    register_views(warehouse)
+    if initialise:
+        register_views(warehouse)
     return history

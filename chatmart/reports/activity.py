@@ -17,12 +17,12 @@ from chatmart.functions.epochs import (
     timed,
     utc_timestamp,
 )
+from chatmart.operators.enrich import channel_names, conform, with_author_kind
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import authored, with_reaction_count
 from chatmart.schemas import UNKNOWN
 from chatmart.sources.scratch import checkpoint
-from chatmart.warehouse.dimensions import days_spanned, with_fiscal, with_holidays
-from chatmart.warehouse.views import channel_names, conform, with_author_kind
+from chatmart.warehouse.dimensions import days_spanned, time_dimension, with_fiscal, with_holidays
 
 _AUTHOR_KINDS = ("human", "bot", "unknown")
 # An Area/Location name that the JVM can resolve. It also knows `SystemV/...`, which IANA does not.
@@ -74,6 +74,18 @@ def weekday_hour_grid(messages: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def clock_activity(messages: DataFrame) -> DataFrame:
+    """The clock dimension with the number of messages written in each second of the UTC day."""
+    counts = (
+        timed(messages)
+        .groupBy(F.expr(f"CAST(second % {DAY} AS INT) AS time_key"))
+        .agg(F.expr("count(*) AS messages"))
+    )
+    clock = time_dimension(messages.sparkSession)
+    # Both sides have 86,400 rows at most.
+    return clock.join(F.broadcast(counts), "time_key", "left").fillna({"messages": 0})
+
+
 def local_time_activity(messages: DataFrame, members: DataFrame) -> DataFrame:
     """Messages by the hour on their author's own clock; in UTC where the zone is `Unknown`."""
     zones = members.where(_IS_IANA_ZONE).select("member_id", "time_zone")

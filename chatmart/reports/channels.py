@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import DAY, HOUR, epoch_value, midnight, timed, utc_timestamp
 from chatmart.operators import ranking
+from chatmart.operators.enrich import member_names
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import authored
 from chatmart.operators.sequences import with_previous
 from chatmart.operators.sessions import DEFAULT_GAP, sessions_with_participants
 from chatmart.schemas import UNKNOWN
-from chatmart.warehouse.views import member_names
 
 
 def conversation_sessions(messages: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import month_key, month_number, timed
 from chatmart.functions.text import mentioned_ids
+from chatmart.operators.enrich import channel_names, member_names
 from chatmart.operators.flatten import message_stars
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import authored, with_reaction_count
@@ -14,7 +15,6 @@ from chatmart.operators.ranking import top_per_group, with_rank
 from chatmart.operators.responses import newest_listings
 from chatmart.schemas import UNKNOWN
 from chatmart.sources.scratch import checkpoint
-from chatmart.warehouse.views import channel_names, member_names
 
 
 def author_totals(messages: DataFrame, reactions: DataFrame) -> DataFrame:

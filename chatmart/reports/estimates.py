@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import month_key, timed
 from chatmart.functions.text import word_counts
+from chatmart.operators.enrich import with_author_kind
 from chatmart.operators.messages import authored
 from chatmart.schemas import TableSpec
 from chatmart.sources.scratch import checkpoint
-from chatmart.warehouse.views import with_author_kind
 
 AUTHOR_SKETCHES = TableSpec(
     "author_sketches",

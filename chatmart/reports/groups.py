@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import month_key, timed
+from chatmart.operators.enrich import channel_names, member_names
 from chatmart.operators.flatten import group_rosters
 from chatmart.operators.joins import fan_out, lookup
 from chatmart.operators.responses import newest_listing
-from chatmart.warehouse.views import channel_names, member_names
 
 
 def group_activity(group_pages: DataFrame, messages: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def activity_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekday_hour_grid(data.messages, data.members)
 
 
+def clock_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clock dimension with each second's messages, which shows scheduled posts as spikes."""
+    return activity.clock_activity(Dataset(spark, data_dir).messages)
+
+
 def local_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours at which people write, by their own clocks."""
     data = Dataset(spark, data_dir)

@@ -17,6 +17,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same to every session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

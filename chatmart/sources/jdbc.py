@@ -115,11 +115,11 @@ class Database:
 
     @contextmanager
     def _transaction(self) -> Iterator:
+        # Connecting as Spark does finds the same vendor classes and uses the same login.
         jvm = self.spark._jvm
-        login = jvm.java.util.Properties()
-        for name, value in self._options.items():
-            login.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self._options["url"], login)
+        options = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": "unused"})
+        settings = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        connection = self._dialect.createConnectionFactory(settings).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection.createStatement()

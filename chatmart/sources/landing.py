@@ -33,6 +33,8 @@ def land_lines(lines: DataFrame, landing: str, *parents: str) -> None:
 def read_wrapped_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The wrapped lines below a path. Where the wrapping is broken, the whole line is the body."""
     schema = f"{ddl(LANDED_LINES.columns)}, raw string"
+    # A body is one JSON string, and may be longer than the parser accepts by default.
+    reader = reader.option("maxStringLen", 2**31 - 1)
     lines = reader.json(path, schema, columnNameOfCorruptRecord="raw", recursiveFileLookup=True)
     return lines.withColumn("body", F.coalesce("body", "raw")).drop("raw")
 
@@ -100,13 +102,15 @@ def parse_pages(checked: DataFrame, endpoint: Endpoint, export_id: int = 0) -> D
     """One endpoint's checked lines as pages with its declared schema.
 
     A bad line becomes a failed page without a payload, whose `error` falls back on the reason.
-    What a line does not record about its request, such as its time, is null.
+    A line without a `fetch_seq` fails too: it could be neither ordered nor told from its
+    copies. What a line does not record about its request, such as its time, is null.
     """
     body = F.from_json(F.expr("IF(ok, body, NULL)"), ddl(endpoint.body), _STRICT_JSON)
     values = {
-        **{name: f"`{name}`" for name in ("fetch_seq", "ok", *endpoint.body)},
+        **{name: f"`{name}`" for name in ("fetch_seq", *endpoint.body)},
         "export_id": str(export_id),
-        "error": "coalesce(error, reason)",
+        "ok": "IF(ok, fetch_seq IS NOT NULL, ok)",
+        "error": "coalesce(error, reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))",
         endpoint.subject: "request_id",
     }
     return checked.select("*", F.inline(F.array(body))).selectExpr(

@@ -130,6 +130,19 @@ class Table:
         nothing = no_rows(self.spark, self._columns)
         self._write(nothing, "overwrite", partitionOverwriteMode="static")
 
+    def compact(self, months: Iterable[int]) -> None:
+        """Rewrite months in files of a good size, after many small appends."""
+        self._swap(self.read().where(in_months(months)))
+
+    def publish_as(self, name: str) -> None:
+        """Make this an external table of the catalog, and tell it which folders there are now."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self._columns)}) USING parquet"
+            f" PARTITIONED BY ({self._partition}) LOCATION {{path}}",
+            path=files.qualified(self.spark, self.path),
+        )
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
     def _files(self) -> list[str]:
         return self.read().inputFiles()
 

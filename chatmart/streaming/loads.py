@@ -43,11 +43,16 @@ def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return for_each_batch(pages, lambda batch: _merge_of(checkpoint(batch), warehouse).write())
 
 
+def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Merge the history among a stream of landed lines into messages and reactions."""
+    return history_writer(endpoint_pages(lines, schemas.HISTORY), warehouse)
+
+
 def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
     """Merge the wrapped history lines that landed anywhere below a folder since the last call."""
     warehouse.require_initialised()
-    pages = endpoint_pages(watch(warehouse.spark, landing, schemas.LANDED_LINES), schemas.HISTORY)
-    drain(history_writer(pages, warehouse), stream_checkpoint)
+    lines = watch(warehouse.spark, landing, schemas.LANDED_LINES)
+    drain(landed_history_writer(lines, warehouse), stream_checkpoint)
 
 
 def message_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatmart import schemas
 from chatmart.functions.epochs import date_key
 from chatmart.operators.merge import with_unknown_row
+from chatmart.operators.messages import channel_totals
 from chatmart.schemas import HISTORY, MEMBER_LIST, TableSpec
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.routing import routing_summary
@@ -44,6 +45,15 @@ def stream_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.read().select(*late.spec.columns)
 
 
+def stream_landed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge messages and their reactions straight from landing files, and count them by channel."""
+    data = Dataset(spark, data_dir)
+    warehouse = WorkingCopy(data)
+    writer = partial(loads.landed_history_writer, warehouse=warehouse)
+    backfill(data.landed_lines, schemas.LANDED_LINES, writer)
+    return channel_totals(warehouse.messages, warehouse.reactions.distinct())
+
+
 def stream_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table after every directory page has been merged into it as it landed."""
     data = Dataset(spark, data_dir)

@@ -20,9 +20,10 @@ from chatmart.sources.jdbc import Database
 from chatmart.sources.landing import endpoint_pages
 from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table
-from chatmart.warehouse import dimensions, views
+from chatmart.warehouse import dimensions
 from chatmart.warehouse.export import export_tables
 from chatmart.warehouse.store import Warehouse
+from chatmart.warehouse.views import DEFINITIONS, register_views, view
 
 _MESSAGE_COLUMNS = ("message_id", *schemas.MESSAGE_KEY, "text")
 _FISCAL_COLUMNS = ("fiscal_month", "fiscal_quarter", "fiscal_quarter_name", "fiscal_year")
@@ -31,37 +32,47 @@ _FISCAL_COLUMNS = ("fiscal_month", "fiscal_quarter", "fiscal_quarter_name", "fis
 def fact_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with its author, channel, date and time keys; unmatched ids read `Unknown`."""
     data = Dataset(spark, data_dir)
-    return views.fact_message(data.messages, data.members, data.channels)
+    return view("fact_message", messages=data.messages, members=data.members, channels=data.channels)
 
 
 def dim_reaction_given(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reaction with the names of the member who gave it."""
     data = Dataset(spark, data_dir)
-    return views.dim_reaction_given(data.reactions, data.members)
+    return view("dim_reaction_given", reactions=data.reactions, members=data.members)
 
 
 def dim_reaction_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message that drew any reaction, with the names of its author."""
     data = Dataset(spark, data_dir)
-    return views.dim_reaction_received(data.reactions, data.messages, data.members)
+    return view(
+        "dim_reaction_received",
+        reactions=data.reactions,
+        messages=data.messages,
+        members=data.members,
+    )
 
 
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member view as it stands once the landed user directory is merged in."""
     data = Dataset(spark, data_dir)
     pages = succeeded(endpoint_pages(data.landed_lines, schemas.MEMBER_LIST))
-    return views.dim_member(upsert_members(data.members, flatten_members(pages)))
+    return view("dim_member", members=upsert_members(data.members, flatten_members(pages)))
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel, with its creation time as a timestamp, a date key and a time key."""
-    return views.dim_channel(Dataset(spark, data_dir).channels)
+    return view("dim_channel", channels=Dataset(spark, data_dir).channels)
 
 
 def fact_channel_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is in which channel, by name."""
     data = Dataset(spark, data_dir)
-    return views.fact_channel_member(data.channel_members, data.members, data.channels)
+    return view(
+        "fact_channel_member",
+        channel_members=data.channel_members,
+        members=data.members,
+        channels=data.channels,
+    )
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +132,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
             f" FROM {name}"
         )
 
-    return reduce(DataFrame.union, map(measure, views.register_views(Dataset(spark, data_dir))))
+    register_views(Dataset(spark, data_dir))
+    return reduce(DataFrame.union, map(measure, DEFINITIONS))
 
 
 def write_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:

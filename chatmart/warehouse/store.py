@@ -88,6 +88,12 @@ class Warehouse(Dataset):
         if needed != stored:
             self.table(schemas.DATES).replace(dimensions.full_calendar(self.spark, needed, offset))
 
+    def compact(self, months: Sequence[int]) -> None:
+        """Merge the small files that daily loads and streams leave in these months."""
+        self.require_initialised()
+        tables = (self.table(schemas.MESSAGES), self.table(schemas.REACTIONS))
+        run_together(self.spark, *(partial(table.compact, months) for table in tables))
+
     def row_counts(self) -> DataFrame:
         """The number of rows in each of the twelve tables."""
         counts = (

@@ -1,6 +1,9 @@
 """The eight reporting views. They hold no rows of their own.
 
-The tables have no foreign keys, so every join is an outer one and drops no fact.
+Each is defined once, in SQL over named tables, so that the same text serves a DataFrame, a
+session's temporary view and a lasting view in the catalog. The tables have no foreign keys, so
+the joins to dimensions are outer ones and drop no fact. Spark broadcasts a dimension while it is
+small, and beyond that splits a hot author or channel by adaptive execution.
 """
 
 from __future__ import annotations
@@ -8,137 +11,97 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chatmart import schemas
-from chatmart.functions.epochs import with_epoch_keys
-from chatmart.operators.joins import lookup
-from chatmart.schemas import UNKNOWN
+from chatmart.functions.epochs import epoch_keys_sql
+from chatmart.schemas import UNKNOWN, WAREHOUSE_TABLES, TableSpec
+from chatmart.sources import files
 from chatmart.sources.dataset import Dataset
 from chatmart.warehouse.dimensions import full_calendar, time_dimension
-
-
-def member_names(members: DataFrame) -> DataFrame:
-    return members.selectExpr("member_id", "name AS user_name", "real_name AS user_full_name")
-
-
-def channel_names(channels: DataFrame) -> DataFrame:
-    return channels.selectExpr("channel_id", "name AS channel_name")
-
-
-def conform(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Point the ids that the dimension lacks to its `Unknown` row."""
-    matched = lookup(rows, dimension.selectExpr(key, f"{key} AS _matched"), key)
-    return matched.drop(key).withColumnRenamed("_matched", key).fillna({key: UNKNOWN})
-
-
-def with_author_kind(messages: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `author_kind`: `bot`, `human`, or `unknown` for an author who is not a stored member."""
-    kinds = members.selectExpr("member_id", "IF(is_bot, 'bot', 'human') AS author_kind")
-    return lookup(messages, kinds, "member_id").fillna({"author_kind": "unknown"})
-
-
-def fact_message(messages: DataFrame, members: DataFrame, channels: DataFrame) -> DataFrame:
-    """Each message with its author, channel, date and time keys."""
-    facts = conform(conform(messages, members, "member_id"), channels, "channel_id")
-    return with_epoch_keys(facts, "epoch_ts").selectExpr(
-        "message_id",
-        "member_id",
-        "channel_id",
-        "text AS message_text",
-        "event_ts",
-        "date_key",
-        "time_key",
-    )
-
-
-def dim_reaction_given(reactions: DataFrame, members: DataFrame) -> DataFrame:
-    """Each reaction with the names of the member who gave it."""
-    named = lookup(reactions, member_names(members), "member_id")
-    return named.select("message_id", "user_name", "user_full_name", "reaction_name")
-
-
-def dim_reaction_received(
-    reactions: DataFrame, messages: DataFrame, members: DataFrame
-) -> DataFrame:
-    """Each message that drew any reaction, with the names of its author."""
-    reacted = messages.join(reactions.select("message_id").distinct(), "message_id")
-    named = lookup(reacted, member_names(members), "member_id")
-    return named.select("message_id", "user_name", "user_full_name")
-
-
-def dim_member(members: DataFrame) -> DataFrame:
-    """Each member under the column names that reports use."""
-    return members.selectExpr(
-        "member_id",
-        "name AS user_name",
-        "real_name AS user_full_name",
-        "email",
-        "is_admin",
-        "is_bot",
-        "is_deleted",
-        "is_owner",
-        "time_zone",
-        "is_primary_owner",
-    )
-
-
-def dim_channel(channels: DataFrame) -> DataFrame:
-    """Each channel, with its creation time as a timestamp, a date key and a time key."""
-    return with_epoch_keys(channels, "created_epoch", "created_ts").selectExpr(
-        "channel_id",
-        "name AS channel_name",
-        "is_archived",
-        "is_deleted",
-        "is_general",
-        "purpose",
-        "topic",
-        "topic_creator_member_id",
-        "purpose_creator_member_id",
-        "created_ts",
-        "date_key",
-        "time_key",
-    )
-
-
-def fact_channel_member(
-    channel_members: DataFrame, members: DataFrame, channels: DataFrame
-) -> DataFrame:
-    """Who is in which channel, by name."""
-    named = lookup(channel_members, member_names(members), "member_id")
-    named = lookup(named, channel_names(channels), "channel_id")
-    return named.select("user_name", "user_full_name", "channel_name")
-
-
-def dim_date(data: Dataset) -> DataFrame:
-    """The stored calendar, or the default one where none is stored."""
-    dates = data.read(schemas.DATES) if data.has(schemas.DATES) else full_calendar(data.spark)
-    return dates.select(*schemas.DATES.columns)
-
-
-def dim_time(data: Dataset) -> DataFrame:
-    """The stored clock, or a generated one where none is stored."""
-    times = data.read(schemas.TIMES) if data.has(schemas.TIMES) else time_dimension(data.spark)
-    return times.select(*schemas.TIMES.columns)
-
-
-def register_views(data: Dataset) -> list[str]:
-    """Make the reporting views available to the session's SQL, and return their names.
-
-    The stage tables that exist are registered too, as `stage_members` and so on. A view sees the
-    files that exist now, so register again after a load.
+from chatmart.warehouse.store import Warehouse
+
+
+def _keys(epoch: str, timestamp: str) -> str:
+    return ", ".join(epoch_keys_sql(epoch, timestamp)).replace("{", "{{").replace("}", "}}")
+
+
+DEFINITIONS = {
+    "fact_message": f"""
+        SELECT message_id,
+               coalesce(author.member_id, '{UNKNOWN}') AS member_id,
+               coalesce(channel.channel_id, '{UNKNOWN}') AS channel_id,
+               text AS message_text, {_keys("epoch_ts", "event_ts")}
+        FROM {{messages}} message
+        LEFT JOIN {{members}} author ON author.member_id = message.member_id
+        LEFT JOIN {{channels}} channel ON channel.channel_id = message.channel_id""",
+    "dim_reaction_given": """
+        SELECT message_id, name AS user_name, real_name AS user_full_name, reaction_name
+        FROM {reactions} LEFT JOIN {members} USING (member_id)""",
+    "dim_reaction_received": """
+        SELECT message_id, name AS user_name, real_name AS user_full_name
+        FROM (SELECT DISTINCT message_id FROM {reactions})
+        JOIN {messages} USING (message_id)
+        LEFT JOIN {members} USING (member_id)""",
+    "dim_member": """
+        SELECT member_id, name AS user_name, real_name AS user_full_name, email,
+               is_admin, is_bot, is_deleted, is_owner, time_zone, is_primary_owner
+        FROM {members}""",
+    "dim_channel": f"""
+        SELECT channel_id, name AS channel_name, is_archived, is_deleted, is_general,
+               purpose, topic, topic_creator_member_id, purpose_creator_member_id,
+               {_keys("created_epoch", "created_ts")}
+        FROM {{channels}}""",
+    "fact_channel_member": """
+        SELECT person.name AS user_name, real_name AS user_full_name, channel.name AS channel_name
+        FROM {channel_members}
+        LEFT JOIN {members} person USING (member_id)
+        LEFT JOIN {channels} channel USING (channel_id)""",
+    "dim_date": f"SELECT {', '.join(schemas.DATES.columns)} FROM {{dates}}",
+    "dim_time": f"SELECT {', '.join(schemas.TIMES.columns)} FROM {{times}}",
+}
+
+
+def view(name: str, **tables: DataFrame) -> DataFrame:
+    """One view over any DataFrames, passed under the names of the tables that it reads."""
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(DEFINITIONS[name], **tables)
+
+
+def _stage_name(spec: TableSpec) -> str:
+    return f"stage_{spec.name}"
+
+
+def register_views(data: Dataset) -> None:
+    """Make the views, and the tables as `stage_members` and so on, known to this session's SQL.
+
+    A calendar or clock that is not stored is generated. A view sees the files that exist now, so
+    register again after a load.
+    """
+    generated = {schemas.DATES: full_calendar, schemas.TIMES: time_dimension}
+    for spec in WAREHOUSE_TABLES:
+        if data.has(spec):
+            rows = data.read(spec)
+        elif spec in generated:
+            rows = generated[spec](data.spark)
+        else:
+            data.spark.catalog.dropTempView(_stage_name(spec))
+            continue
+        rows.createOrReplaceTempView(_stage_name(spec))
+    tables = {spec.name: _stage_name(spec) for spec in WAREHOUSE_TABLES}
+    for name, definition in DEFINITIONS.items():
+        data.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition.format(**tables)}")
+
+
+def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
+    """Put the tables and views into a database of the catalog, where a BI tool's session finds them.
+
+    The tables are external: the catalog never owns or deletes their files. Publish again after a
+    load, so that it learns of new monthly folders.
     """
-    messages, reactions = data.messages, data.reactions
-    members, channels = data.members, data.channels
-    views = {
-        "fact_message": fact_message(messages, members, channels),
-        "dim_reaction_given": dim_reaction_given(reactions, members),
-        "dim_reaction_received": dim_reaction_received(reactions, messages, members),
-        "dim_member": dim_member(members),
-        "dim_channel": dim_channel(channels),
-        "fact_channel_member": fact_channel_member(data.channel_members, members, channels),
-        "dim_date": dim_date(data),
-        "dim_time": dim_time(data),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    for spec in filter(data.has, schemas.STAGE_TABLES):
-        data.read(spec).createOrReplaceTempView(f"stage_{spec.name}")
-    return list(views)
+    warehouse.require_initialised()
+    sql = warehouse.spark.sql
+    location = files.qualified(warehouse.spark, files.join(warehouse.root, "_catalog"))
+    sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{location}}", location=location)
+    tables = {spec.name: f"`{database}`.{_stage_name(spec)}" for spec in WAREHOUSE_TABLES}
+    for spec in WAREHOUSE_TABLES:
+        warehouse.table(spec).publish_as(tables[spec.name])
+    for name, definition in DEFINITIONS.items():
+        sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {definition.format(**tables)}")

@@ -27,13 +27,13 @@ def undirected(spark, pairs):
     "edges",
     [
         [(1, 2, 1)],
-        [(1, 2, 5), (2, 1, 1)],
-        [(n, 0, 1) for n in range(1, 60)] + [(0, 1, 1)],
+        [(n, 0, 1) for n in range(1, 60)] + [(0, n, n) for n in range(1, 30)],
         [(n, n + 1, 1) for n in range(14)] + [(14, 11, 2), (14, 20, 1), (30, 31, 1), (31, 30, 1)],
     ],
-    ids=["one edge", "pair", "star", "chain into a ring"],
+    ids=["one edge", "a hub", "chain into a ring"],
 )
-def test_page_rank_solves_its_equation(spark, edges):
+def test_page_rank_solves_its_equation(spark, edges, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_EDGES", 20)
     scores = graph.page_rank(frame(spark, "source int, target int, weight int", edges))
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), rel=2e-7)
 

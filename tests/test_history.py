@@ -180,7 +180,7 @@ def test_a_summary_recovers_from_a_stop_between_its_writes(spark, tmp_path, monk
 
 def test_a_late_message_joins_two_sessions_across_a_month_end(spark, tmp_path):
     root, month_end = str(tmp_path / "summary"), 1_454_284_800
-    writer = partial(summaries.SESSION_FRAGMENTS.writer, root=root)
+    writer = partial(summaries.MEMBER_SLOTS.writer, root=root)
 
     def session_sizes_after(*offsets: int) -> Counter:
         posts = [(offset, "C1", "U1", str(month_end + offset)) for offset in offsets]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatmart import schemas
 from chatmart.operators.flatten import flatten_messages
 from chatmart.operators.joins import lookup
+from chatmart.operators.ranking import top_per_group
 from chatmart.reports import queries as reports
 from chatmart.sources.dataset import Dataset
 from chatmart.warehouse.queries import history_window
@@ -25,14 +26,16 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(split_session, h
     )
     table = split_session.range(0, 90_000, 1, 8).groupBy(F.expr("id DIV 2 AS k")).count()
 
-    result = lookup(rows, table, "k", how).groupBy("k").agg(F.max("payload"), F.count("*"))
+    joined = lookup(rows, table, "k", how)
+    result = joined.groupBy("k").agg(*map(F.max, joined.columns))
     result.collect()
     assert "skew=true" in physical_plan(result)
 
 
-@pytest.mark.parametrize("query", [reports.top_posters_per_channel])
-def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, query):
-    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(query(spark, sample_dir("sf0.001"))))
+def test_top_rows_are_picked_before_the_shuffle(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id % 3 AS k", "id")
+    plan = physical_plan(top_per_group(rows, ["k"], ["id"], 5, "place"))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines
 from chatmart.warehouse.store import Warehouse, WarehouseError
 from chatmart.warehouse.views import register_views
-from tests.support import bag, frame, item, rows_of
+from tests.support import bag, data_files, frame, item, rows_of
 
 FIRST_BOUND, SECOND_BOUND = "1451610000", "1451700000"
 MIDNIGHT, JUST_BEFORE = "1451606400.000001", "1451606399.999999"
@@ -188,6 +188,29 @@ def test_failures_hold_back_the_checkpoint_and_keep_snapshots(warehouse, refresh
     assert rows_of(failures, "error") == bag(("unreadable",))
 
 
+def test_published_views_serve_other_sessions_and_follow_a_load(spark, warehouse, refresh):
+    def months_seen_elsewhere():
+        return rows_of(spark.newSession().sql("SELECT DISTINCT date_key DIV 100 FROM chat.fact_message"))
+
+    main(["publish", warehouse.root, "chat"])
+    assert months_seen_elsewhere() == bag((201512,), (201601,))
+
+    in_march = response(20, channel_id="C1", messages=[item("1458000000.1")])
+    refresh("--reprocess", latest="1460000000", history=[SECOND_PAGE, in_march])
+    main(["publish", warehouse.root, "chat"])
+    assert months_seen_elsewhere() == bag((201601,), (201603,))
+
+
+def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
+    messages = warehouse.table(schemas.MESSAGES)
+    messages.append(messages.read())
+    rows, files = rows_of(messages.read()), data_files(messages.path)
+
+    main(["compact", warehouse.root, "201601"])
+    assert rows_of(messages.read()) == rows
+    assert len(data_files(messages.path)) == len(files) - 1
+
+
 def test_the_calendar_grows_with_the_messages(refresh):
     in_2018 = response(20, channel_id="C1", messages=[item("1520000000.1")])
     assert refresh(latest="1530000000", history=[in_2018])["dates"] == 1096 + 2 * 365

@@ -50,11 +50,11 @@ def test_a_line_with_broken_wrapping_is_a_failed_page(spark, tmp_path):
 def test_bare_responses_take_their_context_from_fields_or_folders(spark, tmp_path):
     folder = tmp_path / "history" / "channel_id=C7"
     folder.mkdir(parents=True)
-    (folder / "a.json").write_text('{"ok":true,"fetch_seq":5,"has_more":true}\n\n{"ok":tr\n')
+    (folder / "a.json").write_text('{"ok":true,"fetch_seq":5,"has_more":true}\n\n{"ok":tr\n{"ok":true}')
 
     pages = read_pages(spark, str(tmp_path), schemas.HISTORY)
     assert rows_of(pages, "fetch_seq", "channel_id", "ok", "has_more") == bag(
-        (5, "C7", True, True), (None, "C7", None, None)
+        (5, "C7", True, True), (None, "C7", None, None), (None, "C7", False, None)
     )
 
 
