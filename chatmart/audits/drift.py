@@ -12,7 +12,7 @@ from chatmart.operators.merge import differences, latest_per_key
 from chatmart.operators.responses import newest_complete_export, pages_of_export, succeeded
 from chatmart.operators.sequences import with_previous, with_running_total
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_MATCH, REACTION_KEY
-from chatmart.sources.scratch import checkpoint, stage
+from chatmart.scratch import checkpoint, stage
 
 TRACKED_ATTRIBUTES = ("name", "real_name", "time_zone", "is_admin", "is_deleted")
 

@@ -33,6 +33,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         reprocess=args.reprocess,
         lookback=args.lookback,
         extend_calendar=not args.fixed_calendar,
+        fiscal_offset=(1 - args.fiscal_start) % 12,
     )
     return warehouse.row_counts()
 
@@ -106,6 +107,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--reprocess", action="store_true", help="discard and reload all history")
     refresh.add_argument("--lookback", type=int, default=0, help="seconds to load again")
     refresh.add_argument("--fixed-calendar", action="store_true", help="add no years to the calendar")
+    refresh.add_argument(
+        "--fiscal-start",
+        type=int,
+        choices=range(1, 13),
+        default=10,
+        metavar="MONTH",
+        help="with --init, the month in which the fiscal year starts (default: %(default)s)",
+    )
 
     stream = command("stream", _stream, "merge the history that landed since the last call")
     stream.add_argument("warehouse")

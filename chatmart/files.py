@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,23 +28,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return set()
+    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder below `parent` that is removed again when the application ends."""
-    path = join(parent, f"{name}-{uuid.uuid4().hex}")
-    make_folder(spark, path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new name in one step, so that no reader sees half of it."""
+    """Give a file or folder an unused name in one step, so that no reader sees half of it."""
     file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+class TemporaryFolder:
+    """A new folder with a unique name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        make_folder(spark, self.path)
+        self._file_system, self._own_folder = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._own_folder)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._own_folder, True)
+        self._file_system.cancelDeleteOnExit(self._own_folder)

@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL expressions and runs inside the JVM."""
+"""Expressions over times, dates and text. They take column names or SQL, and run inside the JVM."""

@@ -118,7 +118,11 @@ def midnight(day: date) -> int:
     return (day - _DAY_ZERO).days * DAY
 
 
-def month_of(epoch: Epoch) -> int:
-    """The yyyymm key of a bound, which may lie outside the range of valid times."""
-    day = _DAY_ZERO + timedelta(days=min(max(int(epoch), 0), LAST_VALID_SECOND) // DAY)
-    return day.year * 100 + day.month
+def months_between(oldest: Epoch, latest: Epoch) -> list[int]:
+    """The yyyymm keys of a window, whose bounds may lie outside the range of valid times."""
+
+    def number(bound: Epoch) -> int:
+        day = _DAY_ZERO + timedelta(days=min(max(int(bound), 0), LAST_VALID_SECOND) // DAY)
+        return day.year * 12 + day.month - 1
+
+    return [month // 12 * 100 + month % 12 + 1 for month in range(number(oldest), number(latest) + 1)]

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 # The ridge penalty is this over the number of examples, so it fades as evidence grows.
 _PRIOR_STRENGTH = 20.0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import date_key, timed
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 _ACTIVE_DAYS = 84
 _HISTORY_DAYS = 168

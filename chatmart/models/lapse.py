@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatmart.functions.epochs import DAY, midnight, timed
 from chatmart.models.classifier import with_probability
 from chatmart.operators.messages import authored, with_reaction_count
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 _TRAINING_CUTS = 3
 _PERIODS_OF_MEMORY = 4

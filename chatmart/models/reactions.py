@@ -13,7 +13,7 @@ from chatmart.models.classifier import with_probability
 from chatmart.operators.enrich import with_author_kind
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_reaction_count
-from chatmart.sources.scratch import checkpoint, stage
+from chatmart.scratch import checkpoint, stage
 
 # An author's or channel's record counts as much as the overall rate after this many messages.
 _PRIOR_MESSAGES = 30

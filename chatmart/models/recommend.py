@@ -18,7 +18,7 @@ from chatmart.operators.joins import lookup
 from chatmart.operators.messages import authored
 from chatmart.operators.numbering import number_rows
 from chatmart.operators.ranking import top_per_group
-from chatmart.sources.scratch import checkpoint, stage
+from chatmart.scratch import checkpoint, stage
 
 
 def posting_history(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatmart.operators.messages import authored
 from chatmart.reports.engagement import author_totals, reactor_totals
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 COUNTS = ("messages", "channels", "reactions_given", "reactions_received")
 

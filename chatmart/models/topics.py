@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from chatmart.functions.text import words
 from chatmart.operators.enrich import channel_names
 from chatmart.operators.joins import lookup
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint, stage
 from chatmart.sources.tables import literal_rows, no_rows
 
 TOPIC_MIX = {
@@ -73,7 +73,7 @@ def channel_topics(
     Every word of every message is counted. A channel that uses no topical word has no rows.
     """
     spark = messages.sparkSession
-    counts = checkpoint(
+    counts = stage(
         messages.select("channel_id", F.explode(words()).alias("word"))
         .groupBy("channel_id", F.expr("lower(word) AS word"))
         .agg(F.expr("count(*) AS uses"))

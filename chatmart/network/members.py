@@ -11,7 +11,7 @@ from chatmart.operators.messages import authored
 from chatmart.operators.ranking import top_per_group
 from chatmart.reports.engagement import mention_counts
 from chatmart.schemas import UNKNOWN
-from chatmart.sources.scratch import checkpoint, stage
+from chatmart.scratch import checkpoint, stage
 
 
 def reactions_between(reactions: DataFrame, messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.operators.joins import lookup
-from chatmart.sources.scratch import checkpoint, stage
+from chatmart.scratch import checkpoint, stage
 
 # A node with more edges than this would hold up the task that joins them.
 HUB_EDGES = 50_000

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import Epoch, epoch_month, epoch_value, is_valid_epoch, month_of
+from chatmart.functions.epochs import Epoch, epoch_month, epoch_value, is_valid_epoch
 from chatmart.functions.text import is_storable
 from chatmart.operators.joins import lookup
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, UNKNOWN
@@ -18,16 +16,10 @@ def authored(messages: DataFrame) -> DataFrame:
     return messages.where("member_id != ''")
 
 
-def in_window(oldest: Epoch, latest: Epoch, monthly: bool = False) -> Column:
-    """Whether `oldest < time <= latest`, so that adjacent windows tile.
-
-    With `monthly`, a scan also skips the folders of other months.
-    """
+def in_window(oldest: Epoch | Column, latest: Epoch | Column) -> Column:
+    """Whether `oldest < time <= latest`, so that adjacent windows tile."""
     time = epoch_value()
-    inside = (time > Decimal(oldest)) & (time <= Decimal(latest))
-    if monthly:
-        return F.expr(f"month_key BETWEEN {month_of(oldest)} AND {month_of(latest)}") & inside
-    return inside
+    return (time > oldest) & (time <= latest)
 
 
 def history_window(
@@ -36,7 +28,7 @@ def history_window(
     """The messages of a time range, of one channel or of all."""
     if channel_id is not None:
         messages = messages.where(F.col("channel_id") == channel_id)
-    return messages.where(in_window(oldest, latest, monthly="month_key" in messages.columns))
+    return messages.where(in_window(oldest, latest))
 
 
 def search_messages(

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.sources.scratch import stage
+from chatmart.scratch import stage
 
 # `monotonically_increasing_id` holds the row's place within its partition in this many low bits.
 _ROW_BITS = 33

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatmart.operators.joins import fan_out, lookup
 from chatmart.operators.ranking import top_per_group
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 # An element of more sets than this is a hub. The others yield fewer pairs than this for each row.
 HUB_DEGREE = 64

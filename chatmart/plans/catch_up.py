@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import epoch_of, epoch_value
+from chatmart.functions.epochs import epoch_of
 from chatmart.operators.messages import in_window
 from chatmart.plans.history import HistoryMerge
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
@@ -65,15 +65,13 @@ def load_exports(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         warehouse.messages.count,
     )
     bounds = F.broadcast(literal_rows(spark, _WINDOW, windows))
-    time = epoch_value()
 
     def in_own_window(copies: DataFrame) -> DataFrame:
-        bounded = copies.join(bounds, "export_id")
-        return bounded.where((time > F.col("oldest")) & (time <= F.col("latest")))
+        return copies.join(bounds, "export_id").where(in_window(F.col("oldest"), F.col("latest")))
 
     oldest = min((window.oldest for window in windows), default=0)
     latest = max((window.latest for window in windows), default=0)
-    merge = HistoryMerge(warehouse, pages, in_window(oldest, latest, monthly=True), in_own_window)
+    merge = HistoryMerge(warehouse, pages, (oldest, latest), in_own_window)
     merge.write()
     inserted = merge.changes.where("action = 'inserted'").groupBy("first_export").count()
     clean_bounds = [window.latest for window in windows if not window.failed_pages]

@@ -9,20 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
-from chatmart.functions.epochs import Epoch, is_valid_epoch
+from chatmart.functions.epochs import Epoch, is_valid_epoch, months_between
 from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
-from chatmart.operators.messages import in_window, repair_text
+from chatmart.operators.messages import in_window, repair_text, with_month
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.failures import report_failures
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
+from chatmart.scratch import checkpoint
 from chatmart.session import run_together
-from chatmart.sources.scratch import checkpoint
-from chatmart.sources.tables import in_months
+from chatmart.sources.tables import months_of
 from chatmart.warehouse.store import Warehouse
 
 
@@ -30,8 +30,8 @@ class HistoryMerge:
     """The merge of history pages into a warehouse, worked out but not yet written.
 
     Only the good pages of known channels count; failed pages and faulty messages are reported
-    right away. `select` picks the message copies to merge. `scope` filters the stored messages
-    and must keep at least those that have such a copy.
+    right away. A `window` (oldest, latest) and `select` may narrow the messages that are merged.
+    Only the stored months that they can touch are opened.
 
     `changes` then has a row for each merged message, with its `action`. The inserted ones get
     the ids that follow `last_stored_id`.
@@ -41,36 +41,50 @@ class HistoryMerge:
         self,
         warehouse: Warehouse,
         pages: DataFrame,
-        scope: Column,
+        window: tuple[Epoch, Epoch] | None = None,
         select: Callable[[DataFrame], DataFrame] = lambda copies: copies,
     ):
         self.warehouse = warehouse
         good = scope_to_known(succeeded(pages), warehouse.channels, "channel_id")
+        timely = in_window(*window) if window else is_valid_epoch()
         accepted, faults = repair_text(flatten_messages(good, ["text"]))
-        self._reacted = select(flatten_messages(good, ["reactions"]).where(is_valid_epoch()))
-        self._stored, self._stored_reactions = warehouse.messages, warehouse.reactions
+        self._reacted = select(flatten_messages(good, ["reactions"]).where(timely))
+
+        def compare() -> DataFrame:
+            months = months_between(*window) if window else months_of(with_month(flatten_messages(good, [])))
+            stored = warehouse.read(schemas.MESSAGES, months)
+            return changes.message_changes(select(accepted.where(timely)), stored.where(timely))
+
         numbered, self.last_stored_id, self.any_page_failed, _ = run_together(
             warehouse.spark,
-            lambda: changes.message_changes(select(accepted), self._stored.where(scope)),
-            lambda: changes.greatest_message_id(self._stored, self._stored_reactions),
+            compare,
+            warehouse.last_message_id,
             lambda: report_failures(warehouse, schemas.HISTORY, pages),
             lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(faults),
         )
         self.changes = changes.with_message_id(numbered, self.last_stored_id)
-        overwrites = F.expr("bool_or(is_newer AND action != 'inserted')")
-        self._overwrites_by_month = dict(self.changes.groupBy("month_key").agg(overwrites).collect())
+        self._months = (
+            self.changes.groupBy("month_key")
+            .agg(
+                F.expr("count_if(action = 'inserted') AS inserted"),
+                F.expr("count_if(action != 'inserted' AND is_newer) AS overwritten"),
+            )
+            .collect()
+        )
 
     @cached_property
     def new_reactions(self) -> DataFrame:
         """The reactions that this merge adds."""
-        stored = self._stored_reactions.where(in_months(self._overwrites_by_month))
+        stored = self.warehouse.read(schemas.REACTIONS, [month.month_key for month in self._months])
         return checkpoint(changes.new_reactions(self._reacted, self.changes, stored))
 
     def write_messages(self) -> None:
         """Rewrite the months in which a stored row changes, and append to those that only grow."""
-        rewritten = [month for month, overwrites in self._overwrites_by_month.items() if overwrites]
-        merged = changes.upsert_messages(self._stored.where(in_months(rewritten)), self.changes)
-        self.warehouse.table(schemas.MESSAGES).merge_months(merged, rewritten)
+        if inserted := sum(month.inserted for month in self._months):
+            self.warehouse.reserve_message_ids(self.last_stored_id + inserted)
+        rewritten = [month.month_key for month in self._months if month.overwritten]
+        messages = self.warehouse.table(schemas.MESSAGES)
+        messages.merge_months(changes.upsert_messages(messages.read(rewritten), self.changes), rewritten)
 
     def write_reactions(self) -> None:
         """Append the new reactions. Their messages must have been written."""
@@ -90,12 +104,7 @@ class IncrementalLoad(HistoryMerge):
 
     def __init__(self, warehouse: Warehouse, pages: DataFrame, latest: Epoch, lookback: int = 0):
         self.oldest, self.latest = last_checkpoint(warehouse.load_log) - lookback, latest
-        super().__init__(
-            warehouse,
-            pages,
-            scope=in_window(self.oldest, latest, monthly=True),
-            select=lambda copies: copies.where(in_window(self.oldest, latest)),
-        )
+        super().__init__(warehouse, pages, (self.oldest, latest))
 
     def write_checkpoint(self) -> None:
         """Log the upper bound, unless a page failed: the next load must then cover it again."""

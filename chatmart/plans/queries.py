@@ -19,10 +19,10 @@ from chatmart.operators.responses import once, succeeded
 from chatmart.plans import catch_up, directory, history, load_log
 from chatmart.plans.refresh import refresh_warehouse
 from chatmart.schemas import MESSAGE_KEY, REACTION_KEY, UNKNOWN, Endpoint, TableSpec
+from chatmart.scratch import scratch_folder
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table, write_table
 from chatmart.warehouse.store import Warehouse
 from chatmart.warehouse.working_copy import WorkingCopy

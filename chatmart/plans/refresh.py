@@ -6,21 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
 from chatmart.functions.epochs import Epoch
 from chatmart.plans import directory
 from chatmart.plans.history import IncrementalLoad, discard_history
-from chatmart.schemas import (
-    CHANNEL_LIST,
-    ENDPOINTS,
-    GROUP_LIST,
-    HISTORY,
-    MEMBER_LIST,
-    STAR_LIST,
-    Endpoint,
-)
+from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, GROUP_LIST, HISTORY, MEMBER_LIST, STAR_LIST, Endpoint
+from chatmart.scratch import stage
 from chatmart.session import run_together
 from chatmart.sources.landing import read_pages
-from chatmart.sources.scratch import stage
 from chatmart.warehouse.store import Warehouse
 from chatmart.warehouse.views import register_views
 
@@ -34,16 +27,17 @@ def refresh_warehouse(
     reprocess: bool = False,
     lookback: int = 0,
     extend_calendar: bool = False,
+    fiscal_offset: int = DEFAULT_FISCAL_OFFSET,
 ) -> IncrementalLoad:
     """Load members, channels, groups and stars, then history up to `latest`, then the checkpoint.
 
-    `initialise` first creates the warehouse, replacing any earlier one, and in the end registers
-    its views. `reprocess` keeps members and channels but reloads history from its beginning.
-    `extend_calendar` adds the years that the loaded messages need.
+    `initialise` first creates the warehouse with that `fiscal_offset`, replacing any earlier one,
+    and in the end registers its views. `reprocess` keeps members and channels but reloads history
+    from its beginning. `extend_calendar` adds the years that the loaded messages need.
     """
     spark = warehouse.spark
     if not initialise:
-        warehouse.require_initialised()
+        warehouse.prepare_to_write()
 
     # Every step reads its pages more than once, so the JSON is parsed once, up front. An
     # unreadable landing folder thereby stops the job before anything is replaced.
@@ -53,7 +47,7 @@ def refresh_warehouse(
     pages = dict(run_together(spark, *(partial(parse, endpoint) for endpoint in ENDPOINTS)))
     load = {e: partial(directory.load_listing, warehouse, e, pages[e]) for e in ENDPOINTS}
     if initialise:
-        warehouse.initialise(overwrite=True)
+        warehouse.initialise(fiscal_offset=fiscal_offset, overwrite=True)
 
     def members_then_stars() -> None:
         load[MEMBER_LIST](directory.merge_members)

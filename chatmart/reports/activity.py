@@ -8,20 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET, clock_attributes, weekday_name
-from chatmart.functions.epochs import (
-    DAY,
-    HOUR,
-    date_key,
-    month_key,
-    month_number,
-    timed,
-    utc_timestamp,
-)
+from chatmart.functions.epochs import DAY, HOUR, date_key, month_key, month_number, timed, utc_timestamp
 from chatmart.operators.enrich import channel_names, conform, with_author_kind
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import authored, with_reaction_count
 from chatmart.schemas import UNKNOWN
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 from chatmart.warehouse.dimensions import days_spanned, time_dimension, with_fiscal, with_holidays
 
 _AUTHOR_KINDS = ("human", "bot", "unknown")

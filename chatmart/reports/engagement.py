@@ -14,7 +14,7 @@ from chatmart.operators.messages import authored, with_reaction_count
 from chatmart.operators.ranking import top_per_group, with_rank
 from chatmart.operators.responses import newest_listings
 from chatmart.schemas import UNKNOWN
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 
 def author_totals(messages: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def mention_pairs(messages: DataFrame, members: DataFrame) -> DataFrame:
 
 def starred_messages(star_pages: DataFrame, messages: DataFrame) -> DataFrame:
     """How many members star each message, its rank in its channel, and its stored id if any."""
-    key = ["channel_id", "author_id", "epoch_ts"]
+    key = ["epoch_ts", "channel_id", "author_id"]
     starred = checkpoint(
         message_stars(newest_listings(star_pages, "member_id"))
         .where("channel_id IS NOT NULL AND epoch_ts IS NOT NULL")
@@ -168,4 +168,6 @@ def starred_messages(star_pages: DataFrame, messages: DataFrame) -> DataFrame:
     )
     stored = messages.selectExpr("channel_id", "member_id AS author_id", "epoch_ts", "message_id")
     ranked = with_rank(starred, ["channel_id"], "stars", "star_rank")
-    return ranked.join(stored, key, "left").select(*key, "stars", "star_rank", "message_id")
+    return ranked.join(stored, key, "left").select(
+        "channel_id", "author_id", "epoch_ts", "stars", "star_rank", "message_id"
+    )

@@ -10,7 +10,7 @@ from chatmart.functions.text import word_counts
 from chatmart.operators.enrich import with_author_kind
 from chatmart.operators.messages import authored
 from chatmart.schemas import TableSpec
-from chatmart.sources.scratch import checkpoint
+from chatmart.scratch import checkpoint
 
 AUTHOR_SKETCHES = TableSpec(
     "author_sketches",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatmart.reports import activity, channels, engagement, estimates, groups
 from chatmart.schemas import GROUP_LIST, STAR_LIST
+from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table
 
 

@@ -251,6 +251,9 @@ TIMES = TableSpec(
 )
 WAREHOUSE_TABLES = (*STAGE_TABLES, DATES, TIMES)
 
+# One row: the greatest message id handed out so far. It spares each load a pass over all ids.
+LAST_MESSAGE_ID = TableSpec("last_message_id", {"message_id": "bigint"})
+
 MESSAGE_FAULTS = TableSpec(
     "message_faults",
     {

@@ -1 +1 @@
-"""Reading and writing: landing folders, Parquet tables, scratch space and JDBC."""
+"""Reading and writing: landing folders, Parquet tables and JDBC."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart import schemas
+from chatmart import files, schemas
 from chatmart.schemas import Endpoint, TableSpec
-from chatmart.sources import files
-from chatmart.sources.tables import WHOLE
+from chatmart.sources.tables import MONTH, WHOLE, in_months
 
 
 class Dataset:
@@ -23,10 +24,11 @@ class Dataset:
     def has(self, spec: TableSpec) -> bool:
         return files.exists(self.spark, files.join(self.root, spec.folder))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The declared columns, and `month_key` as well where the table lies in monthly folders."""
+    def read(self, spec: TableSpec, months: Iterable[int] | None = None) -> DataFrame:
+        """The declared columns. A table in monthly folders also has `month_key`, and heeds `months`."""
         reader = self.spark.read.schema(schemas.ddl(spec.columns))
-        return reader.parquet(files.join(self.root, spec.folder)).drop(WHOLE)
+        rows = reader.parquet(files.join(self.root, spec.folder)).drop(WHOLE)
+        return rows.where(in_months(months)) if months is not None and MONTH in rows.columns else rows
 
     def pages(self, endpoint: Endpoint) -> DataFrame:
         return self.read(endpoint.pages)

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart.sources import files
-from chatmart.sources.scratch import is_local, scratch_folder
+from chatmart import files
+from chatmart.scratch import is_local, scratch_folder
 from chatmart.sources.tables import write_table
 
 SETTINGS_PREFIX = "spark.chatmart.jdbc."
@@ -44,9 +44,9 @@ class Database:
         }
         if "url" in options:
             return cls(spark, options)
-        if not is_local(spark):
+        scheme, _, folder = files.qualified(spark, scratch_folder(spark, "database")).partition(":")
+        if not is_local(spark) or scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-        folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", files.join(folder, "derby.log"))
         return cls(spark, {"url": f"jdbc:derby:{files.join(folder, 'chatmart')};create=true"})
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from chatmart import files
 from chatmart.schemas import LANDED_LINES, Endpoint, ddl
-from chatmart.sources import files
 from chatmart.sources.tables import no_rows, write_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -10,10 +10,10 @@ from chatmart.operators import flatten
 from chatmart.operators.flatten import list_length
 from chatmart.operators.responses import once, succeeded
 from chatmart.schemas import Endpoint
+from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines, read_pages
 from chatmart.sources.routing import quarantine_lines
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table
 
 

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart.operators.flatten import list_length
-from chatmart.schemas import ENDPOINTS, QUARANTINE
+from chatmart.schemas import ENDPOINTS, QUARANTINE, Endpoint, TableSpec
+from chatmart.scratch import stage
 from chatmart.session import run_together
 from chatmart.sources.landing import check_lines, land_lines, parse_pages
-from chatmart.sources.scratch import checkpoint
 from chatmart.sources.tables import Table
 
 
 def quarantine_lines(lines: DataFrame, quarantine: Table, landing: str) -> None:
     """Write the bad lines to the quarantine with their raw text, and land the good ones by folder."""
-    checked = checkpoint(check_lines(lines))
+    checked = stage(check_lines(lines))
     run_together(
         lines.sparkSession,
         lambda: quarantine.append_absent(checked.where("reason IS NOT NULL")),
@@ -34,15 +34,21 @@ def route_lines(lines: DataFrame, root: str) -> None:
     spark = lines.sparkSession
     is_known = F.col("folder").isin(*(endpoint.name for endpoint in ENDPOINTS)).eqNullSafe(True)
     reason = F.coalesce("reason", F.when(~is_known, "unknown_folder"))
-    checked = checkpoint(check_lines(lines).withColumn("reason", reason))
-    in_batch = F.col("fetch_seq").between(*checked.agg(F.min("fetch_seq"), F.max("fetch_seq")).first())
-    routes = [(QUARANTINE, checked.where("reason IS NOT NULL"))]
-    for endpoint in ENDPOINTS:
+    checked = stage(check_lines(lines).withColumn("reason", reason))
+    first, last = checked.agg(F.min("fetch_seq"), F.max("fetch_seq")).first()
+
+    def append(spec: TableSpec, rows: DataFrame) -> None:
+        table = Table(spark, root, spec)
+        table.append_absent(rows, among=table.read().where(F.col("fetch_seq").between(first, last)))
+
+    def route(endpoint: Endpoint) -> None:
         good = checked.where(f"reason IS NULL AND folder = '{endpoint.name}'")
-        routes.append((endpoint.pages, parse_pages(good, endpoint)))
+        append(endpoint.pages, parse_pages(good, endpoint))
+
     run_together(
         spark,
-        *(partial(Table(spark, root, spec).append_absent, rows, in_batch) for spec, rows in routes),
+        partial(append, QUARANTINE, checked.where("reason IS NOT NULL")),
+        *(partial(route, endpoint) for endpoint in ENDPOINTS),
     )
 
 

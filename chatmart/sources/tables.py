@@ -8,16 +8,18 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart import files
 from chatmart.operators.merge import absent_from
 from chatmart.schemas import TableSpec, ddl
 from chatmart.session import run_together
-from chatmart.sources import files
 
 MONTH = "month_key"
 # A table that is not monthly lies in the single folder `part=0`. Spark writes a partition aside
 # and swaps it in at commit, so a merge may read the table that it replaces, and a job that fails
 # leaves the old rows in place. Without partitions Spark would empty the table first.
 WHOLE = "part"
+# How the folder begins in which Spark writes partitions aside.
+_ASIDE = ".spark-staging-"
 
 
 def write_table(
@@ -38,9 +40,7 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def literal_rows(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]
-) -> DataFrame:
+def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of parameters as a DataFrame, without starting Python workers."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
     parsed = F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")
@@ -53,16 +53,11 @@ def months_of(rows: DataFrame) -> list[int]:
 
 
 def in_months(months: Iterable[int]) -> Column:
-    """A filter that makes a scan of a monthly table open these folders only."""
+    """Whether a row belongs in one of these monthly folders."""
     listed = ", ".join(str(month) for month in sorted(months))
     return F.expr(f"{MONTH} IN ({listed})" if listed else "false")
 
 
-def within_months(rows: DataFrame, months: Iterable[int]) -> DataFrame:
-    """Skip the other months' folders if the rows lie in monthly folders; else keep all rows."""
-    return rows.where(in_months(months)) if MONTH in rows.columns else rows
-
-
 class Table:
     """One table below a root folder, always read with its declared schema."""
 
@@ -76,63 +71,80 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none if the table was never written."""
-        if self.exists():
-            rows = self.spark.read.schema(ddl(self._columns)).parquet(self.path)
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The rows as of now, or none if the table was never written.
+
+        With `months`, the files of other months are not even listed.
+        """
+        if months is None:
+            paths = [self.path] if self.exists() else []
         else:
-            rows = no_rows(self.spark, self._columns)
-        return rows.drop(WHOLE)
+            names = files.names_in(self.spark, self.path) & {f"{MONTH}={month}" for month in months}
+            paths = [files.join(self.path, name) for name in sorted(names)]
+        if not paths:
+            return no_rows(self.spark, self._columns).drop(WHOLE)
+        reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.path)
+        return reader.parquet(*paths).drop(WHOLE)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def append_absent(self, rows: DataFrame, where: Column | None = None) -> None:
+    def append_absent(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append the rows whose key is new, so that a replay adds nothing.
 
-        `where` narrows the search to the stored rows that could match.
+        `among` narrows the search to that part of the table which could hold their keys.
         """
-        stored = self.read() if where is None else self.read().where(where)
-        self.append(absent_from(stored, rows, self.spec.key))
+        self.append(absent_from(self.read() if among is None else among, rows, self.spec.key))
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Replace the months that occur in `rows`, which may read this table; others stay."""
+        self._swap(rows)
 
     def merge_months(self, rows: DataFrame, replaced: Collection[int]) -> None:
         """Make `rows` the whole content of the `replaced` months, and append the rest of them.
 
         `rows` may read those months of this table, and must hold a row for each of them.
         """
-        if not replaced:
-            self._write(rows, "append")
-            return
         is_replaced = in_months(replaced)
-        run_together(
-            self.spark,
-            lambda: self._swap(rows.where(is_replaced)),
-            lambda: self._write(rows.where(~is_replaced), "append"),
-        )
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in `rows`, which may read this table; others stay."""
-        self._swap(rows)
+        writes = [lambda: self._write(rows.where(~is_replaced), "append")]
+        if replaced:
+            writes.append(lambda: self._swap(rows.where(is_replaced)))
+        run_together(self.spark, *writes)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every row. Unless the table is monthly, `rows` may read the table itself."""
-        old_files = self._files() if self.exists() and not self.spec.monthly else []
+        whole = files.join(self.path, f"{WHOLE}=0")
+        old_files = files.names_in(self.spark, whole)
         if not old_files:
             self._write(rows, "overwrite", partitionOverwriteMode="static")
             return
         self._swap(rows)
-        if old_files[0] in self._files():
+        if files.names_in(self.spark, whole) == old_files:
             # No rows came, so Spark had no partition to swap in.
             self.clear()
 
     def clear(self) -> None:
         """Leave the table existing and empty."""
-        nothing = no_rows(self.spark, self._columns)
-        self._write(nothing, "overwrite", partitionOverwriteMode="static")
+        self._write(no_rows(self.spark, self._columns), "overwrite", partitionOverwriteMode="static")
 
     def compact(self, months: Iterable[int]) -> None:
         """Rewrite months in files of a good size, after many small appends."""
-        self._swap(self.read().where(in_months(months)))
+        self.replace_months(self.read(months))
+
+    def recover(self) -> None:
+        """Finish a swap that died after Spark took a folder away and before it put the new one in."""
+        present = files.names_in(self.spark, self.path)
+        asides = [files.join(self.path, name) for name in present if name.startswith(_ASIDE)]
+        stranded = [
+            (aside, name)
+            for aside in asides
+            for name in files.names_in(self.spark, aside) - present
+            if name.startswith(f"{self._partition}=")
+        ]
+        if len({aside for aside, _ in stranded}) > 1:
+            raise OSError(f"several interrupted writes lie in {self.path}; move the newest into place")
+        for aside, name in stranded:
+            files.move(self.spark, files.join(aside, name), files.join(self.path, name))
 
     def publish_as(self, name: str) -> None:
         """Make this an external table of the catalog, and tell it which folders there are now."""
@@ -143,9 +155,6 @@ class Table:
         )
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
-    def _files(self) -> list[str]:
-        return self.read().inputFiles()
-
     def _swap(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatmart import files
 from chatmart.schemas import LANDED_LINES, TableSpec, ddl
-from chatmart.sources import files
+from chatmart.scratch import scratch_folder, scratch_scope
 from chatmart.sources.landing import land_lines, read_wrapped_lines
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import write_table
 
 # A backlog is worked off in batches of about this many bytes, each of which commits on its own.
@@ -31,12 +31,13 @@ def watch(
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that hands each batch to `handle`, which must tolerate getting a batch twice."""
 
-    def handle_adaptively(batch: DataFrame, _batch_id: int) -> None:
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream may turn this off in its private session, but a batch's joins rely on it.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        handle(batch)
+        with scratch_scope():
+            handle(batch)
 
-    return stream.writeStream.foreachBatch(handle_adaptively)
+    return stream.writeStream.foreachBatch(run_batch)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

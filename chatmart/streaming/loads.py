@@ -16,11 +16,11 @@ from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.directory import merge_members
 from chatmart.plans.history import HistoryMerge
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
+from chatmart.scratch import checkpoint, stage
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import endpoint_pages
 from chatmart.sources.routing import route_lines
-from chatmart.sources.scratch import checkpoint
-from chatmart.sources.tables import Table, in_months, months_of, within_months
+from chatmart.sources.tables import Table, months_of
 from chatmart.streaming.feeds import drain, for_each_batch, watch
 from chatmart.warehouse.store import Warehouse
 
@@ -33,14 +33,9 @@ LATE_REACTIONS = TableSpec(
 )
 
 
-def _merge_of(batch: DataFrame, warehouse: Warehouse) -> HistoryMerge:
-    keys = flatten_messages(succeeded(batch), content=())
-    return HistoryMerge(warehouse, batch, scope=in_months(months_of(with_month(keys))))
-
-
 def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge a stream of history pages into messages and reactions. Each page is parsed once."""
-    return for_each_batch(pages, lambda batch: _merge_of(checkpoint(batch), warehouse).write())
+    return for_each_batch(pages, lambda batch: HistoryMerge(warehouse, stage(batch)).write())
 
 
 def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -50,14 +45,14 @@ def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
     """Merge the wrapped history lines that landed anywhere below a folder since the last call."""
-    warehouse.require_initialised()
+    warehouse.prepare_to_write()
     lines = watch(warehouse.spark, landing, schemas.LANDED_LINES)
     drain(landed_history_writer(lines, warehouse), stream_checkpoint)
 
 
 def message_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge a stream of history pages into the message table alone."""
-    return for_each_batch(pages, lambda batch: _merge_of(batch, warehouse).write_messages())
+    return for_each_batch(pages, lambda batch: HistoryMerge(warehouse, batch).write_messages())
 
 
 def member_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -82,14 +77,12 @@ def late_reaction_writer(pages: DataFrame, stored: Dataset, late: Table) -> Data
         copies = flatten_messages(known, ["reactions"]).where(is_valid_epoch())
         landed = checkpoint(with_month(explode_reactions(copies, MESSAGE_KEY).distinct()))
         months = months_of(landed)
-        ids = within_months(stored.messages, months).selectExpr(
-            *MESSAGE_KEY, "message_id AS stored_id"
-        )
-        held = within_months(stored.reactions, months).selectExpr(
+        ids = stored.read(schemas.MESSAGES, months).selectExpr(*MESSAGE_KEY, "message_id AS stored_id")
+        held = stored.read(schemas.REACTIONS, months).selectExpr(
             "message_id AS stored_id", "reaction_name", "member_id AS reactor_id"
         )
         missing = lookup(lookup(landed, ids, MESSAGE_KEY), held, held.columns, "left_anti")
         renamed = missing.withColumnRenamed("member_id", "author_id")
-        late.append_absent(renamed.withColumnRenamed("reactor_id", "member_id"), in_months(months))
+        late.append_absent(renamed.withColumnRenamed("reactor_id", "member_id"), late.read(months))
 
     return for_each_batch(pages, append_batch)

@@ -11,9 +11,9 @@ from chatmart.functions.epochs import date_key
 from chatmart.operators.merge import with_unknown_row
 from chatmart.operators.messages import channel_totals
 from chatmart.schemas import HISTORY, MEMBER_LIST, TableSpec
+from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.routing import routing_summary
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table
 from chatmart.streaming import loads, summaries
 from chatmart.streaming.feeds import backfill

@@ -20,8 +20,8 @@ from chatmart.operators.messages import authored
 from chatmart.operators.responses import succeeded
 from chatmart.operators.sessions import busy_slots, join_slots
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
-from chatmart.sources.scratch import checkpoint
-from chatmart.sources.tables import MONTH, Table, in_months
+from chatmart.scratch import stage
+from chatmart.sources.tables import MONTH, Table
 from chatmart.streaming.feeds import for_each_batch
 
 
@@ -45,16 +45,17 @@ class DailySummary:
     def _add(self, batch: DataFrame, root: str) -> None:
         ledger = Table(batch.sparkSession, root, self.ledger)
         totals = Table(batch.sparkSession, root, self.totals)
-        entries = checkpoint(batch.distinct().withColumn(MONTH, month_key()))
+        totals.recover()
+        entries = stage(batch.withColumn(MONTH, month_key()))
         days = entries.select("day", MONTH).distinct().collect()
         if not days:
             return
-        months = in_months({row[MONTH] for row in days})
+        months = {row[MONTH] for row in days}
         listed = ", ".join(f"DATE '{row.day}'" for row in days)
         touched = F.expr(f"day IN ({listed})")
-        ledger.append_absent(entries, months & touched)
-        recounted = self.count(ledger.read().where(months & touched)).withColumn(MONTH, month_key())
-        kept = totals.read().where(months & ~touched)
+        ledger.append_absent(entries, among=ledger.read(months).where(touched))
+        recounted = self.count(ledger.read(months).where(touched)).withColumn(MONTH, month_key())
+        kept = totals.read(months).where(~touched)
         totals.replace_months(kept.union(recounted.select(*kept.columns)))
 
 

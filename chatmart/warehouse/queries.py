@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from chatmart import schemas
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
-from chatmart.functions.epochs import Epoch
+from chatmart.functions.epochs import Epoch, months_between
 from chatmart.operators import messages
 from chatmart.operators.flatten import flatten_members
 from chatmart.operators.merge import upsert_members
 from chatmart.operators.responses import succeeded
+from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.jdbc import Database
 from chatmart.sources.landing import endpoint_pages
-from chatmart.sources.scratch import scratch_folder
 from chatmart.sources.tables import Table
 from chatmart.warehouse import dimensions
 from chatmart.warehouse.export import export_tables
@@ -109,7 +109,7 @@ def history_window(
     channel_id: str | None = None,
 ) -> DataFrame:
     """The messages with `oldest < time <= latest`, by default those of the first quarter of 2016."""
-    stored = Dataset(spark, data_dir).messages
+    stored = Dataset(spark, data_dir).read(schemas.MESSAGES, months_between(oldest, latest))
     return messages.history_window(stored, oldest, latest, channel_id).select(*_MESSAGE_COLUMNS)
 
 

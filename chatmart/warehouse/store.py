@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from chatmart import schemas
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
+from chatmart.operators.changes import greatest_message_id
 from chatmart.operators.messages import with_message_month, with_month
 from chatmart.schemas import TableSpec
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.tables import MONTH, Table
+from chatmart.sources.tables import MONTH, Table, literal_rows
 from chatmart.warehouse import dimensions
 from chatmart.warehouse.dimensions import DEFAULT_YEARS
 
@@ -37,8 +38,8 @@ class Warehouse(Dataset):
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, months: Iterable[int] | None = None) -> DataFrame:
+        return self.table(spec).read(months)
 
     def missing_tables(self) -> list[TableSpec]:
         return [spec for spec in schemas.WAREHOUSE_TABLES if not self.has(spec)]
@@ -47,6 +48,12 @@ class Warehouse(Dataset):
         if missing := ", ".join(spec.name for spec in self.missing_tables()):
             raise WarehouseError(f"{self.root} is not initialised: it lacks {missing}")
 
+    def prepare_to_write(self) -> None:
+        """Refuse a warehouse that was never initialised, and mend what a killed writer left behind."""
+        self.require_initialised()
+        for spec in schemas.WAREHOUSE_TABLES:
+            self.table(spec).recover()
+
     def initialise(
         self,
         years: range = DEFAULT_YEARS,
@@ -69,13 +76,30 @@ class Warehouse(Dataset):
             else:
                 self.table(spec).clear()
 
+        self.forget_message_ids()
         run_together(self.spark, *(partial(create, spec) for spec in specs))
 
     def import_tables(self, source: Dataset, specs: Sequence[TableSpec]) -> None:
         """Replace tables with those of a dataset, to move an existing warehouse here."""
+        self.forget_message_ids()
         copies = (partial(self.table(spec).replace, rows_to_store(source, spec)) for spec in specs)
         run_together(self.spark, *copies)
 
+    def last_message_id(self) -> int:
+        """The greatest message id that may be in use. The tables are searched only if none is noted."""
+        noted = self.read(schemas.LAST_MESSAGE_ID).first()
+        return noted.message_id if noted else greatest_message_id(self.messages, self.reactions)
+
+    def reserve_message_ids(self, last_id: int) -> None:
+        """Note ids as taken. This precedes their rows, so a stop leaves a gap and never a clash."""
+        spec = schemas.LAST_MESSAGE_ID
+        self.table(spec).replace(literal_rows(self.spark, spec.columns, [(last_id,)]))
+
+    def forget_message_ids(self) -> None:
+        """Drop that note, before messages or reactions are replaced by anything but a merge."""
+        if self.has(schemas.LAST_MESSAGE_ID):
+            self.table(schemas.LAST_MESSAGE_ID).clear()
+
     def extend_calendar(self, messages: DataFrame) -> None:
         """Add whole years to the calendar until these messages all find their day in it."""
         first, last, offset = (
@@ -90,7 +114,7 @@ class Warehouse(Dataset):
 
     def compact(self, months: Sequence[int]) -> None:
         """Merge the small files that daily loads and streams leave in these months."""
-        self.require_initialised()
+        self.prepare_to_write()
         tables = (self.table(schemas.MESSAGES), self.table(schemas.REACTIONS))
         run_together(self.spark, *(partial(table.compact, months) for table in tables))
 

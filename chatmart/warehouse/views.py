@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chatmart import schemas
+from chatmart import files, schemas
 from chatmart.functions.epochs import epoch_keys_sql
 from chatmart.schemas import UNKNOWN, WAREHOUSE_TABLES, TableSpec
-from chatmart.sources import files
 from chatmart.sources.dataset import Dataset
 from chatmart.warehouse.dimensions import full_calendar, time_dimension
 from chatmart.warehouse.store import Warehouse

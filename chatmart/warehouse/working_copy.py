@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from chatmart.schemas import STAGE_TABLES, TableSpec
+from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.scratch import scratch_folder
-from chatmart.sources.tables import Table, in_months
+from chatmart.sources.tables import Table, in_months, months_of
 from chatmart.warehouse.store import Warehouse, rows_to_store
 
 
@@ -20,12 +20,18 @@ class _Uncopied(Table):
         super().__init__(source.spark, root, spec)
         self._source = source
 
-    def read(self) -> DataFrame:
-        return super().read() if self.exists() else rows_to_store(self._source, self.spec)
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        if self.exists():
+            return super().read(months)
+        rows = rows_to_store(self._source, self.spec)
+        return rows if months is None else rows.where(in_months(months))
 
     def append(self, rows: DataFrame) -> None:
         self.merge_months(rows, ())
 
+    def replace_months(self, rows: DataFrame) -> None:
+        self.merge_months(rows, months_of(rows))
+
     def merge_months(self, rows: DataFrame, replaced: Collection[int]) -> None:
         if not self.exists():
             kept = self.read().where(~in_months(replaced))

@@ -33,7 +33,8 @@ def test_a_second_export_merges_keyed_tables_and_replaces_snapshots(spark, datab
     for folder in (first, second, second):
         export_tables(Dataset(spark, folder), database)
 
-    assert rows_of(database.read("members"), "member_id", "name") == bag(("U1", None), ("u1", None), ("U2", "bo"))
+    members = rows_of(database.read("members"), "member_id", "name")
+    assert members == bag(("U1", None), ("u1", None), ("U2", "bo"))
     assert rows_of(database.read("messages"), "message_id", "text") == bag((1, None), (2, long_text))
     assert rows_of(database.read("reactions")) == bag((1, "tada", "U1"), (1, "", ""))
     assert rows_of(database.read("channel_members")) == bag(("U2", None), ("U2", None))

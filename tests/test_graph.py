@@ -74,14 +74,13 @@ def test_communities_are_found_and_matched_with_groups(spark, tmp_path):
     # Made-up teams: one reacts to each other, one mentions each other, and one mention links them.
     reacting, mentioning = ["A1", "A2", "A3", "A4"], ["B1", "B2", "B3"]
     mentions = [*combinations(mentioning, 2)] * 2 + [("B1", "A1")]
+    groups = [{"id": "S1", "users": ["A1", "A2", "A3", "X"]}, {"id": "S2", "users": ["A4"]}]
     folder = write_dataset(
         tmp_path,
         messages=[(n, "C1", author, str(n)) for n, author in enumerate(reacting)]
         + [(n, "C1", author, str(n), f"<@{other}>") for n, (author, other) in enumerate(mentions, 10)],
         reactions=[(n, "tada", reactor) for n in range(4) for reactor in reacting],
-        group_pages=[
-            page(1, usergroups=[{"id": "S1", "users": ["A1", "A2", "A3", "X"]}, {"id": "S2", "users": ["A4"]}])
-        ],
+        group_pages=[page(1, usergroups=groups)],
     )
     found = member_communities(spark, folder)
     assert rows_of(found, "member_id", "community_size", "closest_group_id", "group_similarity") == bag(

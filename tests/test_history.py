@@ -105,6 +105,17 @@ def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, reaction
     assert (contents(stopped), runs(stopped)) == (contents(unbroken), runs(unbroken))
 
 
+def test_a_later_load_never_opens_other_months(spark, new_warehouse):
+    warehouse = new_warehouse()
+    history.load_incremental(warehouse, pages_of(spark, PAGES[0]), 1_460_000_000)
+    # Any read of these made-up files would fail.
+    for spec in (schemas.MESSAGES, schemas.REACTIONS):
+        Path(warehouse.table(spec).path, "month_key=201602", "broken.parquet").write_text("broken")
+
+    history.load_incremental(warehouse, pages_of(spark, PAGES[2]), LATEST)
+    assert rows_of(warehouse.read(schemas.MESSAGES, [201603, 201608]), "message_id") == bag((10,), (11,))
+
+
 def test_a_working_copy_ends_like_a_real_one_and_leaves_its_source(spark, stored, new_warehouse):
     real, copy, source_files = new_warehouse(), WorkingCopy(stored), data_files(stored.root)
     for warehouse in (real, copy):

@@ -7,6 +7,7 @@ import pytest
 from chatmart.functions.epochs import DAY
 from chatmart.models import queries
 from chatmart.reports.queries import approx_active_authors, approx_message_length_quantiles
+from chatmart.session import run_together
 from tests.support import connect, write_dataset
 
 START_OF_2016, APRIL_2016, JUNE_3_2016 = 1_451_606_400, 1_459_468_800, 1_464_912_000
@@ -14,7 +15,8 @@ START_OF_2016, APRIL_2016, JUNE_3_2016 = 1_451_606_400, 1_459_468_800, 1_464_912
 POSTS = """
     SELECT message_id, channel_id, m.member_id, CAST(split_part(epoch_ts, '.', 1) AS BIGINT) AS second,
         strftime(make_timestamp(second * 1000000), '%Y-%m') AS month, coalesce(length(text), 0) AS length,
-        message_id IN (SELECT message_id FROM stored_reactions) AS has_reaction, is_general IS TRUE AS general,
+        message_id IN (SELECT message_id FROM stored_reactions) AS has_reaction,
+        is_general IS TRUE AS general,
         CASE WHEN u.member_id IS NULL THEN 'unknown' WHEN is_bot THEN 'bot' ELSE 'human' END AS kind
     FROM stored_messages m
     LEFT JOIN stored_members u ON u.member_id = m.member_id
@@ -42,7 +44,8 @@ def test_reaction_predictions(spark, folder, posts):
     found = queries.predict_reactions(spark, folder).toPandas()
     later = posts[posts.second >= START_OF_2016]
 
-    assert sorted(zip(found.message_id, found.has_reaction)) == sorted(zip(later.message_id, later.has_reaction))
+    assert found.message_id.is_unique
+    assert dict(zip(found.message_id, found.has_reaction)) == dict(zip(later.message_id, later.has_reaction))
     assert found.probability.between(0, 1).all()
     assert found.probability.mean() == pytest.approx(found.has_reaction.mean(), abs=0.05)
     assert area_under_roc(found.has_reaction, found.probability) >= 0.68
@@ -142,7 +145,11 @@ def test_nothing_leaks_from_after_the_cut(spark, sample_dir, tmp_path, query, cu
         members=tables.sql("FROM stored_members").fetchall(),
         channels=tables.sql("FROM stored_channels").fetchall(),
     )
-    one, other = (query(spark, f).toPandas().set_index(key)[value].to_dict() for f in (whole, withheld))
+
+    def outputs(folder: str) -> dict:
+        return query(spark, folder).toPandas().set_index(key)[value].to_dict()
+
+    one, other = run_together(spark, lambda: outputs(whole), lambda: outputs(withheld))
     assert one == pytest.approx(other, rel=1e-9)
 
 
@@ -171,5 +178,5 @@ def test_length_quantiles(spark, folder, posts):
         n = len(lengths)
         assert (row.messages, row.max_length) == (n, lengths[-1])
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            near = (length for place, length in enumerate(lengths, 1) if abs(place - share * n) <= 0.005 * n + 1)
-            assert estimate in near
+            places = (place for place, length in enumerate(lengths, 1) if length == estimate)
+            assert any(abs(place - share * n) <= 0.005 * n + 1 for place in places)

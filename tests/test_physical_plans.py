@@ -64,5 +64,6 @@ def test_a_window_on_a_warehouse_opens_only_its_months(spark, sample_dir, tmp_pa
     Warehouse(spark, str(tmp_path)).import_tables(Dataset(spark, flat), [schemas.MESSAGES])
     window = history_window(spark, str(tmp_path))
 
-    assert re.search(r"PartitionFilters: \[[^\]]*month_key#\d+ >= 201601", physical_plan(window))
+    pruned = r"PartitionFilters: \[month_key#\d+ IN \(201601,201602,201603,201604\)"
+    assert re.search(pruned, physical_plan(window))
     assert rows_of(window) == rows_of(history_window(spark, flat))

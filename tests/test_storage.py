@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from chatmart import schemas
 from chatmart.schemas import TableSpec
+from chatmart.scratch import scratch_folder, scratch_scope, shared_folder
+from chatmart.session import run_together
 from chatmart.sources.landing import check_lines, land_lines, read_lines, read_pages
-from chatmart.sources.scratch import scratch_folder, shared_folder
 from chatmart.sources.tables import Table, write_table
 from tests.support import bag, data_files, frame, rows_of
 
@@ -98,6 +99,18 @@ def test_replacing_one_month_or_all(spark, tmp_path, session_mode):
     assert rows_of(table.read()) == bag((4, "d", 201603))
 
 
+def test_a_swap_that_died_halfway_is_finished(spark, tmp_path):
+    table = Table(spark, str(tmp_path), MONTHLY_NOTES)
+    table.replace(frame(spark, BY_MONTH, [(1, "old", 201601)]))
+    # What a kill leaves when February's old folder is gone and January's turn has not come.
+    aside = frame(spark, BY_MONTH, [(1, "new", 201601), (2, "new", 201602)])
+    aside.write.partitionBy("month_key").parquet(f"{table.path}/.spark-staging-1")
+
+    table.recover()
+    assert rows_of(table.read()) == bag((1, "old", 201601), (2, "new", 201602))
+    assert rows_of(table.read([201602, 201612])) == bag((2, "new", 201602))
+
+
 def test_appending_absent_rows_twice_adds_them_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES)
     for _ in range(2):
@@ -119,6 +132,15 @@ def test_scratch_space_lies_in_the_sessions_shared_folder(spark, tmp_path):
     assert Path(scratch_folder(session, "anything")).parent == tmp_path
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    before = Path(scratch_folder(spark, "before").removeprefix("file:"))
+    with scratch_scope():
+        (made,) = run_together(spark, lambda: scratch_folder(spark, "inside"))
+        inside = Path(made.removeprefix("file:"))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
