@@ -33,6 +33,10 @@ def _whole_seconds(epoch: str) -> str:
     return f"try_cast(substring_index(CAST({epoch} AS STRING), '.', 1) AS BIGINT)"
 
 
+def _exact_value(epoch: str) -> str:
+    return f"try_cast({epoch} AS DECIMAL(16,6))"
+
+
 def _utc_date(second: str) -> str:
     return f"date_from_unix_date(try_cast({second} DIV {DAY} AS INT))"
 
@@ -52,7 +56,13 @@ def is_valid_epoch(epoch: str = "epoch_ts") -> Column:
 
 def epoch_value(epoch: str = "epoch_ts") -> Column:
     """The exact value of a valid time, else null."""
-    return F.expr(f"IF({_is_valid(epoch)}, try_cast({epoch} AS DECIMAL(16,6)), NULL)")
+    return F.expr(f"IF({_is_valid(epoch)}, {_exact_value(epoch)}, NULL)")
+
+
+def in_window(oldest: Epoch | Column, latest: Epoch | Column, epoch: str = "epoch_ts") -> Column:
+    """Whether the time is valid and `oldest < time <= latest`, so that adjacent windows tile."""
+    time = F.expr(_exact_value(epoch))
+    return (time > oldest) & (time <= latest) & is_valid_epoch(epoch)
 
 
 def epoch_month(epoch: str = "epoch_ts") -> Column:
@@ -106,10 +116,10 @@ def with_epoch_keys(rows: DataFrame, epoch: str, timestamp: str = "event_ts") ->
 
 
 def timed(messages: DataFrame) -> DataFrame:
-    """The messages that have a valid time, with its whole `second` and its UTC `day`."""
+    """The messages that have a valid time: its exact `time`, its whole `second` and its UTC `day`."""
     second = _whole_seconds("epoch_ts")
     return messages.where(is_valid_epoch()).selectExpr(
-        "*", f"{second} AS second", f"{_utc_date(second)} AS day"
+        "*", f"{_exact_value('epoch_ts')} AS time", f"{second} AS second", f"{_utc_date(second)} AS day"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import Epoch, epoch_month, epoch_value, is_valid_epoch
+from chatmart.functions.epochs import Epoch, epoch_month, in_window, is_valid_epoch
 from chatmart.functions.text import is_storable
 from chatmart.operators.joins import lookup
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, UNKNOWN
@@ -16,12 +16,6 @@ def authored(messages: DataFrame) -> DataFrame:
     return messages.where("member_id != ''")
 
 
-def in_window(oldest: Epoch | Column, latest: Epoch | Column) -> Column:
-    """Whether `oldest < time <= latest`, so that adjacent windows tile."""
-    time = epoch_value()
-    return (time > oldest) & (time <= latest)
-
-
 def history_window(
     messages: DataFrame, oldest: Epoch, latest: Epoch, channel_id: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import epoch_of
-from chatmart.operators.messages import in_window
+from chatmart.functions.epochs import epoch_of, in_window
 from chatmart.plans.history import HistoryMerge
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
 from chatmart.session import run_together

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
-from chatmart.functions.epochs import Epoch, is_valid_epoch, months_between
+from chatmart.functions.epochs import Epoch, in_window, is_valid_epoch, months_between
 from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
-from chatmart.operators.messages import in_window, repair_text, with_month
+from chatmart.operators.messages import repair_text, with_month
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.failures import report_failures
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
