@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import midnight, timed
@@ -53,10 +53,10 @@ def _telling_words(history: DataFrame) -> tuple[list[str], list[str]]:
     return [r.word for r in telling if r.lift > 0], [r.word for r in telling if r.lift < 0]
 
 
-def _uses_any(vocabulary: list[str]) -> Column:
-    if not vocabulary:
-        return F.lit(False)
-    return F.exists(words("coalesce(text, '')"), lambda word: F.lower(word).isin(vocabulary))
+def _uses_any(vocabulary: list[str]) -> str:
+    # Words consist of letters alone, so they need no escaping.
+    listed = ", ".join(f"'{word}'" for word in vocabulary)
+    return f"exists(words, word -> lower(word) IN ({listed}))" if listed else "false"
 
 
 def reaction_chances(
@@ -69,15 +69,15 @@ def reaction_chances(
 
     texts = timed(messages).selectExpr("*", f"second < {midnight(cut)} AS is_history")
     lively, dull = _telling_words(labelled(texts.where("is_history")))
-    measured = texts.select(
+    measured = texts.withColumn("words", words("coalesce(text, '')")).selectExpr(
         "message_id",
         "member_id",
         "channel_id",
         "is_history",
-        F.expr("ln(1 + coalesce(length(text), 0)) AS log_length"),
-        F.expr("coalesce(text, '') = '' AS is_blank"),
-        _uses_any(lively).alias("lively"),
-        _uses_any(dull).alias("dull"),
+        "ln(1 + coalesce(length(text), 0)) AS log_length",
+        "coalesce(text, '') = '' AS is_blank",
+        f"{_uses_any(lively)} AS lively",
+        f"{_uses_any(dull)} AS dull",
     )
     posts = with_author_kind(labelled(measured), members)
     posts = stage(posts.selectExpr("*", "author_kind = 'bot' AS is_bot"))

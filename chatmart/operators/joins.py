@@ -46,7 +46,7 @@ def fan_out(
 ) -> DataFrame:
     """An inner join in which a key has many rows on both sides.
 
-    Adaptive execution judges skew by the bytes that go into a join, so it misses a key whose
+    Adaptive execution measures skew by the bytes that go into a join, so it misses a key whose
     output is large. Here each key's `rows` are dealt to `salts` parts by a hash of `spread_by`,
     which a retried task repeats exactly, and `partners`, the smaller side, goes to every part.
     """

@@ -49,6 +49,8 @@ def export_windows(pages: DataFrame, checkpoint: Decimal) -> list[ExportWindow]:
     )
     windows = []
     for export_id, latest, failed_pages in sorted(exports):
+        if latest is None:
+            raise ValueError(f"export {export_id} has no `fetched_at`, so its window is unknown")
         windows.append(ExportWindow(export_id, checkpoint, latest, failed_pages))
         if not failed_pages:
             checkpoint = latest

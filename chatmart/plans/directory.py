@@ -28,6 +28,7 @@ Step = Callable[[Warehouse, DataFrame], None]
 def merge_members(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert the listed users into the member table and keep its `Unknown` row."""
     members = warehouse.table(schemas.MEMBERS)
+    members.recover()
     entries = flatten.flatten_members(responses.succeeded(pages))
     members.replace(merge.upsert_members(members.read(), entries))
 
@@ -35,6 +36,7 @@ def merge_members(warehouse: Warehouse, pages: DataFrame) -> None:
 def merge_channels(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert the listed channels into the channel table and keep its `Unknown` row."""
     channels = warehouse.table(schemas.CHANNELS)
+    channels.recover()
     entries = flatten.flatten_channels(responses.succeeded(pages))
     channels.replace(merge.upsert_channels(channels.read(), entries))
 

@@ -10,7 +10,16 @@ from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
 from chatmart.functions.epochs import Epoch
 from chatmart.plans import directory
 from chatmart.plans.history import IncrementalLoad, discard_history
-from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, GROUP_LIST, HISTORY, MEMBER_LIST, STAR_LIST, Endpoint
+from chatmart.schemas import (
+    CHANNEL_LIST,
+    ENDPOINTS,
+    GROUP_LIST,
+    HISTORY,
+    MEMBER_LIST,
+    STAR_LIST,
+    WAREHOUSE_TABLES,
+    Endpoint,
+)
 from chatmart.scratch import stage
 from chatmart.session import run_together
 from chatmart.sources.landing import read_pages
@@ -37,7 +46,8 @@ def refresh_warehouse(
     """
     spark = warehouse.spark
     if not initialise:
-        warehouse.prepare_to_write()
+        warehouse.require_initialised()
+        warehouse.recover(*WAREHOUSE_TABLES)
 
     # Every step reads its pages more than once, so the JSON is parsed once, up front. An
     # unreadable landing folder thereby stops the job before anything is replaced.

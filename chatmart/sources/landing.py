@@ -31,12 +31,20 @@ def land_lines(lines: DataFrame, landing: str, *parents: str) -> None:
 
 
 def read_wrapped_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The wrapped lines below a path. Where the wrapping is broken, the whole line is the body."""
+    """The wrapped lines below a path.
+
+    Where the wrapping is broken, the whole line is the body and its subfolder names the endpoint.
+    """
     schema = f"{ddl(LANDED_LINES.columns)}, raw string"
     # A body is one JSON string, and may be longer than the parser accepts by default.
     reader = reader.option("maxStringLen", 2**31 - 1)
     lines = reader.json(path, schema, columnNameOfCorruptRecord="raw", recursiveFileLookup=True)
-    return lines.withColumn("body", F.coalesce("body", "raw")).drop("raw")
+    return lines.selectExpr(
+        "fetch_seq",
+        "coalesce(folder, regexp_extract(_metadata.file_path, '.*/endpoint=([^/]+)/')) AS folder",
+        "request_id",
+        "coalesce(body, raw) AS body",
+    )
 
 
 def _read_bare_lines(spark: SparkSession, path: str, endpoint: Endpoint) -> DataFrame:
@@ -103,7 +111,8 @@ def parse_pages(checked: DataFrame, endpoint: Endpoint, export_id: int = 0) -> D
 
     A bad line becomes a failed page without a payload, whose `error` falls back on the reason.
     A line without a `fetch_seq` fails too: it could be neither ordered nor told from its
-    copies. What a line does not record about its request, such as its time, is null.
+    copies. A field of the wrong JSON type reads as null, and so does what a line does not record
+    about its request, such as its time.
     """
     body = F.from_json(F.expr("IF(ok, body, NULL)"), ddl(endpoint.body), _STRICT_JSON)
     values = {

@@ -13,7 +13,7 @@ from chatmart.operators.flatten import explode_reactions, flatten_messages
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_month
 from chatmart.operators.responses import scope_to_known, succeeded
-from chatmart.plans.directory import merge_members
+from chatmart.plans.directory import load_listing, merge_members
 from chatmart.plans.history import HistoryMerge
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
 from chatmart.scratch import checkpoint, stage
@@ -44,8 +44,11 @@ def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
-    """Merge the wrapped history lines that landed anywhere below a folder since the last call."""
-    warehouse.prepare_to_write()
+    """Merge the wrapped history lines that landed anywhere below a folder since the last call.
+
+    The pages of a channel that the warehouse does not know yet are skipped, so load its listing first.
+    """
+    warehouse.require_initialised()
     lines = watch(warehouse.spark, landing, schemas.LANDED_LINES)
     drain(landed_history_writer(lines, warehouse), stream_checkpoint)
 
@@ -57,7 +60,9 @@ def message_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def member_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge a stream of user-directory pages into the member table."""
-    return for_each_batch(pages, partial(merge_members, warehouse))
+    return for_each_batch(
+        pages, lambda batch: load_listing(warehouse, schemas.MEMBER_LIST, batch, merge_members)
+    )
 
 
 def routing_writer(lines: DataFrame, root: str) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart import schemas
+from chatmart import files, schemas
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
 from chatmart.operators.changes import greatest_message_id
 from chatmart.operators.messages import with_message_month, with_month
@@ -48,10 +48,9 @@ class Warehouse(Dataset):
         if missing := ", ".join(spec.name for spec in self.missing_tables()):
             raise WarehouseError(f"{self.root} is not initialised: it lacks {missing}")
 
-    def prepare_to_write(self) -> None:
-        """Refuse a warehouse that was never initialised, and mend what a killed writer left behind."""
-        self.require_initialised()
-        for spec in schemas.WAREHOUSE_TABLES:
+    def recover(self, *specs: TableSpec) -> None:
+        """Mend what a killed writer left of these tables. A job does so before it merges into them."""
+        for spec in specs:
             self.table(spec).recover()
 
     def initialise(
@@ -81,6 +80,8 @@ class Warehouse(Dataset):
 
     def import_tables(self, source: Dataset, specs: Sequence[TableSpec]) -> None:
         """Replace tables with those of a dataset, to move an existing warehouse here."""
+        if files.qualified(self.spark, source.root) == files.qualified(self.spark, self.root):
+            raise WarehouseError("a warehouse cannot be imported into itself")
         self.forget_message_ids()
         copies = (partial(self.table(spec).replace, rows_to_store(source, spec)) for spec in specs)
         run_together(self.spark, *copies)
@@ -114,7 +115,8 @@ class Warehouse(Dataset):
 
     def compact(self, months: Sequence[int]) -> None:
         """Merge the small files that daily loads and streams leave in these months."""
-        self.prepare_to_write()
+        self.require_initialised()
+        self.recover(schemas.MESSAGES, schemas.REACTIONS)
         tables = (self.table(schemas.MESSAGES), self.table(schemas.REACTIONS))
         run_together(self.spark, *(partial(table.compact, months) for table in tables))
 

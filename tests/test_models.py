@@ -1,5 +1,7 @@
 """Held-out accuracy on the supplied tables, and independence from what follows the cut."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -35,13 +37,31 @@ def posts(folder) -> pd.DataFrame:
     return pd.DataFrame(relation.fetchall(), columns=relation.columns)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder) -> dict[str, pd.DataFrame]:
+    """All models, fitted together: one at a time leaves most cores idle."""
+    models = (
+        queries.predict_reactions,
+        queries.predict_member_lapse,
+        queries.forecast_daily_messages,
+        queries.recommend_channels,
+        queries.channel_topics,
+        approx_active_authors,
+    )
+
+    def run(query) -> tuple[str, pd.DataFrame]:
+        return query.__name__, query(spark, folder).toPandas()
+
+    return dict(run_together(spark, *(partial(run, query) for query in models)))
+
+
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives = outcomes.sum()
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
-def test_reaction_predictions(spark, folder, posts):
-    found = queries.predict_reactions(spark, folder).toPandas()
+def test_reaction_predictions(results, posts):
+    found = results["predict_reactions"]
     later = posts[posts.second >= START_OF_2016]
 
     assert found.message_id.is_unique
@@ -51,8 +71,8 @@ def test_reaction_predictions(spark, folder, posts):
     assert area_under_roc(found.has_reaction, found.probability) >= 0.68
 
 
-def test_lapse_predictions(spark, folder, posts):
-    found = queries.predict_member_lapse(spark, folder).toPandas().set_index("member_id")
+def test_lapse_predictions(results, posts):
+    found = results["predict_member_lapse"].set_index("member_id")
     days = (posts.second - APRIL_2016) // DAY
     recent = posts[days.between(-90, -1) & (posts.member_id != "")]
 
@@ -61,8 +81,8 @@ def test_lapse_predictions(spark, folder, posts):
     assert area_under_roc(found.lapsed, found.probability) >= 0.70
 
 
-def test_the_forecast_beats_both_baselines(spark, folder, posts):
-    found = queries.forecast_daily_messages(spark, folder).toPandas()
+def test_the_forecast_beats_both_baselines(results, posts):
+    found = results["forecast_daily_messages"]
     daily = pd.crosstab(posts.channel_id, (posts.second - JUNE_3_2016) // DAY)
     daily = daily[daily.loc[:, -84:-1].sum(axis=1) > 0]
     actual, last_week = daily.loc[:, 0:27].to_numpy(), daily.loc[:, -7:-1].to_numpy()
@@ -76,8 +96,8 @@ def test_the_forecast_beats_both_baselines(spark, folder, posts):
     assert found.forecast.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
-def test_recommendations_beat_popularity(spark, folder, posts):
-    found = queries.recommend_channels(spark, folder).toPandas().sort_values("suggestion_rank")
+def test_recommendations_beat_popularity(results, posts):
+    found = results["recommend_channels"].sort_values("suggestion_rank")
     people = posts[(posts.member_id != "") & (posts.kind != "bot") & ~posts.general]
     history, later = people[people.second < START_OF_2016], people[people.second >= START_OF_2016]
     used = history.groupby("member_id").channel_id.agg(set)
@@ -113,8 +133,8 @@ def test_segments_are_tight(spark, sample_dir, scale):
     assert own.sum() <= 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
-def test_topics_follow_the_channels_names(spark, folder):
-    found = queries.channel_topics(spark, folder).toPandas()
+def test_topics_follow_the_channels_names(results):
+    found = results["channel_topics"]
     leading = found[found.topic_rank == 1].dropna()
     # The model never sees the names, and each begins with its channel's subject.
     subjects = leading.channel_name.str.split("-").str[0]
@@ -153,8 +173,8 @@ def test_nothing_leaks_from_after_the_cut(spark, sample_dir, tmp_path, query, cu
     assert one == pytest.approx(other, rel=1e-9)
 
 
-def test_author_estimates(spark, folder, posts):
-    found = approx_active_authors(spark, folder).toPandas().set_index(["scope", "channel_id", "period"])
+def test_author_estimates(results, posts):
+    found = results["approx_active_authors"].set_index(["scope", "channel_id", "period"])
     authored = posts[posts.member_id != ""]
     levels = pd.concat(
         authored.assign(scope=scope, channel_id=channel, period=period)

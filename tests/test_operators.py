@@ -6,12 +6,15 @@ from itertools import accumulate
 
 import pytest
 
+from chatmart.operators.flatten import channel_stars, message_stars
 from chatmart.operators.joins import fan_out, lookup
 from chatmart.operators.numbering import number_rows
+from chatmart.operators.responses import split_responses
 from chatmart.operators.sequences import with_previous, with_running_total
 from chatmart.operators.sessions import sessions_with_participants
 from chatmart.operators.similarity import most_similar_sets
-from tests.support import bag, frame, rows_of
+from chatmart.schemas import STAR_LIST
+from tests.support import bag, frame, page, rows_of
 
 
 def hot_keys(rng: random.Random, size: int) -> list[str]:
@@ -25,6 +28,18 @@ def grouped(pairs) -> dict:
     return groups
 
 
+def test_responses_split_into_good_and_failed_and_stars_into_their_kinds(spark):
+    starred = {"channel": "C1", "message": {"type": "Message", "ts": "1.5"}}
+    items = [{"type": kind, **starred} for kind in ("CHANNEL", "message", "file", None)]
+    pages = [page(1, items=items), page(2, items=items, paging={"count": 0})]
+    pages += [page(3, ok=False, items=items), page(4, ok=None)]
+    good, failed = split_responses(frame(spark, STAR_LIST.pages, pages))
+
+    assert (rows_of(good, "fetch_seq"), rows_of(failed, "fetch_seq")) == (bag((1,), (2,)), bag((3,), (4,)))
+    assert rows_of(channel_stars(good), "item_index", "epoch_ts") == bag((0, None))
+    assert rows_of(message_stars(good), "item_index", "epoch_ts") == bag((1, "1.5"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_is_an_ordinary_join(split_session, how):
     rows = frame(split_session, "k string, a int", [("x", 1), ("x", 1), ("y", 2), (None, 3), ("", 4)])

@@ -3,6 +3,7 @@
 import json
 import shutil
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ import pytest
 from chatmart import schemas
 from chatmart.catalog import all_queries
 from chatmart.cli import main
+from chatmart.plans.history import reprocess
+from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines
 from chatmart.warehouse.store import Warehouse, WarehouseError
@@ -85,6 +88,21 @@ SECOND_PAGE = response(
         item(MIDNIGHT, "U1", "happy new year", tada=["U2", "U9"], wave=["U3"]),
     ],
 )
+FAILING_EXPORT = {
+    "history": [SECOND_PAGE, '{"ok":tr'],
+    "channels": [response(10, channels=[{"id": "C3", "members": ["U1"]}]), '{"ok":false}'],
+    "user_groups": [response(11, usergroups=[])],
+    "stars": [response(12, member_id="U1", ok=False), response(13, member_id="U2", items=[MESSAGE_STAR])],
+}
+PAGE_OF_2018 = response(20, channel_id="C1", messages=[item("1520000000.1")])
+SECOND_LOADS = {
+    "plain": ([], {"history": [SECOND_PAGE]}),
+    "lookback": (["--lookback", "86400"], {"history": [SECOND_PAGE]}),
+    "reprocess": (["--reprocess"], {"history": [SECOND_PAGE]}),
+    "failures": ([], FAILING_EXPORT),
+    "years_later": (["--latest", "1530000000"], {"history": [PAGE_OF_2018]}),
+    "init": (["--init", "--fiscal-start", "4"], {"members": FIRST_EXPORT["members"]}),
+}
 
 
 def land(folder: Path, **lines_by_endpoint) -> str:
@@ -103,19 +121,32 @@ def first_load(spark, tmp_path_factory) -> Warehouse:
     return Warehouse(spark, root)
 
 
-@pytest.fixture
-def warehouse(spark, first_load, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(shutil.copytree(first_load.root, tmp_path / "warehouse")))
+def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
+    return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root, folder / "warehouse")))
+
+
+def row_counts(warehouse: Warehouse, *tables: str) -> list[int]:
+    return [warehouse.read(getattr(schemas, name.upper())).count() for name in tables]
 
 
 @pytest.fixture
-def refresh(warehouse, tmp_path):
-    def run(*switches: str, latest: str = SECOND_BOUND, **lines_by_endpoint) -> dict[str, int]:
-        landing = land(tmp_path / "landing", **lines_by_endpoint)
-        main(["refresh", warehouse.root, landing, "--latest", latest, *switches])
-        return dict(warehouse.row_counts().collect())
+def warehouse(first_load, tmp_path) -> Warehouse:
+    return copy_of(first_load, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def after(spark, first_load, tmp_path_factory) -> dict[str, Warehouse]:
+    """The warehouse after each of the second loads, which run together on copies of it."""
 
-    return run
+    def refresh(name: str, folder: Path) -> tuple[str, Warehouse]:
+        switches, export = SECOND_LOADS[name]
+        warehouse = copy_of(first_load, folder)
+        landing = land(folder / "landing", **export)
+        main(["refresh", warehouse.root, landing, "--latest", SECOND_BOUND, *switches])
+        return name, warehouse
+
+    loads = (partial(refresh, name, tmp_path_factory.mktemp(name)) for name in SECOND_LOADS)
+    return dict(run_together(spark, *loads))
 
 
 def test_first_load(first_load):
@@ -157,48 +188,35 @@ def test_the_views_join_up(spark, first_load):
 
 
 @pytest.mark.parametrize(
-    ("switches", "messages", "reactions", "runs", "edited"),
-    [
-        ((), 4, 3, 2, False),
-        (("--lookback", "86400"), 4, 4, 2, True),
-        (("--reprocess",), 2, 3, 1, True),
-    ],
+    ("load", "history_counts", "edited"),
+    [("plain", [4, 3, 2], False), ("lookback", [4, 4, 2], True), ("reprocess", [2, 3, 1], True)],
 )
-def test_second_load(warehouse, refresh, switches, messages, reactions, runs, edited):
-    counts = refresh(*switches, history=[SECOND_PAGE])
+def test_second_load(after, load, history_counts, edited):
+    assert row_counts(after[load], "messages", "reactions", "load_log") == history_counts
+    assert row_counts(after[load], "members", "channel_members", "stars") == [4, 3, 2]
+    assert (("happy new year",) in rows_of(after[load].messages, "text")) == edited
 
-    assert (counts["messages"], counts["reactions"], counts["load_log"]) == (messages, reactions, runs)
-    assert (counts["members"], counts["channel_members"], counts["stars"]) == (4, 3, 2)
-    assert (("happy new year",) in rows_of(warehouse.messages, "text")) == edited
 
-
-def test_failures_hold_back_the_checkpoint_and_keep_snapshots(warehouse, refresh):
-    counts = refresh(
-        history=[SECOND_PAGE, '{"ok":tr'],
-        channels=[response(10, channels=[{"id": "C3", "members": ["U1"]}]), '{"ok":false}'],
-        user_groups=[response(11, usergroups=[])],
-        stars=[response(12, member_id="U1", ok=False), response(13, member_id="U2", items=[MESSAGE_STAR])],
-    )
-
-    assert (counts["messages"], counts["channels"], counts["channel_members"]) == (4, 4, 3)
-    assert (counts["user_groups"], counts["group_members"], counts["group_channels"]) == (0, 0, 0)
+def test_failures_hold_back_the_checkpoint_and_keep_snapshots(after):
+    warehouse = after["failures"]
+    assert row_counts(warehouse, "messages", "channels", "channel_members") == [4, 4, 3]
+    assert row_counts(warehouse, "user_groups", "group_members", "group_channels") == [0, 0, 0]
     assert rows_of(warehouse.read(schemas.STARS), "member_id") == bag(("U1",), ("U1",), ("U2",))
     assert rows_of(warehouse.load_log, "high_water") == bag((Decimal(FIRST_BOUND),))
     failures = warehouse.read(schemas.failed_responses(schemas.HISTORY))
     assert rows_of(failures, "error") == bag(("unreadable",))
 
 
-def test_published_views_serve_other_sessions_and_follow_a_load(spark, warehouse, refresh):
+def test_published_views_serve_other_sessions_and_follow_a_load(spark, warehouse):
     def months_seen_elsewhere():
         return rows_of(spark.newSession().sql("SELECT DISTINCT date_key DIV 100 FROM chat.fact_message"))
 
     main(["publish", warehouse.root, "chat"])
     assert months_seen_elsewhere() == bag((201512,), (201601,))
 
-    in_march = response(20, channel_id="C1", messages=[item("1458000000.1")])
-    refresh("--reprocess", latest="1460000000", history=[SECOND_PAGE, in_march])
+    reprocess(warehouse, frame(spark, schemas.HISTORY.pages, [SECOND_PAGE, PAGE_OF_2018]), 1_530_000_000)
     main(["publish", warehouse.root, "chat"])
-    assert months_seen_elsewhere() == bag((201601,), (201603,))
+    assert months_seen_elsewhere() == bag((201601,), (201803,))
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
@@ -211,16 +229,22 @@ def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
     assert len(data_files(messages.path)) == len(files) - 1
 
 
-def test_the_calendar_grows_with_the_messages(refresh):
-    in_2018 = response(20, channel_id="C1", messages=[item("1520000000.1")])
-    assert refresh(latest="1530000000", history=[in_2018])["dates"] == 1096 + 2 * 365
+def test_the_calendar_grows_with_the_messages(after):
+    assert row_counts(after["years_later"], "dates") == [1096 + 2 * 365]
+
+
+def test_initialising_again_starts_afresh(after):
+    assert row_counts(after["init"], "members", "channels", "messages", "stars") == [4, 1, 0, 0]
+    first_months = after["init"].read(schemas.DATES).where("fiscal_month = 1").select("month")
+    assert rows_of(first_months.distinct()) == bag((4,))
 
 
-def test_initialising_again_starts_afresh(warehouse, refresh):
+def test_a_warehouse_is_not_overwritten_by_accident(warehouse):
     with pytest.raises(WarehouseError, match="already holds"):
         warehouse.initialise()
-    counts = refresh("--init", members=FIRST_EXPORT["members"])
-    assert (counts["members"], counts["channels"], counts["messages"], counts["stars"]) == (4, 1, 0, 0)
+    with pytest.raises(WarehouseError, match="into itself"):
+        warehouse.import_tables(warehouse, [schemas.MESSAGES])
+    assert row_counts(warehouse, "messages") == [3]
 
 
 def test_an_uninitialised_warehouse_is_refused(spark, tmp_path):
@@ -235,8 +259,7 @@ def test_the_stream_picks_up_late_changes(spark, warehouse, tmp_path):
     for _ in range(2):
         main(["stream", warehouse.root, str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "c")])
 
-    counts = dict(warehouse.row_counts().collect())
-    assert (counts["messages"], counts["reactions"], counts["load_log"]) == (4, 4, 1)
+    assert row_counts(warehouse, "messages", "reactions", "load_log") == [4, 4, 1]
     assert (1, "happy new year") in rows_of(warehouse.messages, "message_id", "text")
 
 

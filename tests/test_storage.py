@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chatmart import schemas
+from chatmart.operators.flatten import flatten_channels
 from chatmart.schemas import TableSpec
 from chatmart.scratch import scratch_folder, scratch_scope, shared_folder
 from chatmart.session import run_together
-from chatmart.sources.landing import check_lines, land_lines, read_lines, read_pages
+from chatmart.sources.landing import check_lines, endpoint_pages, land_lines, read_lines, read_pages
 from chatmart.sources.tables import Table, write_table
 from tests.support import bag, data_files, frame, rows_of
 
@@ -46,6 +47,14 @@ def test_a_line_with_broken_wrapping_is_a_failed_page(spark, tmp_path):
     (tmp_path / "endpoint=history" / "a.json").write_text('{"fetch_seq":1,"body":"{\\"ok\\":tr')
     pages = read_pages(spark, str(tmp_path), schemas.HISTORY)
     assert rows_of(pages, "ok", "error") == bag((None, "unreadable"))
+    assert rows_of(read_lines(spark, str(tmp_path), schemas.HISTORY), "folder") == bag(("history",))
+
+
+def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
+    body = '{"ok":true,"channels":[{"id":"C1","created":"soon","topic":7},{"id":"C2","created":5}]}'
+    lines = frame(spark, schemas.LANDED_LINES, [(1, "channels", None, body)])
+    channels = flatten_channels(endpoint_pages(lines, schemas.CHANNEL_LIST))
+    assert rows_of(channels, "channel_id", "created_epoch") == bag(("C1", None), ("C2", 5))
 
 
 def test_bare_responses_take_their_context_from_fields_or_folders(spark, tmp_path):
