@@ -1,5 +1,6 @@
 """Properties of the history loads and streams. The messages are made up."""
 
+import shutil
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -45,14 +46,19 @@ def stored(spark, tmp_path_factory) -> Dataset:
     return Dataset(spark, folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def new_warehouse(spark, stored, tmp_path_factory):
-    def make() -> Warehouse:
-        warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-        warehouse.import_tables(stored, TABLES)
-        return warehouse
+    template = tmp_path_factory.mktemp("template")
+    Warehouse(spark, str(template)).import_tables(stored, TABLES)
+    return lambda: Warehouse(spark, str(shutil.copytree(template, tmp_path_factory.mktemp("copy") / "root")))
+
 
-    return make
+@pytest.fixture(scope="module")
+def unbroken(spark, new_warehouse) -> tuple:
+    """The contents and the log after one ordinary load of the pages."""
+    warehouse = new_warehouse()
+    history.load_incremental(warehouse, pages_of(spark, *PAGES), LATEST)
+    return contents(warehouse), runs(warehouse)
 
 
 def pages_of(spark, *pages):
@@ -91,10 +97,8 @@ def test_a_load_touches_only_its_months_and_a_replay_changes_nothing(spark, new_
 
 
 @pytest.mark.parametrize("reactions_written", [False, True])
-def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, reactions_written):
-    unbroken, stopped, pages = new_warehouse(), new_warehouse(), pages_of(spark, *PAGES)
-    history.load_incremental(unbroken, pages, LATEST)
-
+def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, unbroken, reactions_written):
+    stopped, pages = new_warehouse(), pages_of(spark, *PAGES)
     first_try = history.IncrementalLoad(stopped, pages, LATEST)
     first_try.write_messages()
     if reactions_written:
@@ -102,7 +106,7 @@ def test_a_stopped_load_ends_like_an_unbroken_one(spark, new_warehouse, reaction
     assert last_checkpoint(stopped.load_log) == CHECKPOINT
 
     history.load_incremental(stopped, pages, LATEST)
-    assert (contents(stopped), runs(stopped)) == (contents(unbroken), runs(unbroken))
+    assert (contents(stopped), runs(stopped)) == unbroken
 
 
 def test_a_later_load_never_opens_other_months(spark, new_warehouse):
@@ -116,13 +120,12 @@ def test_a_later_load_never_opens_other_months(spark, new_warehouse):
     assert rows_of(warehouse.read(schemas.MESSAGES, [201603, 201608]), "message_id") == bag((10,), (11,))
 
 
-def test_a_working_copy_ends_like_a_real_one_and_leaves_its_source(spark, stored, new_warehouse):
-    real, copy, source_files = new_warehouse(), WorkingCopy(stored), data_files(stored.root)
-    for warehouse in (real, copy):
-        history.load_incremental(warehouse, pages_of(spark, *PAGES), LATEST)
+def test_a_working_copy_ends_like_a_real_one_and_leaves_its_source(spark, stored, unbroken):
+    copy, source_files = WorkingCopy(stored), data_files(stored.root)
+    history.load_incremental(copy, pages_of(spark, *PAGES), LATEST)
 
     written = Warehouse(spark, copy.root)
-    assert (contents(written), runs(written)) == (contents(real), runs(real))
+    assert (contents(written), runs(written)) == unbroken
     assert data_files(stored.root) == source_files
 
 
