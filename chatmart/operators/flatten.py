@@ -11,9 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _is_type(column: str, name: str) -> str:
+    """Types match in any case. Nearly all are sent in lower case, which is the cheaper test."""
+    return rf"({column} = '{name}' OR {column} RLIKE r'(?i)\A{name}\z')"
+
+
 _POSITION = ("fetch_seq", "export_id", "item_index")
-_IS_CHANNEL_STAR = "lower(entry.type) = 'channel'"
-_IS_MESSAGE_STAR = "lower(entry.type) = 'message' AND lower(entry.message.type) = 'message'"
+_IS_CHANNEL_STAR = _is_type("entry.type", "channel")
+_IS_MESSAGE_STAR = f"{_is_type('entry.type', 'message')} AND {_is_type('entry.message.type', 'message')}"
 _MESSAGE_CONTENT = {"text": "coalesce(entry.text, '') AS text", "reactions": "entry.reactions"}
 
 
@@ -123,7 +129,7 @@ def flatten_history_items(pages: DataFrame, content: Sequence[str] = ()) -> Data
 
 def flatten_messages(pages: DataFrame, content: Sequence[str] = ("text", "reactions")) -> DataFrame:
     """One row for each copy of a message. Its time is not checked yet."""
-    return flatten_history_items(pages, content).where("lower(type) = 'message'").drop("type")
+    return flatten_history_items(pages, content).where(_is_type("type", "message")).drop("type")
 
 
 def explode_reactions(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
