@@ -150,9 +150,10 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each reachable `node`, the fewest `hops` to any origin and the least such `origin`.
 
     `edges` must hold each edge both ways. A breadth-first layer can then only touch the two
-    layers before it, so no pass has to look at all the nodes visited so far.
+    layers before it, so no pass has to look at all the nodes visited so far. Layers are staged,
+    so that Spark sees when one is small and then joins it without shuffling the edges.
     """
-    frontier = checkpoint(origins.toDF("node").selectExpr("node", "node AS origin", "0 AS hops"))
+    frontier = stage(origins.toDF("node").selectExpr("node", "node AS origin", "0 AS hops"))
     behind = frontier.limit(0)
     layers = [frontier]
     while not frontier.isEmpty():
@@ -162,7 +163,7 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.expr("min(origin) AS origin"), F.expr("min(hops) + 1 AS hops"))
         )
         visited = frontier.union(behind).select("node")
-        behind, frontier = frontier, checkpoint(reached.join(visited, "node", "left_anti"))
+        behind, frontier = frontier, stage(reached.join(visited, "node", "left_anti"))
         layers.append(frontier)
         if len(layers) > _MAX_LAYERS_IN_PLAN:
             layers = [checkpoint(reduce(DataFrame.union, layers))]

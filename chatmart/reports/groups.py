@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +12,52 @@ from chatmart.operators.enrich import channel_names, member_names
 from chatmart.operators.flatten import group_rosters
 from chatmart.operators.joins import fan_out, lookup
 from chatmart.operators.responses import newest_listing
+from chatmart.scratch import stage
+from chatmart.session import run_together
+
+
+def _posts_in_default_channels(users: DataFrame, defaults: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each group's users' `posts` in its default channels.
+
+    A bot may post everywhere and be in every group, and a group may list very many channels. So
+    for each user of a group the shorter of the two lists is walked and the other one is probed.
+    """
+    default_counts = defaults.groupBy("user_group_id").agg(F.expr("count(*) AS default_rows"))
+    post_counts = posts.groupBy("member_id").agg(F.expr("count(*) AS post_rows"))
+    sized = lookup(users, default_counts, "user_group_id", "inner")
+    sized = lookup(sized, post_counts, "member_id", "inner")
+    from_defaults = lookup(sized.where("default_rows <= post_rows"), defaults, "user_group_id", "inner")
+    from_posts = lookup(sized.where("default_rows > post_rows"), posts, "member_id", "inner")
+    return lookup(from_defaults, posts, ["member_id", "channel_id"], "inner").unionByName(
+        lookup(from_posts, defaults, defaults.columns, "left_semi")
+    )
 
 
 def group_activity(group_pages: DataFrame, messages: DataFrame) -> DataFrame:
     """What each group's users post each month, and how much of it in the group's own channels."""
-    users, defaults = group_rosters(newest_listing(group_pages))
-    posts = (
+    counts = (
         timed(messages)
         .groupBy("member_id", "channel_id", month_key().alias("month_key"))
         .agg(F.expr("count(*) AS posts"))
     )
-    by_group = lookup(posts, users, "member_id", "inner")
-    monthly = (
-        lookup(by_group, defaults.selectExpr("*", "true AS is_default"), defaults.columns)
+    tables = (*group_rosters(newest_listing(group_pages)), counts)
+    users, defaults, posts = run_together(messages.sparkSession, *(partial(stage, t) for t in tables))
+
+    monthly = posts.groupBy("member_id", "month_key").agg(F.expr("sum(posts) AS all_posts"))
+    anywhere = lookup(users, monthly, "member_id", "inner")
+    at_home = _posts_in_default_channels(users, defaults, posts)
+    totals = (
+        anywhere.unionByName(at_home, allowMissingColumns=True)
         .groupBy("user_group_id", "month_key")
         .agg(
-            F.expr("count(DISTINCT member_id) AS active_members"),
-            F.expr("sum(posts) AS messages"),
-            F.expr("sum(IF(is_default, posts, 0)) AS default_channel_messages"),
+            F.expr("count(all_posts) AS active_members"),
+            F.expr("sum(all_posts) AS messages"),
+            F.expr("coalesce(sum(posts), 0) AS default_channel_messages"),
         )
     )
     sizes = users.groupBy("user_group_id").agg(F.expr("count(*) AS group_size"))
-    return monthly.join(sizes, "user_group_id").select(
-        "user_group_id", "month_key", "group_size", *monthly.columns[2:]
+    return totals.join(sizes, "user_group_id").select(
+        "user_group_id", "month_key", "group_size", *totals.columns[2:]
     )
 
 
