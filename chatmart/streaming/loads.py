@@ -34,8 +34,16 @@ LATE_REACTIONS = TableSpec(
 
 
 def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge a stream of history pages into messages and reactions. Each page is parsed once."""
-    return for_each_batch(pages, lambda batch: HistoryMerge(warehouse, stage(batch)).write())
+    """Merge a stream of history pages into messages and reactions, and let the calendar keep up."""
+
+    def merge_batch(batch: DataFrame) -> None:
+        # Staged, so that pages which come as JSON are parsed once.
+        merge = HistoryMerge(warehouse, stage(batch))
+        if warehouse.has(schemas.DATES):
+            warehouse.extend_calendar(merge.changes)
+        merge.write()
+
+    return for_each_batch(pages, merge_batch)
 
 
 def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -102,14 +102,15 @@ class Warehouse(Dataset):
             self.table(schemas.LAST_MESSAGE_ID).clear()
 
     def extend_calendar(self, messages: DataFrame) -> None:
-        """Add whole years to the calendar until these messages all find their day in it."""
+        """Add whole years to the calendar until it covers these messages and every channel's creation."""
+        created = self.channels.where("created_epoch > 0").selectExpr("STRING(created_epoch)")
         first, last, offset = (
             self.read(schemas.DATES)
             .agg(F.min("year"), F.max("year"), F.expr("max(pmod(fiscal_month - month, 12))"))
             .first()
         )
         stored = range(first, last + 1)
-        needed = dimensions.years_covering(messages, stored)
+        needed = dimensions.years_covering(messages.select("epoch_ts").union(created), stored)
         if needed != stored:
             self.table(schemas.DATES).replace(dimensions.full_calendar(self.spark, needed, offset))
 

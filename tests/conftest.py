@@ -18,6 +18,8 @@ def spark():
             # The tables are tiny, so the optimizing compiler would cost more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            # One test makes the same stages fail again and again.
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     session.sparkContext.setLogLevel("OFF")
