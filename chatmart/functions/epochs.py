@@ -19,6 +19,7 @@ LAST_VALID_SECOND = 9_999_999_999
 
 Epoch = int | Decimal
 
+_FIRST_TEN_DIGIT_SECOND = 1_000_000_000
 _DAY_ZERO = date(1970, 1, 1)
 _TIME_ZERO = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # `\z`, because `$` would also accept a trailing line break.
@@ -62,7 +63,11 @@ def epoch_value(epoch: str = "epoch_ts") -> Column:
 def in_window(oldest: Epoch | Column, latest: Epoch | Column, epoch: str = "epoch_ts") -> Column:
     """Whether the time is valid and `oldest < time <= latest`, so that adjacent windows tile."""
     time = F.expr(_exact_value(epoch))
-    return (time > oldest) & (time <= latest) & is_valid_epoch(epoch)
+    inside = (time > oldest) & (time <= latest) & is_valid_epoch(epoch)
+    if isinstance(oldest, Column) or not _FIRST_TEN_DIGIT_SECOND <= oldest <= latest < LAST_VALID_SECOND:
+        return inside
+    # Times of ten digits sort alike as text, and a range of text lets Parquet skip row groups.
+    return F.expr(f"{epoch} >= '{int(oldest)}' AND {epoch} < '{int(latest) + 1}'") & inside
 
 
 def epoch_month(epoch: str = "epoch_ts") -> Column:

@@ -217,10 +217,15 @@ def load_restart_after_stop(
 ) -> DataFrame:
     """A recovery drill: stop a load after its message write, run it again, and count by channel."""
     data = Dataset(spark, data_dir)
-    warehouse, pages = WorkingCopy(data), data.pages(schemas.HISTORY)
-    history.IncrementalLoad(warehouse, pages, latest).write_messages()
-    history.load_incremental(warehouse, pages, latest)
-    return channel_totals(warehouse.messages, warehouse.reactions)
+    root, pages = scratch_folder(spark, "warehouse"), data.pages(schemas.HISTORY)
+    stopped = Warehouse(spark, root)
+    stopped.import_tables(data, [schemas.MESSAGES, schemas.REACTIONS, schemas.CHANNELS, schemas.LOAD_LOG])
+    history.IncrementalLoad(stopped, pages, latest).write_messages()
+
+    # The second run knows nothing of the first but the files below the root.
+    restarted = Warehouse(spark, root)
+    history.load_incremental(restarted, pages, latest)
+    return channel_totals(restarted.messages, restarted.reactions)
 
 
 def load_exports_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

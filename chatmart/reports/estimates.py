@@ -28,11 +28,9 @@ def author_sketches(messages: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the authors of each channel and month. Any set of them can be merged."""
     return (
         authored(timed(messages))
-        .groupBy("channel_id", month_key().alias("month"), "member_id")
-        .agg(F.expr("count(*) AS messages"))
-        .groupBy(*AUTHOR_SKETCHES.key)
+        .groupBy("channel_id", month_key().alias("month"))
         .agg(
-            F.expr("sum(messages) AS messages"),
+            F.expr("count(*) AS messages"),
             F.hll_sketch_agg("member_id", _SKETCH_PRECISION).alias("authors"),
         )
     )

@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Ten years of monthly folders are listed faster in place than by a job of their own.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load compiles several hundred small classes, and a stream the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

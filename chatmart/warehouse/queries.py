@@ -136,10 +136,15 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(measure, DEFINITIONS))
 
 
-def write_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write messages and reactions in monthly folders, and return control totals read from them."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.import_tables(Dataset(spark, data_dir), [schemas.MESSAGES, schemas.REACTIONS])
+def write_monthly_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None, months: Sequence[int] = ()
+) -> DataFrame:
+    """Write messages and reactions in monthly folders, and return control totals read from them.
+
+    They go to scratch space unless `root` is given. With `months`, only those are rewritten.
+    """
+    warehouse = Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+    warehouse.import_months(Dataset(spark, data_dir), months)
     texts = warehouse.messages.selectExpr("month_key", "true AS is_message", "text")
     reactions = warehouse.reactions.selectExpr("month_key", "false", "NULL")
     return (

@@ -15,7 +15,7 @@ from chatmart.operators.messages import with_message_month, with_month
 from chatmart.schemas import TableSpec
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.tables import MONTH, Table, literal_rows
+from chatmart.sources.tables import MONTH, Table, in_months, literal_rows
 from chatmart.warehouse import dimensions
 from chatmart.warehouse.dimensions import DEFAULT_YEARS
 
@@ -86,6 +86,19 @@ class Warehouse(Dataset):
         copies = (partial(self.table(spec).replace, rows_to_store(source, spec)) for spec in specs)
         run_together(self.spark, *copies)
 
+    def import_months(self, source: Dataset, months: Sequence[int] = ()) -> None:
+        """Rewrite some months of messages and reactions from a dataset, by default all that it has.
+
+        The folders of other months stay untouched.
+        """
+
+        def rewrite(spec: TableSpec) -> None:
+            rows = rows_to_store(source, spec)
+            self.table(spec).replace_months(rows.where(in_months(months)) if months else rows)
+
+        self.forget_message_ids()
+        run_together(self.spark, partial(rewrite, schemas.MESSAGES), partial(rewrite, schemas.REACTIONS))
+
     def last_message_id(self) -> int:
         """The greatest message id that may be in use. The tables are searched only if none is noted."""
         noted = self.read(schemas.LAST_MESSAGE_ID).first()

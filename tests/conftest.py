@@ -13,6 +13,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # Monthly folders this small are listed faster in place than by a job of their own.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # The tables are tiny, so the optimizing compiler would cost more time than it saves.

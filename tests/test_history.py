@@ -17,6 +17,7 @@ from chatmart.sources.dataset import Dataset
 from chatmart.sources.tables import Table
 from chatmart.streaming import loads, summaries
 from chatmart.streaming.feeds import backfill, drain, watch
+from chatmart.warehouse.queries import write_monthly_tables
 from chatmart.warehouse.store import Warehouse
 from chatmart.warehouse.working_copy import WorkingCopy
 from tests.support import bag, data_files, frame, item, page, rows_of, write_dataset
@@ -141,6 +142,14 @@ def test_catching_up_equals_one_load_for_each_export(spark, new_warehouse):
     assert len(runs(together)) == 4
 
 
+def test_rewriting_one_month_leaves_the_files_of_the_others(spark, stored, tmp_path):
+    totals = rows_of(write_monthly_tables(spark, stored.root, str(tmp_path)))
+    before = data_files(tmp_path)
+
+    assert rows_of(write_monthly_tables(spark, stored.root, str(tmp_path), [201602])) == totals
+    assert {file.parent.name for file in before - data_files(tmp_path)} == {"month_key=201602"}
+
+
 def test_a_custom_rule_decides_which_texts_are_repaired(spark):
     copies = flatten_messages(pages_of(spark, PAGES[2], PAGES[3]))
     accepted, faults = repair_text(copies, is_valid=copies.text != "two")

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import accumulate
 
 import pytest
 
 from chatmart.operators.flatten import channel_stars, message_stars
 from chatmart.operators.joins import fan_out, lookup
+from chatmart.operators.messages import IDS_IN_A_FILTER, history_window, search_messages
 from chatmart.operators.numbering import number_rows
 from chatmart.operators.responses import split_responses
 from chatmart.operators.sequences import with_previous, with_running_total
@@ -40,6 +42,30 @@ def test_responses_split_into_good_and_failed_and_stars_into_their_kinds(spark):
     assert rows_of(message_stars(good), "item_index", "epoch_ts") == bag((1, "1.5"))
 
 
+@pytest.mark.parametrize(
+    ("oldest", "latest"),
+    [(1451606400, 1451606401), (Decimal("1451606399.5"), Decimal("1451606400.5")), (-5, 10**11), (9, 8)],
+)
+def test_a_window_goes_by_exact_value(spark, oldest, latest):
+    seconds = ("0", "15", "0145160640", "1451606399", "1451606400", "1451606401", "9999999999")
+    times = [second + part for second in seconds for part in ("", ".0", ".000001", ".5", ".500001")]
+    messages = frame(spark, "epoch_ts string", zip([*times, "1451606400.5 ", "1451606400.2e0", None]))
+    assert rows_of(history_window(messages, oldest, latest)) == Counter(
+        (time,) for time in times if oldest < Decimal(time) <= latest
+    )
+
+
+@pytest.mark.parametrize("namesakes", [0, 2, IDS_IN_A_FILTER + 5])
+def test_a_search_covers_every_channel_of_that_name(spark, namesakes):
+    ids = [f"C{n}" for n in range(namesakes + 1)]
+    channels = frame(spark, "channel_id string, name string", zip(ids, ["Ops", *["ops"] * namesakes]))
+    texts = ["at 100%", "AT 100%_", "at 1000", None]
+    messages = frame(spark, "channel_id string, text string", [(c, t) for c in ids for t in texts])
+    assert rows_of(search_messages(messages, channels, "ops", "At 100%")) == Counter(
+        (channel, text) for channel in ids[1:] for text in texts[:2]
+    )
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_is_an_ordinary_join(split_session, how):
     rows = frame(split_session, "k string, a int", [("x", 1), ("x", 1), ("y", 2), (None, 3), ("", 4)])

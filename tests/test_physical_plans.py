@@ -11,7 +11,7 @@ from chatmart.operators.joins import lookup
 from chatmart.operators.ranking import top_per_group
 from chatmart.reports import queries as reports
 from chatmart.sources.dataset import Dataset
-from chatmart.warehouse.queries import history_window
+from chatmart.warehouse.queries import history_window, search_messages
 from chatmart.warehouse.store import Warehouse
 from tests.support import physical_plan, rows_of
 
@@ -59,6 +59,14 @@ def test_nested_fields_are_read_only_on_request(spark, sample_dir):
     assert "messages:array<struct<type:string,ts:string,user:string>>" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [(history_window, "GreaterThanOrEqual(epoch_ts,1451606400)"), (search_messages, "EqualTo(channel_id,")],
+)
+def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
+    assert pushed in physical_plan(query(spark, sample_dir("sf0.001")))
+
+
 def test_a_window_on_a_warehouse_opens_only_its_months(spark, sample_dir, tmp_path):
     flat = sample_dir("sf0.001")
     Warehouse(spark, str(tmp_path)).import_tables(Dataset(spark, flat), [schemas.MESSAGES])
