@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from chatmart.operators.sequences import with_previous, with_running_total
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_MATCH, REACTION_KEY
 from chatmart.scratch import checkpoint, stage
 
-TRACKED_ATTRIBUTES = ("name", "real_name", "time_zone", "is_admin", "is_deleted")
-
 # The copies of one message are ordered in chunks of this many consecutive responses.
 _RESPONSES_PER_CHUNK = 65_536
 
@@ -101,22 +101,20 @@ def membership_changes(pages: DataFrame, channel_members: DataFrame) -> DataFram
     return differences(old, listed.dropna(), "change", "left", "joined")
 
 
-def attribute_history(pages: DataFrame) -> DataFrame:
-    """Each member's versions, with the exports from which and until which each one holds.
+def attribute_history(entries: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each id's versions among directory entries, and the exports from and until which they hold.
 
     The windows see at most one row for each export.
     """
-    entries = flatten.flatten_members(succeeded(pages)).where("member_id IS NOT NULL")
-    states = entries.select(
-        "member_id", "export_id", *ARRIVAL_ORDER, F.struct(*TRACKED_ATTRIBUTES).alias("state")
-    )
-    in_order = Window.partitionBy("member_id").orderBy("export_id")
+    state = F.struct(*attributes).alias("state")
+    states = entries.where(f"{key} IS NOT NULL").select(key, "export_id", *ARRIVAL_ORDER, state)
+    in_order = Window.partitionBy(key).orderBy("export_id")
     return (
-        latest_per_key(states, ["member_id", "export_id"])
+        latest_per_key(states, [key, "export_id"])
         .withColumn("before", F.lag("state").over(in_order))
         .where("state IS DISTINCT FROM before")
         .select(
-            "member_id",
+            key,
             F.row_number().over(in_order).alias("version_no"),
             "state.*",
             F.expr("export_id AS from_export"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatmart.operators.flatten import list_length
 from chatmart.operators.joins import lookup
-from chatmart.operators.responses import known_ids, succeeded
+from chatmart.operators.responses import known_ids, pages_of_export, succeeded
 from chatmart.schemas import HISTORY, STAR_LIST, Endpoint
 
 _REQUEST = ["export_id", "request_id", "resume_from"]
@@ -52,6 +52,31 @@ def out_of_scope(pages: DataFrame, endpoint: Endpoint, dimension: DataFrame) ->
     )
 
 
+def unanswered(pages: DataFrame, endpoint: Endpoint, dimension: DataFrame) -> DataFrame:
+    """The known ids for which the newest export has no good page, with their last error if any.
+
+    A request that never landed leaves no failed page, so nothing holds the checkpoint back for it.
+    """
+    key = endpoint.subject
+    newest = pages.agg(F.max("export_id")).first()[0]
+    attempts = (
+        pages_of_export(pages, newest)
+        .groupBy(key)
+        .agg(F.expr("bool_or(ok IS TRUE) AS answered"), F.expr("max_by(error, fetch_seq) AS last_error"))
+    )
+    return (
+        known_ids(dimension, key)
+        .join(attempts, key, "left")
+        .where("answered IS NOT TRUE")
+        .selectExpr(
+            f"'{endpoint.name}' AS endpoint",
+            f"{key} AS request_id",
+            "IF(answered IS NULL, 'never_landed', 'failed') AS status",
+            "last_error",
+        )
+    )
+
+
 def _gaps(
     pages: DataFrame, endpoint: Endpoint, promises: str, next_start: str, own_start: str
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatmart.audits import drift, fetching, integrity
+from chatmart.operators.flatten import flatten_channels, flatten_members
+from chatmart.operators.responses import succeeded
 from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, HISTORY, MEMBER_LIST, STAR_LIST
 from chatmart.sources.dataset import Dataset
 
@@ -34,6 +36,13 @@ def paging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.union(fetching.star_gaps(data.pages(STAR_LIST)))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known channels and members for which the newest export has no good page at all."""
+    data = Dataset(spark, data_dir)
+    history = fetching.unanswered(data.pages(HISTORY), HISTORY, data.channels)
+    return history.union(fetching.unanswered(data.pages(STAR_LIST), STAR_LIST, data.members))
+
+
 def missed_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reactions that were added or removed after their message was loaded."""
     data = Dataset(spark, data_dir)
@@ -60,7 +69,15 @@ def channel_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier names, time zones and status of members, which the upsert overwrites."""
-    return drift.attribute_history(Dataset(spark, data_dir).pages(MEMBER_LIST))
+    entries = flatten_members(succeeded(Dataset(spark, data_dir).pages(MEMBER_LIST)))
+    tracked = ("name", "real_name", "time_zone", "is_admin", "is_deleted")
+    return drift.attribute_history(entries, "member_id", tracked)
+
+
+def channel_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier names, topics and purposes of channels, which the upsert overwrites."""
+    entries = flatten_channels(succeeded(Dataset(spark, data_dir).pages(CHANNEL_LIST)))
+    return drift.attribute_history(entries, "channel_id", ("name", "topic", "purpose", "is_archived"))
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,17 +59,15 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def deliver(
-        self, rows: DataFrame, table: str, key: Sequence[str] = (), replace: bool = False
-    ) -> int:
-        """Merge the rows into the table by `key`; without one, or on request, replace its rows.
+    def deliver(self, rows: DataFrame, table: str, key: Sequence[str] = (), replace: bool = False) -> int:
+        """Put the rows in place of those with the same `key`; without one, or on request, of all.
 
         Creates the table if it is missing, and returns the number of rows sent.
         """
         if not self._has_table(table):
-            return self._insert(rows, table, key)
+            return self._insert(rows, table, key, "errorifexists")
         incoming = f"{table}_incoming"
-        sent = self._insert(rows, incoming, key)
+        sent = self._insert(rows, incoming, key, "overwrite")
         superseded = f"DELETE FROM {table}"
         if key and not replace:
             same_key = " AND ".join(f"{incoming}.{c} = {table}.{c}" for c in self._quoted(key))
@@ -81,7 +79,7 @@ class Database:
             statement.executeUpdate(f"DROP TABLE {incoming}")
         return sent
 
-    def _insert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
+    def _insert(self, rows: DataFrame, table: str, key: Sequence[str], mode: str) -> int:
         """Fill a new table with the rows, each exactly once.
 
         An executor that is lost just after committing has its rows inserted again by the retry.
@@ -91,8 +89,8 @@ class Database:
         if texts := [name for name, kind in rows.dtypes if name in key and kind == "string"]:
             options["createTableColumnTypes"] = ", ".join(f"{c} {_KEY_TEXT_TYPE}" for c in texts)
         expected = rows.count()
-        for _ in range(_INSERT_ATTEMPTS):
-            write_table(rows, None, "overwrite", "jdbc", **options)
+        for retries in range(_INSERT_ATTEMPTS):
+            write_table(rows, None, "overwrite" if retries else mode, "jdbc", **options)
             if self.count(table) == expected:
                 break
         else:

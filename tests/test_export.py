@@ -2,10 +2,12 @@
 
 import pytest
 
+from chatmart import schemas
 from chatmart.sources import jdbc
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.jdbc import Database
 from chatmart.warehouse.export import export_tables
+from chatmart.warehouse.store import Warehouse
 from tests.support import bag, frame, rows_of, write_dataset
 
 
@@ -27,22 +29,32 @@ def test_a_second_export_merges_keyed_tables_and_replaces_snapshots(spark, datab
         tmp_path / "second",
         members=[("U1", None), ("U2", "bo")],
         messages=[(1, "C1", "U1", "1.5", None)],
-        reactions=[(1, "tada", "U1"), (1, "", "")],
+        reactions=[(1, "tada", "U1"), (1, long_text, "")],
         channel_members=[("U2", None), ("U2", None)],
     )
-    for folder in (first, second, second):
+    for folder in (first, second):
         export_tables(Dataset(spark, folder), database)
 
     members = rows_of(database.read("members"), "member_id", "name")
     assert members == bag(("U1", None), ("u1", None), ("U2", "bo"))
     assert rows_of(database.read("messages"), "message_id", "text") == bag((1, None), (2, long_text))
-    assert rows_of(database.read("reactions")) == bag((1, "tada", "U1"), (1, "", ""))
+    assert rows_of(database.read("reactions")) == bag((1, "tada", "U1"), (1, long_text, ""))
     assert rows_of(database.read("channel_members")) == bag(("U2", None), ("U2", None))
 
     export_tables(Dataset(spark, second), database, replace=True)
     assert database.count("messages") == 1
 
 
+def test_a_later_export_sends_only_recent_months_and_doubles_nothing(spark, database, tmp_path):
+    messages = [(1, "C1", "U1", "1452000000", "January"), (2, "C1", "U1", "1455000000", "February")]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    source = Dataset(spark, write_dataset(tmp_path / "source", messages=messages))
+    warehouse.import_tables(source, [schemas.MESSAGES])
+
+    assert rows_of(export_tables(warehouse, database)) == bag(("messages", "merge", 2, 2))
+    assert rows_of(export_tables(warehouse, database, since_month=201602)) == bag(("messages", "merge", 1, 2))
+
+
 def test_rows_that_a_retried_task_inserts_twice_arrive_once(spark, database, monkeypatch):
     write_table, repeats = jdbc.write_table, [1]
 
