@@ -85,7 +85,7 @@ class HistoryMerge:
             self.warehouse.reserve_message_ids(self.last_stored_id + inserted)
         rewritten = [month.month_key for month in self._months if month.overwritten]
         messages = self.warehouse.table(schemas.MESSAGES)
-        messages.merge_months(changes.upsert_messages(messages.read(rewritten), self.changes), rewritten)
+        messages.merge(lambda stored: changes.upsert_messages(stored, self.changes), rewritten)
 
     def write_reactions(self) -> None:
         """Append the new reactions. Their messages must have been written."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,15 +100,15 @@ class Table:
         """Replace the months that occur in `rows`, which may read this table; others stay."""
         self._swap(rows)
 
-    def merge_months(self, rows: DataFrame, replaced: Collection[int]) -> None:
-        """Make `rows` the whole content of the `replaced` months, and append the rest of them.
+    def merge(self, change: Callable[[DataFrame], DataFrame], months: Collection[int]) -> None:
+        """Rewrite `months` with what `change` makes of their rows, which must leave none empty.
 
-        `rows` may read those months of this table, and must hold a row for each of them.
+        Rows that it adds for other months are appended to those.
         """
-        is_replaced = in_months(replaced)
-        writes = [lambda: self._write(rows.where(~is_replaced), "append")]
-        if replaced:
-            writes.append(lambda: self._swap(rows.where(is_replaced)))
+        rows, is_rewritten = change(self.read(months)), in_months(months)
+        writes = [lambda: self._write(rows.where(~is_rewritten), "append")]
+        if months:
+            writes.append(lambda: self._swap(rows.where(is_rewritten)))
         run_together(self.spark, *writes)
 
     def replace(self, rows: DataFrame) -> None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from chatmart.schemas import STAGE_TABLES, TableSpec
 from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.tables import Table, in_months, months_of
+from chatmart.sources.tables import Table, in_months
 from chatmart.warehouse.store import Warehouse, rows_to_store
 
 
@@ -27,16 +27,18 @@ class _Uncopied(Table):
         return rows if months is None else rows.where(in_months(months))
 
     def append(self, rows: DataFrame) -> None:
-        self.merge_months(rows, ())
+        self.merge(lambda stored: stored.union(rows.select(*stored.columns)), ())
 
     def replace_months(self, rows: DataFrame) -> None:
-        self.merge_months(rows, months_of(rows))
-
-    def merge_months(self, rows: DataFrame, replaced: Collection[int]) -> None:
         if not self.exists():
-            kept = self.read().where(~in_months(replaced))
-            rows, replaced = kept.unionByName(rows.select(*kept.columns)), ()
-        super().merge_months(rows, replaced)
+            super().append(self.read())
+        super().replace_months(rows)
+
+    def merge(self, change: Callable[[DataFrame], DataFrame], months: Collection[int]) -> None:
+        if self.exists():
+            super().merge(change, months)
+        else:
+            super().append(change(self.read()))
 
 
 class WorkingCopy(Warehouse):
