@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -165,4 +166,7 @@ class Table:
             rows = rows.selectExpr(*declared, MONTH).hint("rebalance", MONTH)
         else:
             rows = rows.selectExpr(*declared, f"0 AS {WHOLE}")
+        # Hadoop commits whatever lies in the job attempt's folder, and Spark's jobs all share
+        # attempt 0. With a number of its own, a job leaves out what a killed one had written.
+        options["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
         write_table(rows, self.path, mode, partition_by=[self._partition], **options)

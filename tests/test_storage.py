@@ -120,6 +120,16 @@ def test_a_swap_that_died_halfway_is_finished(spark, tmp_path):
     assert rows_of(table.read([201602, 201612])) == bag((2, "new", 201602))
 
 
+def test_what_a_killed_append_left_behind_is_not_published_with_the_next(spark, tmp_path):
+    table = Table(spark, str(tmp_path), MONTHLY_NOTES)
+    rows = frame(spark, BY_MONTH, [(1, "a", 201601)])
+    # What a kill leaves when a task has committed and its job has not.
+    rows.write.partitionBy("month_key").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+
+    table.append_absent(rows)
+    assert rows_of(table.read()) == bag((1, "a", 201601))
+
+
 def test_appending_absent_rows_twice_adds_them_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES)
     for _ in range(2):
