@@ -79,6 +79,7 @@ def replace_stars(warehouse: Warehouse, pages: DataFrame) -> None:
     A member without one keeps their earlier stars and does not hold up anyone else.
     """
     stars = warehouse.table(schemas.STARS)
+    stars.recover()
     exports = responses.newest_complete_exports(pages, "member_id")
     exports = responses.scope_to_known(exports, warehouse.members, "member_id")
     kept = lookup(stars.read(), exports.select("member_id"), "member_id", "left_anti")

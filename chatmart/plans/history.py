@@ -45,7 +45,7 @@ class HistoryMerge:
         select: Callable[[DataFrame], DataFrame] = lambda copies: copies,
     ):
         self.warehouse = warehouse
-        warehouse.recover(schemas.MESSAGES, schemas.REACTIONS)
+        warehouse.recover(schemas.MESSAGES, schemas.REACTIONS, schemas.LAST_MESSAGE_ID)
         good = scope_to_known(succeeded(pages), warehouse.channels, "channel_id")
         timely = in_window(*window) if window else is_valid_epoch()
         accepted, faults = repair_text(flatten_messages(good, ["text"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import secrets
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
@@ -14,13 +15,16 @@ from chatmart.operators.merge import absent_from
 from chatmart.schemas import TableSpec, ddl
 from chatmart.session import run_together
 
+logger = logging.getLogger(__name__)
+
 MONTH = "month_key"
 # A table that is not monthly lies in the single folder `part=0`. Spark writes a partition aside
 # and swaps it in at commit, so a merge may read the table that it replaces, and a job that fails
 # leaves the old rows in place. Without partitions Spark would empty the table first.
 WHOLE = "part"
-# How the folder begins in which Spark writes partitions aside.
+# How the folder begins in which Spark writes partitions aside, and its mark once all are written.
 _ASIDE = ".spark-staging-"
+_COMPLETE = "_SUCCESS"
 
 
 def write_table(
@@ -82,10 +86,7 @@ class Table:
         else:
             names = files.names_in(self.spark, self.path) & {f"{MONTH}={month}" for month in months}
             paths = [files.join(self.path, name) for name in sorted(names)]
-        if not paths:
-            return no_rows(self.spark, self._columns).drop(WHOLE)
-        reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.path)
-        return reader.parquet(*paths).drop(WHOLE)
+        return self._scan(self.path, paths)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -99,6 +100,7 @@ class Table:
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in `rows`, which may read this table; others stay."""
+        self.recover()
         self._swap(rows)
 
     def merge(self, change: Callable[[DataFrame], DataFrame], months: Collection[int]) -> None:
@@ -114,6 +116,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every row. Unless the table is monthly, `rows` may read the table itself."""
+        self.recover()
         whole = files.join(self.path, f"{WHOLE}=0")
         old_files = files.names_in(self.spark, whole)
         if not old_files:
@@ -133,19 +136,21 @@ class Table:
         self.replace_months(self.read(months))
 
     def recover(self) -> None:
-        """Finish a swap that died after Spark took a folder away and before it put the new one in."""
-        present = files.names_in(self.spark, self.path)
-        asides = [files.join(self.path, name) for name in present if name.startswith(_ASIDE)]
-        stranded = [
-            (aside, name)
-            for aside in asides
-            for name in files.names_in(self.spark, aside) - present
-            if name.startswith(f"{self._partition}=")
-        ]
-        if len({aside for aside, _ in stranded}) > 1:
-            raise OSError(f"several interrupted writes lie in {self.path}; move the newest into place")
-        for aside, name in stranded:
-            files.move(self.spark, files.join(aside, name), files.join(self.path, name))
+        """Finish a swap that was killed after all its rows were written aside.
+
+        Spark may by then have emptied or removed any old folder, so every folder that still lies
+        aside is swapped in again. Call this before reading rows that are to be rewritten.
+        """
+        for name in files.names_in(self.spark, self.path):
+            aside = files.join(self.path, name)
+            contents = files.names_in(self.spark, aside) if name.startswith(_ASIDE) else ()
+            if _COMPLETE not in contents:
+                continue
+            folders = [files.join(aside, entry) for entry in contents if entry.startswith(self._partition)]
+            self._swap(self._scan(aside, folders))
+            finished = files.join(self.path, f".finished{name}")
+            files.move(self.spark, aside, finished)
+            logger.warning("Finished an interrupted write; %s is no longer needed", finished)
 
     def publish_as(self, name: str) -> None:
         """Make this an external table of the catalog, and tell it which folders there are now."""
@@ -156,6 +161,11 @@ class Table:
         )
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
+    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self._columns).drop(WHOLE)
+        return self.spark.read.schema(ddl(self._columns)).option("basePath", base).parquet(*paths).drop(WHOLE)
+
     def _swap(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
@@ -169,4 +179,5 @@ class Table:
         # Hadoop commits whatever lies in the job attempt's folder, and Spark's jobs all share
         # attempt 0. With a number of its own, a job leaves out what a killed one had written.
         options["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
+        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
         write_table(rows, self.path, mode, partition_by=[self._partition], **options)

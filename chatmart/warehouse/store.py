@@ -116,6 +116,7 @@ class Warehouse(Dataset):
 
     def extend_calendar(self, messages: DataFrame) -> None:
         """Add whole years to the calendar until it covers these messages and every channel's creation."""
+        self.recover(schemas.DATES)
         created = self.channels.where("created_epoch > 0").selectExpr("STRING(created_epoch)")
         first, last, offset = (
             self.read(schemas.DATES)

@@ -108,16 +108,31 @@ def test_replacing_one_month_or_all(spark, tmp_path, session_mode):
     assert rows_of(table.read()) == bag((4, "d", 201603))
 
 
-def test_a_swap_that_died_halfway_is_finished(spark, tmp_path):
+def test_a_swap_that_was_killed_halfway_is_finished_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path), MONTHLY_NOTES)
+    table.replace(frame(spark, BY_MONTH, [(1, "old", 201601), (4, "old", 201604)]))
+    # What a kill leaves: January's turn has not come, February is gone, March is being removed.
+    new = [(1, "new", 201601), (2, "new", 201602), (3, "new", 201603)]
+    frame(spark, BY_MONTH, new).write.partitionBy("month_key").parquet(f"{table.path}/.spark-staging-1")
+    Path(table.path, "month_key=201603").mkdir()
+
+    table.recover()
+    assert rows_of(table.read()) == bag(*new, (4, "old", 201604))
+
+    table.replace_months(frame(spark, BY_MONTH, [(2, "newer", 201602)]))
+    table.recover()
+    assert rows_of(table.read([201602, 201612])) == bag((2, "newer", 201602))
+
+
+def test_a_swap_that_was_killed_while_writing_is_ignored(spark, tmp_path):
     table = Table(spark, str(tmp_path), MONTHLY_NOTES)
     table.replace(frame(spark, BY_MONTH, [(1, "old", 201601)]))
-    # What a kill leaves when February's old folder is gone and January's turn has not come.
-    aside = frame(spark, BY_MONTH, [(1, "new", 201601), (2, "new", 201602)])
-    aside.write.partitionBy("month_key").parquet(f"{table.path}/.spark-staging-1")
+    writer = frame(spark, BY_MONTH, [(1, "partial", 201601)]).write.partitionBy("month_key")
+    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{table.path}/.spark-staging-1")
 
     table.recover()
-    assert rows_of(table.read()) == bag((1, "old", 201601), (2, "new", 201602))
-    assert rows_of(table.read([201602, 201612])) == bag((2, "new", 201602))
+    assert rows_of(table.read()) == bag((1, "old", 201601))
 
 
 def test_what_a_killed_append_left_behind_is_not_published_with_the_next(spark, tmp_path):
