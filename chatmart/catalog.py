@@ -33,5 +33,7 @@ def equivalent_sql(query: Query) -> str | None:
     simplest way, with no thought for scale, and the tests compare each query with its own.
     """
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -116,13 +116,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node`, named after its least node, and the component's `size`.
 
     `edges` must hold each edge both ways. In each pass every node merges into the neighbour, or
-    itself, that a fresh hash puts first. Even a chain shrinks by a constant share each time, so
-    the passes are logarithmic in number and each is smaller than the one before.
+    itself, that comes first: by name, which collapses a star around its least node at once, and
+    from the third pass on by a fresh hash. Then even a chain shrinks by a constant share each
+    time, so the passes are logarithmic in number and each is smaller than the one before.
     """
     merges = []
     for seed in count():
         itself, neighbour = (
-            f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)"
+            f"struct(IF({seed} < 2, 0, xxhash64({seed}, {end})) AS priority, {end} AS node)"
             for end in ("source", "target")
         )
         leaders = edges.groupBy(F.expr("source AS node")).agg(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -66,7 +66,16 @@ def stage(rows: DataFrame) -> DataFrame:
     Readers fetch only their columns, and the planner sees the true size instead of an estimate
     that compounds with every pass of an iterative job.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `build` returns, and then remove the scratch folders that it made on the way."""
+    path = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _write_and_read(build(), path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
