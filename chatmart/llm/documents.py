@@ -67,6 +67,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns(added).drop(name)
 
 
+def with_others_aside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator to `doc_id` and `text`, and return the original columns whatever it adds."""
+    own = ("doc_id", "text")
+    others = F.struct("*").dropFields("text").alias("others")
+    result = operator(docs.select(*own, others))
+    return result.select(*(name if name in own else F.col("others")[name].alias(name) for name in docs.columns))
+
+
 def struct_udf(compute: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str) -> Callable:
     """A function of one column. `compute` yields the fields of all rows in order, in any portions."""
     fields = StructType.fromDDL(schema)

@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart.llm import bpe
+from chatmart.llm.chat import format_chats
 from chatmart.llm.decontamination import mark_contaminated
 from chatmart.llm.documents import read_table
+from chatmart.llm.near_dedup import find_near_duplicates
+from chatmart.llm.passage_dedup import remove_repeated_passages
 from chatmart.llm.quality_classifier import classify_quality
 from chatmart.llm.quality_rules import apply_quality_rules, trusted_documents
+from chatmart.llm.sharding import shard_documents
+from chatmart.llm.signatures import SimilarityRules
 from chatmart.llm.token_counts import count_tokens
 from chatmart.llm.vocabularies import tokenizer_path
 from chatmart.scratch import scratch_folder
@@ -37,6 +42,24 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 8, balance: str = "rows") -> DataFrame:
+    """Each document's shard and slot. The shards are even, and equal texts share one where they fit."""
+    return shard_documents(_texts(spark, folder), shards, balance).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit(balance).alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, and where they were."""
+    return remove_repeated_passages(_texts(spark, folder))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
     return mark_contaminated(_texts(spark, folder), read_table(spark, folder, "benchmark")).drop("text")
@@ -69,3 +92,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the quality rules keep it. Good labels mark the trusted ones."""
     docs = _texts(spark, folder)
     return apply_quality_rules(docs, trusted_documents(docs, read_table(spark, folder, "labels"))).drop("text")
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation that is no snapshot of a longer one, as ChatML with the assistant's spans."""
+    return format_chats(read_table(spark, folder, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return find_near_duplicates(_texts(spark, folder), SimilarityRules(shingle_words=4))

@@ -55,3 +55,8 @@ def build_sieve(rows: DataFrame, key: Column, max_cells: int = MAX_CELLS) -> Sie
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return Sieve(rows.sparkSession.sparkContext.broadcast(cells.view(np.uint64)))
+
+
+def likely_in(rows: DataFrame, table: DataFrame, key: Column) -> DataFrame:
+    """All rows whose `key` is also one of a staged table's, and a few more. Nothing is shuffled."""
+    return rows.where(build_sieve(table, key).passes(key))
