@@ -17,17 +17,9 @@ from chatmart.llm.words import Texts, blocks
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a corpus folder. It has at least the columns that `TABLES` lists."""
+    """A table of a corpus folder, with all its columns."""
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 

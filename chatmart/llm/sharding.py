@@ -61,14 +61,17 @@ def links_to_first(rows: DataFrame, column: str) -> DataFrame:
     return linked.select("source", "target")
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, shards: int, weight: Column) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, links: DataFrame, shards: int, weight: Column, tolerance: float = 0.001
+) -> DataFrame:
     """Add `shard` and `slot`, gapless from 0, so that few `links` (`source`, `target`) are cut.
 
     A shard's total of the positive `weight` misses its equal share by at most the heaviest row; with
     weight 1 the counts are at most one apart. Slots follow a hash, so a shard comes out shuffled.
     Links that are repeated, null, loops or to unknown ids have no effect. Rows that share an id move
     together unless their shard overflows. Columns named `shard` or `slot` are replaced. All columns are
-    shuffled, so leave texts out.
+    shuffled, so leave texts out. The propagation ends when no row would gain by moving, or when three
+    passes together have saved no more than the share `tolerance` of all links.
     """
     packed = stage(
         rows.select(
@@ -90,7 +93,7 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, weight: Column
         .where("node IS NOT NULL AND (degree > 0 OR copies > 1)")
         .withColumn("shard", F.expr(f"pmod(hash(node), {shards})"))
     )
-    settled = _propagate(nodes, edges, int(shares[0]))
+    settled = _propagate(nodes, edges, int(shares[0]), tolerance * edges.count())
 
     # Rows that their id does not tell apart are spread by their serial number.
     drawn = stage(
@@ -103,15 +106,16 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, weight: Column
     return slotted.select(*own, "shard", "slot")
 
 
-def _propagate(nodes: DataFrame, edges: DataFrame, capacity: int) -> DataFrame:
+def _propagate(nodes: DataFrame, edges: DataFrame, capacity: int, negligible: float) -> DataFrame:
     """Move nodes until none would gain or the cut has stopped shrinking; the best placement seen."""
-    best, least_cut, best_pass = nodes, np.inf, 0
+    best, least_cuts = nodes, [np.inf] * _PATIENCE
     for number in count():
         polled = stage(_poll(nodes, edges))
         cut, gain = polled.selectExpr("coalesce(sum(cut), 0)", "coalesce(max(gain), 0)").first()
-        if cut < least_cut:
-            best, least_cut, best_pass = polled, cut, number
-        if gain == 0 or number - best_pass == _PATIENCE:
+        if cut < least_cuts[-1]:
+            best = polled
+        least_cuts.append(min(cut, least_cuts[-1]))
+        if gain == 0 or least_cuts[-1 - _PATIENCE] - least_cuts[-1] <= negligible:
             return best
         moved = polled.join(_moves(polled, capacity, number), "node", "left")
         nodes = stage(moved.withColumn("shard", F.coalesce("destination", "shard")).select(*nodes.columns))
