@@ -120,7 +120,7 @@ def _members(docs: DataFrame, texts: DataFrame, rules: SimilarityRules) -> DataF
         .agg(F.expr("min(anchor) AS anchor"), F.expr("collect_list(posting) AS prefix"))
         .join(texts.selectExpr("node", "digest", f"n_shingles + {rules.coordinates} AS weight"), "node")
     )
-    blocked = _deal(anchored, "anchor", rules).withColumn("block", F.xxhash64("anchor", "part"))
+    blocked = _deal(anchored, "anchor", rules).withColumn("block", F.struct("anchor", "part"))
     contents = likely_in(docs.select(text_digest(), whole_text()), anchored, F.xxhash64("digest"))
     members = contents.dropDuplicates(["digest"]).join(blocked, "digest")
     return stage(members.select("node", "weight", "prefix", "block", "text"))
@@ -136,7 +136,12 @@ def _deal(nodes: DataFrame, group: str, rules: SimilarityRules) -> DataFrame:
 def _components(members: DataFrame, rules: SimilarityRules) -> DataFrame:
     """The `component` of each member `node`."""
     entries = members.selectExpr("node", "weight", "block", "explode(prefix) AS posting")
-    spread = _most_common(entries, "block").where("choices > 1").selectExpr("posting", "commonest AS main", "choices")
+    # The first block is the main one, so that the lists of a large group agree on it.
+    spread = (
+        entries.groupBy("posting")
+        .agg(F.expr("min(block) AS main"), F.expr("count(DISTINCT block) AS blocks"))
+        .where("blocks > 1")
+    )
     scattered = stage(lookup(entries, spread, "posting", "inner"))
 
     alone = members.selectExpr("node", "block", "node AS component")
@@ -146,9 +151,11 @@ def _components(members: DataFrame, rules: SimilarityRules) -> DataFrame:
     to_main = scattered.where("block != main").selectExpr("node", "weight", "main AS block", "node AS component")
     merged = _merge(alone, at_home.unionByName(_visits(to_main, alone, members, rules)), rules)
 
-    unsettled = stage(scattered.where("choices > 2").drop("choices").join(merged.drop("block"), "node"))
+    unsettled = stage(scattered.where("blocks > 2").join(merged.drop("block"), "node"))
     outside_main = unsettled.where("block != main")
-    strays = lookup(outside_main, _most_common(unsettled, "component"), "posting").where("component != commonest")
+    sizes = unsettled.groupBy("posting", "component").count()
+    largest = sizes.groupBy("posting").agg(F.expr("max(struct(count, component)).component AS largest"))
+    strays = lookup(outside_main, largest, "posting").where("component != largest")
     other_blocks = outside_main.selectExpr("posting", "block AS other").distinct()
     to_others = (
         lookup(strays, other_blocks, "posting", "inner")
@@ -160,12 +167,6 @@ def _components(members: DataFrame, rules: SimilarityRules) -> DataFrame:
     return merged.drop("block")
 
 
-def _most_common(entries: DataFrame, column: str) -> DataFrame:
-    """For each posting, the `commonest` value of a column among its texts and the number of `choices`."""
-    counts = entries.groupBy("posting", column).count().groupBy("posting")
-    return counts.agg(F.expr(f"max(struct(count, {column})).{column} AS commonest"), F.expr("count(*) AS choices"))
-
-
 def _visits(visits: DataFrame, residents: DataFrame, members: DataFrame, rules: SimilarityRules) -> DataFrame:
     """The rows of the tiles in which visitors probe a block. It is repeated for each part of them."""
     visitors = stage(_deal(visits.distinct(), "block", rules).drop("weight"))
