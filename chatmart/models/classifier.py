@@ -18,21 +18,14 @@ _PRIOR_STRENGTH = 20.0
 def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Learn the Boolean `label` of the examples, and add its predicted `probability` to `rows`.
 
-    Features are expected on a scale of about one. Examples that agree to the first decimal are
-    learned from as one weighted row, so the optimizer's passes do not grow with the data. Unless
-    the examples show both outcomes, every row gets their smoothed share of positives.
+    Unless the examples show both outcomes, every row gets their smoothed share of positives.
     """
-    point = F.array(*(F.expr(f"rint(10 * DOUBLE({name})) / 10") for name in features))
-    cells = checkpoint(
-        examples.groupBy(point.alias("point"), F.expr("INT(label) AS label"))
-        .agg(F.expr("count(*) AS weight"))
-        .select(array_to_vector("point").alias("features"), "label", "weight")
-    )
-    total, positive = (n or 0 for n in cells.selectExpr("sum(weight)", "sum(weight * label)").first())
+    point = array_to_vector(F.array(*(F.expr(f"DOUBLE({name})") for name in features)))
+    points = checkpoint(examples.select(point.alias("features"), F.expr("INT(label) AS label")))
+    total, positive = points.selectExpr("count(*)", "count_if(label = 1)").first()
     if positive in (0, total):
         return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-    learner = LogisticRegression(weightCol="weight", regParam=_PRIOR_STRENGTH / total, tol=1e-4)
-    model = learner.fit(cells)
+    model = LogisticRegression(regParam=_PRIOR_STRENGTH / total, tol=1e-4).fit(points)
     terms = (f"{w!r}D * DOUBLE({name})" for w, name in zip(model.coefficients.toArray().tolist(), features))
     odds = " + ".join([f"{model.intercept!r}D", *terms])
     return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({odds})))"))

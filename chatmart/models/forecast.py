@@ -15,9 +15,8 @@ from chatmart.functions.epochs import date_key, timed
 from chatmart.scratch import checkpoint
 
 _ACTIVE_DAYS = 84
-_HISTORY_DAYS = 168
-# A day's weight in the level halves every sixteen weeks.
-_DAILY_DECAY = 0.5 ** (1 / 112)
+# All history counts, but a day's weight in the level halves every twelve weeks.
+_DAILY_DECAY = 0.5 ** (1 / 84)
 
 
 def daily_forecast(messages: DataFrame, cut: date, horizon_days: int = 28) -> DataFrame:
@@ -26,7 +25,7 @@ def daily_forecast(messages: DataFrame, cut: date, horizon_days: int = 28) -> Da
     daily = checkpoint(
         timed(messages)
         .selectExpr("channel_id", f"datediff(day, {start}) AS ahead")
-        .where(f"ahead >= -{_HISTORY_DAYS} AND ahead < {horizon_days}")
+        .where(f"ahead < {horizon_days}")
         .groupBy("channel_id", "ahead")
         .agg(F.expr("count(*) AS actual"))
     )

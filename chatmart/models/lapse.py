@@ -13,9 +13,6 @@ from chatmart.models.classifier import with_probability
 from chatmart.operators.messages import authored, with_reaction_count
 from chatmart.scratch import checkpoint
 
-_TRAINING_CUTS = 3
-_PERIODS_OF_MEMORY = 4
-
 
 def _snapshots(posts: DataFrame, cuts: Sequence[int], period: int) -> DataFrame:
     """Each member's features as of each cut before which they were active, and whether they lapsed."""
@@ -32,7 +29,7 @@ def _snapshots(posts: DataFrame, cuts: Sequence[int], period: int) -> DataFrame:
     return (
         posts.withColumn("cut", F.explode(F.lit(list(cuts))))
         .selectExpr("cut", "member_id", "reactions", "cut - second AS age")
-        .where(f"age > -{period} AND age <= {_PERIODS_OF_MEMORY * period}")
+        .where(f"age > -{period}")
         .groupBy("cut", "member_id")
         .agg(
             F.expr(f"count_if({recent}) AS recent_messages"),
@@ -44,16 +41,17 @@ def _snapshots(posts: DataFrame, cuts: Sequence[int], period: int) -> DataFrame:
 
 
 def lapse_chances(
-    messages: DataFrame, reactions: DataFrame, cut: date, period_days: int = 90
+    messages: DataFrame, reactions: DataFrame, cut: date, period_days: int = 90, training_periods: int = 3
 ) -> DataFrame:
     """For the members who posted in the period before `cut`, the chance that they skip the next.
 
-    The model learns from the same question asked whole periods earlier, whose answers were all
-    known by `cut`.
+    The model learns from the same question asked one to `training_periods` whole periods earlier,
+    whose answers were all known by `cut`. That bounds the labelled rows only: the features of every
+    row cover the member's whole history.
     """
     period, now = period_days * DAY, midnight(cut)
     posts = with_reaction_count(authored(timed(messages)), reactions)
-    cuts = [now - back * period for back in range(_TRAINING_CUTS + 1)]
+    cuts = [now - back * period for back in range(training_periods + 1)]
     snapshots = checkpoint(_snapshots(posts, cuts, period))
     features = [column for column in snapshots.columns if column.startswith("feature_")]
     scored = with_probability(snapshots.where(f"cut = {now}"), snapshots.where(f"cut < {now}"), features)

@@ -17,11 +17,11 @@ def predict_reactions(spark: SparkSession, data_dir: str, cut: date = date(2016,
 
 
 def predict_member_lapse(
-    spark: SparkSession, data_dir: str, cut: date = date(2016, 4, 1)
+    spark: SparkSession, data_dir: str, cut: date = date(2016, 4, 1), training_periods: int = 3
 ) -> DataFrame:
     """The chance that each member who posted in the 90 days before `cut` skips the next 90."""
     data = Dataset(spark, data_dir)
-    return lapse.lapse_chances(data.messages, data.reactions, cut)
+    return lapse.lapse_chances(data.messages, data.reactions, cut, training_periods=training_periods)
 
 
 def forecast_daily_messages(
@@ -46,7 +46,7 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.member_segments(data.messages, data.reactions)
 
 
-def channel_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_topics(spark: SparkSession, data_dir: str, count: int = 12, iterations: int = 20) -> DataFrame:
     """The topics of the workspace's messages, and each channel's mix of them."""
     data = Dataset(spark, data_dir)
-    return topics.channel_topics(data.messages, data.channels)
+    return topics.channel_topics(data.messages, data.channels, count, iterations)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.functions.epochs import midnight, timed
-from chatmart.functions.text import word_counts, words
+from chatmart.functions.text import words
 from chatmart.models.classifier import with_probability
 from chatmart.operators.enrich import with_author_kind
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_reaction_count
-from chatmart.scratch import checkpoint, stage
+from chatmart.scratch import stage
 
 # An author's or channel's record counts as much as the overall rate after this many messages.
 _PRIOR_MESSAGES = 30
-_VOCABULARY_SIZE = 1_000
+# A word's lift counts half once it is this many standard errors from zero.
+_HALF_TRUST = 4
 _FEATURES = ("author_odds", "channel_odds", "log_length", "is_blank", "is_bot", "lively", "dull")
 
 
@@ -35,52 +36,53 @@ def _with_odds(posts: DataFrame, history: DataFrame, key: str, rate: float, name
     return lookup(posts, records, key).selectExpr(*posts.columns, odds)
 
 
-def _telling_words(history: DataFrame) -> tuple[list[str], list[str]]:
-    """The words that come with reactions more often than words at large, and those that do less.
+def _word_weights(posts: DataFrame) -> DataFrame:
+    """For each post with words, the greatest (`lively`) and the least (`dull`) weight among them.
 
-    A word's rate must differ by a quarter and by four standard errors.
+    A word's weight is how much more often its messages drew a reaction than those of words at large,
+    shrunk where that may be chance. As above, a post in the history is left out of its own weights.
     """
-    counts = checkpoint(word_counts(history, "label"))
-    rate = counts.selectExpr("(sum(IF(label, uses, 0)) + 1) / (sum(uses) + 2)").first()[0] or 0.5
-    ranked = (
-        counts.groupBy("word")
-        .agg(F.expr("sum(uses) AS uses"), F.expr(f"sum(IF(label, uses, 0)) / sum(uses) - {rate}D AS lift"))
-        .withColumn("surprise", F.expr(f"abs(lift) * sqrt(uses / {rate * (1 - rate)}D)"))
-        .where(f"abs(lift) > {rate / 4}D AND surprise > 4 AND uses >= {_PRIOR_MESSAGES}")
-        .orderBy(F.desc("surprise"), "word")
+    uses = posts.withColumn("words", words("lower(text)")).selectExpr(
+        "message_id",
+        "INT(is_history) AS own_use",
+        "INT(is_history AND label) AS own_hit",
+        "explode(array_distinct(words)) AS word",
+    )
+    records = stage(
+        uses.where("own_use = 1").groupBy("word").agg(F.expr("count(*) AS uses"), F.expr("sum(own_hit) AS hits"))
+    )
+    rate = records.selectExpr("(sum(hits) + 1) / (sum(uses) + 2)").first()[0] or 0.5
+    evidence = f"(uses - own_use + {_PRIOR_MESSAGES})"
+    return (
+        lookup(uses, records, "word", "inner")
+        .withColumn("lift", F.expr(f"(hits - own_hit - {rate}D * (uses - own_use)) / {evidence}"))
+        .withColumn("surprise", F.expr(f"lift * lift * {evidence} / {rate * (1 - rate)}D"))
+        .withColumn("weight", F.expr(f"lift * surprise / (surprise + {_HALF_TRUST**2})"))
+        .groupBy("message_id")
+        .agg(F.expr("max(weight) AS lively"), F.expr("min(weight) AS dull"))
     )
-    telling = ranked.limit(_VOCABULARY_SIZE).collect()
-    return [r.word for r in telling if r.lift > 0], [r.word for r in telling if r.lift < 0]
-
-
-def _uses_any(vocabulary: list[str]) -> str:
-    # Words consist of letters alone, so they need no escaping.
-    listed = ", ".join(f"'{word}'" for word in vocabulary)
-    return f"exists(words, word -> lower(word) IN ({listed}))" if listed else "false"
 
 
 def reaction_chances(
     messages: DataFrame, reactions: DataFrame, members: DataFrame, cut: date
 ) -> DataFrame:
     """Learn from the messages before `cut`, and score those from it on."""
-
-    def labelled(posts: DataFrame) -> DataFrame:
-        return with_reaction_count(posts, reactions).selectExpr("*", "reactions > 0 AS label")
-
-    texts = timed(messages).selectExpr("*", f"second < {midnight(cut)} AS is_history")
-    lively, dull = _telling_words(labelled(texts.where("is_history")))
-    measured = texts.withColumn("words", words("coalesce(text, '')")).selectExpr(
+    labelled = with_reaction_count(timed(messages), reactions).selectExpr(
         "message_id",
         "member_id",
         "channel_id",
-        "is_history",
-        "ln(1 + coalesce(length(text), 0)) AS log_length",
-        "coalesce(text, '') = '' AS is_blank",
-        f"{_uses_any(lively)} AS lively",
-        f"{_uses_any(dull)} AS dull",
+        "coalesce(text, '') AS text",
+        f"second < {midnight(cut)} AS is_history",
+        "reactions > 0 AS label",
+    )
+    labelled = stage(labelled.hint("rebalance"))
+    measured = labelled.selectExpr("* EXCEPT (text)", "ln(1 + length(text)) AS log_length", "text = '' AS is_blank")
+    posts = stage(
+        with_author_kind(measured, members)
+        .selectExpr("*", "author_kind = 'bot' AS is_bot")
+        .join(_word_weights(labelled), "message_id", "left")
+        .fillna(0, ["lively", "dull"])
     )
-    posts = with_author_kind(labelled(measured), members)
-    posts = stage(posts.selectExpr("*", "author_kind = 'bot' AS is_bot"))
     history = posts.where("is_history")
     rate = history.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
     posts = _with_odds(posts, history, "member_id", rate, "author_odds")

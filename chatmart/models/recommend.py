@@ -47,7 +47,7 @@ def _neighbourhoods(history: DataFrame) -> DataFrame:
     weight = "CAST(100 * log1p(posts) AS BIGINT) AS weight"
     to_channels = history.selectExpr("member_id AS source", "channel_id AS target", weight)
     to_members = history.selectExpr("channel_id AS source", "member_id AS target", weight)
-    settled = heaviest_label(to_members, heaviest_label(to_channels, own))
+    settled = heaviest_label(to_members, heaviest_label(to_channels, own)).select("node", "label")
     return settled.join(own.drop("label"), "node").toDF("member_id", "neighbourhood", "used")
 
 

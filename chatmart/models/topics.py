@@ -9,93 +9,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chatmart.functions.text import words
+from chatmart.functions.text import word_counts
 from chatmart.operators.enrich import channel_names
 from chatmart.operators.joins import lookup
 from chatmart.scratch import checkpoint, stage
-from chatmart.sources.tables import literal_rows, no_rows
+from chatmart.sources.tables import no_rows
 
-TOPIC_MIX = {
-    "channel_id": "string",
-    "channel_name": "string",
-    "topic_rank": "int",
-    "topic": "int",
-    "share": "double",
-    "topic_words": "string",
-}
+_MIX = {"channel_id": "string", "topic_rank": "int", "topic": "int", "share": "double", "topic_words": "string"}
 
-_VOCABULARY_SIZE = 2_000
-_MIN_CONCENTRATION = 2
 _WORDS_SHOWN = 8
-_ITERATIONS = 12
 
 
-def _vocabulary(counts: DataFrame) -> list[str]:
-    """The most used words among those that gather in some channels.
+def _documents(counts: DataFrame, features: int) -> DataFrame:
+    """Each channel's hashed word counts as a sparse vector, weighted by inverse channel frequency.
 
-    A word's concentration is how many times more frequent it is where it is used than overall.
-    That is about 1 for the filler words of any language, so no stop list is needed.
+    The weight of a filler word, which every channel has, is close to 0, so no stop list is needed.
     """
-    sizes = counts.groupBy("channel_id").agg(F.expr("sum(uses) AS channel_words"))
-    all_words = counts.agg(F.sum("uses")).first()[0] or 0
-    concentration = f"sum(pow(uses, 2) / channel_words) * {all_words} / pow(sum(uses), 2)"
-    topical = (
-        lookup(counts, sizes, "channel_id")
-        .groupBy("word")
-        .agg(F.expr("sum(uses) AS uses"), F.expr(f"{concentration} AS concentration"))
-        .where(f"concentration >= {_MIN_CONCENTRATION}")
-        .orderBy(F.desc("uses"), "word")
-    )
-    return [row.word for row in topical.limit(_VOCABULARY_SIZE).collect()]
-
-
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each channel's word counts as a sparse vector, which is no longer than the vocabulary."""
-    columns = {"position": "int", "word": "string"}
-    positions = F.broadcast(literal_rows(counts.sparkSession, columns, enumerate(vocabulary)))
+    cells = counts.groupBy("channel_id", "position").agg(F.expr("sum(uses) AS uses"))
+    channels = counts.select("channel_id").distinct().count()
+    rarities = cells.groupBy("position").agg(F.expr(f"ln(({channels} + 1) / count(*)) AS rarity"))
     # SQL has no constructor for a sparse vector, but it can read one from its JSON form.
     as_json = f"""to_json(named_struct('features', named_struct(
-        'type', 0, 'size', {len(vocabulary)}, 'indices', entries.position, 'values', entries.uses)))"""
+        'type', 0, 'size', {features}, 'indices', entries.position, 'values', entries.weight)))"""
     vector = F.from_json(F.expr(as_json), StructType([StructField("features", VectorUDT())]))
     return (
-        counts.join(positions, "word")
+        lookup(cells, rarities, "position")
         .groupBy("channel_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, uses))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(position, uses * rarity AS weight))) AS entries"))
         .select("channel_id", vector["features"].alias("features"))
     )
 
 
-def channel_topics(
-    messages: DataFrame, channels: DataFrame, topics: int = 12, seed: int = 1
-) -> DataFrame:
-    """One row for each channel and topic, largest share first, with the topic's leading words.
-
-    Every word of every message is counted. A channel that uses no topical word has no rows.
-    """
-    spark = messages.sparkSession
-    counts = stage(
-        messages.select("channel_id", F.explode(words()).alias("word"))
-        .groupBy("channel_id", F.expr("lower(word) AS word"))
-        .agg(F.expr("count(*) AS uses"))
-    )
-    vocabulary = _vocabulary(counts)
-    if not vocabulary:
-        return no_rows(spark, TOPIC_MIX)
+def _mixes(counts: DataFrame, features: int, learner: LDA) -> DataFrame:
+    """The columns of `_MIX`. A hashed position is shown as the most used word in it."""
     # Inference costs far more than the vectors' size suggests, so they are spread over all cores.
-    documents = checkpoint(
-        _documents(counts, vocabulary).repartition(spark.sparkContext.defaultParallelism, "channel_id")
-    )
-    model = LDA(
-        k=topics, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0, seed=seed
-    ).fit(documents)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    documents = checkpoint(_documents(counts, features).repartition(cores, "channel_id"))
+    model = learner.fit(documents)
 
-    leading = {row.topic: row.termIndices for row in model.describeTopics(_WORDS_SHOWN).collect()}
-    labels = [" ".join(vocabulary[index] for index in leading[topic]) for topic in range(topics)]
-    mixes = model.transform(documents).withColumn("shares", vector_to_array("topicDistribution"))
+    leading = model.describeTopics(_WORDS_SHOWN).selectExpr("topic", "posexplode(termIndices) AS (place, position)")
+    labels = (
+        counts.join(F.broadcast(leading), "position")
+        .groupBy("topic", "place", "word")
+        .agg(F.expr("sum(uses) AS uses"))
+        .groupBy("topic", "place")
+        .agg(F.expr("min(struct(-uses, word)).word AS word"))
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS topic_words"))
+    )
     ranked = "sort_array(transform(shares, (share, topic) -> struct(share, topic)), false)"
     return (
-        mixes.join(channel_names(channels), "channel_id", "left")
-        .selectExpr("channel_id", "channel_name", f"posexplode({ranked}) AS (place, entry)")
-        .selectExpr("channel_id", "channel_name", "place + 1 AS topic_rank", "entry.topic", "entry.share")
-        .withColumn("topic_words", F.lit(labels)[F.col("topic")])
+        model.transform(documents)
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .selectExpr("channel_id", f"posexplode({ranked}) AS (place, entry)")
+        .selectExpr("channel_id", "place + 1 AS topic_rank", "entry.topic", "entry.share")
+        .join(F.broadcast(labels), "topic", "left")
     )
+
+
+def channel_topics(
+    messages: DataFrame,
+    channels: DataFrame,
+    topics: int = 12,
+    iterations: int = 20,
+    features: int = 1 << 16,
+    seed: int = 1,
+) -> DataFrame:
+    """One row for each channel and topic, largest share first, with the topic's leading words.
+
+    Every word of every message is hashed into one of `features` positions, and each of the `iterations`
+    passes over all channels. A stored channel without any word has one row, with a null topic.
+    """
+    counts = stage(word_counts(messages, "channel_id").withColumn("position", F.expr(f"pmod(hash(word), {features})")))
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    mixes = no_rows(messages.sparkSession, _MIX) if counts.isEmpty() else _mixes(counts, features, learner)
+    return channel_names(channels).join(mixes.select(*_MIX), "channel_id", "full")

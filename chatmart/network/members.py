@@ -69,9 +69,7 @@ def hops_from_admins(reactions: DataFrame, messages: DataFrame, members: DataFra
     return everyone.join(reached, "member_id", "left")
 
 
-def communities(
-    reactions: DataFrame, messages: DataFrame, group_users: DataFrame, passes: int = 6
-) -> DataFrame:
+def communities(reactions: DataFrame, messages: DataFrame, group_users: DataFrame) -> DataFrame:
     """Each member's informal team by reactions and mentions, and the user group most like it.
 
     `group_similarity` is the number of members in both the team and that group, divided by the
@@ -80,7 +78,7 @@ def communities(
     mentions = mention_counts(messages).where("author_id != mentioned_id")
     contacts = _reaction_edges(reactions, messages).union(mentions.drop("mentions"))
     edges = graph.both_ways(contacts).groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
-    teams = graph.propagate_labels(checkpoint(edges), passes).toDF("member_id", "community_id")
+    teams = graph.propagate_labels(checkpoint(edges)).toDF("member_id", "community_id")
 
     team_sizes = teams.groupBy("community_id").agg(F.expr("count(*) AS community_size"))
     group_sizes = group_users.groupBy("user_group_id").agg(F.expr("count(*) AS group_size"))

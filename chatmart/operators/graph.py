@@ -6,8 +6,7 @@ the algorithms go, so a lost executor costs a few passes at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 from chatmart.operators.joins import lookup
 from chatmart.scratch import checkpoint, stage
 
-# A node with more edges than this would hold up the task that joins them.
-HUB_EDGES = 50_000
-
 _STEPS_PER_BLEND = 10
 _MAX_BLENDS = 100
 _MAX_LAYERS_IN_PLAN = 16
 _PASSES_IN_PLAN = 3
+_PASSES_IN_STEP = 15
+_MAX_PASSES = 600
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -37,20 +35,6 @@ def _send(edges: DataFrame, values: DataFrame) -> DataFrame:
     return lookup(edges, values.withColumnRenamed("node", "source"), "source", "inner")
 
 
-def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """`_send` for many passes in one plan, which share a single shuffle of the edges.
-
-    Where no node has very many edges, the values also stay in the partitions in which the last
-    pass summed them, and a pass costs one shuffle. Otherwise the hot nodes have to be split.
-    """
-    degrees = edges.groupBy("source").count()
-    if degrees.where(f"count > {HUB_EDGES}").isEmpty():
-        return lambda values: edges.join(
-            values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source"
-        )
-    return partial(_send, edges)
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank `score` of each `node`. Scores add up to 1.
 
@@ -67,12 +51,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .union(nodes.selectExpr("node", "node", "NULL"))
     )
     scores = links.where("share IS NULL").selectExpr("source AS node", "1D AS s0")
-    send = _sender(links)
     for _ in range(_MAX_BLENDS):
         for step in range(1, _STEPS_PER_BLEND + 1):
             earlier = (F.expr(f"max(IF(share IS NULL, s{k}, NULL)) AS s{k}") for k in range(step))
             inflow = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
-            scores = send(scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
+            scores = _send(links, scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
         scores, miss = _blend(checkpoint(scores), _STEPS_PER_BLEND)
         if miss <= tolerance:
             total = scores.agg(F.sum("s0")).first()[0] or 1.0
@@ -172,31 +155,36 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def heaviest_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `label` that reaches each target `node` with the most `weight`; the least one on a tie."""
-    return _count_votes(_send(edges, labels))
-
+    """The `label` that reaches each target `node` with the most `weight`; the least one on a tie.
 
-def _count_votes(votes: DataFrame) -> DataFrame:
+    `own` is the label that reaches it along a loop, if it has one.
+    """
     return (
-        votes.groupBy("target", "label")
-        .agg(F.expr("sum(weight) AS weight"))
+        _send(edges, labels)
+        .groupBy("target", "label")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS is_own"))
         .groupBy(F.expr("target AS node"))
-        .agg(F.expr("min(struct(-weight, label)).label AS label"))
+        .agg(F.expr("min(struct(-weight, label)).label AS label"), F.expr("max(IF(is_own, label, NULL)) AS own"))
     )
 
 
-def propagate_labels(edges: DataFrame, passes: int) -> DataFrame:
-    """Communities, as a `label` for each `node`: all nodes adopt their heaviest label `passes` times.
+def propagate_labels(edges: DataFrame) -> DataFrame:
+    """Communities, as a `label` for each `node`: nodes adopt their heaviest label until none changes.
 
-    `edges` must hold each edge both ways. A node's own label counts as much as its strongest
-    edge, which keeps two nodes from swapping labels for ever. The result is deterministic.
+    `edges` must hold each edge both ways. A node's own label counts as much as its strongest edge,
+    which keeps two nodes from swapping labels for ever. Two whole sides still could, so in late passes
+    only a half of the nodes, chosen by a hash, may change. The result is deterministic.
     """
     loops = edges.groupBy("source").agg(F.expr("source AS target"), F.expr("max(weight) AS weight"))
     links = stage(edges.unionByName(loops))
     labels = links.where("source = target").selectExpr("source AS node", "source AS label")
-    send = _sender(links)
-    for done in range(1, passes + 1):
-        labels = _count_votes(send(labels))
-        if done == passes or done % _PASSES_IN_PLAN == 0:
-            labels = checkpoint(labels)
-    return labels
+    for done in range(1, _MAX_PASSES + 1):
+        waits = f"{done} > {_PASSES_IN_STEP} AND xxhash64({done}, node) % 2 = 0"
+        labels = heaviest_label(links, labels).selectExpr(
+            "node", f"IF({waits}, own, label) AS label", "label != own AS restless"
+        )
+        if done % _PASSES_IN_PLAN == 0:
+            labels = stage(labels)
+            if labels.where("restless").isEmpty():
+                return labels.drop("restless")
+    raise RuntimeError(f"the labels did not settle in {_MAX_PASSES} passes")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -32,8 +33,7 @@ def undirected(spark, pairs):
     ],
     ids=["one edge", "a hub", "chain into a ring"],
 )
-def test_page_rank_solves_its_equation(spark, edges, monkeypatch):
-    monkeypatch.setattr(graph, "HUB_EDGES", 20)
+def test_page_rank_solves_its_equation(spark, edges):
     scores = graph.page_rank(frame(spark, "source int, target int, weight int", edges))
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), rel=2e-7)
 
@@ -70,6 +70,23 @@ def test_nearest_origin_along_a_long_chain(spark):
     )
 
 
+def test_labels_are_passed_on_until_none_changes(spark):
+    # Along the chain a label advances one node in each pass. The two sides would swap labels for ever.
+    chain = [(n, n + 1, 1) for n in range(12)]
+    sides = [(left, right, 1) for left in (20, 21, 22) for right in (23, 24, 25)]
+    pulls = [(18, 20, 1), (18, 21, 1), (18, 22, 1), (19, 23, 1), (19, 24, 1), (19, 25, 1)]
+    edges = graph.both_ways(frame(spark, "source int, target int, weight int", chain + sides + pulls))
+    labels = dict(graph.propagate_labels(edges).collect())
+
+    assert {labels[n] for n in range(13)} == {0}
+    for node, own in labels.items():
+        votes = Counter({own: 1})
+        for one, other, weight in chain + sides + pulls:
+            if node in (one, other):
+                votes[labels[one + other - node]] += weight
+        assert own == min(votes, key=lambda label: (-votes[label], label))
+
+
 def test_communities_are_found_and_matched_with_groups(spark, tmp_path):
     # Made-up teams: one reacts to each other, one mentions each other, and one mention links them.
     reacting, mentioning = ["A1", "A2", "A3", "A4"], ["B1", "B2", "B3"]

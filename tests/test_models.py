@@ -10,7 +10,7 @@ from chatmart.functions.epochs import DAY
 from chatmart.models import queries
 from chatmart.reports.queries import approx_active_authors, approx_message_length_quantiles
 from chatmart.session import run_together
-from tests.support import connect, write_dataset
+from tests.support import bag, connect, rows_of, write_dataset
 
 START_OF_2016, APRIL_2016, JUNE_3_2016 = 1_451_606_400, 1_459_468_800, 1_464_912_000
 
@@ -133,8 +133,12 @@ def test_segments_are_tight(spark, sample_dir, scale):
     assert own.sum() <= 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
-def test_topics_follow_the_channels_names(results):
-    found = results["channel_topics"]
+def test_topics_follow_the_channels_names(results, folder):
+    described = results["channel_topics"]
+    stored = connect(folder).sql("SELECT channel_id FROM stored_channels").fetchall()
+    assert {channel for (channel,) in stored} <= set(described.channel_id)
+
+    found = described.dropna(subset="topic")
     leading = found[found.topic_rank == 1].dropna()
     # The model never sees the names, and each begins with its channel's subject.
     subjects = leading.channel_name.str.split("-").str[0]
@@ -143,6 +147,23 @@ def test_topics_follow_the_channels_names(results):
     assert np.mean([subject in words.split() for subject, words in zip(subjects, leading.topic_words)]) > 0.8
 
 
+def test_a_dominant_channel_and_rare_words_get_topics_of_their_own(spark, tmp_path):
+    # Made-up messages. The first channel has nine words in ten.
+    texts = [("C1", "the deploy failed")] * 90 + [("C2", "the pizza came")] * 8 + [("C3", "the zebra yawns")] * 2
+    messages = [(n, channel, "U1", str(n), text) for n, (channel, text) in enumerate(texts)]
+    folder = write_dataset(tmp_path, messages=messages, channels=[(f"C{n}",) for n in range(1, 5)])
+    leading = queries.channel_topics(spark, folder, count=8).where("coalesce(topic_rank, 1) = 1")
+    words = {row.channel_id: set((row.topic_words or "").split()[:2]) for row in leading.collect()}
+    assert words == {"C1": {"deploy", "failed"}, "C2": {"pizza", "came"}, "C3": {"zebra", "yawns"}, "C4": set()}
+
+
+def test_segments_show_each_authors_counts(spark, tmp_path):
+    messages = [(1, "C1", "U1", "1"), (2, "C2", "U1", "junk"), (3, "C1", "U1", "3"), (4, "C1", "U2", "4"), (5, "C1", "", "5")]
+    reactions = [(1, "a", "U2"), (1, "b", "U2"), (2, "a", "U1"), (99, "a", "U2"), (5, "a", "U3")]
+    found = queries.member_segments(spark, write_dataset(tmp_path, messages=messages, reactions=reactions))
+    assert rows_of(found.drop("segment")) == bag(("U1", 3, 2, 1, 3), ("U2", 1, 1, 3, 0))
+
+
 @pytest.mark.parametrize(
     ("query", "cut", "key", "value"),
     [
