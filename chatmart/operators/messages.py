@@ -10,8 +10,6 @@ from chatmart.functions.text import is_storable
 from chatmart.operators.joins import lookup
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, UNKNOWN
 
-IDS_IN_A_FILTER = 100
-
 
 def authored(messages: DataFrame) -> DataFrame:
     """The messages that have an author."""
@@ -32,13 +30,12 @@ def search_messages(
 ) -> DataFrame:
     """The messages in channels of that name whose text contains the term, in any case."""
     named = channels.where(F.col("name") == channel_name).select("channel_id")
-    ids = [row.channel_id for row in named.take(IDS_IN_A_FILTER + 1)]
-    if len(ids) <= IDS_IN_A_FILTER:
-        # Unlike a join, a filter reaches the scan and spares searching the other channels' texts.
-        posted = messages.where(F.col("channel_id").isin(ids))
-    else:
-        posted = lookup(messages, named, "channel_id", "left_semi").select(*messages.columns)
-    return posted.where(F.contains(F.lower("text"), F.lower(F.lit(term))))
+    # Unlike the join, the range of ids reaches the scan, which can then skip other channels' texts.
+    first, last = named.agg(F.min("channel_id"), F.max("channel_id")).first()
+    found = messages.where(
+        F.col("channel_id").between(first, last) & F.contains(F.lower("text"), F.lower(F.lit(term)))
+    )
+    return found.join(named, "channel_id", "left_semi").select(*messages.columns)
 
 
 def repair_text(copies: DataFrame, is_valid: Column | None = None) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,13 @@
 """Each set's most similar sets by Jaccard similarity, exactly and without comparing all pairs.
 
-Two sets meet through the elements that they share. That is cheap for an ordinary element, but a
-hub, such as a bot that has joined every channel, would pair all sets with each other. So hubs
-pair nothing. Instead the sets with the same hubs form a class. Among the sets with which one has
-the same number of hubs in common, and nothing else, the smaller is always the more similar, so
-only the few smallest of them can make its list.
+Two sets meet at the rarest element that they share, and all else that they share is commoner. So of
+the sets that have one element and the same commoner ones, their tail, the smaller is always the better
+partner for a set that meets them there, and only the few smallest need to be listed under it. A bot
+that has joined every channel is the last element of all tails: its list shrinks to those few sets.
+
+The pairs number about the sum, over the elements, of their sets times their listed sets. That is
+linear while members have a bounded number of channels, apart from a few who have any number. It is not
+if very many members are each in a fixed share of all channels, unrelated to each other.
 """
 
 from __future__ import annotations
@@ -14,76 +17,59 @@ from pyspark.sql import functions as F
 
 from chatmart.operators.joins import fan_out, lookup
 from chatmart.operators.ranking import top_per_group
+from chatmart.operators.sequences import with_running_total
 from chatmart.scratch import checkpoint
 
-# An element of more sets than this is a hub. The others yield fewer pairs than this for each row.
+# The list of an element with no more sets than this is too short to be worth thinning.
 HUB_DEGREE = 64
 
-# A class is named by a 128-bit checksum of its hubs, so that they need not be gathered in a list.
-_CLASS = """IF(bool_or(is_hub), struct(
-    bit_xor(IF(is_hub, xxhash64(1, element), 0)) AS high,
-    bit_xor(IF(is_hub, xxhash64(2, element), 0)) AS low), NULL) AS class"""
+# A tail is named by the sum of these 90-bit hashes, so that its elements need not be gathered.
+_ELEMENT_HASH = "CAST(xxhash64(1, element) AS DECIMAL(20, 0)) * 67108864 + pmod(xxhash64(2, element), 67108864)"
 
 
-def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
-    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
+def _listed(hubs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Under each hub, the smallest sets of each tail; one more in case it is the one that asks."""
+    commonest_first = hubs.withColumn("chunk", F.expr("pmod(xxhash64(element), 256) - 256 * degree"))
+    tails = with_running_total(commonest_first, ["id"], "chunk", ["element"], _ELEMENT_HASH)
+    sized = lookup(tails.selectExpr("id", "element", "running_total AS tail"), sizes, "id")
+    return top_per_group(sized, ["element", "tail"], ["size", "id"], count + 1, "place").select("element", "id")
 
 
-def _ordinary_pairs(elements: DataFrame) -> DataFrame:
-    """One row for each two sets and element, other than a hub, that they share."""
-    return (
-        elements.where("NOT is_hub")
+def candidate_pairs(memberships: DataFrame, count: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """Pairs of sets with their exact `shared` and `similarity`, among them each set's best `count`."""
+    rows = memberships.toDF("id", "element").dropna().distinct()
+    elements = checkpoint(lookup(rows, rows.groupBy("element").agg(F.expr("count(*) AS degree")), "element"))
+    sizes = elements.groupBy("id").agg(F.expr("count(*) AS size"))
+    hubs = elements.where(f"degree > {hub_degree}")
+    listed = checkpoint(_listed(hubs, sizes, count))
+
+    at_hubs = fan_out(hubs, listed.toDF("element", "other_id"), "element", spread_by="id")
+    met = (
+        elements.where(f"degree <= {hub_degree}")
         .groupBy("element")
         .agg(F.expr("collect_list(id) AS ids"))
         .selectExpr("explode(ids) AS id", "ids")
-        .selectExpr("id", "explode(ids) AS other_id", "1L AS shared")
+        .selectExpr("id", "explode(ids) AS other_id")
+        .union(at_hubs.select("id", "other_id"))
+        .where("id != other_id")
+        .groupBy("id", "other_id")
+        .agg(F.expr("count(*) AS shared"))
     )
-
-
-def _class_overlaps(elements: DataFrame, sets: DataFrame) -> DataFrame:
-    """The number of `hubs` that each two classes have in common, where they have any."""
-    hubs = lookup(elements.where("is_hub"), sets, "id").select("element", "class").distinct()
-    return (
-        fan_out(hubs, _as_other(hubs, "element"), "element", spread_by="class")
-        .groupBy("class", "other_class")
-        .agg(F.expr("count(*) AS hubs"))
+    # A pair may also share hubs under which its second set is not listed.
+    unlisted = hubs.join(listed, listed.columns, "left_anti").selectExpr("element", "id AS other_id")
+    missed = lookup(lookup(met, unlisted, "other_id", "inner"), hubs, ["id", "element"], "left_semi")
+    totals = met.union(missed.selectExpr("id", "other_id", "1L")).groupBy("id", "other_id")
+    sized = lookup(totals.agg(F.expr("sum(shared) AS shared")), sizes, "id")
+    return lookup(sized, sizes.toDF("other_id", "other_size"), "other_id").selectExpr(
+        "id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity"
     )
 
 
-def _hub_candidates(sets: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
-    """For each set and number of common hubs, the smallest sets; one more in case it is itself."""
-    smallest = ["other_size", "other_id"]
-    in_class = top_per_group(_as_other(sets), ["other_class"], smallest, count + 1, "place")
-    reachable = lookup(overlaps, in_class, "other_class", "inner")
-    best = top_per_group(reachable, ["class", "hubs"], smallest, count + 1, "place")
-    return lookup(sets, best, "class", "inner").selectExpr("id", "other_id", "0L AS shared")
-
-
 def most_similar_sets(memberships: DataFrame, count: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """For rows of (set id, element), each set's `count` most similar sets that share an element.
 
     Returns `id`, `rank`, `other_id`, `shared` and `similarity`. Ties go to the smaller id.
     """
-    rows = memberships.toDF("id", "element").dropna().distinct()
-    hubs = rows.groupBy("element").agg(F.expr(f"count(*) > {hub_degree} AS is_hub")).where("is_hub")
-    elements = checkpoint(lookup(rows, hubs, "element").fillna({"is_hub": False}))
-    sets = elements.groupBy("id").agg(F.expr("count(*) AS size"), F.expr(_CLASS))
-
-    def summed(pairs: DataFrame) -> DataFrame:
-        totals = pairs.where("id != other_id").groupBy("id", "other_id")
-        totals = totals.agg(F.expr("sum(shared) AS shared"))
-        return lookup(lookup(totals, sets, "id"), _as_other(sets), "other_id")
-
-    if elements.where("is_hub").isEmpty():
-        pairs = summed(_ordinary_pairs(elements))
-    else:
-        overlaps = checkpoint(_class_overlaps(elements, sets))
-        candidates = summed(_ordinary_pairs(elements).union(_hub_candidates(sets, overlaps, count)))
-        pairs = lookup(candidates, overlaps, ["class", "other_class"]).withColumn(
-            "shared", F.expr("shared + coalesce(hubs, 0)")
-        )
-    scored = pairs.selectExpr(
-        "id", "other_id", "shared", "shared / (size + other_size - shared) AS similarity"
-    )
-    ranked = top_per_group(scored, ["id"], [F.desc("similarity"), "other_id"], count, "rank")
+    pairs = candidate_pairs(memberships, count, hub_degree)
+    ranked = top_per_group(pairs, ["id"], [F.desc("similarity"), "other_id"], count, "rank")
     return ranked.select("id", "rank", "other_id", "shared", "similarity")

@@ -9,12 +9,12 @@ import pytest
 
 from chatmart.operators.flatten import channel_stars, message_stars
 from chatmart.operators.joins import fan_out, lookup
-from chatmart.operators.messages import IDS_IN_A_FILTER, history_window, search_messages
+from chatmart.operators.messages import history_window, search_messages
 from chatmart.operators.numbering import number_rows
 from chatmart.operators.responses import split_responses
 from chatmart.operators.sequences import with_previous, with_running_total
 from chatmart.operators.sessions import sessions_with_participants
-from chatmart.operators.similarity import most_similar_sets
+from chatmart.operators.similarity import candidate_pairs, most_similar_sets
 from chatmart.schemas import STAR_LIST
 from tests.support import bag, frame, page, rows_of
 
@@ -55,7 +55,7 @@ def test_a_window_goes_by_exact_value(spark, oldest, latest):
     )
 
 
-@pytest.mark.parametrize("namesakes", [0, 2, IDS_IN_A_FILTER + 5])
+@pytest.mark.parametrize("namesakes", [0, 2, 105])
 def test_a_search_covers_every_channel_of_that_name(spark, namesakes):
     ids = [f"C{n}" for n in range(namesakes + 1)]
     channels = frame(spark, "channel_id string, name string", zip(ids, ["Ops", *["ops"] * namesakes]))
@@ -148,3 +148,13 @@ def test_similar_sets_are_exact_whatever_counts_as_a_hub(split_session, hub_degr
     pairs = [(name, element) for name, own in sets.items() for element in own]
     rows = frame(split_session, "s string, e string", [*pairs, *pairs[:9], (None, "half"), ("s1", None)])
     assert rows_of(most_similar_sets(rows, 3, hub_degree)) == expected
+
+
+def test_twice_the_channels_make_about_twice_the_pairs_despite_bots_in_all_of_them(spark):
+    def pairs(channels: int) -> int:
+        rng = random.Random(6)
+        # Apart from the bots, each member is in about a hundred channels.
+        members = [(c, m) for c in range(channels) for m in [-1, -2, *rng.sample(range(channels // 20), 5)]]
+        return candidate_pairs(frame(spark, "channel int, member int", members), 5).count()
+
+    assert pairs(2_000) < 2.5 * pairs(1_000) < 2_000**2 / 4
