@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import HOUR, epoch_value, is_valid_epoch
+from chatmart.functions.epochs import MINUTE, epoch_value, is_valid_epoch, months_spanned
 from chatmart.operators import flatten
 from chatmart.operators.joins import lookup
 from chatmart.operators.merge import differences, latest_per_key
+from chatmart.operators.messages import with_month
 from chatmart.operators.responses import newest_complete_export, pages_of_export, succeeded
 from chatmart.operators.sequences import with_previous, with_running_total
 from chatmart.schemas import ARRIVAL_ORDER, MESSAGE_KEY, MESSAGE_MATCH, REACTION_KEY
 from chatmart.scratch import checkpoint, stage
+from chatmart.sources.tables import MONTH, months_of
 
 # The copies of one message are ordered in chunks of this many consecutive responses.
 _RESPONSES_PER_CHUNK = 65_536
@@ -59,11 +61,12 @@ def edit_history(pages: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def vanished_messages(pages: DataFrame, messages: DataFrame) -> DataFrame:
+def vanished_messages(pages: DataFrame, read_months: Callable[[list[int]], DataFrame]) -> DataFrame:
     """The stored messages that an export does not show although one of its pages spans their time.
 
-    Pairing each message with each page of its channel would be quadratic in a busy one. Instead
-    one sweep along time counts the spans that are open when it passes an unseen message.
+    Only the stored months that some page reaches are read, and a message meets only the exports that
+    reach its month. Pairing it with each page would be quadratic in a busy channel. Instead one sweep
+    along time counts the spans that are open when it passes an unseen message.
     """
     walk = ["channel_id", "export_id"]
     items = flatten.flatten_history_items(succeeded(pages))
@@ -73,19 +76,24 @@ def vanished_messages(pages: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.expr("min(time) AS opens"), F.expr("max(time) AS closes"))
         .where("opens < closes")
     )
-    reach = spans.groupBy(*walk).agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes"))
-    stored = messages.select("message_id", *MESSAGE_KEY).withColumn("time", epoch_value())
-    reached = lookup(stored, reach, "channel_id", "inner").where("time > opens AND time < closes")
+    reach = (
+        spans.withColumn(MONTH, F.explode(months_spanned("opens", "closes")))
+        .groupBy(*walk, MONTH)
+        .agg(F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes"))
+    )
+    stored = with_month(read_months(months_of(reach)).select("message_id", *MESSAGE_KEY))
+    nearby = lookup(stored.withColumn("time", epoch_value()), reach, ["channel_id", MONTH], "inner")
+    reached = nearby.where("time > opens AND time < closes")
     shown = items.select(*MESSAGE_MATCH, "export_id").distinct()
     unseen = reached.join(shown, shown.columns, "left_anti").selectExpr(
         *walk, "time", "0 AS step", "message_id", "epoch_ts"
     )
     ends = spans.selectExpr(*walk, "stack(2, opens, 1, closes, -1) AS (time, step)")
     events = unseen.unionByName(ends, allowMissingColumns=True)
-    events = stage(events.selectExpr("*", f"time DIV {HOUR} AS hour"))
+    events = stage(events.selectExpr("*", f"time DIV {MINUTE} AS minute"))
     # At equal times a span closes before the message and opens after it: its ends are outside.
     return (
-        with_running_total(events, walk, "hour", ["time", "step"], "step")
+        with_running_total(events, walk, "minute", ["time", "step"], "step")
         .where("step = 0 AND running_total > 0")
         .groupBy("message_id", "channel_id", "epoch_ts")
         .agg(F.expr("min(export_id) AS first_missing_export"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmart.audits import drift, fetching, integrity
+from chatmart.audits import coverage, drift, fetching, integrity
 from chatmart.operators.flatten import flatten_channels, flatten_members
 from chatmart.operators.responses import succeeded
-from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, HISTORY, MEMBER_LIST, STAR_LIST
+from chatmart.schemas import CHANNEL_LIST, ENDPOINTS, HISTORY, MEMBER_LIST, MESSAGES, STAR_LIST
 from chatmart.sources.dataset import Dataset
 
 # Widths of the free-text columns in a relational copy of the warehouse, in UTF-16 code units.
@@ -43,6 +45,12 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.union(fetching.unanswered(data.pages(STAR_LIST), STAR_LIST, data.members))
 
 
+def load_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged run's window, whether its bound was set back, and the stored messages in it."""
+    data = Dataset(spark, data_dir)
+    return coverage.run_windows(data.load_log, data.messages)
+
+
 def missed_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reactions that were added or removed after their message was loaded."""
     data = Dataset(spark, data_dir)
@@ -58,7 +66,7 @@ def message_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages that a later fetch of the same stretch of history no longer shows."""
     data = Dataset(spark, data_dir)
-    return drift.vanished_messages(data.pages(HISTORY), data.messages)
+    return drift.vanished_messages(data.pages(HISTORY), partial(data.read, MESSAGES))
 
 
 def channel_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 LAST_VALID_SECOND = 9_999_999_999
@@ -60,6 +61,11 @@ def epoch_value(epoch: str = "epoch_ts") -> Column:
     return F.expr(f"IF({_is_valid(epoch)}, {_exact_value(epoch)}, NULL)")
 
 
+def epoch_bound(bound: Epoch) -> Column:
+    """A load's bound in the type that the log stores."""
+    return F.lit(Decimal(bound)).cast("decimal(20,6)")
+
+
 def in_window(oldest: Epoch | Column, latest: Epoch | Column, epoch: str = "epoch_ts") -> Column:
     """Whether the time is valid and `oldest < time <= latest`, so that adjacent windows tile."""
     time = F.expr(_exact_value(epoch))
@@ -75,6 +81,12 @@ def epoch_month(epoch: str = "epoch_ts") -> Column:
     return F.when(is_valid_epoch(epoch), month_key(_utc_date(_whole_seconds(epoch)))).otherwise(0)
 
 
+def months_spanned(first: str, last: str) -> Column:
+    """The yyyymm keys from the month of one valid time to that of a later one."""
+    start, end = (f"trunc({_utc_date(time)}, 'month')" for time in (first, last))
+    return F.expr(f"transform(sequence({start}, {end}, INTERVAL 1 MONTH), day -> year(day) * 100 + month(day))")
+
+
 def utc_timestamp(second: str) -> Column:
     """Whole epoch seconds as a timestamp without a zone."""
     return F.expr(_utc_timestamp(second))

@@ -1,7 +1,7 @@
 """Ordered passes over groups that are too large for one task.
 
 A plain window sends a whole group to one task. These operators cut each group into chunks, such
-as hours, work through the chunks in parallel, and then pass only a row or two for each chunk
+as minutes, work through the chunks in parallel, and then pass only a row or two for each chunk
 along the group. `chunk` names a column that never decreases along `order`.
 """
 

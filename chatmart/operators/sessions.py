@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmart.operators.joins import lookup
+from chatmart.scratch import checkpoint
 
 DEFAULT_GAP = 1_800
 
 
-def _with_slot(messages: DataFrame, gap: int) -> DataFrame:
-    return messages.selectExpr("*", f"second DIV {gap} AS slot")
-
-
 def _with_session_start(slots: DataFrame, key: str, gap: int) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy("started")
     latest_opening = F.expr(f"max(IF(started - _before <= {gap}, NULL, started))").over(in_order)
@@ -30,7 +27,7 @@ def _with_session_start(slots: DataFrame, key: str, gap: int) -> DataFrame:
 def busy_slots(messages: DataFrame, *keys: str, gap: int = DEFAULT_GAP) -> DataFrame:
     """Each slot with a message: its number of `messages` and the seconds it `started` and `ended`."""
     return (
-        _with_slot(messages, gap)
+        messages.selectExpr("*", f"second DIV {gap} AS slot")
         .groupBy(*keys, "slot")
         .agg(
             F.expr("min(second) AS started"),
@@ -53,13 +50,14 @@ def sessions_with_participants(
     messages: DataFrame, key: str, participant: str, gap: int = DEFAULT_GAP
 ) -> DataFrame:
     """The sessions of each key, with the exact number of distinct participants other than null."""
-    slots = _with_session_start(busy_slots(messages, key, gap=gap), key, gap)
+    presences = checkpoint(busy_slots(messages, key, participant, gap=gap))
+    slots = presences.groupBy(key, "slot").agg(F.expr("min(started) AS started"), F.expr("max(ended) AS ended"))
     return (
-        lookup(_with_slot(messages, gap), slots.select(key, "slot", "_session"), [key, "slot"])
+        lookup(presences, _with_session_start(slots, key, gap).select(key, "slot", "_session"), [key, "slot"])
         .groupBy(key, F.expr("_session AS started"))
         .agg(
-            F.expr("max(second) AS ended"),
-            F.expr("count(*) AS messages"),
+            F.expr("max(ended) AS ended"),
+            F.expr("sum(messages) AS messages"),
             F.expr(f"count(DISTINCT {participant}) AS participants"),
         )
     )

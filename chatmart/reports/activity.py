@@ -26,10 +26,14 @@ def channel_daily_activity(
     messages: DataFrame, reactions: DataFrame, members: DataFrame, channels: DataFrame
 ) -> DataFrame:
     """Messages, authors and reactions of each channel on each day. Unknown ids count as one."""
-    facts = with_reaction_count(timed(messages), reactions)
-    facts = conform(conform(facts, members, "member_id"), channels, "channel_id")
+    by_author = (
+        with_reaction_count(timed(messages), reactions)
+        .groupBy("channel_id", "member_id", "day")
+        .agg(F.expr("count(*) AS messages"), F.expr("sum(reactions) AS reactions"))
+    )
+    facts = conform(conform(by_author, members, "member_id"), channels, "channel_id")
     daily = facts.groupBy("channel_id", "day").agg(
-        F.expr("count(*) AS messages"),
+        F.expr("sum(messages) AS messages"),
         F.expr("count(DISTINCT member_id) AS authors"),
         F.expr("sum(reactions) AS reactions"),
     )

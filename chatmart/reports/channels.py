@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.functions.epochs import DAY, HOUR, midnight, timed, utc_timestamp
+from chatmart.functions.epochs import DAY, HOUR, MINUTE, midnight, timed, utc_timestamp
 from chatmart.operators import ranking
 from chatmart.operators.enrich import member_names
 from chatmart.operators.joins import lookup
@@ -34,10 +34,10 @@ def conversation_sessions(messages: DataFrame, gap: int = DEFAULT_GAP) -> DataFr
 
 def reply_times(messages: DataFrame) -> DataFrame:
     """How long it takes in each channel until someone else writes, with exact quantiles."""
-    posts = authored(timed(messages)).selectExpr("*", f"second DIV {HOUR} AS hour")
+    posts = authored(timed(messages)).selectExpr("*", f"second DIV {MINUTE} AS minute")
     order = ["time", "message_id"]
     replies = (
-        with_previous(posts, ["channel_id"], "hour", order, ["member_id", "second"])
+        with_previous(posts, ["channel_id"], "minute", order, ["member_id", "second"])
         .where("member_id != previous.member_id")
         .selectExpr("channel_id", "second - previous.second AS delay")
     )

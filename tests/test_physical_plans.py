@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatmart import schemas
+from chatmart.audits import drift
+from chatmart.operators import sessions
 from chatmart.operators.flatten import flatten_messages
 from chatmart.operators.joins import lookup
 from chatmart.operators.ranking import top_per_group
@@ -13,7 +15,7 @@ from chatmart.reports import queries as reports
 from chatmart.sources.dataset import Dataset
 from chatmart.warehouse.queries import history_window, search_messages
 from chatmart.warehouse.store import Warehouse
-from tests.support import physical_plan, rows_of
+from tests.support import bag, frame, item, page, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -43,7 +45,6 @@ def test_top_rows_are_picked_before_the_shuffle(spark):
     [
         reports.channel_daily_activity,
         reports.channel_reply_times,
-        reports.conversation_sessions,
         reports.member_scorecard,
     ],
 )
@@ -61,7 +62,7 @@ def test_nested_fields_are_read_only_on_request(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("query", "pushed"),
-    [(history_window, "GreaterThanOrEqual(epoch_ts,1451606400)"), (search_messages, "EqualTo(channel_id,")],
+    [(history_window, "GreaterThanOrEqual(epoch_ts,1451606400)"), (search_messages, "GreaterThanOrEqual(channel_id,")],
 )
 def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in physical_plan(query(spark, sample_dir("sf0.001")))
@@ -75,3 +76,42 @@ def test_a_window_on_a_warehouse_opens_only_its_months(spark, sample_dir, tmp_pa
     pruned = r"PartitionFilters: \[month_key#\d+ IN \(201601,201602,201603,201604\)"
     assert re.search(pruned, physical_plan(window))
     assert rows_of(window) == rows_of(history_window(spark, flat))
+
+
+def plans_given_to(monkeypatch, module, name: str) -> list[str]:
+    """The plans that a module goes on to stage or checkpoint."""
+    plans, keep = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows: plans.append(physical_plan(rows)) or keep(rows))
+    return plans
+
+
+def test_daily_activity_is_summed_before_it_meets_the_dimensions(split_session, sample_dir):
+    plan = physical_plan(reports.channel_daily_activity(split_session, sample_dir("sf0.001")))
+    from_the_top = [r"Join \[\S+ member_id", r"keys=\[channel_id\S+ member_id\S+ day", r"Join \[message_id"]
+    assert re.search(".*".join(from_the_top), plan, re.DOTALL)
+    assert len(re.findall(r"FileScan parquet \S*epoch_ts", plan)) == 1
+
+
+def test_conversations_scan_the_messages_once_and_without_texts(spark, sample_dir, monkeypatch):
+    plans = plans_given_to(monkeypatch, sessions, "checkpoint")
+    plans.append(physical_plan(reports.conversation_sessions(spark, sample_dir("sf0.001"))))
+    assert "".join(plans).count("FileScan") == 1 and "text#" not in "".join(plans)
+
+
+def test_replies_are_ordered_within_minutes(spark, sample_dir):
+    plan = physical_plan(reports.channel_reply_times(spark, sample_dir("sf0.001")))
+    assert re.search(r"hashpartitioning\(minute\S+ channel_id", plan)
+
+
+def test_vanished_messages_are_sought_in_the_months_that_pages_reach(split_session, monkeypatch):
+    plans, opened = plans_given_to(monkeypatch, drift, "stage"), []
+    pages = [page(1, channel_id="C1", messages=[item("1455000000"), item("1452000000")])]
+
+    def read_months(months):
+        opened.extend(months)
+        return frame(split_session, schemas.MESSAGES, [(1, "C1", "U1", "1454900000")])
+
+    found = drift.vanished_messages(frame(split_session, schemas.HISTORY.pages, pages), read_months)
+    assert rows_of(found, "message_id") == bag((1,))
+    assert sorted(opened) == [201601, 201602]
+    assert re.search(r"Join \[\S+ channel_id\S+ month_key", plans[0])
