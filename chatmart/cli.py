@@ -19,7 +19,7 @@ from chatmart.sources.jdbc import Database
 from chatmart.sources.tables import write_table
 from chatmart.streaming.loads import follow_landing
 from chatmart.warehouse.export import export_tables
-from chatmart.warehouse.store import Warehouse, WarehouseError
+from chatmart.warehouse.store import DEFAULT_CHANNEL_BUCKETS, Warehouse, WarehouseError
 from chatmart.warehouse.views import publish_to_catalog, register_views
 
 
@@ -31,9 +31,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.latest,
         initialise=args.init,
         reprocess=args.reprocess,
+        strict=args.strict,
         lookback=args.lookback,
         extend_calendar=not args.fixed_calendar,
         fiscal_offset=(1 - args.fiscal_start) % 12,
+        channel_buckets=args.channel_buckets,
     )
     return warehouse.row_counts()
 
@@ -105,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--init", action="store_true", help="create the warehouse, replacing any")
     refresh.add_argument("--reprocess", action="store_true", help="discard and reload all history")
+    refresh.add_argument("--strict", action="store_true", help="stop the checkpoint at a missing page")
     refresh.add_argument("--lookback", type=int, default=0, help="seconds to load again")
     refresh.add_argument("--fixed-calendar", action="store_true", help="add no years to the calendar")
     refresh.add_argument(
@@ -115,6 +118,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MONTH",
         help="with --init, the month in which the fiscal year starts (default: %(default)s)",
     )
+    refresh.add_argument(
+        "--channel-buckets",
+        type=int,
+        default=DEFAULT_CHANNEL_BUCKETS,
+        help="with --init, the folders that each month of messages is divided into (default: %(default)s)",
+    )
 
     stream = command("stream", _stream, "merge the history that landed since the last call")
     stream.add_argument("warehouse")

@@ -11,12 +11,14 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chatmart import schemas
 from chatmart.operators import flatten, merge, responses
 from chatmart.operators.joins import lookup
 from chatmart.plans.failures import report_failures
 from chatmart.schemas import Endpoint
+from chatmart.scratch import checkpoint
 from chatmart.session import run_together
 from chatmart.warehouse.store import Warehouse
 
@@ -74,17 +76,52 @@ def replace_user_groups(warehouse: Warehouse, pages: DataFrame) -> None:
 
 
 def replace_stars(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Replace each known member's stars from their newest complete listing.
+    """Replace each known member's stars from their newest listing without a failed page.
 
-    A member without one keeps their earlier stars and does not hold up anyone else.
+    A member without one keeps their earlier stars and does not hold up anyone else. A failed page
+    that names no member may be anyone's: a listing then needs as many pages as it announces.
     """
-    stars = warehouse.table(schemas.STARS)
-    stars.recover()
+    warehouse.recover(schemas.STARS)
+    if not responses.failed(pages).where("member_id IS NULL").isEmpty():
+        listings = pages.groupBy("member_id", "export_id")
+        counted = listings.agg(F.expr("count(DISTINCT coalesce(page_no, fetch_seq)) >= max(paging.pages) AS whole"))
+        pages = lookup(pages, counted.where("whole"), ["member_id", "export_id"], "left_semi")
     exports = responses.newest_complete_exports(pages, "member_id")
     exports = responses.scope_to_known(exports, warehouse.members, "member_id")
-    kept = lookup(stars.read(), exports.select("member_id"), "member_id", "left_anti")
-    fresh = flatten.flatten_stars(responses.once(lookup(pages, exports, exports.columns, "left_semi")))
-    stars.replace(kept.unionByName(fresh.select(*kept.columns)))
+    _write_stars(warehouse, warehouse.read(schemas.STARS), pages, exports)
+
+
+def replace_stars_strictly(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Replace the stars of the known members whose every numbered page is in the newest export.
+
+    The others keep their stars, and `incomplete_stars` says whether their fetch `failed`, is
+    `incomplete` or `never_landed`. Stars of members whom the warehouse does not know are dropped.
+    """
+    warehouse.recover(schemas.STARS)
+    newest = responses.pages_of_export(pages, pages.agg(F.max("export_id")).first()[0])
+    announced = newest.groupBy("member_id").agg(F.expr("greatest(max(paging.pages), 1) AS last_page"))
+    fetches = (
+        lookup(newest, announced, "member_id")
+        .groupBy("member_id", "last_page")
+        .agg(
+            F.expr("bool_and(ok IS TRUE) AS all_good"),
+            F.expr("count(DISTINCT IF(page_no BETWEEN 1 AND last_page, page_no, NULL)) AS landed"),
+        )
+    )
+    status = """CASE WHEN all_good IS NULL THEN 'never_landed' WHEN NOT all_good THEN 'failed'
+                     WHEN landed < last_page THEN 'incomplete' END AS status"""
+    known = responses.known_ids(warehouse.members, "member_id")
+    outcomes = checkpoint(known.join(fetches, "member_id", "left").selectExpr("member_id", status))
+    warehouse.table(schemas.INCOMPLETE_STARS).replace(outcomes.where("status IS NOT NULL"))
+    stored = responses.scope_to_known(warehouse.read(schemas.STARS), warehouse.members, "member_id")
+    _write_stars(warehouse, stored, newest, outcomes.where("status IS NULL").select("member_id"))
+
+
+def _write_stars(warehouse: Warehouse, stored: DataFrame, pages: DataFrame, listings: DataFrame) -> None:
+    """Write the stars on the pages that match `listings`, and the stored ones of all other members."""
+    kept = lookup(stored, listings.select("member_id"), "member_id", "left_anti")
+    fresh = flatten.flatten_stars(responses.once(lookup(pages, listings, listings.columns, "left_semi")))
+    warehouse.table(schemas.STARS).replace(kept.unionByName(fresh.select(*kept.columns)))
 
 
 def load_listing(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame, *steps: Step) -> None:

@@ -15,8 +15,9 @@ logger = logging.getLogger(__name__)
 
 def report_failures(warehouse: Warehouse, endpoint: Endpoint, pages: DataFrame) -> bool:
     """Add the failed pages and their errors to the endpoint's report; returns whether any failed."""
+    line_id = "line_id" if "line_id" in pages.columns else "STRING(fetch_seq) AS line_id"
     failures = failed(pages).selectExpr(
-        "fetch_seq", "export_id", f"{endpoint.subject or 'NULL'} AS request_id", "error"
+        "fetch_seq", "export_id", f"{endpoint.subject or 'NULL'} AS request_id", "error", line_id
     )
     if failures.isEmpty():
         return False

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
+from chatmart.audits.coverage import landed_until
 from chatmart.functions.epochs import Epoch, in_window, is_valid_epoch, months_between
 from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
@@ -22,7 +23,6 @@ from chatmart.plans.failures import report_failures
 from chatmart.plans.load_log import last_checkpoint, record_checkpoints
 from chatmart.scratch import checkpoint
 from chatmart.session import run_together
-from chatmart.sources.tables import months_of
 from chatmart.warehouse.store import Warehouse
 
 
@@ -31,7 +31,7 @@ class HistoryMerge:
 
     Only the good pages of known channels count; failed pages and faulty messages are reported
     right away. A `window` (oldest, latest) and `select` may narrow the messages that are merged.
-    Only the stored months that they can touch are opened.
+    Only the stored folders that they can touch are opened.
 
     `changes` then has a row for each merged message, with its `action`. The inserted ones get
     the ids that follow `last_stored_id`.
@@ -44,16 +44,22 @@ class HistoryMerge:
         window: tuple[Epoch, Epoch] | None = None,
         select: Callable[[DataFrame], DataFrame] = lambda copies: copies,
     ):
-        self.warehouse = warehouse
+        self.warehouse, self.pages = warehouse, pages
         warehouse.recover(schemas.MESSAGES, schemas.REACTIONS, schemas.LAST_MESSAGE_ID)
         good = scope_to_known(succeeded(pages), warehouse.channels, "channel_id")
         timely = in_window(*window) if window else is_valid_epoch()
         accepted, faults = repair_text(flatten_messages(good, ["text"]))
         self._reacted = select(flatten_messages(good, ["reactions"]).where(timely))
 
+        self._messages = warehouse.table(schemas.MESSAGES)
+        folder = F.expr(f"{self._messages.folder_number} AS folder")
+
         def compare() -> DataFrame:
-            months = months_between(*window) if window else months_of(with_month(flatten_messages(good, [])))
-            stored = warehouse.read(schemas.MESSAGES, months)
+            if window:
+                stored = self._messages.read(months_between(*window))
+            else:
+                touched = with_month(flatten_messages(good, [])).select(folder).distinct()
+                stored = self._messages.read_folders([row.folder for row in touched.collect()])
             return changes.message_changes(select(accepted.where(timely)), stored.where(timely))
 
         numbered, self.last_stored_id, self.any_page_failed, _ = run_together(
@@ -64,8 +70,8 @@ class HistoryMerge:
             lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(faults),
         )
         self.changes = changes.with_message_id(numbered, self.last_stored_id)
-        self._months = (
-            self.changes.groupBy("month_key")
+        self._folders = (
+            self.changes.groupBy("month_key", folder)
             .agg(
                 F.expr("count_if(action = 'inserted') AS inserted"),
                 F.expr("count_if(action != 'inserted' AND is_newer) AS overwritten"),
@@ -76,16 +82,15 @@ class HistoryMerge:
     @cached_property
     def new_reactions(self) -> DataFrame:
         """The reactions that this merge adds."""
-        stored = self.warehouse.read(schemas.REACTIONS, [month.month_key for month in self._months])
+        stored = self.warehouse.read(schemas.REACTIONS, {row.month_key for row in self._folders})
         return checkpoint(changes.new_reactions(self._reacted, self.changes, stored))
 
     def write_messages(self) -> None:
-        """Rewrite the months in which a stored row changes, and append to those that only grow."""
-        if inserted := sum(month.inserted for month in self._months):
+        """Rewrite the folders in which a stored row changes, and append to those that only grow."""
+        if inserted := sum(row.inserted for row in self._folders):
             self.warehouse.reserve_message_ids(self.last_stored_id + inserted)
-        rewritten = [month.month_key for month in self._months if month.overwritten]
-        messages = self.warehouse.table(schemas.MESSAGES)
-        messages.merge(lambda stored: changes.upsert_messages(stored, self.changes), rewritten)
+        rewritten = [row.folder for row in self._folders if row.overwritten]
+        self._messages.merge(lambda stored: changes.upsert_messages(stored, self.changes), rewritten)
 
     def write_reactions(self) -> None:
         """Append the new reactions. Their messages must have been written."""
@@ -117,6 +122,27 @@ class IncrementalLoad(HistoryMerge):
         self.write_checkpoint()
 
 
+class StrictLoad(IncrementalLoad):
+    """An incremental load whose checkpoint stops where the first known channel's pages have a gap.
+
+    Everything that landed is merged all the same. The next load starts at the gap, so a page that
+    lands late, or is fetched again after a failure, is never passed over.
+    """
+
+    @cached_property
+    def coverage(self) -> DataFrame:
+        """Each known channel's `complete_to`."""
+        return checkpoint(landed_until(self.pages, self.warehouse.channels, self.oldest, self.latest))
+
+    def write_checkpoint(self) -> None:
+        """Report the incomplete channels, and log the bound that all have reached if it is a new one."""
+        incomplete = self.coverage.where(F.col("complete_to") < self.latest)
+        self.warehouse.table(schemas.INCOMPLETE_CHANNELS).replace(incomplete)
+        bound = self.coverage.agg(F.min("complete_to")).first()[0]
+        if bound is not None and bound > self.oldest:
+            record_checkpoints(self.warehouse, bound)
+
+
 def load_incremental(
     warehouse: Warehouse, pages: DataFrame, latest: Epoch, lookback: int = 0
 ) -> IncrementalLoad:
@@ -128,6 +154,7 @@ def load_incremental(
 
 def discard_history(warehouse: Warehouse) -> None:
     """Empty the log, then reactions and messages, so that any later load starts from the beginning."""
+    warehouse.record_reset()
     for spec in (schemas.LOAD_LOG, schemas.REACTIONS, schemas.MESSAGES):
         warehouse.table(spec).clear()
 

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart import schemas
-from chatmart.functions.epochs import Epoch, utc_now
+from chatmart.functions.epochs import Epoch, epoch_bound, utc_now
 from chatmart.operators.responses import known_ids
 from chatmart.warehouse.store import Warehouse
 
-_BOUND_TYPE = schemas.LOAD_LOG.columns["high_water"]
-
 
 def last_checkpoint(load_log: DataFrame) -> Decimal:
     """The bound of the latest run, or 0. It need not be the greatest: a bound can be set back."""
@@ -26,7 +24,7 @@ def record_checkpoints(warehouse: Warehouse, *bounds: Epoch) -> None:
     if not bounds:
         return
     log = warehouse.table(schemas.LOAD_LOG)
-    listed = F.array(*(F.lit(Decimal(bound)).cast(_BOUND_TYPE) for bound in bounds))
+    listed = F.array(*map(epoch_bound, bounds))
     log.append(
         log.read()
         .agg(F.expr("coalesce(max(run_id), 0) AS last_run"))
@@ -37,7 +35,7 @@ def record_checkpoints(warehouse: Warehouse, *bounds: Epoch) -> None:
 
 def fetch_worklist(channels: DataFrame, members: DataFrame, load_log: DataFrame) -> DataFrame:
     """The next run's requests: each known channel's history and each known member's stars."""
-    oldest = F.lit(last_checkpoint(load_log)).cast(_BOUND_TYPE)
+    oldest = epoch_bound(last_checkpoint(load_log))
     history = (
         known_ids(channels, "channel_id")
         .selectExpr(f"'{schemas.HISTORY.name}' AS request_kind", "channel_id AS request_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmart import schemas
-from chatmart.functions.epochs import DAY, Epoch, is_valid_epoch, with_epoch_keys
+from chatmart.functions.epochs import DAY, Epoch, epoch_bound, is_valid_epoch, with_epoch_keys
 from chatmart.operators import changes
 from chatmart.operators.enrich import channel_names, conform
 from chatmart.operators.flatten import flatten_messages
@@ -31,6 +31,16 @@ from chatmart.warehouse.working_copy import WorkingCopy
 LINES_COMPLETE_UNTIL = 1_469_664_000
 PAGES_COMPLETE_UNTIL = 1_483_228_800
 
+# A dataset that lacks one of these is no warehouse. Any other table can start out empty or generated.
+_REQUIRED_TABLES = (
+    schemas.MEMBERS,
+    schemas.CHANNELS,
+    schemas.CHANNEL_MEMBERS,
+    schemas.MESSAGES,
+    schemas.REACTIONS,
+    schemas.LOAD_LOG,
+)
+
 
 def _landed_export(data: Dataset) -> str:
     landing = scratch_folder(data.spark, "landing")
@@ -39,6 +49,7 @@ def _landed_export(data: Dataset) -> str:
 
 
 def _warehouse_and_export(data: Dataset) -> tuple[Warehouse, str]:
+    Warehouse(data.spark, data.root).require_initialised(_REQUIRED_TABLES)
     warehouse = WorkingCopy(data)
     landing, _ = run_together(
         data.spark,
@@ -49,7 +60,8 @@ def _warehouse_and_export(data: Dataset) -> tuple[Warehouse, str]:
 
 
 def _load_listing(data: Dataset, endpoint: Endpoint, step: directory.Step) -> Warehouse:
-    warehouse = WorkingCopy(data)
+    """Load one endpoint's pages. Groups and stars start out empty, so they show the pages alone."""
+    warehouse = WorkingCopy(data, _REQUIRED_TABLES)
     directory.load_listing(warehouse, endpoint, data.pages(endpoint), step)
     return warehouse
 
@@ -90,7 +102,7 @@ def warehouse_reprocess(
 ) -> DataFrame:
     """Discard the stored history, reload it from the landed export, and sum it up by channel."""
     warehouse, landing = _warehouse_and_export(Dataset(spark, data_dir))
-    refresh_warehouse(warehouse, landing, latest, reprocess=True)
+    refresh_warehouse(warehouse, landing, latest, reprocess=True, allow_empty_history=True)
     totals = (
         _messages_with_reactions(warehouse)
         .groupBy("channel_id")
@@ -152,6 +164,15 @@ def load_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.read(schemas.STARS)
 
 
+def refresh_stars_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stars after the newest export; a member whose fetch is not complete keeps theirs."""
+    data = Dataset(spark, data_dir)
+    warehouse, endpoint = WorkingCopy(data), schemas.STAR_LIST
+    directory.load_listing(warehouse, endpoint, data.pages(endpoint), directory.replace_stars_strictly)
+    stars = lookup(warehouse.read(schemas.STARS), warehouse.read(schemas.INCOMPLETE_STARS), "member_id")
+    return stars.selectExpr(*schemas.STARS.columns, "status IS NOT NULL AS is_kept")
+
+
 def load_messages_incremental(
     spark: SparkSession, data_dir: str, latest: Epoch = PAGES_COMPLETE_UNTIL
 ) -> DataFrame:
@@ -201,6 +222,23 @@ def load_history_lookback(
     )
 
 
+def load_history_strict(
+    spark: SparkSession, data_dir: str, latest: Epoch = PAGES_COMPLETE_UNTIL
+) -> DataFrame:
+    """Load history, move the checkpoint only as far as all pages have landed, and show who holds it back."""
+    data = Dataset(spark, data_dir)
+    warehouse = WorkingCopy(data)
+    load = history.StrictLoad(warehouse, data.pages(schemas.HISTORY), latest)
+    load.write()
+    counts = warehouse.messages.groupBy("channel_id").agg(F.expr("count(DISTINCT member_id, epoch_ts) AS found"))
+    return load.coverage.join(counts, "channel_id", "left").select(
+        "channel_id",
+        F.expr("coalesce(found, 0) AS messages"),
+        "complete_to",
+        epoch_bound(load_log.last_checkpoint(warehouse.load_log)).alias("checkpoint"),
+    )
+
+
 def reprocess_history(
     spark: SparkSession, data_dir: str, latest: Epoch = PAGES_COMPLETE_UNTIL
 ) -> DataFrame:

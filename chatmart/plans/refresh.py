@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
 from chatmart.functions.epochs import Epoch
+from chatmart.operators.responses import succeeded
 from chatmart.plans import directory
-from chatmart.plans.history import IncrementalLoad, discard_history
+from chatmart.plans.history import IncrementalLoad, StrictLoad, discard_history
 from chatmart.schemas import (
     CHANNEL_LIST,
     ENDPOINTS,
@@ -23,7 +24,7 @@ from chatmart.schemas import (
 from chatmart.scratch import stage
 from chatmart.session import run_together
 from chatmart.sources.landing import read_pages
-from chatmart.warehouse.store import Warehouse
+from chatmart.warehouse.store import DEFAULT_CHANNEL_BUCKETS, Warehouse, WarehouseError
 from chatmart.warehouse.views import register_views
 
 
@@ -34,15 +35,20 @@ def refresh_warehouse(
     *,
     initialise: bool = False,
     reprocess: bool = False,
+    allow_empty_history: bool = False,
+    strict: bool = False,
     lookback: int = 0,
     extend_calendar: bool = False,
     fiscal_offset: int = DEFAULT_FISCAL_OFFSET,
+    channel_buckets: int = DEFAULT_CHANNEL_BUCKETS,
 ) -> IncrementalLoad:
     """Load members, channels, groups and stars, then history up to `latest`, then the checkpoint.
 
-    `initialise` first creates the warehouse with that `fiscal_offset`, replacing any earlier one,
-    and in the end registers its views. `reprocess` keeps members and channels but reloads history
-    from its beginning. `extend_calendar` adds the years that the loaded messages need.
+    `initialise` first creates the warehouse with that `fiscal_offset` and `channel_buckets`, replacing
+    any earlier one, and in the end registers its views. `reprocess` keeps members and channels but
+    reloads history from its beginning; without a good history page it needs `allow_empty_history`.
+    `strict` moves the checkpoint and replaces stars only where all pages have landed.
+    `extend_calendar` adds the years that the loaded messages need.
     """
     spark = warehouse.spark
     if not initialise:
@@ -56,18 +62,20 @@ def refresh_warehouse(
 
     pages = dict(run_together(spark, *(partial(parse, endpoint) for endpoint in ENDPOINTS)))
     load = {e: partial(directory.load_listing, warehouse, e, pages[e]) for e in ENDPOINTS}
+    if reprocess and not allow_empty_history and succeeded(pages[HISTORY]).isEmpty():
+        raise WarehouseError(f"{landing} holds no history to reprocess from; nothing was changed")
     if initialise:
-        warehouse.initialise(fiscal_offset=fiscal_offset, overwrite=True)
+        warehouse.initialise(fiscal_offset=fiscal_offset, overwrite=True, channel_buckets=channel_buckets)
 
     def members_then_stars() -> None:
         load[MEMBER_LIST](directory.merge_members)
-        load[STAR_LIST](directory.replace_stars)
+        load[STAR_LIST](directory.replace_stars_strictly if strict else directory.replace_stars)
 
     def channels_then_history_plan() -> IncrementalLoad:
         load[CHANNEL_LIST](directory.merge_channels, directory.replace_channel_members)
         if reprocess:
             discard_history(warehouse)
-        return IncrementalLoad(warehouse, pages[HISTORY], latest, lookback)
+        return (StrictLoad if strict else IncrementalLoad)(warehouse, pages[HISTORY], latest, lookback)
 
     history, _, _ = run_together(
         spark,

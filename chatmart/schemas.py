@@ -32,13 +32,23 @@ def typed(kind: str, *names: str) -> dict[str, str]:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """Columns and layout of a table. A monthly table has one folder per `month_key` (yyyymm)."""
+    """Columns and layout of a table.
+
+    A monthly table has one folder per `month_key` (yyyymm). A warehouse divides those further by a
+    hash of the column `bucket_by`, if there is one.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     monthly: bool = False
     prefix: str = ""
+    bucket_by: str | None = None
+
+    @property
+    def sql_name(self) -> str:
+        """The name under which the reporting views read the table."""
+        return f"stage_{self.name}"
 
     @property
     def folder(self) -> str:
@@ -139,10 +149,11 @@ LANDED_LINES = TableSpec(
     {"fetch_seq": "bigint", **typed("string", "folder", "request_id", "body")},
     key=("fetch_seq",),
 )
+# A `line_id` is the line's `fetch_seq`, or its file and a digest of its text if it has none.
 QUARANTINE = TableSpec(
     "quarantine",
-    {"fetch_seq": "bigint", **typed("string", "folder", "request_id", "reason", "error", "body")},
-    key=("fetch_seq",),
+    {"fetch_seq": "bigint", **typed("string", "folder", "request_id", "reason", "error", "body", "line_id")},
+    key=("line_id",),
 )
 
 # The three upserted tables keep the `fetch_seq` that set each row, so that an older page
@@ -176,6 +187,7 @@ MESSAGES = TableSpec(
     key=("message_id",),
     monthly=True,
     prefix="stored_",
+    bucket_by="channel_id",
 )
 REACTIONS = TableSpec(
     "reactions",
@@ -254,6 +266,16 @@ WAREHOUSE_TABLES = (*STAGE_TABLES, DATES, TIMES)
 # One row: the greatest message id handed out so far. It spares each load a pass over all ids.
 LAST_MESSAGE_ID = TableSpec("last_message_id", {"message_id": "bigint"})
 
+# One row for each time that all messages were discarded, after which ids were handed out anew.
+HISTORY_RESETS = TableSpec("history_resets", {"reset_at": "timestamp_ntz"})
+
+# History pages that a stream keeps until their channel is listed.
+WAITING_PAGES = TableSpec("waiting_pages", HISTORY.pages.columns, key=("fetch_seq",))
+
+# What held the last strict load back.
+INCOMPLETE_CHANNELS = TableSpec("incomplete_channels", {"channel_id": "string", "complete_to": "decimal(20,6)"})
+INCOMPLETE_STARS = TableSpec("incomplete_stars", typed("string", "member_id", "status"))
+
 MESSAGE_FAULTS = TableSpec(
     "message_faults",
     {
@@ -267,5 +289,5 @@ MESSAGE_FAULTS = TableSpec(
 
 def failed_responses(endpoint: Endpoint) -> TableSpec:
     """The report of an endpoint's failed requests. Each has its own, so loads can overlap."""
-    columns = {"fetch_seq": "bigint", "export_id": "bigint", **typed("string", "request_id", "error")}
-    return TableSpec(f"failed_{endpoint.table}", columns, key=("fetch_seq",))
+    columns = {**typed("bigint", "fetch_seq", "export_id"), **typed("string", "request_id", "error", "line_id")}
+    return TableSpec(f"failed_{endpoint.table}", columns, key=("line_id",))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatmart import files, schemas
 from chatmart.schemas import Endpoint, TableSpec
-from chatmart.sources.tables import MONTH, WHOLE, in_months
+from chatmart.sources.tables import BUCKET, MONTH, WHOLE, in_months
 
 
 class Dataset:
@@ -27,7 +27,7 @@ class Dataset:
     def read(self, spec: TableSpec, months: Iterable[int] | None = None) -> DataFrame:
         """The declared columns. A table in monthly folders also has `month_key`, and heeds `months`."""
         reader = self.spark.read.schema(schemas.ddl(spec.columns))
-        rows = reader.parquet(files.join(self.root, spec.folder)).drop(WHOLE)
+        rows = reader.parquet(files.join(self.root, spec.folder)).drop(WHOLE, BUCKET)
         return rows.where(in_months(months)) if months is not None and MONTH in rows.columns else rows
 
     def pages(self, endpoint: Endpoint) -> DataFrame:

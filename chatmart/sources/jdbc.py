@@ -64,7 +64,7 @@ class Database:
 
         Creates the table if it is missing, and returns the number of rows sent.
         """
-        if not self._has_table(table):
+        if not self.has_table(table):
             return self._insert(rows, table, key, "errorifexists")
         incoming = f"{table}_incoming"
         sent = self._insert(rows, incoming, key, "overwrite")
@@ -101,7 +101,7 @@ class Database:
                 statement.executeUpdate(f"CREATE INDEX {table}_key ON {table} ({columns})")
         return expected
 
-    def _has_table(self, table: str) -> bool:
+    def has_table(self, table: str) -> bool:
         with self._transaction() as statement:
             connection = statement.getConnection()
             catalog = connection.getMetaData()

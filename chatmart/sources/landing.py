@@ -9,6 +9,9 @@ therefore survives when the response is cut off or is not JSON at all:
 
 In `history/` a line is the bare response. Its `fetch_seq` and its `channel_id` or `member_id`
 are further fields of it, or `key=value` folders above its file.
+
+Strict loads also need the rest of the request, `oldest` and `latest` or `page_no`. In either form
+these are further fields of the response.
 """
 
 from __future__ import annotations
@@ -24,6 +27,15 @@ from chatmart.sources.tables import no_rows, write_table
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _line_id(file: str) -> str:
+    return f"coalesce(STRING(fetch_seq), concat_ws('#', {file}, sha2(coalesce(body, ''), 256))) AS line_id"
+
+
+def with_line_id(lines: DataFrame) -> DataFrame:
+    """Name each line by its `fetch_seq`, or else by its text and, if it was read from one, its file."""
+    return lines if "line_id" in lines.columns else lines.selectExpr("*", _line_id("folder"))
+
+
 def land_lines(lines: DataFrame, landing: str, *parents: str) -> None:
     """Add wrapped lines to a landing folder, or to one for each value of the `parents` columns."""
     lines = lines.selectExpr(*LANDED_LINES.columns, *parents, "folder AS endpoint")
@@ -44,7 +56,8 @@ def read_wrapped_lines(reader: DataFrameReader | DataStreamReader, path: str) ->
         "coalesce(folder, regexp_extract(_metadata.file_path, '.*/endpoint=([^/]+)/')) AS folder",
         "request_id",
         "coalesce(body, raw) AS body",
-    )
+        "_metadata.file_path",
+    ).selectExpr(*LANDED_LINES.columns, _line_id("file_path"))
 
 
 def _read_bare_lines(spark: SparkSession, path: str, endpoint: Endpoint) -> DataFrame:
@@ -61,7 +74,8 @@ def _read_bare_lines(spark: SparkSession, path: str, endpoint: Endpoint) -> Data
         f"'{endpoint.name}' AS folder",
         f"{context(endpoint.subject, 'string')} AS request_id",
         "value AS body",
-    )
+        "_metadata.file_path",
+    ).selectExpr(*LANDED_LINES.columns, _line_id("file_path"))
 
 
 def read_lines(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFrame:
@@ -70,7 +84,7 @@ def read_lines(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFra
         raise FileNotFoundError(f"there is no landing folder at {landing}")
     wrapped = files.join(landing, f"endpoint={endpoint.name}")
     bare = files.join(landing, endpoint.name)
-    lines = no_rows(spark, LANDED_LINES.columns)
+    lines = with_line_id(no_rows(spark, LANDED_LINES.columns))
     if files.exists(spark, wrapped):
         lines = lines.unionByName(read_wrapped_lines(spark.read, wrapped))
     if files.exists(spark, bare):
@@ -84,18 +98,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A line is `unreadable` (with `ok` null) unless its body is exactly one well-formed JSON
     object, and `not_ok` unless that object's `ok` is the JSON value true.
     """
-    # Spark's parser stops at the end of the first value. Parsing the body inside a frame, whose
-    # end must be reached, also exposes whatever trails it. Variants accept any JSON type, so
-    # only bad syntax counts as corrupt.
+    # Spark's parser stops at the end of the first value, so the body is parsed inside a frame in
+    # which a seal must come right after it. The seal is the body's hash, which it cannot hold
+    # itself. Variants accept any JSON type, so only bad syntax counts as corrupt.
     frame = F.from_json(
-        F.expr("""concat('{"found":[', body, '],"closed":true}')"""),
-        "found array<struct<ok:variant, error:variant>>, closed boolean, corrupt string",
+        F.expr("""concat('{"found":[', body, ',{"ok":', xxhash64(body), '}]}')"""),
+        "found array<struct<ok:variant, error:variant>>, corrupt string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
     # No filter is pushed through `inline`, so the body is parsed once and not again in each filter.
+    sealed = "to_json(get(found, 1).ok) = STRING(xxhash64(body))"
     parsed = lines.select("*", F.inline(F.array(frame))).selectExpr(
-        *lines.columns,
-        "IF(corrupt IS NULL AND closed AND size(found) = 1, get(found, 0), NULL) AS head",
+        *lines.columns, f"IF(corrupt IS NULL AND {sealed}, get(found, 0), NULL) AS head"
     )
     said_ok = "to_json(head.ok) <=> 'true'"
     return parsed.selectExpr(
@@ -107,26 +121,28 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_pages(checked: DataFrame, endpoint: Endpoint, export_id: int = 0) -> DataFrame:
-    """One endpoint's checked lines as pages with its declared schema.
+    """One endpoint's checked lines as pages with its declared schema and their `line_id`.
 
     A bad line becomes a failed page without a payload, whose `error` falls back on the reason.
     A line without a `fetch_seq` fails too: it could be neither ordered nor told from its
     copies. A field of the wrong JSON type reads as null, and so does what a line does not record
     about its request, such as its time.
     """
-    body = F.from_json(F.expr("IF(ok, body, NULL)"), ddl(endpoint.body), _STRICT_JSON)
+    fields = {name: kind for name, kind in {**endpoint.request, **endpoint.body}.items() if name != endpoint.subject}
+    body = F.from_json(F.expr("IF(ok, body, NULL)"), ddl(fields), _STRICT_JSON)
     values = {
-        **{name: f"`{name}`" for name in ("fetch_seq", *endpoint.body)},
+        **{name: f"`{name}`" for name in ("fetch_seq", *fields)},
         "export_id": str(export_id),
         "ok": "IF(ok, fetch_seq IS NOT NULL, ok)",
         "error": "coalesce(error, reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))",
         endpoint.subject: "request_id",
     }
-    return checked.select("*", F.inline(F.array(body))).selectExpr(
+    return with_line_id(checked).select("*", F.inline(F.array(body))).selectExpr(
         *(
             f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`"
             for name, kind in endpoint.pages.columns.items()
-        )
+        ),
+        "line_id",
     )
 
 

@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from chatmart import schemas
 from chatmart.operators import flatten
 from chatmart.operators.flatten import list_length
-from chatmart.operators.responses import once, succeeded
+from chatmart.operators.responses import once
 from chatmart.schemas import Endpoint
 from chatmart.scratch import scratch_folder
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.landing import land_lines, read_pages
-from chatmart.sources.routing import quarantine_lines
+from chatmart.sources.landing import land_lines
+from chatmart.sources.routing import quarantine_lines, read_good_pages
 from chatmart.sources.tables import Table
 
 
+def _new_quarantine(spark: SparkSession) -> Table:
+    return Table(spark, scratch_folder(spark, "quarantine"), schemas.QUARANTINE)
+
+
 def _good_pages(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
     landing = scratch_folder(spark, "landing")
     land_lines(Dataset(spark, data_dir).landed_lines.where(f"folder = '{endpoint.name}'"), landing)
-    return once(succeeded(read_pages(spark, landing, endpoint)))
+    return once(read_good_pages(landing, endpoint, _new_quarantine(spark)))
 
 
 def read_member_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def read_star_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the responses that are unreadable or were refused, and return them with the reason."""
-    quarantine = Table(spark, scratch_folder(spark, "quarantine"), schemas.QUARANTINE)
+    quarantine = _new_quarantine(spark)
     lines = Dataset(spark, data_dir).landed_lines
     quarantine_lines(lines, quarantine, scratch_folder(spark, "landing"))
-    return quarantine.read()
+    return quarantine.read().drop("line_id")

@@ -11,13 +11,26 @@ from chatmart.operators.flatten import list_length
 from chatmart.schemas import ENDPOINTS, QUARANTINE, Endpoint, TableSpec
 from chatmart.scratch import stage
 from chatmart.session import run_together
-from chatmart.sources.landing import check_lines, land_lines, parse_pages
+from chatmart.sources.landing import check_lines, land_lines, parse_pages, read_lines, with_line_id
 from chatmart.sources.tables import Table
 
 
+def _judge(lines: DataFrame) -> DataFrame:
+    """Check the lines. One without a `fetch_seq` is bad too: it cannot be told from its copies."""
+    reason = F.expr("coalesce(reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))")
+    return check_lines(with_line_id(lines)).withColumn("reason", reason)
+
+
+def read_good_pages(landing: str, endpoint: Endpoint, quarantine: Table) -> DataFrame:
+    """The pages of an endpoint's good lines. The bad ones go to the quarantine with their reason."""
+    checked = stage(_judge(read_lines(quarantine.spark, landing, endpoint)))
+    quarantine.append_absent(checked.where("reason IS NOT NULL"))
+    return parse_pages(checked.where("reason IS NULL"), endpoint)
+
+
 def quarantine_lines(lines: DataFrame, quarantine: Table, landing: str) -> None:
     """Write the bad lines to the quarantine with their raw text, and land the good ones by folder."""
-    checked = stage(check_lines(lines))
+    checked = stage(_judge(lines))
     run_together(
         lines.sparkSession,
         lambda: quarantine.append_absent(checked.where("reason IS NOT NULL")),
@@ -34,12 +47,13 @@ def route_lines(lines: DataFrame, root: str) -> None:
     spark = lines.sparkSession
     is_known = F.col("folder").isin(*(endpoint.name for endpoint in ENDPOINTS)).eqNullSafe(True)
     reason = F.coalesce("reason", F.when(~is_known, "unknown_folder"))
-    checked = stage(check_lines(lines).withColumn("reason", reason))
+    checked = stage(_judge(lines).withColumn("reason", reason))
     first, last = checked.agg(F.min("fetch_seq"), F.max("fetch_seq")).first()
+    in_range = F.col("fetch_seq").between(first, last) | F.col("fetch_seq").isNull()
 
     def append(spec: TableSpec, rows: DataFrame) -> None:
         table = Table(spark, root, spec)
-        table.append_absent(rows, among=table.read().where(F.col("fetch_seq").between(first, last)))
+        table.append_absent(rows, among=table.read().where(in_range))
 
     def route(endpoint: Endpoint) -> None:
         good = checked.where(f"reason IS NULL AND folder = '{endpoint.name}'")

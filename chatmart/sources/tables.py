@@ -18,6 +18,8 @@ from chatmart.session import run_together
 logger = logging.getLogger(__name__)
 
 MONTH = "month_key"
+BUCKET = "bucket"
+MAX_BUCKETS = 1_000
 # A table that is not monthly lies in the single folder `part=0`. Spark writes a partition aside
 # and swaps it in at commit, so a merge may read the table that it replaces, and a job that fails
 # leaves the old rows in place. Without partitions Spark would empty the table first.
@@ -57,21 +59,47 @@ def months_of(rows: DataFrame) -> list[int]:
     return [row[0] for row in rows.select(MONTH).distinct().collect()]
 
 
+def _among(value: str, numbers: Iterable[int]) -> Column:
+    listed = ", ".join(str(number) for number in sorted(numbers))
+    return F.expr(f"{value} IN ({listed})" if listed else "false")
+
+
 def in_months(months: Iterable[int]) -> Column:
     """Whether a row belongs in one of these monthly folders."""
-    listed = ", ".join(str(month) for month in sorted(months))
-    return F.expr(f"{MONTH} IN ({listed})" if listed else "false")
+    return _among(MONTH, months)
 
 
 class Table:
-    """One table below a root folder, always read with its declared schema."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    """One table below a root folder, always read with its declared schema.
+
+    With `buckets`, each month has that many subfolders, by a hash of the column that the spec names.
+    The smallest folder is what a merge rewrites. `on_change` is called after each completed write.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        buckets: int = 0,
+        on_change: Callable[[Table], None] = lambda table: None,
+    ):
         self.spark = spark
         self.spec = spec
         self.path = files.join(root, spec.folder)
-        self._partition = MONTH if spec.monthly else WHOLE
-        self._columns = {**spec.columns, self._partition: "int"}
+        self._on_change = on_change
+        self._levels = {MONTH: MONTH} if spec.monthly else {WHOLE: "0"}
+        if buckets:
+            self._levels[BUCKET] = f"pmod(hash({spec.bucket_by}), {buckets})"
+        self._columns = {**spec.columns, **dict.fromkeys(self._levels, "int")}
+
+    @property
+    def folder_number(self) -> str:
+        """SQL for a number that names the month and the bucket in which a row belongs."""
+        return f"{MONTH} * {MAX_BUCKETS} + {self._levels.get(BUCKET, 0)}"
+
+    def in_folders(self, folders: Iterable[int]) -> Column:
+        return _among(self.folder_number, folders)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -81,15 +109,18 @@ class Table:
 
         With `months`, the files of other months are not even listed.
         """
-        if months is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            names = files.names_in(self.spark, self.path) & {f"{MONTH}={month}" for month in months}
-            paths = [files.join(self.path, name) for name in sorted(names)]
-        return self._scan(self.path, paths)
+        return self._scan(self.path, self._paths(months)).drop(WHOLE, BUCKET)
+
+    def read_folders(self, folders: Collection[int]) -> DataFrame:
+        """The rows of the folders with these numbers. No file of any other is opened."""
+        months = self._scan(self.path, self._paths({folder // MAX_BUCKETS for folder in folders}))
+        if BUCKET in self._levels:
+            months = months.where(_among(f"{MONTH} * {MAX_BUCKETS} + {BUCKET}", folders))
+        return months.drop(BUCKET)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
+        self._on_change(self)
 
     def append_absent(self, rows: DataFrame, among: DataFrame | None = None) -> None:
         """Append the rows whose key is new, so that a replay adds nothing.
@@ -99,37 +130,40 @@ class Table:
         self.append(absent_from(self.read() if among is None else among, rows, self.spec.key))
 
     def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in `rows`, which may read this table; others stay."""
+        """Replace the folders that `rows` belong in; others stay. They may read this table."""
         self.recover()
         self._swap(rows)
+        self._on_change(self)
 
-    def merge(self, change: Callable[[DataFrame], DataFrame], months: Collection[int]) -> None:
-        """Rewrite `months` with what `change` makes of their rows, which must leave none empty.
+    def merge(self, change: Callable[[DataFrame], DataFrame], folders: Collection[int]) -> None:
+        """Rewrite `folders` with what `change` makes of their rows, which must leave none empty.
 
-        Rows that it adds for other months are appended to those.
+        Rows that it adds for other folders are appended to those.
         """
-        rows, is_rewritten = change(self.read(months)), in_months(months)
-        writes = [lambda: self._write(rows.where(~is_rewritten), "append")]
-        if months:
+        rows, is_rewritten = change(self.read_folders(folders)), self.in_folders(folders)
+        writes = [lambda: self._write(change(self.read_folders(())).where(~is_rewritten), "append")]
+        if folders:
             writes.append(lambda: self._swap(rows.where(is_rewritten)))
         run_together(self.spark, *writes)
+        self._on_change(self)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every row. Unless the table is monthly, `rows` may read the table itself."""
         self.recover()
         whole = files.join(self.path, f"{WHOLE}=0")
-        old_files = files.names_in(self.spark, whole)
-        if not old_files:
+        if old_files := files.names_in(self.spark, whole):
+            self._swap(rows)
+            if files.names_in(self.spark, whole) == old_files:
+                # No rows came, so Spark had no partition to swap in.
+                self.clear()
+        else:
             self._write(rows, "overwrite", partitionOverwriteMode="static")
-            return
-        self._swap(rows)
-        if files.names_in(self.spark, whole) == old_files:
-            # No rows came, so Spark had no partition to swap in.
-            self.clear()
+        self._on_change(self)
 
     def clear(self) -> None:
         """Leave the table existing and empty."""
         self._write(no_rows(self.spark, self._columns), "overwrite", partitionOverwriteMode="static")
+        self._on_change(self)
 
     def compact(self, months: Iterable[int]) -> None:
         """Rewrite months in files of a good size, after many small appends."""
@@ -146,38 +180,44 @@ class Table:
             contents = files.names_in(self.spark, aside) if name.startswith(_ASIDE) else ()
             if _COMPLETE not in contents:
                 continue
-            folders = [files.join(aside, entry) for entry in contents if entry.startswith(self._partition)]
+            folders = [files.join(aside, entry) for entry in contents if "=" in entry]
             self._swap(self._scan(aside, folders))
             finished = files.join(self.path, f".finished{name}")
             files.move(self.spark, aside, finished)
+            self._on_change(self)
             logger.warning("Finished an interrupted write; %s is no longer needed", finished)
 
     def publish_as(self, name: str) -> None:
         """Make this an external table of the catalog, and tell it which folders there are now."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self._columns)}) USING parquet"
-            f" PARTITIONED BY ({self._partition}) LOCATION {{path}}",
+            f" PARTITIONED BY ({', '.join(self._levels)}) LOCATION {{path}}",
             path=files.qualified(self.spark, self.path),
         )
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
+    def _paths(self, months: Iterable[int] | None) -> list[str]:
+        if months is None:
+            return [self.path] if self.exists() else []
+        names = files.names_in(self.spark, self.path) & {f"{MONTH}={month}" for month in months}
+        return [files.join(self.path, name) for name in sorted(names)]
+
     def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return no_rows(self.spark, self._columns).drop(WHOLE)
-        return self.spark.read.schema(ddl(self._columns)).option("basePath", base).parquet(*paths).drop(WHOLE)
+            return no_rows(self.spark, self._columns)
+        return self.spark.read.schema(ddl(self._columns)).option("basePath", base).parquet(*paths)
 
     def _swap(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         declared = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.columns.items()]
+        rows = rows.selectExpr(*declared, *(f"{value} AS {name}" for name, value in self._levels.items()))
         if self.spec.monthly:
-            # Rebalancing splits a large month over many tasks and keeps small ones in one file.
-            rows = rows.selectExpr(*declared, MONTH).hint("rebalance", MONTH)
-        else:
-            rows = rows.selectExpr(*declared, f"0 AS {WHOLE}")
+            # Rebalancing splits a large folder over many tasks and keeps small ones in one file.
+            rows = rows.hint("rebalance", *self._levels)
         # Hadoop commits whatever lies in the job attempt's folder, and Spark's jobs all share
         # attempt 0. With a number of its own, a job leaves out what a killed one had written.
         options["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        write_table(rows, self.path, mode, partition_by=[self._partition], **options)
+        write_table(rows, self.path, mode, partition_by=list(self._levels), **options)

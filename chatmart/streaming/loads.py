@@ -12,8 +12,8 @@ from chatmart.functions.epochs import is_valid_epoch
 from chatmart.operators.flatten import explode_reactions, flatten_messages
 from chatmart.operators.joins import lookup
 from chatmart.operators.messages import with_month
-from chatmart.operators.responses import scope_to_known, succeeded
-from chatmart.plans.directory import load_listing, merge_members
+from chatmart.operators.responses import known_ids, scope_to_known, succeeded
+from chatmart.plans.directory import load_listing, merge_channels, merge_members
 from chatmart.plans.history import HistoryMerge
 from chatmart.schemas import MESSAGE_KEY, TableSpec, typed
 from chatmart.scratch import checkpoint, stage
@@ -33,29 +33,47 @@ LATE_REACTIONS = TableSpec(
 )
 
 
-def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge a stream of history pages into messages and reactions, and let the calendar keep up."""
+def _merge_history(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge history pages into messages and reactions, and let the calendar keep up.
 
-    def merge_batch(batch: DataFrame) -> None:
-        # Staged, so that pages which come as JSON are parsed once.
-        merge = HistoryMerge(warehouse, stage(batch))
-        if warehouse.has(schemas.DATES):
-            warehouse.extend_calendar(merge.changes)
-        merge.write()
+    The stream will not bring a page again, so one of an unknown channel waits in a table. It is
+    merged by the first batch that finds the channel listed, and taken out only after that.
+    """
+    waiting = warehouse.table(schemas.WAITING_PAGES)
+    waiting.recover()
+    known = known_ids(warehouse.channels, "channel_id")
+    released = lookup(waiting.read(), known, "channel_id", "left_semi")
+    # Staged, so that pages which come as JSON are parsed once.
+    pages = stage(batch.unionByName(released, allowMissingColumns=True))
+    waiting.append_absent(lookup(succeeded(pages), known, "channel_id", "left_anti"))
+
+    merge = HistoryMerge(warehouse, pages)
+    if warehouse.has(schemas.DATES):
+        warehouse.extend_calendar(merge.changes)
+    merge.write()
+    if not released.isEmpty():
+        waiting.replace(lookup(waiting.read(), known, "channel_id", "left_anti"))
 
-    return for_each_batch(pages, merge_batch)
+
+def history_writer(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Merge a stream of history pages into messages and reactions."""
+    return for_each_batch(pages, partial(_merge_history, warehouse))
 
 
 def landed_history_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge the history among a stream of landed lines into messages and reactions."""
-    return history_writer(endpoint_pages(lines, schemas.HISTORY), warehouse)
+    """Merge the channels and then the history among a stream of landed lines, in whatever order they come."""
 
+    def merge_batch(batch: DataFrame) -> None:
+        listing = stage(endpoint_pages(batch, schemas.CHANNEL_LIST))
+        if not listing.isEmpty():
+            load_listing(warehouse, schemas.CHANNEL_LIST, listing, merge_channels)
+        _merge_history(warehouse, endpoint_pages(batch, schemas.HISTORY))
 
-def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
-    """Merge the wrapped history lines that landed anywhere below a folder since the last call.
+    return for_each_batch(lines, merge_batch)
 
-    The pages of a channel that the warehouse does not know yet are skipped, so load its listing first.
-    """
+
+def follow_landing(warehouse: Warehouse, landing: str, stream_checkpoint: str) -> None:
+    """Merge the wrapped channel and history lines that landed anywhere below a folder since the last call."""
     warehouse.require_initialised()
     lines = watch(warehouse.spark, landing, schemas.LANDED_LINES)
     drain(landed_history_writer(lines, warehouse), stream_checkpoint)

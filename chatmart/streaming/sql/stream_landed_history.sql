@@ -1,11 +1,19 @@
 -- Each channel's totals after every good history line is merged, whatever its times.
-WITH items AS (
+WITH good AS (
+    SELECT * FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS object FROM landed_lines)
+    WHERE CAST(json_extract(object, '$.ok') AS VARCHAR) = 'true'
+),
+known AS (
+    SELECT channel_id FROM stored_channels
+    UNION
+    SELECT unnest(from_json(object -> 'channels', '[{"id": "VARCHAR"}]')).id FROM good WHERE folder = 'channels'
+),
+items AS (
     SELECT request_id AS channel_id,
         unnest(from_json(object -> 'messages', '[{"type": "VARCHAR", "ts": "VARCHAR", "user": "VARCHAR",
             "reactions": [{"name": "VARCHAR", "users": ["VARCHAR"]}]}]')) AS entry
-    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS object FROM landed_lines)
-    WHERE folder = 'history' AND CAST(json_extract(object, '$.ok') AS VARCHAR) = 'true'
-        AND request_id IN (SELECT channel_id FROM stored_channels WHERE channel_id <> 'Unknown')
+    FROM good
+    WHERE folder = 'history' AND request_id IN (SELECT channel_id FROM known WHERE channel_id <> 'Unknown')
 ),
 copies AS (
     SELECT channel_id, coalesce(entry.user, '') AS member_id, entry.ts AS epoch_ts, entry.reactions

@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 
 from chatmart import files, schemas
 from chatmart.functions.calendar import DEFAULT_FISCAL_OFFSET
+from chatmart.functions.epochs import utc_now
 from chatmart.operators.changes import greatest_message_id
 from chatmart.operators.messages import with_message_month, with_month
 from chatmart.schemas import TableSpec
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
-from chatmart.sources.tables import MONTH, Table, in_months, literal_rows
+from chatmart.sources.tables import MAX_BUCKETS, MONTH, Table, in_months, literal_rows
 from chatmart.warehouse import dimensions
 from chatmart.warehouse.dimensions import DEFAULT_YEARS
 
+DEFAULT_CHANNEL_BUCKETS = 16
+
+# The session setting that names the root whose tables are behind the session's views.
+VIEWS_ROOT = "spark.chatmart.views.root"
+
+# Empty folders below these name the number of channel buckets and the databases that list the tables.
+BUCKETS_NOTE = "_channel_buckets"
+PUBLISHED_NOTE = "_published_in"
+
+# Imported messages get a bucket for this many bytes: over a few years, about 128 MB for each folder.
+_BUCKET_BYTES = 4 << 30
+
 
 class WarehouseError(RuntimeError):
     """The warehouse is not in the state that the job needs."""
@@ -32,11 +45,39 @@ def rows_to_store(source: Dataset, spec: TableSpec) -> DataFrame:
     return with_month(rows) if spec is schemas.MESSAGES else with_message_month(rows, source.messages)
 
 
+def buckets_for(source: Dataset) -> int:
+    """As many channel buckets as the dataset's messages fill with files of a good size."""
+    size = files.total_bytes(source.spark, files.join(source.root, schemas.MESSAGES.folder))
+    return min(size // _BUCKET_BYTES + 1, MAX_BUCKETS)
+
+
 class Warehouse(Dataset):
     """A dataset that loads write to, one load at a time."""
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return Table(self.spark, self.root, spec, self._buckets(spec), self._update_views)
+
+    def _buckets(self, spec: TableSpec) -> int:
+        noted = files.names_in(self.spark, files.join(self.root, BUCKETS_NOTE)) if spec.bucket_by else ()
+        return max(map(int, noted), default=0)
+
+    def _set_buckets(self, count: int) -> None:
+        """Fix the number of channel buckets. All messages must be written anew after this."""
+        if not 1 <= count <= MAX_BUCKETS:
+            raise WarehouseError(f"there must be 1 to {MAX_BUCKETS} channel buckets")
+        old, new = (files.join(self.root, BUCKETS_NOTE, str(n)) for n in (self._buckets(schemas.MESSAGES), count))
+        if not files.exists(self.spark, old):
+            files.make_folder(self.spark, new)
+        elif old != new:
+            files.move(self.spark, old, new)
+
+    def _update_views(self, table: Table) -> None:
+        """Show a table's new files to the session's views, and to the catalog where it is published."""
+        if self.spark.conf.get(VIEWS_ROOT, None) == files.qualified(self.spark, self.root):
+            table.read().createOrReplaceTempView(table.spec.sql_name)
+        for database in files.names_in(self.spark, files.join(self.root, PUBLISHED_NOTE)):
+            if self.spark.catalog.tableExists(name := f"`{database}`.{table.spec.sql_name}"):
+                table.publish_as(name)
 
     def read(self, spec: TableSpec, months: Iterable[int] | None = None) -> DataFrame:
         return self.table(spec).read(months)
@@ -44,8 +85,8 @@ class Warehouse(Dataset):
     def missing_tables(self) -> list[TableSpec]:
         return [spec for spec in schemas.WAREHOUSE_TABLES if not self.has(spec)]
 
-    def require_initialised(self) -> None:
-        if missing := ", ".join(spec.name for spec in self.missing_tables()):
+    def require_initialised(self, specs: Sequence[TableSpec] = schemas.WAREHOUSE_TABLES) -> None:
+        if missing := ", ".join(spec.name for spec in specs if not self.has(spec)):
             raise WarehouseError(f"{self.root} is not initialised: it lacks {missing}")
 
     def recover(self, *specs: TableSpec) -> None:
@@ -59,10 +100,12 @@ class Warehouse(Dataset):
         fiscal_offset: int = DEFAULT_FISCAL_OFFSET,
         overwrite: bool = False,
         specs: Sequence[TableSpec] = schemas.WAREHOUSE_TABLES,
+        channel_buckets: int = DEFAULT_CHANNEL_BUCKETS,
     ) -> None:
         """Create the stage tables empty, and generate the calendar and the clock.
 
-        Earlier tables are replaced only with `overwrite`.
+        Earlier tables are replaced only with `overwrite`. Each month of messages is divided into
+        `channel_buckets` folders, and an edit rewrites only its own.
         """
         if not overwrite and any(map(self.has, specs)):
             raise WarehouseError(f"{self.root} already holds a warehouse")
@@ -76,21 +119,33 @@ class Warehouse(Dataset):
                 self.table(spec).clear()
 
         self.forget_message_ids()
+        if schemas.MESSAGES in specs:
+            self._set_buckets(channel_buckets)
+            self.record_reset()
         run_together(self.spark, *(partial(create, spec) for spec in specs))
 
-    def import_tables(self, source: Dataset, specs: Sequence[TableSpec]) -> None:
-        """Replace tables with those of a dataset, to move an existing warehouse here."""
+    def import_tables(self, source: Dataset, specs: Sequence[TableSpec], channel_buckets: int | None = None) -> None:
+        """Replace tables with those of a dataset, to move an existing warehouse here.
+
+        Unless `channel_buckets` is given, it follows from the size of the messages.
+        """
         if files.qualified(self.spark, source.root) == files.qualified(self.spark, self.root):
             raise WarehouseError("a warehouse cannot be imported into itself")
         self.forget_message_ids()
+        if schemas.MESSAGES in specs:
+            self._set_buckets(channel_buckets or buckets_for(source))
+            self.record_reset()
         copies = (partial(self.table(spec).replace, rows_to_store(source, spec)) for spec in specs)
         run_together(self.spark, *copies)
 
     def import_months(self, source: Dataset, months: Sequence[int] = ()) -> None:
         """Rewrite some months of messages and reactions from a dataset, by default all that it has.
 
-        The folders of other months stay untouched.
+        The folders of other months stay untouched. With channel buckets, one that the dataset leaves
+        empty would keep its old rows, so such a warehouse is refused.
         """
+        if self._buckets(schemas.MESSAGES) > 1:
+            raise WarehouseError(f"{self.root} has channel buckets; import whole tables instead")
 
         def rewrite(spec: TableSpec) -> None:
             rows = rows_to_store(source, spec)
@@ -114,6 +169,12 @@ class Warehouse(Dataset):
         if self.has(schemas.LAST_MESSAGE_ID):
             self.table(schemas.LAST_MESSAGE_ID).clear()
 
+    def record_reset(self) -> None:
+        """Note that the stored messages are about to be discarded, so that an export replaces its copy."""
+        if self.has(schemas.MESSAGES):
+            now = self.spark.range(0, 1, 1, numPartitions=1).select(utc_now().alias("reset_at"))
+            self.table(schemas.HISTORY_RESETS).append(now)
+
     def extend_calendar(self, messages: DataFrame) -> None:
         """Add whole years to the calendar until it covers these messages and every channel's creation."""
         self.recover(schemas.DATES)

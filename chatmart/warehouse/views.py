@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from chatmart import files, schemas
 from chatmart.functions.epochs import epoch_keys_sql
-from chatmart.schemas import UNKNOWN, WAREHOUSE_TABLES, TableSpec
+from chatmart.schemas import UNKNOWN, WAREHOUSE_TABLES
 from chatmart.sources.dataset import Dataset
 from chatmart.warehouse.dimensions import full_calendar, time_dimension
-from chatmart.warehouse.store import Warehouse
+from chatmart.warehouse.store import PUBLISHED_NOTE, VIEWS_ROOT, Warehouse
 
 
 def _keys(epoch: str, timestamp: str) -> str:
@@ -64,16 +64,13 @@ def view(name: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(DEFINITIONS[name], **tables)
 
 
-def _stage_name(spec: TableSpec) -> str:
-    return f"stage_{spec.name}"
-
-
 def register_views(data: Dataset) -> None:
     """Make the views, and the tables as `stage_members` and so on, known to this session's SQL.
 
-    A calendar or clock that is not stored is generated. A view sees the files that exist now, so
-    register again after a load.
+    A calendar or clock that is not stored is generated. The views stay current through whatever
+    this session then writes to a warehouse at the same root.
     """
+    data.spark.conf.set(VIEWS_ROOT, files.qualified(data.spark, data.root))
     generated = {schemas.DATES: full_calendar, schemas.TIMES: time_dimension}
     for spec in WAREHOUSE_TABLES:
         if data.has(spec):
@@ -81,10 +78,10 @@ def register_views(data: Dataset) -> None:
         elif spec in generated:
             rows = generated[spec](data.spark)
         else:
-            data.spark.catalog.dropTempView(_stage_name(spec))
+            data.spark.catalog.dropTempView(spec.sql_name)
             continue
-        rows.createOrReplaceTempView(_stage_name(spec))
-    tables = {spec.name: _stage_name(spec) for spec in WAREHOUSE_TABLES}
+        rows.createOrReplaceTempView(spec.sql_name)
+    tables = {spec.name: spec.sql_name for spec in WAREHOUSE_TABLES}
     for name, definition in DEFINITIONS.items():
         data.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition.format(**tables)}")
 
@@ -92,14 +89,15 @@ def register_views(data: Dataset) -> None:
 def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
     """Put the tables and views into a database of the catalog, where a BI tool's session finds them.
 
-    The tables are external: the catalog never owns or deletes their files. Publish again after a
-    load, so that it learns of new monthly folders.
+    The tables are external: the catalog never owns or deletes their files. The warehouse notes the
+    database, and every later write tells the catalog of its new folders.
     """
     warehouse.require_initialised()
     sql = warehouse.spark.sql
     location = files.qualified(warehouse.spark, files.join(warehouse.root, "_catalog"))
     sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{location}}", location=location)
-    tables = {spec.name: f"`{database}`.{_stage_name(spec)}" for spec in WAREHOUSE_TABLES}
+    tables = {spec.name: f"`{database}`.{spec.sql_name}" for spec in WAREHOUSE_TABLES}
+    files.make_folder(warehouse.spark, files.join(warehouse.root, PUBLISHED_NOTE, database))
     for spec in WAREHOUSE_TABLES:
         warehouse.table(spec).publish_as(tables[spec.name])
     for name, definition in DEFINITIONS.items():

@@ -2,61 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from chatmart.schemas import STAGE_TABLES, TableSpec
-from chatmart.scratch import scratch_folder
+from chatmart.operators.changes import greatest_message_id
+from chatmart.schemas import MESSAGES, REACTIONS, STAGE_TABLES, TableSpec
+from chatmart.scratch import checkpoint, scratch_folder
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.tables import Table, in_months
-from chatmart.warehouse.store import Warehouse, rows_to_store
+from chatmart.warehouse.store import Warehouse, buckets_for, rows_to_store
 
 
 class _Uncopied(Table):
-    """A table whose rows are still those of the source. Its first write takes them along."""
+    """A table whose rows are still the `borrowed` ones. Its first write takes them along."""
 
-    def __init__(self, source: Dataset, root: str, spec: TableSpec):
-        super().__init__(source.spark, root, spec)
-        self._source = source
+    def __init__(self, copy: Warehouse, spec: TableSpec, buckets: int, borrowed: Callable[[], DataFrame]):
+        super().__init__(copy.spark, copy.root, spec, buckets)
+        self._borrowed = borrowed
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         if self.exists():
             return super().read(months)
-        rows = rows_to_store(self._source, self.spec)
-        return rows if months is None else rows.where(in_months(months))
+        return self._borrowed() if months is None else self._borrowed().where(in_months(months))
+
+    def read_folders(self, folders: Collection[int]) -> DataFrame:
+        return super().read_folders(folders) if self.exists() else self.read().where(self.in_folders(folders))
 
     def append(self, rows: DataFrame) -> None:
-        self.merge(lambda stored: stored.union(rows.select(*stored.columns)), ())
+        super().append(rows if self.exists() else self.read().unionByName(rows, allowMissingColumns=True))
 
     def replace_months(self, rows: DataFrame) -> None:
         if not self.exists():
             super().append(self.read())
         super().replace_months(rows)
 
-    def merge(self, change: Callable[[DataFrame], DataFrame], months: Collection[int]) -> None:
+    def merge(self, change: Callable[[DataFrame], DataFrame], folders: Collection[int]) -> None:
         if self.exists():
-            super().merge(change, months)
+            super().merge(change, folders)
         else:
             super().append(change(self.read()))
 
 
 class WorkingCopy(Warehouse):
-    """A warehouse in scratch space that starts out with the stage tables of `source`.
+    """A warehouse in scratch space that starts out with those of `specs` that `source` has.
 
     A table is copied only when it is first written, together with that change. One that is only
     read, or is replaced outright, is never copied.
     """
 
-    def __init__(self, source: Dataset):
+    def __init__(self, source: Dataset, specs: Sequence[TableSpec] = STAGE_TABLES):
         super().__init__(source.spark, scratch_folder(source.spark, "warehouse"))
         self.source = source
-        self._borrowed = set(filter(source.has, STAGE_TABLES))
+        self._borrowed = set(filter(source.has, specs))
+        if MESSAGES in self._borrowed:
+            self._set_buckets(buckets_for(source))
 
     def table(self, spec: TableSpec) -> Table:
         if spec in self._borrowed:
-            return _Uncopied(self.source, self.root, spec)
+            return _Uncopied(self, spec, self._buckets(spec), partial(self._source_rows, spec))
         return super().table(spec)
 
     def has(self, spec: TableSpec) -> bool:
         return spec in self._borrowed or super().has(spec)
+
+    def last_message_id(self) -> int:
+        if all(spec in self._borrowed and not self.table(spec).exists() for spec in (MESSAGES, REACTIONS)):
+            return greatest_message_id(self.source.messages, self.source.reactions)
+        return super().last_message_id()
+
+    def _source_rows(self, spec: TableSpec) -> DataFrame:
+        return self._filed_reactions if spec is REACTIONS else rows_to_store(self.source, spec)
+
+    @cached_property
+    def _filed_reactions(self) -> DataFrame:
+        """Finding the reactions' months takes a join with all messages, so it is done once."""
+        return checkpoint(rows_to_store(self.source, REACTIONS))

@@ -19,12 +19,7 @@ from chatmart.schemas import TableSpec
 DATASET_TABLES = (
     *(endpoint.pages for endpoint in schemas.ENDPOINTS),
     schemas.LANDED_LINES,
-    schemas.MEMBERS,
-    schemas.CHANNELS,
-    schemas.CHANNEL_MEMBERS,
-    schemas.MESSAGES,
-    schemas.REACTIONS,
-    schemas.LOAD_LOG,
+    *schemas.STAGE_TABLES,
 )
 
 

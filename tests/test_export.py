@@ -3,12 +3,13 @@
 import pytest
 
 from chatmart import schemas
+from chatmart.plans.history import reprocess
 from chatmart.sources import jdbc
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.jdbc import Database
 from chatmart.warehouse.export import export_tables
 from chatmart.warehouse.store import Warehouse
-from tests.support import bag, frame, rows_of, write_dataset
+from tests.support import bag, frame, item, page, rows_of, write_dataset
 
 
 @pytest.fixture
@@ -51,10 +52,23 @@ def test_a_later_export_sends_only_recent_months_and_doubles_nothing(spark, data
     source = Dataset(spark, write_dataset(tmp_path / "source", messages=messages))
     warehouse.import_tables(source, [schemas.MESSAGES])
 
-    assert rows_of(export_tables(warehouse, database)) == bag(("messages", "merge", 2, 2))
+    assert rows_of(export_tables(warehouse, database)) == bag(("messages", "create", 2, 2))
     assert rows_of(export_tables(warehouse, database, since_month=201602)) == bag(("messages", "merge", 1, 2))
 
 
+def test_the_first_export_after_a_reprocess_replaces_the_renumbered_messages(spark, database, tmp_path):
+    source = write_dataset(tmp_path / "source", messages=[(7, "C1", "U1", "1452000000", "hi")], channels=[("C1",)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_tables(Dataset(spark, source), [schemas.MESSAGES, schemas.CHANNELS])
+
+    def export_messages() -> tuple:
+        return tuple(export_tables(warehouse, database).where("table_name = 'messages'").first())
+
+    export_messages()
+    reprocess(warehouse, frame(spark, schemas.HISTORY.pages, [page(1, channel_id="C1", messages=[item("1452000000")])]), 2**31)
+    assert [export_messages(), export_messages()] == [("messages", "replace", 1, 1), ("messages", "merge", 1, 1)]
+
+
 def test_rows_that_a_retried_task_inserts_twice_arrive_once(spark, database, monkeypatch):
     write_table, repeats = jdbc.write_table, [1]
 

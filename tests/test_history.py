@@ -1,8 +1,10 @@
 """Properties of the history loads and streams. The messages are made up."""
 
+import json
 import shutil
 from collections import Counter
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from chatmart.operators.messages import repair_text
 from chatmart.plans import catch_up, history
 from chatmart.plans.load_log import last_checkpoint
 from chatmart.sources.dataset import Dataset
+from chatmart.sources.landing import land_lines
 from chatmart.sources.tables import Table
 from chatmart.streaming import loads, summaries
 from chatmart.streaming.feeds import backfill, drain, watch
@@ -114,13 +117,43 @@ def test_a_later_load_never_opens_other_months(spark, new_warehouse):
     warehouse = new_warehouse()
     history.load_incremental(warehouse, pages_of(spark, PAGES[0]), 1_460_000_000)
     # Any read of these made-up files would fail.
-    for spec in (schemas.MESSAGES, schemas.REACTIONS):
-        Path(warehouse.table(spec).path, "month_key=201602", "broken.parquet").write_text("broken")
+    for spec, below in ((schemas.MESSAGES, ["bucket=0"]), (schemas.REACTIONS, [])):
+        Path(warehouse.table(spec).path, "month_key=201602", *below, "broken.parquet").write_text("broken")
 
     history.load_incremental(warehouse, pages_of(spark, PAGES[2]), LATEST)
     assert rows_of(warehouse.read(schemas.MESSAGES, [201603, 201608]), "message_id") == bag((10,), (11,))
 
 
+def test_refetching_one_channel_over_all_months_leaves_most_files_untouched(spark, tmp_path):
+    channels, times = [f"C{n}" for n in range(40)], (JANUARY, FEBRUARY, MARCH)
+    messages = [(n, channel, "U1", time, "old") for n, (channel, time) in enumerate(product(channels, times))]
+    source = Dataset(spark, write_dataset(tmp_path / "source", messages=messages, channels=list(zip(channels))))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_tables(source, TABLES, channel_buckets=8)
+    before = data_files(warehouse.table(schemas.MESSAGES).path)
+
+    refetched = page(1, channel_id="C7", messages=[item(time, text="new") for time in times])
+    history.HistoryMerge(warehouse, pages_of(spark, refetched)).write()
+    assert rows_of(warehouse.messages, "message_id", "text") == bag(
+        *((n, "new" if channel == "C7" else "old") for n, channel, *_ in messages)
+    )
+    assert (len(before), len(before - data_files(warehouse.root))) == (24, 3)
+
+
+def test_a_strict_load_waits_at_a_gap_and_moves_on_once_the_page_lands(spark, new_warehouse):
+    warehouse, asked = new_warehouse(), {"channel_id": "C1", "oldest": str(CHECKPOINT)}
+    first = page(1, **asked, latest=str(LATEST), has_more=True, messages=[item(AUGUST)])
+    follower = page(2, **asked, latest=AUGUST, messages=[item(MARCH)])
+
+    history.StrictLoad(warehouse, pages_of(spark, first, FAILED_PAGE), LATEST).write()
+    assert (warehouse.messages.count(), len(runs(warehouse))) == (3, 2)
+    assert rows_of(warehouse.read(schemas.INCOMPLETE_CHANNELS)) == bag(("C1", CHECKPOINT))
+
+    history.StrictLoad(warehouse, pages_of(spark, first, FAILED_PAGE, follower), LATEST).write()
+    assert (warehouse.messages.count(), last_checkpoint(warehouse.load_log)) == (4, LATEST)
+    assert warehouse.read(schemas.INCOMPLETE_CHANNELS).isEmpty()
+
+
 def test_a_working_copy_ends_like_a_real_one_and_leaves_its_source(spark, stored, unbroken):
     copy, source_files = WorkingCopy(stored), data_files(stored.root)
     history.load_incremental(copy, pages_of(spark, *PAGES), LATEST)
@@ -174,6 +207,22 @@ def test_an_older_page_that_arrives_later_undoes_no_edit(spark, new_warehouse, t
     assert warehouse.reactions.count() == 4
 
 
+@pytest.mark.parametrize("arrivals", [[("history", "channels")], [("history",), ("channels",)]], ids=str)
+def test_the_stream_keeps_a_new_channels_messages_in_any_order(spark, new_warehouse, tmp_path, arrivals):
+    warehouse, inbox = new_warehouse(), str(tmp_path / "inbox")
+    lines = {
+        "channels": (1, "channels", None, json.dumps({"ok": True, "channels": [{"id": "C9"}]})),
+        "history": (2, "history", "C9", json.dumps({"ok": True, "messages": [item(MARCH, text="first!")]})),
+    }
+    for batch in arrivals:
+        land_lines(frame(spark, schemas.LANDED_LINES, [lines[name] for name in batch]), inbox)
+        writer = loads.landed_history_writer(watch(spark, inbox, schemas.LANDED_LINES), warehouse)
+        drain(writer, str(tmp_path / "checkpoint"))
+
+    assert rows_of(warehouse.messages.where("channel_id = 'C9'"), "text") == bag(("first!",))
+    assert warehouse.read(schemas.WAITING_PAGES).isEmpty()
+
+
 def test_late_reactions_are_added_once_even_if_the_checkpoint_is_lost(spark, stored, tmp_path):
     late = Table(spark, str(tmp_path), loads.LATE_REACTIONS)
     writer = partial(loads.late_reaction_writer, stored=stored, late=late)

@@ -11,7 +11,7 @@ import pytest
 from chatmart import schemas
 from chatmart.catalog import all_queries
 from chatmart.cli import main
-from chatmart.plans.history import reprocess
+from chatmart.plans.queries import warehouse_refresh
 from chatmart.session import run_together
 from chatmart.sources.dataset import Dataset
 from chatmart.sources.landing import land_lines
@@ -95,11 +95,17 @@ FAILING_EXPORT = {
     "stars": [response(12, member_id="U1", ok=False), response(13, member_id="U2", items=[MESSAGE_STAR])],
 }
 PAGE_OF_2018 = response(20, channel_id="C1", messages=[item("1520000000.1")])
+FIRST_OF_TWO_STAR_PAGES = response(14, member_id="U1", paging={"pages": 2}, items=[MESSAGE_STAR])
+ONLY_STAR_PAGE = response(16, member_id="U2", paging={"pages": 1}, items=[MESSAGE_STAR])
+ASKED = {"oldest": FIRST_BOUND, "latest": SECOND_BOUND}
+SHORT = {"oldest": FIRST_BOUND, "latest": "1451650000"}
 SECOND_LOADS = {
     "plain": ([], {"history": [SECOND_PAGE]}),
     "lookback": (["--lookback", "86400"], {"history": [SECOND_PAGE]}),
     "reprocess": (["--reprocess"], {"history": [SECOND_PAGE]}),
     "failures": ([], FAILING_EXPORT),
+    "cut_off_stars": ([], {"stars": [FIRST_OF_TWO_STAR_PAGES, '{"ok":true,"member_id":"U1","fet', ONLY_STAR_PAGE]}),
+    "strict": (["--strict"], {"history": [{**SECOND_PAGE, **ASKED}, response(10, channel_id="C2", **SHORT)]}),
     "years_later": (["--latest", "1530000000"], {"history": [PAGE_OF_2018]}),
     "init": (["--init", "--fiscal-start", "4"], {"members": FIRST_EXPORT["members"]}),
 }
@@ -207,16 +213,31 @@ def test_failures_hold_back_the_checkpoint_and_keep_snapshots(after):
     assert rows_of(failures, "error") == bag(("unreadable",))
 
 
-def test_published_views_serve_other_sessions_and_follow_a_load(spark, warehouse):
-    def months_seen_elsewhere():
-        return rows_of(spark.newSession().sql("SELECT DISTINCT date_key DIV 100 FROM chat.fact_message"))
+def test_a_cut_off_star_line_costs_nobody_their_stars(after):
+    assert rows_of(after["cut_off_stars"].read(schemas.STARS), "member_id") == bag(("U1",), ("U1",), ("U2",))
+
+
+def test_a_strict_refresh_stops_where_a_channels_pages_end(after):
+    bounds = rows_of(after["strict"].load_log, "high_water")
+    assert bounds == bag((Decimal(FIRST_BOUND),), (Decimal(SHORT["latest"]),))
+    assert row_counts(after["strict"], "messages", "stars", "incomplete_channels") == [4, 2, 1]
 
-    main(["publish", warehouse.root, "chat"])
-    assert months_seen_elsewhere() == bag((201512,), (201601,))
 
-    reprocess(warehouse, frame(spark, schemas.HISTORY.pages, [SECOND_PAGE, PAGE_OF_2018]), 1_530_000_000)
+def test_temporary_and_published_views_follow_a_load_by_themselves(spark, warehouse, tmp_path):
+    def seen() -> list:
+        statement = "SELECT DISTINCT date_key DIV 100, user_name FROM {0}fact_message JOIN {0}dim_member USING (member_id)"
+        readers = ((spark, ""), (spark, "chat."), (spark.newSession(), "chat."))
+        return [rows_of(session.sql(statement.format(prefix))) for session, prefix in readers]
+
     main(["publish", warehouse.root, "chat"])
-    assert months_seen_elsewhere() == bag((201601,), (201803,))
+    register_views(warehouse)
+    assert seen() == [bag((201512, "Unknown"), (201601, "ada"))] * 3
+
+    renamed = response(21, members=[{"id": "U1", "name": "lovelace"}])
+    landing = land(tmp_path / "landing", history=[PAGE_OF_2018], members=[renamed])
+    main(["refresh", warehouse.root, landing, "--latest", "1530000000"])
+    main(["compact", warehouse.root, "201601"])
+    assert seen() == [bag((201512, "Unknown"), (201601, "lovelace"), (201803, "lovelace"))] * 3
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(warehouse):
@@ -253,6 +274,19 @@ def test_an_uninitialised_warehouse_is_refused(spark, tmp_path):
     assert not (tmp_path / "nowhere").exists()
 
 
+def test_the_refresh_query_refuses_a_folder_without_stored_tables(spark, sample_dir, tmp_path):
+    shutil.copy(Path(sample_dir("sf0.001"), schemas.LANDED_LINES.folder), tmp_path)
+    with pytest.raises(WarehouseError, match="not initialised"):
+        warehouse_refresh(spark, str(tmp_path))
+
+
+def test_a_reprocess_without_landed_history_changes_nothing(warehouse, tmp_path):
+    landing, before = land(tmp_path / "landing", members=FIRST_EXPORT["members"]), data_files(warehouse.root)
+    with pytest.raises(SystemExit, match="no history"):
+        main(["refresh", warehouse.root, landing, "--latest", SECOND_BOUND, "--reprocess"])
+    assert data_files(warehouse.root) == before
+
+
 def test_the_stream_picks_up_late_changes(spark, warehouse, tmp_path):
     line = (9, "history", "C1", json.dumps(SECOND_PAGE))
     land_lines(frame(spark, schemas.LANDED_LINES, [line]), str(tmp_path / "landing" / "second"))

@@ -8,11 +8,14 @@ from pyspark.errors import PySparkException
 
 from chatmart import schemas
 from chatmart.operators.flatten import flatten_channels
+from chatmart.plans.failures import report_failures
 from chatmart.schemas import TableSpec
-from chatmart.scratch import scratch_folder, scratch_scope, shared_folder
+from chatmart.scratch import scratch_folder, scratch_scope, shared_folder, stage_result
 from chatmart.session import run_together
 from chatmart.sources.landing import check_lines, endpoint_pages, land_lines, read_lines, read_pages
+from chatmart.sources.routing import read_good_pages, route_lines
 from chatmart.sources.tables import Table, write_table
+from chatmart.warehouse.store import Warehouse
 from tests.support import bag, data_files, frame, rows_of
 
 NOTES = TableSpec("notes", {"id": "int", "text": "string"}, key=("id",))
@@ -24,6 +27,7 @@ def test_verdicts(spark):
     # Made-up bodies, most of them broken on purpose.
     unreadable = [None, "", "null", "[]", '{"ok":true', '{"ok":true}{}', '{"ok":true},{}']
     unreadable += ['{"ok":true,"a":NaN}', '{"ok":true,"a":[1,]}', '{"ok":true}]', '{"error":"x"']
+    unreadable += ['{"ok":true}],"x":[1', '{"ok":true}],"closed":true} junk', '{"ok":true},{"ok":1}]} x']
     expected = bag(
         (' {"ok":true,"members":7} ', True, None, None),
         ('{"ok":false,"error":"ratelimited"}', False, "ratelimited", "not_ok"),
@@ -38,7 +42,7 @@ def test_wrapped_lines_come_back_verbatim(spark, tmp_path):
     lines = [(1, "history", "C/1", '{"a":\n"新\0'), (2, "history", None, None), (3, "history", "", "")]
     land_lines(frame(spark, schemas.LANDED_LINES, [*lines, (4, "stars", "U1", "{}")]), str(tmp_path))
 
-    assert rows_of(read_lines(spark, str(tmp_path), schemas.HISTORY)) == bag(*lines)
+    assert rows_of(read_lines(spark, str(tmp_path), schemas.HISTORY).drop("line_id")) == bag(*lines)
     assert read_lines(spark, str(tmp_path), schemas.MEMBER_LIST).isEmpty()
 
 
@@ -50,6 +54,25 @@ def test_a_line_with_broken_wrapping_is_a_failed_page(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path), schemas.HISTORY), "folder") == bag(("history",))
 
 
+def test_every_broken_line_is_reported_once_however_often_it_is_read(spark, tmp_path):
+    landing, root, routed = (str(tmp_path / name) for name in ("landing", "warehouse", "routed"))
+    Path(landing, "history").mkdir(parents=True)
+    # Made-up lines. Two files were cut off at the same point, and one response lacks its number.
+    Path(landing, "history", "a.json").write_text('{"ok":true,"fetch_seq":1}\n{"ok":true}\n<html>\n{"ok":tr')
+    Path(landing, "history", "b.json").write_text('{"ok":tr')
+    warehouse = Warehouse(spark, root)
+    expected = bag(("no_fetch_seq",), *[("unreadable",)] * 3)
+
+    for _ in range(2):
+        good = read_good_pages(landing, schemas.HISTORY, warehouse.table(schemas.QUARANTINE))
+        report_failures(warehouse, schemas.HISTORY, read_pages(spark, landing, schemas.HISTORY))
+        route_lines(read_lines(spark, landing, schemas.HISTORY), routed)
+        assert rows_of(good, "fetch_seq") == bag((1,))
+        assert rows_of(warehouse.read(schemas.QUARANTINE), "reason") == expected
+        assert rows_of(Table(spark, routed, schemas.QUARANTINE).read(), "reason") == expected
+        assert rows_of(warehouse.read(schemas.failed_responses(schemas.HISTORY)), "error") == expected
+
+
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     body = '{"ok":true,"channels":[{"id":"C1","created":"soon","topic":7},{"id":"C2","created":5}]}'
     lines = frame(spark, schemas.LANDED_LINES, [(1, "channels", None, body)])
@@ -175,6 +198,18 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert before.exists() and not inside.exists()
 
 
+def test_a_staged_result_outlives_the_folders_that_it_was_made_from(spark):
+    made = []
+
+    def build():
+        made.append(scratch_folder(spark, "step"))
+        spark.range(3).write.parquet(made[0], mode="append")
+        return spark.read.parquet(made[0])
+
+    assert stage_result(spark, build).count() == 3
+    assert not Path(made[0].removeprefix("file:")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
