@@ -40,6 +40,7 @@ ZONES += ["America/New_York", "Asia/Kathmandu", "Australia/Sydney", "America/Arg
 EMOJI = [None, "", "+1", "+1::skin-tone-2", "Tada", "tada", "x" * 51]
 BROKEN_BODIES = [None, "", "<html>502</html>", '{"ok":true', '{"ok":true} x', '[{"ok":true}]', "null"]
 BROKEN_BODIES += ["{'ok':true}", "{}", '{"ok":"true"}', '{"ok":1,"error":7}', '{"ok":true}}']
+BROKEN_BODIES += ['{"ok":true}],"x":[1', '{"ok":true}],"closed":true} junk']
 
 
 class _Maker:
@@ -136,6 +137,7 @@ class _Maker:
             items = self.some(lambda: self.history_item(channel), 12)
             fields = {
                 "channel_id": channel,
+                "oldest": self.pick([None, "0", "0", "1466726400", "1469664000.5", "junk"]),
                 "latest": (self.pick([*(items or []), None]) or self.history_item(channel))["ts"],
                 "has_more": self.pick([True, False, None]),
                 "messages": items,
@@ -224,7 +226,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     tables["channel_members"] = [
         (make.maybe(make.member()), make.maybe(make.channel())) for _ in range(120)
     ]
+    tables["stars"] = make.landed([(make.member(), "message", make.maybe(make.channel()), make.time()) for _ in range(40)])
+    tables["user_groups"] = [("S1", "stale"), ("S7", None)]
+    tables["group_members"] = [("U1", "S7"), (None, "S7")]
+    tables["group_channels"] = [("C1", "S7")] * 2
     tables["load_log"] = [
+        (1, Decimal("1451606400.000001"), datetime(2016, 7, 3)),
         (7, Decimal("1466726400"), datetime(2016, 7, 1)),
         (2, Decimal("1469000000.5"), datetime(2016, 7, 2)),
     ]

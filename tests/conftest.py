@@ -32,7 +32,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the supplied tables at a scale, such as `sf0.01`."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
+    return lambda scale: os.path.join(root, scale)
 
 
 @pytest.fixture
