@@ -54,7 +54,8 @@ def format_chats(
     parts = lookup(steps.select("conv_id", "chunk").distinct(), _maximal(numbered), "conv_id", "inner").withColumn(
         "part", F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY chunk) - 1")
     )
-    gathered = tidy.groupBy("conv_id", "chunk").agg(F.sort_array(F.collect_set(F.struct(*order, "text"))).alias("turns"))
+    in_order = F.sort_array(F.collect_set(F.struct(*order, "text")))
+    gathered = tidy.groupBy("conv_id", "chunk").agg(in_order.alias("turns"))
     return gathered.join(parts, ["conv_id", "chunk"]).select(
         "conv_id",
         "part",

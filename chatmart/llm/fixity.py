@@ -96,10 +96,8 @@ def differing_leaves(ours: DataFrame, theirs: DataFrame, fanout: int = FANOUT) -
         sides = [trees.where(F.col("level") == level) for trees in (ours, theirs)]
         if differing is not None:
             parents = differing.withColumnRenamed("node", "parent")
-            sides = [
-                side.withColumn("parent", F.expr(f"node div {fanout}")).join(parents, ["archive", "parent"], "left_semi")
-                for side in sides
-            ]
+            parent = F.expr(f"node div {fanout}")
+            sides = [side.withColumn("parent", parent).join(parents, parents.columns, "left_semi") for side in sides]
         unmatched = sides[0].join(sides[1], ["archive", "node", "digest"], "left_anti")
         differing = stage(unmatched.select("archive", "node"))
         if differing.isEmpty():

@@ -8,9 +8,9 @@ Candidates are confirmed on their full sets.
 
 Pairs never become rows. Texts are packed into blocks of bounded size, tasks join them within tiles
 (`signatures.Tile`), and only links that merge two components come out. A list that spans several
-blocks takes two rounds. First all its texts visit its main block, which connects a large group of near
+blocks takes two steps. First all its texts visit its main block, which connects a large group of near
 copies at linear cost. Then those outside its largest component visit its other blocks, so that no link
-is lost. Only that step can be quadratic: in texts that nearly, but not quite, link to one large group.
+is lost. Only the second can be quadratic: in texts that nearly, but not quite, link to one large group.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from chatmart.llm.sieve import build_sieve, likely_in
 from chatmart.llm.signatures import ShingleSets, SimilarityRules, Tile
 from chatmart.llm.words import Texts, bounds_of, list_array
 from chatmart.operators.graph import both_ways, connected_components
-from chatmart.operators.joins import lookup
+from chatmart.operators.joins import fan_out, lookup
 from chatmart.scratch import stage, stage_result
 
 
@@ -170,7 +170,7 @@ def _components(members: DataFrame, rules: SimilarityRules) -> DataFrame:
 def _visits(visits: DataFrame, residents: DataFrame, members: DataFrame, rules: SimilarityRules) -> DataFrame:
     """The rows of the tiles in which visitors probe a block. It is repeated for each part of them."""
     visitors = stage(_deal(visits.distinct(), "block", rules).drop("weight"))
-    hosts = lookup(residents, visitors.select("block", "part").distinct(), "block", "inner")
+    hosts = fan_out(residents, visitors.select("block", "part").distinct(), "block", spread_by="node")
     seats = stage(hosts.withColumn("hosts", F.lit(True)).unionByName(visitors.withColumn("hosts", F.lit(False))))
     contents = likely_in(members.select("node", "prefix", "text"), seats, F.xxhash64("node"))
     return seats.join(contents, "node").withColumn("probes", ~F.col("hosts")).drop("node")

@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.llm.documents import Columns, attach, doc_id, document_key, expand, free_name, struct_udf, whole_text, with_fields
+from chatmart.llm.documents import (
+    Columns,
+    attach,
+    doc_id,
+    document_key,
+    expand,
+    free_name,
+    struct_udf,
+    whole_text,
+    with_fields,
+)
 from chatmart.llm.sieve import likely_in
 from chatmart.llm.sparse_suffixes import LAST_ID, MATCHES, SUFFIXES, Minimisers, PassageRules, match_suffixes
 from chatmart.llm.words import Texts, blocks, list_array, segment_sums

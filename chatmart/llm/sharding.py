@@ -162,13 +162,8 @@ def _moves(polled: DataFrame, capacity: int, number: int) -> DataFrame:
         .join(rooms, "choice")
         .selectExpr("shard", "choice", f"flow - unmet + greatest(room - ({claimed}), 0) AS quota")
     )
-    queued = with_totals_before(
-        wishes.selectExpr("node", "weight", "shard", "choice", "-gain AS rank", f"pmod(xxhash64(node), {_CHUNKS}) AS chunk"),
-        {"ahead": F.col("weight")},
-        ["shard", "choice"],
-        ["rank", "chunk"],
-        ["node"],
-    )
+    ranked = wishes.selectExpr("*", "-gain AS rank", f"pmod(xxhash64(node), {_CHUNKS}) AS chunk")
+    queued = with_totals_before(ranked, {"ahead": F.col("weight")}, ["shard", "choice"], ["rank", "chunk"], ["node"])
     admitted = lookup(queued, quotas, ["shard", "choice"], "inner").where("ahead + weight <= quota")
     return admitted.selectExpr("node", "choice AS destination")
 

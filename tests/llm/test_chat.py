@@ -11,6 +11,7 @@ from chatmart.llm.chat import ChatTemplate, format_chats
 from tests.support import frame, physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
+ROLES = ("user", "assistant")
 PLAIN = ChatTemplate(before_role="[", before_text="]", after_text=";")
 
 
@@ -28,12 +29,13 @@ def test_snapshots_collapse_into_the_longest_and_branches_stay(spark):
         5: ["hi", "yes?"],
         6: ["h"],
     }
-    rows = [(c, c + 2 * n, ("user", "assistant")[n % 2], text) for c, texts in chats.items() for n, text in enumerate(texts)]
+    rows = [(c, c + 2 * n, ROLES[n % 2], text) for c, texts in chats.items() for n, text in enumerate(texts)]
     formatted = format_chats(table(spark, rows))
     found = {row.conv_id: row for row in formatted.collect()}
     assert {conv_id: (row.n_turns, row.n_copies) for conv_id, row in found.items()} == {3: (4, 2), 5: (2, 1), 6: (1, 1)}
     assert found[5].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes?<|im_end|>\n"
-    assert [found[3].text[start:stop] for start, stop in found[3].trained_spans] == ["héllo 🙂<|im_end|>\n", "no<|im_end|>\n"]
+    trained = [found[3].text[start:stop] for start, stop in found[3].trained_spans]
+    assert trained == ["héllo 🙂<|im_end|>\n", "no<|im_end|>\n"]
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(formatted))
 
 
@@ -55,9 +57,14 @@ def test_odd_turns(spark):
 @pytest.mark.parametrize("turns_per_part", [4096, 3], ids=["whole", "in parts"])
 def test_random_chats_equal_a_comparison_of_all_pairs(spark, turns_per_part):
     chance = random.Random(4)
-    turns = [(role, text) for role in ("user", "assistant") for text in "ab"]
+    turns = [(role, text) for role in ROLES for text in "ab"]
     chats = [tuple(chance.choices(turns, [8, 1, 1, 1], k=chance.randint(1, 9))) for _ in range(300)]
-    rows = [(c, n if n < len(chat) - c % 2 else None, *turn) for c, chat in enumerate(chats) for n, turn in enumerate(chat)]
+    # The last turn of every other chat has no number.
+    rows = [
+        (conv_id, number if number < len(chat) - conv_id % 2 else None, *turn)
+        for conv_id, chat in enumerate(chats)
+        for number, turn in enumerate(chat)
+    ]
     chance.shuffle(rows)
     expected = {
         (chats.index(chat), copies): "".join(f"[{role}]{text};" for role, text in chat)

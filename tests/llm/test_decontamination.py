@@ -82,6 +82,7 @@ def test_empty_tables(spark, benchmark):
 
 def test_the_leaks_in_the_sample_are_those_that_a_search_finds(spark, sample_dir):
     docs, items = (read_table(spark, sample_dir("sf0.01"), name).collect() for name in ("documents", "benchmark"))
-    found = {(row.doc_id, item) for row in queries.benchmark_leaks(spark, sample_dir("sf0.01")).collect() for item in row.item_ids}
+    leaks = queries.benchmark_leaks(spark, sample_dir("sf0.01")).collect()
+    found = {(row.doc_id, item) for row in leaks for item in row.item_ids}
     assert found == {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
     assert found

@@ -90,9 +90,11 @@ def test_every_kind_of_damage_is_located_on_its_side(index, primary, replica, tm
 def test_the_descent_does_not_look_below_nodes_that_agree(index, primary, replica, tmp_path):
     (entry,) = index.where("page_id = 7").collect()
     flip(replica, entry)
-    ours, theirs = (build_trees(index, str(side), str(tmp_path / f"trees{n}"), 4) for n, side in enumerate((primary, replica)))
+    ours = build_trees(index, str(primary), str(tmp_path / "ours"), 4)
+    theirs = build_trees(index, str(replica), str(tmp_path / "theirs"), 4)
     off_the_path = (F.col("archive") != entry.archive) | F.expr(f"node div 4 != {entry.ordinal // 4}")
-    garbled = theirs.withColumn("digest", F.when((F.col("level") == 0) & off_the_path, F.lit(b"x")).otherwise(F.col("digest")))
+    hidden = (F.col("level") == 0) & off_the_path
+    garbled = theirs.withColumn("digest", F.when(hidden, F.lit(b"x")).otherwise(F.col("digest")))
     assert rows_of(differing_leaves(ours, garbled, 4)) == {(entry.archive, entry.ordinal): 1}
 
 

@@ -25,13 +25,13 @@ def by_all_pairs(rows: list[tuple], width: int) -> Counter:
         if a and 10 * min(len(a), len(b)) >= 8 * max(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b)):
             for member in (joined := groups[one] | groups[other]):
                 groups[member] = joined
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter((row[0], len(shingles), first, row[0] == first) for row, shingles, first in zip(rows, sets, least))
 
 
 def test_signatures_collide_as_often_as_the_threshold_assumes():
     words = [f"w{n}" for n in range(100_000)]
-    texts = [" ".join(words[start + shift : start + shift + 90]) for start in range(0, 100_000, 100) for shift in (0, 10)]
+    texts = [" ".join(words[at + shift : at + shift + 90]) for at in range(0, 100_000, 100) for shift in (0, 10)]
     signatures = ShingleSets(Texts.of(pa.array(texts)), 1).signatures(64)
     collisions = np.sum(signatures[::2] == signatures[1::2], axis=1)
     assert collisions.mean() == pytest.approx(64 * 0.8, abs=0.4)
@@ -82,7 +82,8 @@ def test_a_large_group_of_near_copies_costs_a_few_tile_rows_for_each_text(spark,
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, unnamed = prose(1, 200), prose(2, 200)
-    copies = [(7, text), (5, edited(text, 1, 1)), (5, edited(text, 2, 1)), (None, text), (None, unnamed), (None, f"{unnamed} x")]
+    copies = [(7, text), (5, edited(text, 1, 1)), (5, edited(text, 2, 1)), (None, text)]
+    copies += [(None, unnamed), (None, f"{unnamed} x")]
     docs = documents(spark, odd_rows() + copies)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

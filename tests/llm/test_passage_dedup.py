@@ -17,7 +17,8 @@ RESULT = ("doc_id", "text", "n_removed_words")
 def by_every_window(rows: list[tuple], width: int) -> Counter:
     """Go through the documents in order of their ids, and remember every window."""
     seen, results = set(), Counter()
-    for (doc_id, text), copies in sorted(Counter(rows).items(), key=lambda entry: (entry[0][0] is None, entry[0][0] or 0)):
+    in_order = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    for (doc_id, text), copies in Counter(in_order).items():
         words = words_of(text)
         windows = [hash(tuple(words[start : start + width])) for start in range(len(words) - width + 1)]
         cut = {start + step for start, window in enumerate(windows) if window in seen for step in range(width)}
@@ -40,7 +41,8 @@ def test_passages_of_fifty_words_are_cut_from_all_but_the_first_document(spark):
     ]
     found = sorted(remove_repeated_passages(documents(spark, rows)).collect())
     assert [row.text for row in found] == [rows[0][1], f"  D E\nF {forty_nine} G", "", "H ", fifty.upper()]
-    assert [list(map(tuple, row.removed_spans)) for row in found] == [[], [(2, 52)], [(0, 50)], [(0, 50), (51, 101)], []]
+    spans = [list(map(tuple, row.removed_spans)) for row in found]
+    assert spans == [[], [(2, 52)], [(0, 50)], [(0, 50), (51, 101)], []]
 
 
 def test_odd_rows(spark):
