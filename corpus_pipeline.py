@@ -7,6 +7,7 @@ they were given, extra ones included. An empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -22,6 +23,7 @@ from chatmart.llm.quality_rules import apply_quality_rules, trusted_documents
 from chatmart.llm.queries import ENCODING_TOKENIZER
 from chatmart.llm.vocabularies import tokenizer_path
 from chatmart.scratch import stage_result
+from chatmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
