@@ -25,7 +25,9 @@ def member_segments(
         .select("member_id", *COUNTS)
         .fillna(0)
     )
-    if authors.isEmpty():
+    # Spark's k-means fails if it is asked for more segments than there are distinct points.
+    segments = min(segments, authors.select(*COUNTS).distinct().count())
+    if segments < 2:
         return authors.withColumn("segment", F.lit(0))
     points = authors.withColumn("point", array_to_vector(F.array(*map(F.log1p, COUNTS))))
     k_means = KMeans(

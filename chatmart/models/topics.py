@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from chatmart.functions.text import word_counts
 from chatmart.operators.enrich import channel_names
 from chatmart.operators.joins import lookup
+from chatmart.operators.numbering import number_rows
 from chatmart.scratch import checkpoint, stage
 from chatmart.sources.tables import no_rows
 
@@ -20,40 +21,47 @@ _MIX = {"channel_id": "string", "topic_rank": "int", "topic": "int", "share": "d
 _WORDS_SHOWN = 8
 
 
-def _documents(counts: DataFrame, features: int) -> DataFrame:
-    """Each channel's hashed word counts as a sparse vector, weighted by inverse channel frequency.
+def _vocabulary(counts: DataFrame, max_features: int) -> tuple[DataFrame, int]:
+    """Every `word` with its `rank`, `position` and `rarity`, and the number of positions.
 
-    The weight of a filler word, which every channel has, is close to 0, so no stop list is needed.
+    `rarity` is the inverse channel frequency. It is close to 0 for a filler word, which every channel
+    has, so no stop list is needed. Words beyond `max_features` wrap around and share positions.
     """
-    cells = counts.groupBy("channel_id", "position").agg(F.expr("sum(uses) AS uses"))
     channels = counts.select("channel_id").distinct().count()
-    rarities = cells.groupBy("position").agg(F.expr(f"ln(({channels} + 1) / count(*)) AS rarity"))
+    rarity = F.expr(f"ln(({channels} + 1) / count(*)) AS rarity")
+    words = counts.groupBy("word").agg(rarity, F.expr("sum(uses) AS total"))
+    ranked = number_rows(words, [F.expr("-total * rarity"), "word"], "rank")
+    return ranked.withColumn("position", F.expr(f"INT((rank - 1) % {max_features})")), min(ranked.count(), max_features)
+
+
+def _documents(counts: DataFrame, vocabulary: DataFrame, features: int) -> DataFrame:
+    """Each channel's weighted word counts as a sparse vector, which has `features` entries at most."""
     # SQL has no constructor for a sparse vector, but it can read one from its JSON form.
     as_json = f"""to_json(named_struct('features', named_struct(
         'type', 0, 'size', {features}, 'indices', entries.position, 'values', entries.weight)))"""
     vector = F.from_json(F.expr(as_json), StructType([StructField("features", VectorUDT())]))
     return (
-        lookup(cells, rarities, "position")
+        lookup(counts, vocabulary, "word")
+        .groupBy("channel_id", "position")
+        .agg(F.expr("sum(uses * rarity) AS weight"))
         .groupBy("channel_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, uses * rarity AS weight))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(position, weight))) AS entries"))
         .select("channel_id", vector["features"].alias("features"))
     )
 
 
-def _mixes(counts: DataFrame, features: int, learner: LDA) -> DataFrame:
-    """The columns of `_MIX`. A hashed position is shown as the most used word in it."""
+def _mixes(counts: DataFrame, max_features: int, learner: LDA) -> DataFrame:
+    """The columns of `_MIX`. A position that words share is shown as the weightiest of them."""
+    vocabulary, features = _vocabulary(counts, max_features)
     # Inference costs far more than the vectors' size suggests, so they are spread over all cores.
     cores = counts.sparkSession.sparkContext.defaultParallelism
-    documents = checkpoint(_documents(counts, features).repartition(cores, "channel_id"))
+    documents = checkpoint(_documents(counts, vocabulary, features).repartition(cores, "channel_id"))
     model = learner.fit(documents)
 
     leading = model.describeTopics(_WORDS_SHOWN).selectExpr("topic", "posexplode(termIndices) AS (place, position)")
     labels = (
-        counts.join(F.broadcast(leading), "position")
-        .groupBy("topic", "place", "word")
-        .agg(F.expr("sum(uses) AS uses"))
-        .groupBy("topic", "place")
-        .agg(F.expr("min(struct(-uses, word)).word AS word"))
+        vocabulary.where(f"rank <= {features}")
+        .join(F.broadcast(leading), "position")
         .groupBy("topic")
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS topic_words"))
     )
@@ -72,15 +80,16 @@ def channel_topics(
     channels: DataFrame,
     topics: int = 12,
     iterations: int = 20,
-    features: int = 1 << 16,
+    max_features: int = 1 << 18,
     seed: int = 1,
 ) -> DataFrame:
     """One row for each channel and topic, largest share first, with the topic's leading words.
 
-    Every word of every message is hashed into one of `features` positions, and each of the `iterations`
-    passes over all channels. A stored channel without any word has one row, with a null topic.
+    Every word of every message counts, and each of the `iterations` passes over all channels. The model
+    has `topics` times `max_features` numbers at most. A stored channel without any word has one row,
+    with a null topic.
     """
-    counts = stage(word_counts(messages, "channel_id").withColumn("position", F.expr(f"pmod(hash(word), {features})")))
+    counts = stage(word_counts(messages, "channel_id"))
     learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    mixes = no_rows(messages.sparkSession, _MIX) if counts.isEmpty() else _mixes(counts, features, learner)
+    mixes = no_rows(messages.sparkSession, _MIX) if counts.isEmpty() else _mixes(counts, max_features, learner)
     return channel_names(channels).join(mixes.select(*_MIX), "channel_id", "full")

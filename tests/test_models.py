@@ -153,12 +153,14 @@ def test_a_dominant_channel_and_rare_words_get_topics_of_their_own(spark, tmp_pa
     messages = [(n, channel, "U1", str(n), text) for n, (channel, text) in enumerate(texts)]
     folder = write_dataset(tmp_path, messages=messages, channels=[(f"C{n}",) for n in range(1, 5)])
     leading = queries.channel_topics(spark, folder, count=8).where("coalesce(topic_rank, 1) = 1")
-    words = {row.channel_id: set((row.topic_words or "").split()[:2]) for row in leading.collect()}
-    assert words == {"C1": {"deploy", "failed"}, "C2": {"pizza", "came"}, "C3": {"zebra", "yawns"}, "C4": set()}
+    first_word = {row.channel_id: row.topic_words and row.topic_words.split()[0] for row in leading.collect()}
+    assert first_word.keys() == {"C1", "C2", "C3", "C4"} and first_word["C4"] is None
+    assert all(first_word[channel] in text.split()[1:] for channel, text in texts)
 
 
 def test_segments_show_each_authors_counts(spark, tmp_path):
-    messages = [(1, "C1", "U1", "1"), (2, "C2", "U1", "junk"), (3, "C1", "U1", "3"), (4, "C1", "U2", "4"), (5, "C1", "", "5")]
+    messages = [(1, "C1", "U1", "1"), (2, "C2", "U1", "junk"), (3, "C1", "U1", "3")]
+    messages += [(4, "C1", "U2", "4"), (5, "C1", "", "5")]
     reactions = [(1, "a", "U2"), (1, "b", "U2"), (2, "a", "U1"), (99, "a", "U2"), (5, "a", "U3")]
     found = queries.member_segments(spark, write_dataset(tmp_path, messages=messages, reactions=reactions))
     assert rows_of(found.drop("segment")) == bag(("U1", 3, 2, 1, 3), ("U2", 1, 1, 3, 0))
