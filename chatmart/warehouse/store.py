@@ -73,6 +73,8 @@ class Warehouse(Dataset):
 
     def _update_views(self, table: Table) -> None:
         """Show a table's new files to the session's views, and to the catalog where it is published."""
+        if table.spec not in schemas.WAREHOUSE_TABLES:
+            return
         if self.spark.conf.get(VIEWS_ROOT, None) == files.qualified(self.spark, self.root):
             table.read().createOrReplaceTempView(table.spec.sql_name)
         for database in files.names_in(self.spark, files.join(self.root, PUBLISHED_NOTE)):

@@ -226,7 +226,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     tables["channel_members"] = [
         (make.maybe(make.member()), make.maybe(make.channel())) for _ in range(120)
     ]
-    tables["stars"] = make.landed([(make.member(), "message", make.maybe(make.channel()), make.time()) for _ in range(40)])
+    stars = [(make.member(), "message", make.maybe(make.channel()), make.time()) for _ in range(40)]
+    tables["stars"] = make.landed(stars)
     tables["user_groups"] = [("S1", "stale"), ("S7", None)]
     tables["group_members"] = [("U1", "S7"), (None, "S7")]
     tables["group_channels"] = [("C1", "S7")] * 2

@@ -65,7 +65,8 @@ def test_the_first_export_after_a_reprocess_replaces_the_renumbered_messages(spa
         return tuple(export_tables(warehouse, database).where("table_name = 'messages'").first())
 
     export_messages()
-    reprocess(warehouse, frame(spark, schemas.HISTORY.pages, [page(1, channel_id="C1", messages=[item("1452000000")])]), 2**31)
+    pages = frame(spark, schemas.HISTORY.pages, [page(1, channel_id="C1", messages=[item("1452000000")])])
+    reprocess(warehouse, pages, 1_460_000_000)
     assert [export_messages(), export_messages()] == [("messages", "replace", 1, 1), ("messages", "merge", 1, 1)]
 
 

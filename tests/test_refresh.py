@@ -225,7 +225,8 @@ def test_a_strict_refresh_stops_where_a_channels_pages_end(after):
 
 def test_temporary_and_published_views_follow_a_load_by_themselves(spark, warehouse, tmp_path):
     def seen() -> list:
-        statement = "SELECT DISTINCT date_key DIV 100, user_name FROM {0}fact_message JOIN {0}dim_member USING (member_id)"
+        statement = """SELECT DISTINCT date_key DIV 100, user_name
+                       FROM {0}fact_message JOIN {0}dim_member USING (member_id)"""
         readers = ((spark, ""), (spark, "chat."), (spark.newSession(), "chat."))
         return [rows_of(session.sql(statement.format(prefix))) for session, prefix in readers]
 

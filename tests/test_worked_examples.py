@@ -137,7 +137,11 @@ AUDITS = {
         [("C1", "u1", "joined"), ("C2", "U1", "left")],
     ),
     "member_attribute_history": Example(
-        {"member_pages": [page(n, n, members=[{"id": "U1", "name": name}]) for n, name in enumerate(["a", "a", None, "a"])]},
+        {
+            "member_pages": [
+                page(n, n, members=[{"id": "U1", "name": name}]) for n, name in enumerate(["a", "a", None, "a"])
+            ]
+        },
         "version_no name from_export until_export",
         [(1, "a", 0, 2), (2, None, 2, 3), (3, "a", 3, None)],
     ),
@@ -153,7 +157,10 @@ AUDITS = {
         [("ops", None, 1, 3), ("ops", True, 3, None)],
     ),
     "orphan_key_audit": Example(
-        {"members": [("U1",)], "channel_members": [(member, "C1") for member in ("U1", "u1", "u1", "", None, "Unknown")]},
+        {
+            "members": [("U1",)],
+            "channel_members": [(member, "C1") for member in ("U1", "u1", "u1", "", None, "Unknown")],
+        },
         "link_name total_rows blank_rows orphan_rows orphan_ids",
         [("membership_member", 6, 2, 3, 2), ("membership_channel", 6, 0, 6, 1), ("reaction_member", 0, 0, 0, 0)],
         "link_name LIKE '%member%'",
@@ -175,7 +182,10 @@ REPORTS = {
             "members": [("U1",)],
         },
         "channel_name date_key day_of_week fiscal_year messages authors reactions",
-        [("Unknown", 20150930, "Wednesday", "FY 14/15", 1, 1, 0), ("Unknown", 20151001, "Thursday", "FY 15/16", 3, 2, 2)],
+        [
+            ("Unknown", 20150930, "Wednesday", "FY 14/15", 1, 1, 0),
+            ("Unknown", 20151001, "Thursday", "FY 15/16", 3, 2, 2),
+        ],
     ),
     "activity_by_weekday_hour": Example(
         {
@@ -194,7 +204,9 @@ REPORTS = {
     ),
     "local_time_activity": Example(
         {
-            "messages": posts(("U1", at("2016-03-13 06:59:59")), ("U1", at("2016-03-13 07:00")), ("U2", at("2016-03-14 01:00"))),
+            "messages": posts(
+                ("U1", at("2016-03-13 06:59:59")), ("U1", at("2016-03-13 07:00")), ("U2", at("2016-03-14 01:00"))
+            ),
             "members": [{"member_id": "U1", "time_zone": "America/New_York"}, {"member_id": "U2", "time_zone": "EST"}],
         },
         "time_zone local_hour weekend_messages",
@@ -203,7 +215,13 @@ REPORTS = {
     "fiscal_activity_rollup": Example(
         {"messages": posts(("U1", at("2014-10-01")), ("U1", at("2014-12-31")), ("", at("2014-12-31")))},
         "fiscal_year fiscal_quarter fiscal_month messages authors",
-        [("FY 14/15", 1, 1, 1, 1), ("FY 14/15", 1, 3, 2, 1), ("FY 14/15", 1, 0, 3, 1), ("FY 14/15", 0, 0, 3, 1), ("All", 0, 0, 3, 1)],
+        [
+            ("FY 14/15", 1, 1, 1, 1),
+            ("FY 14/15", 1, 3, 2, 1),
+            ("FY 14/15", 1, 0, 3, 1),
+            ("FY 14/15", 0, 0, 3, 1),
+            ("All", 0, 0, 3, 1),
+        ],
     ),
     "holiday_activity": Example(
         {"messages": posts(("U1", at("2016-11-01")), ("U2", at("2016-11-01")), ("U1", at("2016-11-24")))},
@@ -295,7 +313,10 @@ REPORTS = {
     ),
     "group_activity": Example(
         {
-            "group_pages": [page(1, usergroups=[group(["U1", None], []), group(["U1", "U2"], ["C1"])]), page(2, 2, False)],
+            "group_pages": [
+                page(1, usergroups=[group(["U1", None], []), group(["U1", "U2"], ["C1"])]),
+                page(2, 2, False),
+            ],
             "messages": posts(("U1", "1"), ("U3", "1")) + posts(("U1", "2"), channel="C2", first_id=3),
         },
         "group_size active_members messages default_channel_messages",
