@@ -69,7 +69,7 @@ def canonical_forms(texts: Texts) -> tuple[Tokens, Tokens]:
     blanked = _WIDE_SIGNS.sub(lambda sign: b" " * len(sign[0]), texts.data)
     words = Texts(blanked, texts.bounds).split(_LETTERS_AND_DIGITS)
     owners = words.owners()
-    spelled = words.as_texts().to_arrow().dictionary_encode()
+    spelled = words.to_arrow().dictionary_encode()
     kinds, values, is_letter = (each[spelled.indices.to_numpy()] for each in _classify(spelled.dictionary))
     kinds[is_letter & (np.roll(kinds, 1) == NUMBER) & ~run_starts(owners)] = UNIT
 

@@ -185,11 +185,10 @@ class Words:
         hashes[long] += segment_sums(mix(tails + mix(offset.view(np.uint64))), bounds_of(counts), np.uint64)
         return hashes
 
-    def as_texts(self) -> Texts:
-        """Each word as a text of its own."""
-        lengths = self.ends - self.starts
-        letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts, lengths)]
-        return Texts(letters.tobytes(), bounds_of(lengths))
+    def to_arrow(self) -> pa.LargeBinaryArray:
+        """The bytes of each word."""
+        edges = np.append(0, np.column_stack([self.starts, self.ends]))
+        return Texts(self.data, edges).to_arrow().take(np.arange(1, len(edges), 2))
 
 
 def whole_windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

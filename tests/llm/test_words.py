@@ -16,7 +16,7 @@ TEXTS = st.lists(st.text("ab\x00é \n ", max_size=40), min_size=1, max_size=8)
 def test_words_are_found_and_only_equal_ones_hash_alike(texts):
     words = Texts.of(pa.array(["skipped", *texts])[1:]).split()
     expected = [word.encode() for text in texts for word in words_of(text)]
-    assert list(words.as_texts()) == expected
+    assert words.to_arrow().to_pylist() == expected
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert len(set(zip(expected, words.hashes()))) == len(set(expected)) == len(set(words.hashes()))
 
