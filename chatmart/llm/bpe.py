@@ -1,7 +1,7 @@
 """BPE encoding and decoding of documents, without a shuffle.
 
-A task reduces each batch of texts to its distinct words, encodes those in one walk over their trie
-(`bpe_trie`), and puts the documents together again by array lookups.
+A task reduces each batch of texts to the distinct words that it has not met yet, encodes those in one
+walk over their trie (`bpe_trie`), and puts the documents together again by array lookups.
 """
 
 from __future__ import annotations
@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from chatmart.llm.bpe_trie import Vocabulary
-from chatmart.llm.documents import Columns, struct_udf, whole_text, with_fields
+from chatmart.llm.documents import BATCH_BYTES, Columns, whole_text, with_computed
+from chatmart.llm.memo import Memo
 from chatmart.llm.vocabularies import broadcast_file
 from chatmart.llm.words import Texts, blocks, bounds_of, list_array
 
-# The texts that share one trie. More of them repeat more words, and take more memory.
-TRIE_BYTES = 16 << 20
-
 # Bytes with which a white-space character can begin in UTF-8.
 _WHITESPACE_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -44,7 +42,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for ids in _Encoder(Vocabulary(definition.value)).encode(batches):
             yield {"token_ids": ids, "n_tokens": ids.value_lengths()}
 
-    return with_fields(docs, struct_udf(compute, _ENCODED)(whole_text()))
+    return with_computed(docs, whole_text(), compute, _ENCODED)
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -60,7 +58,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
         return ({"decoded": decoder.decode(ids[block])} for ids in batches for block in blocks(ids))
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    return with_fields(rows, struct_udf(compute, "decoded string")(ids))
+    return with_computed(rows, ids, compute, "decoded string")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -73,7 +71,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for ids in _Encoder(vocabulary).encode(batches):
             yield {"token_ids": ids, "n_tokens": ids.value_lengths(), "decoded": decoder.decode(ids)}
 
-    return with_fields(docs, struct_udf(compute, f"{_ENCODED}, decoded string")(whole_text()))
+    return with_computed(docs, whole_text(), compute, f"{_ENCODED}, decoded string")
 
 
 def _broadcast_vocabulary(rows: DataFrame, path: str) -> Broadcast:
@@ -100,18 +98,18 @@ class _Encoder:
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of all texts in order, a block at a time."""
+        memo = Memo(self._encode_phrases)
         for batch in batches:
-            for share in blocks(batch, TRIE_BYTES):
-                yield from self._encode_together(batch[share])
+            for share in blocks(batch, BATCH_BYTES):
+                yield from self._encode_together(batch[share], memo)
+                pa.default_memory_pool().release_unused()
 
-    def _encode_together(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+    def _encode_together(self, texts: pa.Array, memo: Memo) -> Iterator[pa.ListArray]:
         phrases, bounds = zip(*(self._phrases(Texts.of(texts[block])) for block in blocks(texts)))
-        phrases = pa.concat_arrays(phrases).dictionary_encode()
-        encodings = self._encode_phrases(Texts.of(phrases.dictionary))
-        done = 0
+        places = memo.locate(pa.concat_arrays(phrases))
         for block_bounds in bounds:
-            yield _concatenate(encodings, phrases.indices.slice(done, block_bounds[-1]), block_bounds)
-            done += block_bounds[-1]
+            yield _concatenate(memo.results, places[: block_bounds[-1]], block_bounds)
+            places = places[block_bounds[-1] :]
 
     def _phrases(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts before each space that surely starts a word, and say which parts are whose.
@@ -126,11 +124,11 @@ class _Encoder:
         edges = np.flatnonzero(cuts)
         return Texts(texts.data, edges).to_arrow().cast(pa.binary()), np.searchsorted(edges, texts.bounds)
 
-    def _encode_phrases(self, phrases: Texts) -> pa.ListArray:
+    def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         added = {content: number for number, content in enumerate(self._vocabulary.added)}
         words: dict[str, int] = {}
         numbers, bounds = array("i"), array("i", [0])
-        for phrase in phrases:
+        for phrase in Texts.of(phrases):
             for part in self._added.split(phrase.decode()):
                 if part in added:
                     numbers.append(added[part])

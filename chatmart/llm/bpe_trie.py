@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Iterable, Iterator
 
 # Bytes that a byte-level vocabulary spells as themselves. The others take U+0100 onwards in order.
@@ -20,7 +21,7 @@ _BYTE_OF = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
-_MAX_REMEMBERED_PAIRS = 1 << 18
+_MAX_REMEMBERED_PAIRS = 1 << 16
 
 
 def trie_branches(words: Iterable[str]) -> Iterator[tuple[int, str]]:
@@ -48,7 +49,8 @@ class Vocabulary:
         _require_plain_byte_level(config)
         self.ids: dict[str, int] = config["model"]["vocab"]
         self.added: dict[str, int] = {token["content"]: token["id"] for token in config["added_tokens"]}
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in config["model"]["merges"]]
+        listed = (merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"].pop("merges"))
+        merges = [(sys.intern(left), sys.intern(right)) for left, right in listed]
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         self._verdicts: dict[tuple[str, str], bool] = {}
 

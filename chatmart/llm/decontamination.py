@@ -10,6 +10,7 @@ The plain words are joined in the same way, since a copy in another case has oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.llm.documents import Columns, attach, doc_id, document_key, expand, free_name, whole_text, with_fields
-from chatmart.llm.sieve import Sieve, build_sieve
+from chatmart.llm.sieve import build_sieve
 from chatmart.llm.templates import NAME, WORD, Tokens, canonical_forms
 from chatmart.llm.words import Texts, rows_as_lists, whole_windows, window_hashes
 from chatmart.scratch import stage
@@ -77,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     The benchmark may have any size. Only the windows that pass its sieve leave the documents' scan.
     """
     items = stage(_windows(benchmark.selectExpr("item_id AS doc_id", "text").distinct(), rules.window))
-    candidates = _windows(docs, rules.window, build_sieve(items, F.col("window")))
+    candidates = _windows(docs, rules.window, build_sieve(items, F.col("window")).for_tasks())
     aligned = (
         candidates.alias("doc")
         .join(items.alias("item"), ["window", "is_template"])
@@ -115,13 +116,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
 
 
-def _windows(docs: DataFrame, width: int, sieve: Sieve | None = None) -> DataFrame:
-    """The windows of both canonical forms, each with the kinds and values of its tokens."""
+def _windows(docs: DataFrame, width: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """The windows of both canonical forms, or those with `wanted` hashes, with their tokens' kinds and values."""
 
     def of_form(rows: pa.RecordBatch, tokens: Tokens, is_template: bool) -> dict[str, pa.Array]:
         starts, owners = whole_windows(tokens.bounds, width)
         hashes = window_hashes(tokens.symbols(), width)[starts]
-        chosen = np.flatnonzero(sieve.test(hashes)) if sieve else np.arange(len(hashes))
+        chosen = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
         members = starts[chosen, None] + np.arange(width)
         specific = 2 * np.sum(tokens.kinds[members] == WORD, axis=1) >= width
         chosen, members = chosen[specific], members[specific]

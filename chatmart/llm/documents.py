@@ -17,6 +17,11 @@ from chatmart.llm.words import Texts, blocks
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+# Texts go to Python in batches of this size, of which an executor holds several copies outside its heap.
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a corpus folder, with all its columns."""
@@ -67,8 +72,17 @@ def with_others_aside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame
     return result.select(*(name if name in own else F.col("others")[name].alias(name) for name in docs.columns))
 
 
-def struct_udf(compute: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str) -> Callable:
-    """A function of one column. `compute` yields the fields of all rows in order, in any portions."""
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to `BATCH_BYTES`, unless one was chosen for it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def with_computed(
+    rows: DataFrame, source: Column, compute: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Add what `compute` makes of one column. It yields the fields of all rows in order, in any portions."""
+    bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -77,7 +91,7 @@ def struct_udf(compute: Callable[[Iterator[pa.Array]], Iterator[Columns]], schem
             yield pa.record_batch(dict(columns), schema=arrow_schema).to_struct_array()
 
     # Unless it is marked so, the optimizer evaluates it once more for a filter on its result.
-    return F.arrow_udf(evaluate, fields).asNondeterministic()
+    return with_fields(rows, F.arrow_udf(evaluate, fields).asNondeterministic()(source))
 
 
 def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], schema: str) -> DataFrame:
@@ -86,11 +100,12 @@ def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], schema: str)
     def compute(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         return (measure(Texts.of(texts[block])) for texts in batches for block in blocks(texts))
 
-    return with_fields(docs, struct_udf(compute, schema)(whole_text()))
+    return with_computed(docs, whole_text(), compute, schema)
 
 
 def expand(rows: DataFrame, extract: Callable[[pa.RecordBatch, Texts], Columns], schema: str) -> DataFrame:
     """The rows, any number of them, that `extract` makes of each block of rows and its `text`."""
+    bound_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

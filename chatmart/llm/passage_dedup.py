@@ -15,17 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.llm.documents import (
-    Columns,
-    attach,
-    doc_id,
-    document_key,
-    expand,
-    free_name,
-    struct_udf,
-    whole_text,
-    with_fields,
-)
+from chatmart.llm.documents import Columns, attach, doc_id, document_key, expand, free_name, whole_text, with_computed
 from chatmart.llm.sieve import likely_in
 from chatmart.llm.sparse_suffixes import LAST_ID, MATCHES, SUFFIXES, Minimisers, PassageRules, match_suffixes
 from chatmart.llm.words import Texts, blocks, list_array, segment_sums
@@ -49,9 +39,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     spans = stage_result(docs.sparkSession, lambda: repeated_spans(docs, rules))
     name = free_name(docs, "_repeats")
     intact, suspects = attach(docs, spans, name)
-    cut = struct_udf(_cut_batches, f"text string, n_removed_words long, removed_spans {_SPANS}")
-    text = F.when(F.col("text").isNotNull(), whole_text()).alias("text")
-    shortened = with_fields(suspects, cut(F.struct(text, F.col(name)["spans"].alias("spans")))).drop(name)
+    marked = F.struct(F.when(F.col("text").isNotNull(), whole_text()).alias("text"), F.col(f"{name}.spans"))
+    schema = f"text string, n_removed_words long, removed_spans {_SPANS}"
+    shortened = with_computed(suspects, marked, _cut_batches, schema).drop(name)
     nothing = {"n_removed_words": F.lit(0).cast("long"), "removed_spans": F.array().cast(_SPANS)}
     return intact.withColumns(nothing).union(shortened)
 

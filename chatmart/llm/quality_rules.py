@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.llm.documents import Columns, annotate, doc_id, whole_text
+from chatmart.llm.documents import Columns, annotate, bound_batches, doc_id, whole_text
 from chatmart.llm.sieve import likely_in
 from chatmart.llm.statistics import BASE_COUNTS, base_counts
 from chatmart.llm.words import PUNCTUATION_APART, Texts, blocks, whole_windows, window_hashes
@@ -84,6 +84,7 @@ def ngram_counts(docs: DataFrame, rules: QualityRules) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "uses": counts[used]})
 
+    bound_batches(docs.sparkSession)
     partial = docs.select(whole_text()).mapInArrow(count, "bucket long, uses long")
     totals = partial.groupBy("bucket").agg(F.expr("sum(uses) AS uses")).toArrow()
     counts = np.zeros(rules.buckets)

@@ -7,12 +7,13 @@ it has room for it lets more rows through, and the result stays the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # 32 MB, which rejects nine rows in ten up to about 50 million keys.
@@ -26,35 +27,44 @@ _SHIFTS = (40, 46, 52, 58)
 class Sieve:
     """A set of well-mixed 64-bit keys, with false positives."""
 
-    cells: Broadcast
-
-    def test(self, keys: np.ndarray) -> np.ndarray:
-        """Inside a task: whether each key may be in the set."""
-        cells, keys = self.cells.value, keys.view(np.uint64)
-        found = cells[(keys & np.uint64(len(cells) - 1)).view(np.int64)]
-        present = np.ones(len(keys), np.uint64)
-        for shift in _SHIFTS:
-            present &= found >> (keys >> shift & 63)
-        return present.astype(bool)
+    spark: SparkSession
+    cells: np.ndarray
 
     def passes(self, key: Column) -> Column:
-        """Whether a key, which is never null, may be in the set."""
-        return F.arrow_udf(lambda keys: pa.array(self.test(keys.to_numpy())), "boolean")(key)
+        """Whether a key, which is never null, may be in the set. The cells arrive as a scalar subquery."""
+        packed = self.spark.createDataFrame(pa.table({"cells": [self.cells.astype(">u8").tobytes()]})).scalar()
+        start = key.bitwiseAND(len(self.cells) - 1).cast("int") * 8 + 1
+        cell = F.conv(F.hex(F.substring(packed, start, 8)), 16, -10).cast("long")
+        return F.bitwise_not(cell).bitwiseAND(_bits(key)) == 0
+
+    def for_tasks(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The same test as a function of many keys, for use inside tasks."""
+        shared = self.spark.sparkContext.broadcast(self.cells)
+
+        def passes(keys: np.ndarray) -> np.ndarray:
+            cells, keys = shared.value, keys.view(np.uint64)
+            found = cells[(keys & np.uint64(len(cells) - 1)).view(np.int64)]
+            present = np.ones(len(keys), np.uint64)
+            for shift in _SHIFTS:
+                present &= found >> (keys >> shift & 63)
+            return present.astype(bool)
+
+        return passes
+
+
+def _bits(key: Column) -> Column:
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _SHIFTS)
+    return reduce(lambda bits, place: bits.bitwiseOR(F.call_function("shiftleft", one, place)), places, F.lit(0))
 
 
 def build_sieve(rows: DataFrame, key: Column, max_cells: int = MAX_CELLS) -> Sieve:
-    """The sieve of a staged table's keys. At most `max_cells` cells are collected and broadcast."""
+    """The sieve of a staged table's keys. At most `max_cells` cells are collected and sent to the tasks."""
     size = min(1 << rows.count().bit_length(), max_cells)
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(key, {shift}) & 63 AS INT))" for shift in _SHIFTS)
-    filled = (
-        rows.select(key.alias("key"))
-        .groupBy(F.expr(f"CAST(key & {size - 1} AS INT) AS cell"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
-    )
+    filled = rows.groupBy(key.bitwiseAND(size - 1).cast("int")).agg(F.bit_or(_bits(key))).toArrow()
     cells = np.zeros(size, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return Sieve(rows.sparkSession.sparkContext.broadcast(cells.view(np.uint64)))
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    return Sieve(rows.sparkSession, cells.view(np.uint64))
 
 
 def likely_in(rows: DataFrame, table: DataFrame, key: Column) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
 
 import numpy as np
@@ -22,7 +23,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chatmart import files
-from chatmart.llm.documents import annotate, whole_text
+from chatmart.llm.documents import BATCH_BYTES, annotate, whole_text
+from chatmart.llm.memo import Memo
 from chatmart.llm.sieve import build_sieve
 from chatmart.llm.vocabularies import broadcast_file
 from chatmart.llm.words import Texts, blocks, segment_sums
@@ -48,7 +50,6 @@ _WORD_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_SHARED_WORDS_BYTES = 16 << 20
 _LIBRARY_CALL_BYTES = 1 << 15
 
 
@@ -145,7 +146,7 @@ class _Counter:
         """Cache entries for a partition's texts."""
         count_block = self._block_counter()
         for batch in batches:
-            for block in blocks(batch["text"], _SHARED_WORDS_BYTES if self.by_words else _LIBRARY_CALL_BYTES):
+            for block in blocks(batch["text"], BATCH_BYTES if self.by_words else _LIBRARY_CALL_BYTES):
                 texts = batch["text"][block]
                 yield pa.record_batch({"digest": self.digests(Texts.of(texts)), "n_tokens": count_block(texts)})
 
@@ -157,17 +158,21 @@ class _Counter:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if self.by_words:
-            return lambda texts: _count_by_words(tokenizer, texts)
+            return partial(_count_by_words, Memo(partial(_count_words, tokenizer)))
         return lambda texts: [len(tokenizer.encode(t, add_special_tokens=False)) for t in texts.to_pylist()]
 
 
-def _count_by_words(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
-    """Encode each distinct word once and add up the counts."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    counts = np.zeros(len(words.dictionary), np.int32)
-    for block in blocks(words.dictionary, _LIBRARY_CALL_BYTES):
-        listed = words.dictionary[block].to_pylist()
+def _count_by_words(memo: Memo, texts: pa.Array) -> np.ndarray:
+    """Add up the counts of each text's words, so that a task encodes a word only once."""
+    words = pc.ascii_split_whitespace(texts)
+    places = memo.locate(words.values)
+    return segment_sums(memo.results.to_numpy()[places], words.offsets.to_numpy())
+
+
+def _count_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    counts = np.zeros(len(words), np.int32)
+    for block in blocks(words, _LIBRARY_CALL_BYTES):
+        listed = words[block].to_pylist()
         owners = tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False).word_ids
         counts[block] = np.bincount(np.array(owners, np.int64), minlength=len(listed))
-    return segment_sums(counts[words.indices.to_numpy()], split.offsets.to_numpy())
+    return pa.array(counts)

@@ -1,9 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatmart.llm.memo import Memo
 from chatmart.llm.sieve import build_sieve
 from chatmart.llm.words import Texts, blocks
 from tests.llm.corpus import words_of
@@ -30,6 +32,22 @@ def test_blocks_cover_all_texts_in_order(texts):
 def test_a_sieve_holds_all_its_keys_and_few_others(spark):
     key = F.xxhash64("id")
     keys = spark.range(20_000).select(key).toArrow()[0].to_numpy()
-    roomy, full = (build_sieve(spark.range(2_000), key, cells).test(keys) for cells in (4096, 2))
-    assert roomy[:2_000].all() and np.mean(roomy[2_000:]) < 0.005
-    assert full.all()
+    roomy, full = (build_sieve(spark.range(2_000), key, cells) for cells in (4096, 2))
+    passed = roomy.for_tasks()(keys)
+    assert passed[:2_000].all() and np.mean(passed[2_000:]) < 0.005
+    assert spark.range(20_000).select(roomy.passes(key)).toArrow()[0].to_pylist() == passed.tolist()
+    assert full.for_tasks()(keys).all()
+
+
+def test_a_memo_computes_each_value_once_until_it_is_full():
+    computed = []
+
+    def upper(values):
+        computed.append("".join(values.to_pylist()))
+        return pc.utf8_upper(values)
+
+    memo = Memo(upper, max_entries=3)
+    for letters in ("abab", "bca", "a", "dca", "ad"):
+        places = memo.locate(pa.array(list(letters)))
+        assert memo.results.take(places).to_pylist() == list(letters.upper())
+    assert computed == ["ab", "c", "", "d", "ad"]
