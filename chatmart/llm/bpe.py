@@ -7,6 +7,7 @@ walk over their trie (`bpe_trie`), and puts the documents together again by arra
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,7 @@ from chatmart.llm.bpe_trie import Vocabulary
 from chatmart.llm.documents import BATCH_BYTES, Columns, whole_text, with_computed
 from chatmart.llm.memo import Memo
 from chatmart.llm.vocabularies import broadcast_file
-from chatmart.llm.words import Texts, blocks, bounds_of, list_array
+from chatmart.llm.words import WHITESPACE, Texts, blocks, bounds_of, list_array
 
 # Bytes with which a white-space character can begin in UTF-8.
 _WHITESPACE_LEADS = bytes([*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -93,8 +94,9 @@ class _Encoder:
         self._splitter = ByteLevel(add_prefix_space=False)
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        unsafe = _WHITESPACE_LEADS + bytes(content.encode()[0] for content in vocabulary.added)
-        self._opens_phrase = bytes(byte not in unsafe for byte in range(256))
+        added = [content.encode() for content in vocabulary.added]
+        self._doubtful_starts = _WHITESPACE_LEADS + bytes(content[0] for content in added)
+        self._plain_marks = string.punctuation.encode().translate(None, b"".join(added))
 
     def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of all texts in order, a block at a time."""
@@ -112,14 +114,15 @@ class _Encoder:
             places = places[block_bounds[-1] :]
 
     def _phrases(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """Cut the texts before each space that surely starts a word, and say which parts are whose.
+        """Cut the texts where the tokenizer surely does, and say which of the phrases are whose.
 
-        Few phrases are distinct, and only those go through the tokenizer's slower splitting rules.
+        That is before the last of a run of white space, and between a letter and a punctuation mark. Few
+        phrases are distinct, and only those go through the tokenizer's slower splitting rules.
         """
         cuts = np.zeros(len(texts.data) + 1, bool)
-        spaces = np.frombuffer(texts.data, np.uint8) == ord(" ")
-        cuts[:-2] = spaces[:-1] & texts.translate(self._opens_phrase).view(bool)[1:]
+        cuts[:-2] = texts.among(WHITESPACE.encode())[:-1] & ~texts.among(self._doubtful_starts)[1:]
         cuts[texts.bounds - 1] = False
+        cuts[1:-1] |= texts.among(string.ascii_letters.encode())[:-1] & texts.among(self._plain_marks)[1:]
         cuts[texts.bounds] = True
         edges = np.flatnonzero(cuts)
         return Texts(texts.data, edges).to_arrow().cast(pa.binary()), np.searchsorted(edges, texts.bounds)

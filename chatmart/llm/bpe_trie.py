@@ -126,7 +126,7 @@ def _require_plain_byte_level(config: dict) -> None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            " " in token["content"] or any(token[option] for option in _ADDED_TOKEN_OPTIONS)
+            any(map(str.isspace, token["content"])) or any(token[option] for option in _ADDED_TOKEN_OPTIONS)
             for token in config["added_tokens"]
         )
     )

@@ -135,17 +135,17 @@ class Texts:
         """With A to Z in lower case."""
         return Texts(self.data.lower(), self.bounds)
 
-    def translate(self, table: bytes) -> np.ndarray:
-        """The entry of a 256-byte table for each byte."""
-        return np.frombuffer(self.data.translate(table), np.uint8)
+    def among(self, members: bytes) -> np.ndarray:
+        """Whether each byte is one of `members`."""
+        return np.frombuffer(self.data.translate(bytes(byte in members for byte in range(256))), bool)
 
     def count(self, members: bytes) -> np.ndarray:
         """How many bytes of each text are among `members`."""
-        return segment_sums(self.translate(bytes(byte in members for byte in range(256))), self.bounds)
+        return segment_sums(self.among(members), self.bounds)
 
     def split(self, classes: bytes = AT_WHITESPACE) -> Words:
         """The runs of bytes of one class within each text, except those of class 0."""
-        kinds = self.translate(classes)
+        kinds = np.frombuffer(self.data.translate(classes), np.uint8)
         changes = np.append(run_starts(kinds), True)
         changes[self.bounds] = True
         edges = np.flatnonzero(changes)
