@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="chatmart-")
+        folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "chatmart").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

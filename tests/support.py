@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -76,6 +79,28 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when executors are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose() -> None:
+        # The pauses grow, so that the jobs get through however slow the machine is.
+        pause = 0.1
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def page(fetch_seq: int, export_id: int = 1, ok: bool | None = True, **fields) -> dict:
     fetched_at = datetime(2016, 8, 1) + timedelta(days=export_id, seconds=fetch_seq)
     header = {"fetch_seq": fetch_seq, "export_id": export_id, "fetched_at": fetched_at, "ok": ok}

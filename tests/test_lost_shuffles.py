@@ -1,6 +1,5 @@
 """Results stay right while shuffle output keeps vanishing, as it does when executors are lost."""
 
-import threading
 from collections import Counter
 from functools import partial
 
@@ -9,7 +8,7 @@ from chatmart.network.queries import channel_overlap
 from chatmart.plans.queries import assign_message_ids, load_messages_incremental
 from chatmart.reports.queries import channel_reply_times, group_channel_gaps
 from chatmart.session import run_together
-from tests.support import connect, rows_of
+from tests.support import connect, losing_shuffle_output, rows_of
 
 QUERIES = (
     load_messages_incremental,
@@ -22,26 +21,12 @@ QUERIES = (
 
 def test_stages_that_are_computed_again_give_the_same_rows(spark, sample_dir):
     folder = sample_dir("sf0.001")
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_shuffle_output() -> None:
-        # The pauses grow, so that the jobs get through however slow the machine is.
-        pause = 0.1
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
 
     def run(query) -> Counter:
         return rows_of(query(spark, folder))
 
-    saboteur = threading.Thread(target=lose_shuffle_output)
-    saboteur.start()
-    try:
+    with losing_shuffle_output(spark):
         results = run_together(spark, *(partial(run, query) for query in QUERIES))
-    finally:
-        finished.set()
-        saboteur.join()
 
     for query, rows in zip(QUERIES, results):
         assert rows == Counter(connect(folder).sql(equivalent_sql(query)).fetchall())
