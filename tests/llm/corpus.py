@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+def plain_counts(text: str | None) -> tuple:
+    """The counts of the quality rules and their base verdict, in plain Python."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeats = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Nulls, empty and very long texts, repeated rows, a shared id, and unusual characters."""
     return [

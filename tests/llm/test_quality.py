@@ -10,7 +10,7 @@ from chatmart.llm import queries
 from chatmart.llm.documents import read_table
 from chatmart.llm.quality_classifier import STATISTICS, classify_quality, fit_quality_model, isotonic_curve
 from chatmart.llm.quality_rules import QualityRules, apply_quality_rules, trusted_documents
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, odd_rows, plain_counts, prose, words_of
 from tests.support import frame, physical_plan, rows_of
 
 LABELS = "doc_id long, quality int"
@@ -21,17 +21,6 @@ def junk(seed: int, words: int) -> str:
     return "### ".join(words_of(prose(seed, words)))
 
 
-def plain_counts(text: str | None) -> tuple:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    uses = Counter(windows)
-    repeats = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
-
-
 def test_counts_and_base_rules_equal_plain_python(spark):
     distinct = [f"w{n}" for n in range(100)]
     texts = [
