@@ -4,14 +4,14 @@ from functools import partial
 
 from chatmart.llm import queries
 from chatmart.session import run_together
-from tests.support import losing_shuffle_output, rows_of
+from tests.support import losing_shuffle_output
 
 QUERIES = (queries.near_duplicates, queries.deduplicated_passages, queries.balanced_shards, queries.formatted_chats)
 
 
 def test_results_survive_the_loss_of_shuffle_output(spark, sample_dir):
     def run(query):
-        return rows_of(query(spark, sample_dir("sf0.001")))
+        return sorted(query(spark, sample_dir("sf0.001")).collect())
 
     jobs = [partial(run, query) for query in QUERIES]
     undisturbed = run_together(spark, *jobs)
