@@ -109,8 +109,8 @@ class IncrementalLoad(HistoryMerge):
     """
 
     def __init__(self, warehouse: Warehouse, pages: DataFrame, latest: Epoch, lookback: int = 0):
-        self.oldest, self.latest = last_checkpoint(warehouse.load_log) - lookback, latest
-        super().__init__(warehouse, pages, (self.oldest, latest))
+        self.logged, self.latest = last_checkpoint(warehouse.load_log), latest
+        super().__init__(warehouse, pages, (self.logged - lookback, latest))
 
     def write_checkpoint(self) -> None:
         """Log the upper bound, unless a page failed: the next load must then cover it again."""
@@ -132,14 +132,14 @@ class StrictLoad(IncrementalLoad):
     @cached_property
     def coverage(self) -> DataFrame:
         """Each known channel's `complete_to`."""
-        return checkpoint(landed_until(self.pages, self.warehouse.channels, self.oldest, self.latest))
+        return checkpoint(landed_until(self.pages, self.warehouse.channels, self.logged, self.latest))
 
     def write_checkpoint(self) -> None:
         """Report the incomplete channels, and log the bound that all have reached if it is a new one."""
         incomplete = self.coverage.where(F.col("complete_to") < self.latest)
         self.warehouse.table(schemas.INCOMPLETE_CHANNELS).replace(incomplete)
         bound = self.coverage.agg(F.min("complete_to")).first()[0]
-        if bound is not None and bound > self.oldest:
+        if bound is not None and bound > self.logged:
             record_checkpoints(self.warehouse, bound)
 
 

@@ -140,10 +140,10 @@ class Table:
 
         Rows that it adds for other folders are appended to those.
         """
-        rows, is_rewritten = change(self.read_folders(folders)), self.in_folders(folders)
-        writes = [lambda: self._write(change(self.read_folders(())).where(~is_rewritten), "append")]
+        changed, added = change(self.read_folders(folders)), change(self.read_folders(()))
+        writes = [lambda: self._write(added.where(~self.in_folders(folders)), "append")]
         if folders:
-            writes.append(lambda: self._swap(rows.where(is_rewritten)))
+            writes.append(lambda: self._swap(changed.where(self.in_folders(folders))))
         run_together(self.spark, *writes)
         self._on_change(self)
 

@@ -45,7 +45,8 @@ def _merge_history(warehouse: Warehouse, batch: DataFrame) -> None:
     released = lookup(waiting.read(), known, "channel_id", "left_semi")
     # Staged, so that pages which come as JSON are parsed once.
     pages = stage(batch.unionByName(released, allowMissingColumns=True))
-    waiting.append_absent(lookup(succeeded(pages), known, "channel_id", "left_anti"))
+    listable = succeeded(pages).where(f"channel_id != '{schemas.UNKNOWN}'")
+    waiting.append_absent(lookup(listable, known, "channel_id", "left_anti"))
 
     merge = HistoryMerge(warehouse, pages)
     if warehouse.has(schemas.DATES):
