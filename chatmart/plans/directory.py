@@ -79,16 +79,19 @@ def replace_stars(warehouse: Warehouse, pages: DataFrame) -> None:
     """Replace each known member's stars from their newest listing without a failed page.
 
     A member without one keeps their earlier stars and does not hold up anyone else. A failed page
-    that names no member may be anyone's: a listing then needs as many pages as it announces.
+    that names no member may be anyone's: stored stars then give way only to a listing that has as many
+    pages as it announces.
     """
     warehouse.recover(schemas.STARS)
+    stored = warehouse.read(schemas.STARS)
     if not responses.failed(pages).where("member_id IS NULL").isEmpty():
         listings = pages.groupBy("member_id", "export_id")
         counted = listings.agg(F.expr("count(DISTINCT coalesce(page_no, fetch_seq)) >= max(paging.pages) AS whole"))
-        pages = lookup(pages, counted.where("whole"), ["member_id", "export_id"], "left_semi")
+        risky = counted.where("whole IS NOT TRUE").join(stored.select("member_id").distinct(), "member_id")
+        pages = lookup(pages, risky, ["member_id", "export_id"], "left_anti")
     exports = responses.newest_complete_exports(pages, "member_id")
     exports = responses.scope_to_known(exports, warehouse.members, "member_id")
-    _write_stars(warehouse, warehouse.read(schemas.STARS), pages, exports)
+    _write_stars(warehouse, stored, pages, exports)
 
 
 def replace_stars_strictly(warehouse: Warehouse, pages: DataFrame) -> None:
