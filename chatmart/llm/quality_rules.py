@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.llm.documents import Columns, annotate, bound_batches, doc_id, whole_text
-from chatmart.llm.sieve import likely_in
+from chatmart.llm.sieve import surely_in
 from chatmart.llm.statistics import BASE_COUNTS, base_counts
 from chatmart.llm.words import PUNCTUATION_APART, Texts, blocks, whole_windows, window_hashes
 from chatmart.session import run_together
@@ -41,8 +41,7 @@ class QualityRules:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id` and `text` of the documents for which some label has `quality` 1."""
-    good = labels.where("quality = 1").select(doc_id())
-    return likely_in(docs.select(doc_id(), "text"), good, F.xxhash64("doc_id")).join(good.distinct(), "doc_id")
+    return surely_in(docs.select(doc_id(), "text"), labels.where("quality = 1").select(doc_id()), "doc_id")
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

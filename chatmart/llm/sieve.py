@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart.operators.joins import lookup
+from chatmart.scratch import stage
+
 # 32 MB, which rejects nine rows in ten up to about 50 million keys.
 MAX_CELLS = 1 << 22
 
@@ -70,3 +73,15 @@ def build_sieve(rows: DataFrame, key: Column, max_cells: int = MAX_CELLS) -> Sie
 def likely_in(rows: DataFrame, table: DataFrame, key: Column) -> DataFrame:
     """All rows whose `key` is also one of a staged table's, and a few more. Nothing is shuffled."""
     return rows.where(build_sieve(table, key).passes(key))
+
+
+def surely_in(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """An exact semi join on one column that shuffles that column, but hardly any whole rows.
+
+    A second sieve holds the values that get through the first by mistake. Only rows that pass both are joined.
+    """
+    key, wanted = F.xxhash64(column), table.select(column).distinct()
+    likely = likely_in(rows, table, key)
+    mistaken = stage(likely.select(column).distinct().join(wanted, column, "left_anti"))
+    doubtful = build_sieve(mistaken, key).passes(key)
+    return likely.where(~doubtful).unionByName(lookup(likely.where(doubtful), wanted, column, "inner"))

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatmart.llm.memo import Memo
-from chatmart.llm.sieve import build_sieve
+from chatmart.llm.sieve import build_sieve, likely_in, surely_in
 from chatmart.llm.words import Texts, blocks
 from tests.llm.corpus import words_of
 
@@ -39,6 +39,12 @@ def test_a_sieve_holds_all_its_keys_and_few_others(spark):
     assert full.for_tasks()(keys).all()
 
 
+def test_the_sieved_semi_join_is_exact_despite_false_positives(spark):
+    rows, table = spark.range(200_000), spark.range(4_000)
+    assert likely_in(rows, table, F.xxhash64("id")).count() > 4_000
+    assert sorted(surely_in(rows, table, "id").collect()) == table.collect()
+
+
 def test_a_memo_computes_each_value_once_until_it_is_full():
     computed = []
 
