@@ -15,8 +15,8 @@ from chatmart.functions.epochs import date_key, timed
 from chatmart.scratch import checkpoint
 
 _ACTIVE_DAYS = 84
-# All history counts, but a day's weight in the level halves every twelve weeks.
-_DAILY_DECAY = 0.5 ** (1 / 84)
+# All history counts, but a day's weight in the level halves every sixteen weeks.
+_DAILY_DECAY = 0.5 ** (1 / 112)
 
 
 def daily_forecast(messages: DataFrame, cut: date, horizon_days: int = 28) -> DataFrame:
