@@ -52,6 +52,12 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder
     assert len(encoded) == len(texts) and all(row.round_trips for row in encoded)
 
 
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_a_stage_takes_a_table_of_nothing_but_nulls(spark, folder, name, apply):
+    result = apply(spark, full_documents(spark, [(None, None)] * 2), folder)
+    assert len(result.collect()) == (0 if name == "quality_rules" else 2)
+
+
 ODD_IDS = Counter(doc_id for doc_id, _ in odd_rows())
 SURVIVORS = {
     "quality_rules": Counter({None: 1, 9006: 3, 9007: 2, 9009: 1}),

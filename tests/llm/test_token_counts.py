@@ -56,6 +56,11 @@ def test_a_hit_is_answered_from_the_cache(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_table_of_nothing_but_nulls(spark, tmp_path):
+    counts = count_tokens(documents(spark, [(None, None)]), tokenizer_path(COUNTING_TOKENIZER), str(tmp_path))
+    assert rows_of(counts) == {(None, 0, 0, False): 1}
+
+
 def test_an_empty_table_adds_nothing(spark, tmp_path):
     assert count_tokens(documents(spark, []), tokenizer_path(COUNTING_TOKENIZER), str(tmp_path)).collect() == []
     assert not data_files(tmp_path)

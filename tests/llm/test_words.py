@@ -1,12 +1,18 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatmart.llm.memo import Memo
+from chatmart.llm.quality_rules import QualityRules, hashed_ngrams
 from chatmart.llm.sieve import build_sieve, likely_in, surely_in
+from chatmart.llm.signatures import ShingleSets
+from chatmart.llm.sparse_suffixes import Minimisers, PassageRules
+from chatmart.llm.statistics import base_counts
+from chatmart.llm.templates import canonical_forms
 from chatmart.llm.words import Texts, blocks
 from tests.llm.corpus import words_of
 
@@ -29,6 +35,17 @@ def test_blocks_cover_all_texts_in_order(texts):
     assert [text for block in blocks(pa.array(texts), 16) for text in texts[block]] == texts
 
 
+@pytest.mark.parametrize("texts", [[""], ["", ""], [" \n"], ["", "one"], ["?!"]], ids=repr)
+def test_a_block_may_have_hardly_any_words(texts):
+    block, n_words = Texts.of(pa.array(texts)), [len(words_of(text)) for text in texts]
+    assert base_counts(block)["n_words"].tolist() == n_words
+    assert len(hashed_ngrams(block, QualityRules())[0]) == sum(n_words)
+    assert ShingleSets(block, 5).signatures(8).shape == (sum(n_words), 8)
+    assert [len(form.symbols()) for form in canonical_forms(block)] == [texts.count("one")] * 2
+    retained = Minimisers(block.split(), PassageRules())
+    assert len(retained.flanks(np.arange(len(retained.heads)))) == 0
+
+
 def test_a_sieve_holds_all_its_keys_and_few_others(spark):
     key = F.xxhash64("id")
     keys = spark.range(20_000).select(key).toArrow()[0].to_numpy()
