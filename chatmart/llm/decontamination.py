@@ -6,12 +6,16 @@ leak if it is long enough and its slots are consistent: wherever the item repeat
 document repeats its replacement, and different names stay different.
 
 The plain words are joined in the same way, since a copy in another case has other slots.
+
+A document's promising windows are grouped into excerpts, and each distinct excerpt is aligned once.
+So a phrase that many documents and many items share never pairs those documents with those items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,21 @@ from pyspark.sql import functions as F
 from chatmart.llm.documents import Columns, attach, doc_id, document_key, expand, free_name, whole_text, with_fields
 from chatmart.llm.sieve import build_sieve
 from chatmart.llm.templates import NAME, WORD, Tokens, canonical_forms
-from chatmart.llm.words import Texts, rows_as_lists, whole_windows, window_hashes
+from chatmart.llm.words import (
+    Texts,
+    bounds_of,
+    list_array,
+    mix,
+    rows_as_lists,
+    run_starts,
+    segment_sums,
+    whole_windows,
+    window_hashes,
+)
+from chatmart.operators.joins import lookup
 from chatmart.scratch import stage
 
-_WINDOWS = (
-    "doc_id long, key long, window long, is_template boolean, position int, length int, "
-    "kinds array<tinyint>, fillers array<long>"
-)
+_WINDOW = "window long, position int, kinds array<tinyint>, fillers array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,27 +89,63 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     The benchmark may have any size. Only the windows that pass its sieve leave the documents' scan.
     """
-    items = stage(_windows(benchmark.selectExpr("item_id AS doc_id", "text").distinct(), rules.window))
-    candidates = _windows(docs, rules.window, build_sieve(items, F.col("window")).for_tasks())
-    aligned = (
-        candidates.alias("doc")
-        .join(items.alias("item"), ["window", "is_template"])
-        .selectExpr(
-            "doc.doc_id",
-            "doc.key",
-            "item.doc_id AS item_id",
-            "item.key AS item_key",
-            "item.length",
-            "is_template",
-            "doc.position - item.position AS shift",
-            """explode(transform(item.kinds, (kind, i) -> struct(
-                item.position + i AS place, struct(kind, item.fillers[i] AS old, doc.fillers[i] AS new) AS slot
-            ))) AS token""",
-        )
+    items = item_windows(benchmark, rules)
+    excerpts = find_excerpts(docs, items, rules)
+    leaks = stage(_leaking(matching_windows(excerpts, items), rules))
+    return lookup(excerpts.select("doc_id", "key", "excerpt"), leaks, "excerpt", "inner").drop("excerpt")
+
+
+def item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Every window of every item, staged, with the item's `length` in tokens."""
+
+    def extract(tokens: Tokens, _: bool) -> tuple[np.ndarray, Columns]:
+        starts, owners, hashes = _specific_windows(tokens, rules.window)
+        windows = _describe(tokens, starts, hashes, starts - tokens.bounds[owners], rules.window)
+        return owners, {"length": pa.array(np.diff(tokens.bounds)[owners]), **windows}
+
+    items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
+    return stage(_of_both_forms(items, extract, f"length int, {_WINDOW}"))
+
+
+def find_excerpts(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The stretches of each document whose windows pass the items' sieve, staged.
+
+    An excerpt ends at a gap that no item could span, and `excerpt` is a hash of all that it holds. Of
+    the equal ones in a block of documents, only the first lists its `windows`.
+    """
+    wanted = build_sieve(items, F.col("window")).for_tasks()
+    longest_item = items.agg(F.max("length")).first()[0] or 0
+    extract = partial(_excerpts, width=rules.window, wanted=wanted, gap=longest_item)
+    return stage(_of_both_forms(docs, extract, f"excerpt long, windows array<struct<{_WINDOW}>>"))
+
+
+def matching_windows(excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows of the distinct excerpts, as `doc`, joined with the equal ones of items, as `item`."""
+    windows = excerpts.selectExpr("excerpt", "is_template", "inline(windows)").distinct()
+    return lookup(_packed(windows, "doc"), _packed(items, "item"), ["window", "is_template"], "inner")
+
+
+def _packed(windows: DataFrame, name: str) -> DataFrame:
+    keys = ("window", "is_template")
+    return windows.select(*keys, F.struct(*(column for column in windows.columns if column not in keys)).alias(name))
+
+
+def _leaking(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """The alignments of excerpts with items that are long enough and have consistent slots."""
+    aligned = matches.selectExpr(
+        "doc.excerpt",
+        "item.doc_id AS item_id",
+        "item.key AS item_key",
+        "item.length",
+        "is_template",
+        "doc.position - item.position AS shift",
+        """explode(transform(item.kinds, (kind, i) -> struct(
+            item.position + i AS place, struct(kind, item.fillers[i] AS old, doc.fillers[i] AS new) AS slot
+        ))) AS token""",
     )
     # An alignment has at most one entry for each token of its item.
     alignments = (
-        aligned.groupBy("doc_id", "key", "item_id", "item_key", "length", "is_template", "shift")
+        aligned.groupBy("excerpt", "item_id", "item_key", "length", "is_template", "shift")
         .agg(
             F.expr("size(collect_set(token.place)) AS tokens"),
             F.expr(f"collect_set(token.slot) FILTER (WHERE token.slot.kind != {WORD}) AS slots"),
@@ -107,8 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     conflicts = F.expr("size(slots) - size(array_distinct(slots.old)) + size(names) - size(array_distinct(names.new))")
     long_enough = F.col("tokens") >= F.least("length", F.lit(rules.min_tokens))
     return alignments.where(long_enough & (conflicts <= rules.max_slot_conflicts)).selectExpr(
-        "doc_id",
-        "key",
+        "excerpt",
         "item_id",
         "is_template",
         "tokens",
@@ -116,31 +163,65 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
 
 
-def _windows(docs: DataFrame, width: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """The windows of both canonical forms, or those with `wanted` hashes, with their tokens' kinds and values."""
-
-    def of_form(rows: pa.RecordBatch, tokens: Tokens, is_template: bool) -> dict[str, pa.Array]:
-        starts, owners = whole_windows(tokens.bounds, width)
-        hashes = window_hashes(tokens.symbols(), width)[starts]
-        chosen = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
-        members = starts[chosen, None] + np.arange(width)
-        specific = 2 * np.sum(tokens.kinds[members] == WORD, axis=1) >= width
-        chosen, members = chosen[specific], members[specific]
-        owners = owners[chosen]
-        return {
-            "doc_id": rows["doc_id"].take(owners),
-            "key": rows["key"].take(owners),
-            "window": pa.array(hashes[chosen].view(np.int64)),
-            "is_template": pa.repeat(is_template, len(chosen)),
-            "position": pa.array(starts[chosen] - tokens.bounds[owners]),
-            "length": pa.array(np.diff(tokens.bounds)[owners]),
-            "kinds": rows_as_lists(tokens.kinds[members]),
-            "fillers": rows_as_lists(tokens.values[members].view(np.int64)),
-        }
-
-    def extract(rows: pa.RecordBatch, texts: Texts) -> Columns:
+def _of_both_forms(
+    docs: DataFrame, extract: Callable[[Tokens, bool], tuple[np.ndarray, Columns]], schema: str
+) -> DataFrame:
+    """The rows that `extract` makes of the plain words and of the templates. It also says whose they are."""
+
+    def of_form(rows: pa.RecordBatch, tokens: Tokens, is_template: bool) -> Columns:
+        owners, columns = extract(tokens, is_template)
+        names = {name: rows[name].take(owners) for name in ("doc_id", "key")}
+        return {**names, "is_template": pa.repeat(is_template, len(owners)), **columns}
+
+    def of_block(rows: pa.RecordBatch, texts: Texts) -> Columns:
         words, template = canonical_forms(texts)
         plain, slotted = of_form(rows, words, False), of_form(rows, template, True)
         return {name: pa.concat_arrays([plain[name], slotted[name]]) for name in plain}
 
-    return expand(docs.select(doc_id(), document_key(), whole_text()), extract, _WINDOWS)
+    texts = docs.select(doc_id(), document_key(), whole_text())
+    return expand(texts, of_block, f"doc_id long, key long, is_template boolean, {schema}")
+
+
+def _specific_windows(
+    tokens: Tokens, width: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the text and the hash of each window, or each `wanted` one, that is at least half words."""
+    starts, owners = whole_windows(tokens.bounds, width)
+    hashes = window_hashes(tokens.symbols(), width)[starts]
+    chosen = np.flatnonzero(wanted(hashes)) if wanted else np.arange(len(hashes))
+    words = np.sum(tokens.kinds[starts[chosen, None] + np.arange(width)] == WORD, axis=1)
+    chosen = chosen[2 * words >= width]
+    return starts[chosen], owners[chosen], hashes[chosen]
+
+
+def _describe(tokens: Tokens, starts: np.ndarray, hashes: np.ndarray, positions: np.ndarray, width: int) -> Columns:
+    """The windows as the columns of `_WINDOW`."""
+    members = starts[:, None] + np.arange(width)
+    return {
+        "window": pa.array(hashes.view(np.int64)),
+        "position": pa.array(positions),
+        "kinds": rows_as_lists(tokens.kinds[members]),
+        "fillers": rows_as_lists(tokens.values[members].view(np.int64)),
+    }
+
+
+def _excerpts(
+    tokens: Tokens, is_template: bool, width: int, wanted: Callable[[np.ndarray], np.ndarray], gap: int
+) -> tuple[np.ndarray, Columns]:
+    starts, owners, hashes = _specific_windows(tokens, width, wanted)
+    openings = np.flatnonzero(run_starts(owners) | (np.diff(starts, prepend=0) > gap))
+    bounds = np.append(openings, len(starts))
+    sizes = np.diff(bounds)
+    positions = starts - np.repeat(starts[openings], sizes)
+
+    contents = mix(hashes + (2 * positions + is_template).astype(np.uint64))
+    for place in range(width):
+        contents = mix(contents + tokens.values[starts + place])
+    names = segment_sums(contents, bounds, np.uint64).view(np.int64)
+
+    is_first = np.zeros(len(names), bool)
+    is_first[np.unique(names, return_index=True)[1]] = True
+    listed = np.repeat(is_first, sizes)
+    windows = pa.record_batch(_describe(tokens, starts[listed], hashes[listed], positions[listed], width))
+    lists = list_array(windows.to_struct_array(), bounds_of(sizes * is_first))
+    return owners[openings], {"excerpt": pa.array(names), "windows": lists}

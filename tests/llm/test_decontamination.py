@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from chatmart.llm import queries
-from chatmart.llm.decontamination import mark_contaminated
+from chatmart.llm.decontamination import LeakRules, find_excerpts, item_windows, mark_contaminated, matching_windows
 from chatmart.llm.documents import read_table
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, rows_of
@@ -40,6 +40,7 @@ CASES = {
     "one person became two": (walk(a="Zoe", b="Li", c="Max", d="Zoe", n="8", m="5", k="61"), [], False),
     "two people became one": (walk(**renamed("Zoe"), b="Zoe", n="8", m="5", k="61"), [], False),
     "thirteen words": (" ".join(walk().split()[3:16]), [1], False),
+    "two short stretches in their places": (" ".join([*walk().split()[:9], "x", *walk().split()[10:19]]), [1], False),
     "twelve words": (" ".join(walk().split()[3:15]), [], False),
     "a short item, whole": (SHORT, [2], False),
     "a short item, in part": (SHORT.removesuffix("lake?"), [], False),
@@ -74,6 +75,18 @@ def test_odd_rows_are_judged_by_their_own_texts(spark):
     assert rows_of(marked, "doc_id", "text", "contaminated", "_leaks") == expected
 
 
+def test_a_phrase_of_many_documents_and_many_items_is_joined_once_for_each_item(spark):
+    phrase, rules = "choose the best answer to the following question please", LeakRules()
+    benchmark = frame(spark, ITEMS, [(n, f"{phrase} q{'x' * n} {prose(n, 10)}") for n in range(40)])
+    rows = [(n, f"{prose(-n, n % 5)} {phrase} thanks") for n in range(500)]
+    docs = documents(spark, [*rows, (500, f"{phrase} qxxx {prose(3, 10)}")])
+
+    items = item_windows(benchmark, rules)
+    assert matching_windows(find_excerpts(docs, items, rules), items).count() < 2 * len(rows)
+    leaks = mark_contaminated(docs, benchmark).where("contaminated").collect()
+    assert [(row.doc_id, row.item_ids) for row in leaks] == [(500, [3])]
+
+
 def test_empty_tables(spark, benchmark):
     assert mark_contaminated(documents(spark, []), benchmark).collect() == []
     unmatched = mark_contaminated(documents(spark, [(1, walk())]), frame(spark, ITEMS, []))
