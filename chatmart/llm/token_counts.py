@@ -1,7 +1,8 @@
 """Token counts through a cache of digests, so that no content is ever encoded twice.
 
 The cache is a Parquet table of `digest` and `n_tokens`, with one folder for each tokenizer
-version. It is only ever appended to.
+version. It is only ever appended to. A call scans it once, through a sieve of its own digests, so a
+small batch does not shuffle a large cache.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from chatmart import files
 from chatmart.llm.documents import BATCH_BYTES, annotate, whole_text
 from chatmart.llm.memo import Memo
-from chatmart.llm.sieve import build_sieve
+from chatmart.llm.sieve import build_sieve, likely_in
 from chatmart.llm.vocabularies import broadcast_file
 from chatmart.llm.words import Texts, blocks, segment_sums
 from chatmart.operators.joins import lookup
@@ -66,25 +67,21 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> Dat
     folder = files.join(cache_folder, f"tokenizer={counter.version()}")
     files.make_folder(spark, folder)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(CACHE_SCHEMA).parquet(folder)
-
     texts = docs.select("doc_id", whole_text()).withColumn("key", F.xxhash64("text"))
     digested = annotate(texts, lambda block: {"digest": counter.digests(block)}, "digest binary")
     rows = stage(digested.selectExpr("doc_id", "CAST(octet_length(text) AS LONG) AS n_bytes", "key", "digest"))
-    contents = rows.groupBy("digest").agg(F.expr("min(key) AS key"), F.expr("count(*) AS copies"))
-    misses = stage(contents.join(stored(), "digest", "left_anti"))
+    stored = likely_in(spark.read.schema(CACHE_SCHEMA).parquet(folder), rows, F.xxhash64("digest"))
+    contents = stage(
+        rows.groupBy("digest")
+        .agg(F.expr("min(key) AS key"), F.expr("count(*) AS copies"))
+        .join(stored.groupBy("digest").agg(F.expr("min(n_tokens) AS n_tokens")), "digest", "left")
+    )
+    counts = contents.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cached")
+    misses = contents.where("n_tokens IS NULL").drop("n_tokens")
     if not misses.isEmpty():
-        counted = _texts_to_encode(texts, rows, misses, counter).mapInArrow(counter.count, CACHE_SCHEMA)
+        counted = stage(_texts_to_encode(texts, rows, misses, counter).mapInArrow(counter.count, CACHE_SCHEMA))
         counted.write.parquet(folder, mode="append")
-
-    counts = (
-        stored()
-        .groupBy("digest")
-        .agg(F.expr("min(n_tokens) AS n_tokens"))
-        .join(misses, "digest", "left")
-        .selectExpr("digest", "n_tokens", "copies IS NULL AS cached")
-    )
+        counts = counts.unionByName(counted.withColumn("cached", F.lit(False)))
     return lookup(rows, counts, "digest").select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
