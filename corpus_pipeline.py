@@ -8,12 +8,14 @@ they were given, extra ones included. An empty table passes through every stage.
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmart import files
 from chatmart.llm import bpe
 from chatmart.llm.decontamination import mark_contaminated
 from chatmart.llm.documents import read_table, with_others_aside
@@ -22,7 +24,7 @@ from chatmart.llm.passage_dedup import remove_repeated_passages
 from chatmart.llm.quality_rules import apply_quality_rules, trusted_documents
 from chatmart.llm.queries import ENCODING_TOKENIZER
 from chatmart.llm.vocabularies import tokenizer_path
-from chatmart.scratch import stage_result
+from chatmart.scratch import scratch_scope, stage_result
 from chatmart.session import build_session
 
 
@@ -71,20 +73,44 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, with its `labels` and its `benchmark`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, with its `labels` and its `benchmark`.
+
+    A stage's result is removed once the next one's is written. With a `work_folder` all results stay
+    there instead, and a later run continues after the last complete one. Such a folder belongs to one corpus.
+    """
+
+    def result_of(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        name, apply = STAGES[count - 1]
+        store = partial(_kept_result, folder=files.join(work_folder, name)) if work_folder else stage_result
+        return store(spark, lambda: apply(spark, result_of(count - 1), sf_dir))
+
+    return result_of(len(STAGES))
+
+
+def _kept_result(spark: SparkSession, build: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """The complete result in a folder, built first if there is none.
+
+    Each attempt writes a subfolder of its own, so what a killed one left is neither read nor removed.
+    """
+    attempts = sorted(files.join(folder, name) for name in files.names_in(spark, folder))
+    path = next((attempt for attempt in attempts if files.exists(spark, files.join(attempt, "_SUCCESS"))), None)
+    if path is None:
+        path = files.join(folder, f"attempt-{uuid.uuid4().hex}")
+        with scratch_scope():
+            build().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    return spark.read.parquet(path)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
     parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work-folder", help="keep each stage's result here, and continue from those that it holds")
     args = parser.parse_args()
-    run(build_session(), args.corpus).write.parquet(args.output)
+    run(build_session(), args.corpus, args.work_folder).write.parquet(args.output)
 
 
 if __name__ == "__main__":

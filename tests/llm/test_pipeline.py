@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from chatmart import files
 from chatmart.llm.queries import ENCODING_TOKENIZER
 from chatmart.llm.vocabularies import tokenizer_path
+from chatmart.scratch import shared_folder
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import frame
 
@@ -76,3 +78,35 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, apply):
         assert {(row.kept, row.contaminated, row.n_removed_words, row["a.b"]) for row in rows} == {("extra",) * 4}
         assert {(row.doc_id, row.text) for row in rows} <= set(odd_rows())
     assert apply(spark, full_documents(spark, []), folder).collect() == []
+
+
+def test_a_stopped_run_continues_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch):
+    calls, broken = [], [True]
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.where("raise_error('stopped') IS NULL" if broken else "doc_id >= 8")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    # A made-up remnant of a writer that was killed.
+    remnant = tmp_path / "second" / "attempt-0" / "part-0.parquet"
+    remnant.parent.mkdir(parents=True)
+    remnant.write_text("cut off")
+
+    broken.clear()
+    for _ in range(2):
+        assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect()) == [8, 9]
+    assert calls == ["first", "second", "second"] and remnant.exists()
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda spark, docs, folder: docs) for name in "abc"])
+    before = files.names_in(spark, shared_folder(spark))
+    assert corpus_pipeline.run(spark, folder).count() == len(CLEAN) + len(PLANTED)
+    assert len(files.names_in(spark, shared_folder(spark)) - before) == 1
