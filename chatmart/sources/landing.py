@@ -16,6 +16,8 @@ these are further fields of the response.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +27,8 @@ from chatmart.schemas import LANDED_LINES, Endpoint, ddl
 from chatmart.sources.tables import no_rows, write_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Variants accept any JSON type, so only bad syntax keeps these fields from being read.
+_STATUS = {"ok": "variant", "error": "variant"}
 
 
 def _line_id(file: str) -> str:
@@ -92,65 +96,93 @@ def read_lines(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFra
     return lines
 
 
+def _with_object(lines: DataFrame, name: str, text: str, fields: Mapping[str, str]) -> DataFrame:
+    """Add the SQL expression `text` as a struct; null unless it is exactly one JSON object of those types."""
+    # Spark's parser stops at the end of the first value, so the text is parsed inside a frame in
+    # which a seal must come right after it. The seal is the text's hash, which it cannot hold itself.
+    frame = F.from_json(
+        F.expr(f"""concat('{{"found":[', {text}, ',{{"ok":', xxhash64({text}), '}}]}}')"""),
+        f"found array<struct<{ddl(fields)}>>, corrupt string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
+    )
+    # No filter is pushed through `inline`, so the text is parsed once and not again in each filter.
+    sealed = f"to_json(get(found, 1).ok) = STRING(xxhash64({text}))"
+    return lines.select("*", F.inline(F.array(frame))).selectExpr(
+        *lines.columns, f"IF(corrupt IS NULL AND {sealed}, get(found, 0), NULL) AS {name}"
+    )
+
+
+def _verdict(head: str) -> list[str]:
+    """SQL for `ok`, `error` and `reason`, from a struct of `_STATUS` that is null if it was unreadable."""
+    said_ok = f"to_json({head}.ok) <=> 'true'"
+    return [
+        f"IF({head} IS NULL, NULL, {said_ok}) AS ok",
+        f"IF(schema_of_variant({head}.error) = 'STRING', CAST({head}.error AS STRING), NULL) AS error",
+        f"CASE WHEN {head} IS NULL THEN 'unreadable' WHEN NOT {said_ok} THEN 'not_ok' END AS reason",
+    ]
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's verdict: `ok`, the service's `error`, and the `reason` why it is bad.
 
     A line is `unreadable` (with `ok` null) unless its body is exactly one well-formed JSON
     object, and `not_ok` unless that object's `ok` is the JSON value true.
     """
-    # Spark's parser stops at the end of the first value, so the body is parsed inside a frame in
-    # which a seal must come right after it. The seal is the body's hash, which it cannot hold
-    # itself. Variants accept any JSON type, so only bad syntax counts as corrupt.
-    frame = F.from_json(
-        F.expr("""concat('{"found":[', body, ',{"ok":', xxhash64(body), '}]}')"""),
-        "found array<struct<ok:variant, error:variant>>, corrupt string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
-    )
-    # No filter is pushed through `inline`, so the body is parsed once and not again in each filter.
-    sealed = "to_json(get(found, 1).ok) = STRING(xxhash64(body))"
-    parsed = lines.select("*", F.inline(F.array(frame))).selectExpr(
-        *lines.columns, f"IF(corrupt IS NULL AND {sealed}, get(found, 0), NULL) AS head"
-    )
-    said_ok = "to_json(head.ok) <=> 'true'"
-    return parsed.selectExpr(
+    return _with_object(lines, "head", "body", _STATUS).selectExpr(*lines.columns, *_verdict("head"))
+
+
+def _check_and_parse(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add the verdict of `check_lines` and the `fields` as the struct `payload`.
+
+    One pass settles both for a body of the declared types. Only the others are read again: for their
+    syntax alone and, if that is sound, for what can be saved of their fields.
+    """
+
+    def of_typed(names: Mapping[str, str]) -> str:
+        return "struct({})".format(", ".join(f"typed.`{name}`" for name in names))
+
+    typed = _with_object(lines, "typed", "body", {**_STATUS, **fields})
+    retried = _with_object(typed, "loose", "IF(typed IS NULL, body, NULL)", _STATUS)
+    saved = F.from_json(F.expr("IF(loose IS NULL, NULL, body)"), ddl(fields), _STRICT_JSON)
+    return retried.select(
         *lines.columns,
-        f"IF(head IS NULL, NULL, {said_ok}) AS ok",
-        "IF(schema_of_variant(head.error) = 'STRING', CAST(head.error AS STRING), NULL) AS error",
-        f"CASE WHEN head IS NULL THEN 'unreadable' WHEN NOT {said_ok} THEN 'not_ok' END AS reason",
-    )
+        F.expr(f"IF(typed IS NULL, loose, {of_typed(_STATUS)}) AS head"),
+        F.explode(F.array(F.when(F.expr("typed IS NULL"), saved).otherwise(F.expr(of_typed(fields))))).alias("payload"),
+    ).selectExpr(*lines.columns, *_verdict("head"), "payload")
 
 
-def parse_pages(checked: DataFrame, endpoint: Endpoint, export_id: int = 0) -> DataFrame:
-    """One endpoint's checked lines as pages with its declared schema and their `line_id`.
+def parse_pages(lines: DataFrame, endpoint: Endpoint, export_id: int = 0, carry: Sequence[str] = ()) -> DataFrame:
+    """One endpoint's lines as pages with its declared schema and their `line_id`.
 
     A bad line becomes a failed page without a payload, whose `error` falls back on the reason.
     A line without a `fetch_seq` fails too: it could be neither ordered nor told from its
     copies. A field of the wrong JSON type reads as null, and so does what a line does not record
-    about its request, such as its time.
+    about its request, such as its time. `carry` adds SQL expressions over a line and its verdict.
     """
     fields = {name: kind for name, kind in {**endpoint.request, **endpoint.body}.items() if name != endpoint.subject}
-    body = F.from_json(F.expr("IF(ok, body, NULL)"), ddl(fields), _STRICT_JSON)
     values = {
-        **{name: f"`{name}`" for name in ("fetch_seq", *fields)},
+        **{name: f"IF(ok, payload.`{name}`, NULL)" for name in fields},
+        "fetch_seq": "fetch_seq",
         "export_id": str(export_id),
         "ok": "IF(ok, fetch_seq IS NOT NULL, ok)",
         "error": "coalesce(error, reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))",
         endpoint.subject: "request_id",
     }
-    return with_line_id(checked).select("*", F.inline(F.array(body))).selectExpr(
+    return _check_and_parse(with_line_id(lines), fields).selectExpr(
         *(
             f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`"
             for name, kind in endpoint.pages.columns.items()
         ),
         "line_id",
+        *carry,
     )
 
 
 def endpoint_pages(lines: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The pages of one endpoint among the lines of all, as a table or as a stream."""
-    return parse_pages(check_lines(lines.where(f"folder = '{endpoint.name}'")), endpoint)
+    return parse_pages(lines.where(f"folder = '{endpoint.name}'"), endpoint)
 
 
 def read_pages(spark: SparkSession, landing: str, endpoint: Endpoint) -> DataFrame:
     """Every landed response of an endpoint, failed ones included, as one table."""
-    return parse_pages(check_lines(read_lines(spark, landing, endpoint)), endpoint)
+    return parse_pages(read_lines(spark, landing, endpoint), endpoint)

@@ -14,18 +14,21 @@ from chatmart.session import run_together
 from chatmart.sources.landing import check_lines, land_lines, parse_pages, read_lines, with_line_id
 from chatmart.sources.tables import Table
 
+# A line without a `fetch_seq` is bad too: it cannot be told from its copies.
+_REASON = "coalesce(reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))"
+
 
 def _judge(lines: DataFrame) -> DataFrame:
-    """Check the lines. One without a `fetch_seq` is bad too: it cannot be told from its copies."""
-    reason = F.expr("coalesce(reason, IF(fetch_seq IS NULL, 'no_fetch_seq', NULL))")
-    return check_lines(with_line_id(lines)).withColumn("reason", reason)
+    return check_lines(with_line_id(lines)).withColumn("reason", F.expr(_REASON))
 
 
 def read_good_pages(landing: str, endpoint: Endpoint, quarantine: Table) -> DataFrame:
     """The pages of an endpoint's good lines. The bad ones go to the quarantine with their reason."""
-    checked = stage(_judge(read_lines(quarantine.spark, landing, endpoint)))
-    quarantine.append_absent(checked.where("reason IS NOT NULL"))
-    return parse_pages(checked.where("reason IS NULL"), endpoint)
+    record = ", ".join(f"{_REASON} AS reason" if name == "reason" else name for name in QUARANTINE.columns)
+    rejected = f"IF({_REASON} IS NULL, NULL, struct({record})) AS rejected"
+    pages = stage(parse_pages(read_lines(quarantine.spark, landing, endpoint), endpoint, carry=[rejected]))
+    quarantine.append_absent(pages.where("rejected IS NOT NULL").select("rejected.*"))
+    return pages.where("ok").drop("rejected")
 
 
 def quarantine_lines(lines: DataFrame, quarantine: Table, landing: str) -> None:
@@ -57,7 +60,7 @@ def route_lines(lines: DataFrame, root: str) -> None:
 
     def route(endpoint: Endpoint) -> None:
         good = checked.where(f"reason IS NULL AND folder = '{endpoint.name}'")
-        append(endpoint.pages, parse_pages(good, endpoint))
+        append(endpoint.pages, parse_pages(good.drop("ok", "error", "reason"), endpoint))
 
     run_together(
         spark,

@@ -37,6 +37,24 @@ def test_verdicts(spark):
     )
     assert rows_of(check_lines(frame(spark, "body string", [row[:1] for row in expected]))) == expected
 
+    lines = frame(spark, schemas.LANDED_LINES, [(n, "members", None, row[0]) for n, row in enumerate(expected)])
+    assert rows_of(endpoint_pages(lines, schemas.MEMBER_LIST), "fetch_seq", "ok", "error") == bag(
+        *((n, ok, error or reason) for n, (_, ok, error, reason) in enumerate(expected))
+    )
+
+
+def test_a_wrong_type_costs_one_field_and_a_failure_the_whole_payload(spark):
+    # Made-up bodies, all but the first faulty on purpose.
+    bodies = [
+        '{"ok":true,"has_more":true,"messages":[{"ts":"1"}]}',
+        '{"ok":true,"has_more":"yes","messages":[{"ts":"1"}]}',
+        '{"ok":false,"has_more":true,"messages":[{"ts":"1"}]}',
+        '{"ok":true,"has_more":tru,"messages":[{"ts":"1"}]}',
+    ]
+    lines = frame(spark, schemas.LANDED_LINES, [(n, "history", "C1", body) for n, body in enumerate(bodies)])
+    pages = endpoint_pages(lines, schemas.HISTORY).selectExpr("fetch_seq", "ok", "has_more", "messages[0].ts")
+    assert rows_of(pages) == bag((0, True, True, "1"), (1, True, None, "1"), (2, False, None, None), (3, *[None] * 3))
+
 
 def test_wrapped_lines_come_back_verbatim(spark, tmp_path):
     lines = [(1, "history", "C/1", '{"a":\n"新\0'), (2, "history", None, None), (3, "history", "", "")]
