@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from chatmart.llm.running import with_totals_before
 from chatmart.operators.joins import lookup
+from chatmart.operators.numbering import number_rows
 from chatmart.scratch import stage
 
-# No task gathers more of one conversation than this range of turn numbers.
+# No more turns of one conversation are gathered in a row, however they are numbered.
 TURNS_PER_PART = 4096
 
+_ORDER = ("unnumbered", "turn", "role", "digest")
 _LANES = ("low", "high")
 
 
@@ -44,19 +46,20 @@ def format_chats(
 
     Returns `conv_id`, `part`, `n_copies`, `n_turns`, `text` and `trained_spans`: the ranges of code
     points, from 0 and without their end, that hold the trained role's texts with their `after_text`.
-    `n_copies` counts the equal conversations. One whose turn numbers pass a multiple of
-    `turns_per_part` continues in another row, and its parts, from 0, add up to its whole rendering.
+    `n_copies` counts the equal conversations. One of more than `turns_per_part` turns continues in
+    another row, and its parts, from 0, add up to its whole rendering. An empty table gives no rows.
     """
-    tidy = _tidy(turns, turns_per_part)
-    order = ["unnumbered", "turn", "role", "digest"]
-    steps = stage(tidy.select("conv_id", "chunk", *order).distinct())
-    numbered = stage(with_totals_before(steps, {"position": F.lit(1)}, ["conv_id"], ["chunk"], order))
-    parts = lookup(steps.select("conv_id", "chunk").distinct(), _maximal(numbered), "conv_id", "inner").withColumn(
-        "part", F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY chunk) - 1")
+    tidy = _tidy(turns)
+    numbered = _number(tidy, turns_per_part)
+    # Most turns are in part 0 and need no partner. The others are staged, so the planner knows their size.
+    later = stage(numbered.where("part > 0").drop("position"))
+    gathered = (
+        lookup(tidy, later, ["conv_id", *_ORDER])
+        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns"))
     )
-    in_order = F.sort_array(F.collect_set(F.struct(*order, "text")))
-    gathered = tidy.groupBy("conv_id", "chunk").agg(in_order.alias("turns"))
-    return gathered.join(parts, ["conv_id", "chunk"]).select(
+    kept = lookup(numbered.select("conv_id", "part").distinct(), _maximal(numbered), "conv_id", "inner")
+    return gathered.join(kept, ["conv_id", "part"]).select(
         "conv_id",
         "part",
         "n_copies",
@@ -66,19 +69,28 @@ def format_chats(
     )
 
 
-def _tidy(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns without nulls, each with a digest and its chunk. Unnumbered ones join the last chunk."""
-    filled = turns.where("conv_id IS NOT NULL").selectExpr(
+def _tidy(turns: DataFrame) -> DataFrame:
+    """The turns without nulls, each with a digest of its text."""
+    return turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"turn div {turns_per_part} AS chunk",
         "turn IS NULL AS unnumbered",
         "coalesce(turn, 0) AS turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
+        "unhex(sha2(coalesce(text, ''), 256)) AS digest",
     )
-    last_chunks = filled.where("chunk > 0").groupBy("conv_id").agg(F.expr("max(chunk) AS chunk"))
-    appended = lookup(filled.where("unnumbered").drop("chunk"), last_chunks, "conv_id").fillna({"chunk": 0})
-    return filled.where("NOT unnumbered").unionByName(appended).withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def _number(tidy: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn, without its text, with its `position` from 0 and its `part`.
+
+    The turns are sorted in ranges, so a conversation spreads over many tasks even if all its turns tie.
+    """
+    keys = ["conv_id", *_ORDER]
+    ranked = number_rows(tidy.select(*keys).distinct(), keys, "place")
+    openings = ranked.groupBy("conv_id").agg(F.expr("min(place) AS opening"))
+    positions = lookup(ranked, openings, "conv_id").selectExpr(*keys, "place - opening AS position")
+    return stage(positions.withColumn("part", F.expr(f"CAST(position div {turns_per_part} AS INT)")))
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     terms = {
         lane: F.xxhash64(F.lit(lane), "position", "role", "digest").cast("decimal(20, 0)") for lane in _LANES
     }
-    proper_prefixes = with_totals_before(numbered, terms, ["conv_id"], ["chunk"], ["position"])
+    proper_prefixes = with_totals_before(numbered, terms, ["conv_id"], ["part"], ["position"])
     wholes = numbered.groupBy("conv_id").agg(*(F.sum(term).alias(lane) for lane, term in terms.items()))
     return (
         wholes.groupBy(*_LANES)

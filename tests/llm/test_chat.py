@@ -16,7 +16,7 @@ PLAIN = ChatTemplate(before_role="[", before_text="]", after_text=";")
 
 
 def table(spark, rows):
-    clashing = dict.fromkeys(("chunk", "digest", "position", "part", "low", "n_turns"), F.lit("extra"))
+    clashing = dict.fromkeys(("place", "opening", "digest", "position", "part", "low", "n_turns"), F.lit("extra"))
     return frame(spark, TURNS, rows).withColumns(clashing)
 
 
@@ -73,10 +73,20 @@ def test_random_chats_equal_a_comparison_of_all_pairs(spark, turns_per_part):
     }
     found = {}
     for row in sorted(format_chats(table(spark, rows), PLAIN, turns_per_part).collect()):
-        assert row.n_turns <= turns_per_part + 1
+        assert row.n_turns <= turns_per_part
         found[row.conv_id, row.n_copies] = found.get((row.conv_id, row.n_copies), "") + row.text
     assert found == expected
 
 
+def test_parts_are_full_and_bounded_however_the_turns_are_numbered(spark):
+    numberings = {1: [None] * 25, 2: [7] * 25, 3: [n * 10**15 for n in range(25)], 4: [-(2**63), 0, 2**63 - 1]}
+    rows = [(c, turn, "user", f"{c}.{n}") for c, turns in numberings.items() for n, turn in enumerate(turns)]
+    parts = sorted(format_chats(table(spark, rows), PLAIN, turns_per_part=10).collect())
+    sizes = [(c, part, size) for c in (1, 2, 3) for part, size in enumerate((10, 10, 5))]
+    assert [(row.conv_id, row.part, row.n_turns) for row in parts] == [*sizes, (4, 0, 3)]
+    wholes = {row.conv_id: row.text for row in format_chats(table(spark, rows), PLAIN).collect()}
+    assert wholes == {c: "".join(row.text for row in parts if row.conv_id == c) for c in numberings}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_chats(table(spark, [])).collect() == []
