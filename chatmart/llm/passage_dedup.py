@@ -19,6 +19,7 @@ from chatmart.llm.documents import Columns, attach, doc_id, document_key, expand
 from chatmart.llm.sieve import likely_in
 from chatmart.llm.sparse_suffixes import LAST_ID, MATCHES, SUFFIXES, Minimisers, PassageRules, match_suffixes
 from chatmart.llm.words import Texts, blocks, list_array, segment_sums
+from chatmart.operators.joins import lookup
 from chatmart.scratch import stage, stage_result
 
 _SPANS = "array<struct<start: long, stop: long>>"
@@ -110,7 +111,7 @@ def _across_slices(windows: DataFrame) -> DataFrame:
         .agg(F.expr(f"min({document}) AS earliest"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    return windows.join(firsts, "window").where(f"{document} != earliest").select(*windows.columns)
+    return lookup(windows, firsts, "window", "inner").where(f"{document} != earliest").select(*windows.columns)
 
 
 def _cut_batches(batches: Iterator[pa.StructArray]) -> Iterator[Columns]:
