@@ -6,6 +6,7 @@ the algorithms go, so a lost executor costs a few passes at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -13,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmart.operators.joins import lookup
+from chatmart.operators.joins import lookup, mark_candidates
+from chatmart.operators.links import Links
 from chatmart.scratch import checkpoint, stage
 
 _STEPS_PER_BLEND = 10
 _MAX_BLENDS = 100
 _MAX_LAYERS_IN_PLAN = 16
-_PASSES_IN_PLAN = 3
+_FEW_RESTLESS = 0.05
 _PASSES_IN_STEP = 15
 _MAX_PASSES = 600
 
@@ -154,13 +156,15 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, layers)
 
 
-def heaviest_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def heaviest_label(
+    edges: DataFrame, labels: DataFrame, send: Callable[[DataFrame, DataFrame], DataFrame] = _send
+) -> DataFrame:
     """The `label` that reaches each target `node` with the most `weight`; the least one on a tie.
 
-    `own` is the label that reaches it along a loop, if it has one.
+    `own` is the label that reaches it along a loop, if it has one. `send` joins edges and labels.
     """
     return (
-        _send(edges, labels)
+        send(edges, labels)
         .groupBy("target", "label")
         .agg(F.expr("sum(weight) AS weight"), F.expr("bool_or(source = target) AS is_own"))
         .groupBy(F.expr("target AS node"))
@@ -174,17 +178,26 @@ def propagate_labels(edges: DataFrame) -> DataFrame:
     `edges` must hold each edge both ways. A node's own label counts as much as its strongest edge,
     which keeps two nodes from swapping labels for ever. Two whole sides still could, so in late passes
     only a half of the nodes, chosen by a hash, may change. The result is deterministic.
+
+    Once few nodes want to change, only their neighbours count the labels again, so the many late
+    passes of a large graph cost little.
     """
     loops = edges.groupBy("source").agg(F.expr("source AS target"), F.expr("max(weight) AS weight"))
-    links = stage(edges.unionByName(loops))
-    labels = links.where("source = target").selectExpr("source AS node", "source AS label")
-    for done in range(1, _MAX_PASSES + 1):
-        waits = f"{done} > {_PASSES_IN_STEP} AND xxhash64({done}, node) % 2 = 0"
-        labels = heaviest_label(links, labels).selectExpr(
-            "node", f"IF({waits}, own, label) AS label", "label != own AS restless"
-        )
-        if done % _PASSES_IN_PLAN == 0:
-            labels = stage(labels)
-            if labels.where("restless").isEmpty():
-                return labels.drop("restless")
+    with Links(edges.unionByName(loops)) as links:
+        labels, counted = links.nodes.selectExpr("node", "node AS label"), links.edges
+        for done in range(1, _MAX_PASSES + 1):
+            labels = heaviest_label(counted, labels, links.send).withColumn("restless", F.expr("label != own"))
+            if done > _PASSES_IN_STEP:
+                unless_waiting = F.expr(f"IF(xxhash64({done}, name) % 2 = 0, own, label)")
+                labels = links.with_name(labels, "node", "name").withColumn("label", unless_waiting)
+            labels = stage(labels.select("node", "label", "restless"))
+            restless = labels.where("restless").select("node")
+            if not (restless_count := restless.count()):
+                named = links.with_name(links.with_name(labels, "label", "label_name"), "node", "name")
+                return stage(named.selectExpr("name AS node", "label_name AS label"))
+            counted = links.edges
+            if restless_count < _FEW_RESTLESS * links.node_count:
+                # Any other node hears only its own label, which it would have kept anyway.
+                stirred = links.send(counted, restless)
+                counted = mark_candidates(counted, stirred, "target").where("is_candidate OR source = target")
     raise RuntimeError(f"the labels did not settle in {_MAX_PASSES} passes")

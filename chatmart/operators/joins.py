@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 SALTS = 32
 
+# A Bloom filter of at most 16 MB of bits. With 20 million keys it lets about one in 20 others pass.
+_FILTER_BLOCKS = 1 << 19
+_BLOCK_WORDS = 4
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -37,6 +41,26 @@ def lookup(
     )
 
 
+def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Add `is_candidate` without shuffling `rows`: true for each key in `wanted`, and for a few others.
+
+    Only a Bloom filter of bounded size is broadcast. More keys make for more candidates, but none
+    is ever missed, so an exact step on the candidates alone gives the exact result.
+    """
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in _names(keys)))
+    block = F.pmod(F.shiftright(key_hash, 32), F.lit(_FILTER_BLOCKS))
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BLOCK_WORDS))
+    bits = {f"_word{n}": F.call_function("shiftleft", F.expr("1L"), place) for n, place in enumerate(places)}
+    blocks = wanted.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    all_set = F.least(*(F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    return (
+        rows.withColumn("_block", block)
+        .join(F.broadcast(blocks), "_block", "left")
+        .select(*rows.columns, all_set.alias("is_candidate"))
+    )
+
+
 def fan_out(
     rows: DataFrame,
     partners: DataFrame,

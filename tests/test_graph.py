@@ -4,9 +4,11 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatmart.network.queries import member_communities, member_influence
 from chatmart.operators import graph
+from chatmart.operators.links import Links
 from tests.support import bag, connect, frame, page, rows_of, write_dataset
 
 
@@ -87,6 +89,31 @@ def test_labels_are_passed_on_until_none_changes(spark):
         assert own == min(votes, key=lambda label: (-votes[label], label))
 
 
+def test_settled_nodes_do_not_count_their_labels_again(spark, monkeypatch):
+    teams = [(first + a, first + b, 1) for first in range(10, 210, 10) for a, b in combinations(range(10), 2)]
+    chain = [(n, n + 1, 1) for n in range(3)]
+    edges = graph.both_ways(frame(spark, "source int, target int, weight int", teams + chain))
+    counted, heaviest_label = [], graph.heaviest_label
+
+    def count_edges(links, *others):
+        counted.append(links.where("source != target").count())
+        return heaviest_label(links, *others)
+
+    monkeypatch.setattr(graph, "heaviest_label", count_edges)
+    assert dict(graph.propagate_labels(edges).collect()) == {n: n // 10 * 10 for n in [*range(4), *range(10, 210)]}
+    assert counted[0] == 2 * len(teams + chain) and counted[-1] <= 2 * len(chain)
+
+
+def test_a_hub_is_spread_over_partitions_and_reaches_each_neighbour_once(spark):
+    pairs = [("hub", f"n{n}") for n in range(200)]
+    edges = graph.both_ways(frame(spark, "source string, target string", pairs))
+    with Links(edges, links_per_part=10) as links:
+        sent = links.with_name(links.send(links.edges, links.nodes), "target", "receiver")
+        assert rows_of(sent, "name", "receiver") == rows_of(edges)
+        assert links.edges.where("source = 1").select(F.spark_partition_id()).distinct().count() > 1
+    assert not links.edges.storageLevel.useMemory
+
+
 def test_communities_are_found_and_matched_with_groups(spark, tmp_path):
     # Made-up teams: one reacts to each other, one mentions each other, and one mention links them.
     reacting, mentioning = ["A1", "A2", "A3", "A4"], ["B1", "B2", "B3"]

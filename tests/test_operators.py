@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 
 from chatmart.operators.flatten import channel_stars, message_stars
-from chatmart.operators.joins import fan_out, lookup
+from chatmart.operators.joins import fan_out, lookup, mark_candidates
 from chatmart.operators.messages import history_window, search_messages
 from chatmart.operators.numbering import number_rows
 from chatmart.operators.responses import split_responses
@@ -158,3 +158,13 @@ def test_twice_the_channels_make_about_twice_the_pairs_despite_bots_in_all_of_th
         return candidate_pairs(frame(spark, "channel int, member int", members), 5).count()
 
     assert pairs(2_000) < 2.5 * pairs(1_000) < 2_000**2 / 4
+
+
+def test_candidates_include_every_wanted_key_and_few_others(split_session):
+    rows = frame(split_session, "k bigint", zip([None, *range(20_000)]))
+    wanted = {None, *range(0, 20_000, 4)}
+    marked = mark_candidates(rows, frame(split_session, "k int", zip([*wanted] * 2)), "k").collect()
+
+    candidates = {row.k for row in marked if row.is_candidate}
+    assert len(marked) == 20_001 and wanted <= candidates and len(candidates - wanted) < 20
+    assert rows_of(mark_candidates(rows, rows.limit(0), "k"), "is_candidate") == {(False,): 20_001}
