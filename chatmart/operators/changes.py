@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmart.operators.flatten import explode_reactions
-from chatmart.operators.joins import lookup
+from chatmart.operators.joins import lookup, mark_candidates
 from chatmart.operators.merge import absent_from
 from chatmart.operators.messages import with_month
 from chatmart.operators.numbering import number_rows
@@ -74,12 +76,19 @@ def with_message_id(numbered: DataFrame, last_id: int) -> DataFrame:
     return numbered.withColumn("message_id", message_id).drop("place")
 
 
-def upsert_messages(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored messages with the changed ones replaced and the new ones added."""
+def upsert_messages(
+    stored: DataFrame, changes: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The stored messages with the changed ones replaced and the new ones added.
+
+    Stored rows that are certainly not replaced stay in their partitions. All others pass through `arrange`.
+    """
     pending = changes.where("is_newer")
     replaced = pending.where("action != 'inserted'").select("message_id")
-    kept = stored.join(replaced, "message_id", "left_anti")
-    return kept.unionByName(pending.select(*stored.columns))
+    marked = mark_candidates(stored, replaced, "message_id")
+    untouched = marked.where("NOT is_candidate").select(*stored.columns)
+    kept = marked.where("is_candidate").join(replaced, "message_id", "left_anti").select(*stored.columns)
+    return untouched.unionByName(arrange(kept.unionByName(pending.select(*stored.columns))))
 
 
 def new_reactions(copies: DataFrame, changes: DataFrame, stored: DataFrame) -> DataFrame:

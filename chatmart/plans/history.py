@@ -7,7 +7,7 @@ and both merges are idempotent. A load that stops anywhere can simply be run aga
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from chatmart.audits.coverage import landed_until
 from chatmart.functions.epochs import Epoch, in_window, is_valid_epoch, months_between
 from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
+from chatmart.operators.joins import mark_candidates
 from chatmart.operators.messages import repair_text, with_month
 from chatmart.operators.responses import scope_to_known, succeeded
 from chatmart.plans.failures import report_failures
@@ -31,7 +32,7 @@ class HistoryMerge:
 
     Only the good pages of known channels count; failed pages and faulty messages are reported
     right away. A `window` (oldest, latest) and `select` may narrow the messages that are merged.
-    Only the stored folders that they can touch are opened.
+    Only the stored folders that they can touch are opened, and only the rows that they may match are shuffled.
 
     `changes` then has a row for each merged message, with its `action`. The inserted ones get
     the ids that follow `last_stored_id`.
@@ -46,9 +47,13 @@ class HistoryMerge:
     ):
         self.warehouse, self.pages = warehouse, pages
         warehouse.recover(schemas.MESSAGES, schemas.REACTIONS, schemas.LAST_MESSAGE_ID)
-        good = scope_to_known(succeeded(pages), warehouse.channels, "channel_id")
+        known = partial(scope_to_known, dimension=warehouse.channels, key="channel_id")
+        good = known(succeeded(pages))
         timely = in_window(*window) if window else is_valid_epoch()
-        accepted, faults = repair_text(flatten_messages(good, ["text"]))
+        accepted, _ = repair_text(flatten_messages(good, ["text"]))
+        # Faults and folders are few, so they meet the channels afterwards and no page is shuffled for them.
+        _, faults = repair_text(flatten_messages(succeeded(pages), ["text"]))
+        landed = flatten_messages(succeeded(pages), [])
         self._reacted = select(flatten_messages(good, ["reactions"]).where(timely))
 
         self._messages = warehouse.table(schemas.MESSAGES)
@@ -58,16 +63,17 @@ class HistoryMerge:
             if window:
                 stored = self._messages.read(months_between(*window))
             else:
-                touched = with_month(flatten_messages(good, [])).select(folder).distinct()
+                touched = known(with_month(landed).select("channel_id", folder).distinct()).select("folder").distinct()
                 stored = self._messages.read_folders([row.folder for row in touched.collect()])
-            return changes.message_changes(select(accepted.where(timely)), stored.where(timely))
+            stored = mark_candidates(stored.where(timely), landed.where(timely), schemas.MESSAGE_KEY)
+            return changes.message_changes(select(accepted.where(timely)), stored.where("is_candidate"))
 
         numbered, self.last_stored_id, self.any_page_failed, _ = run_together(
             warehouse.spark,
             compare,
             warehouse.last_message_id,
             lambda: report_failures(warehouse, schemas.HISTORY, pages),
-            lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(faults),
+            lambda: warehouse.table(schemas.MESSAGE_FAULTS).append_absent(known(faults)),
         )
         self.changes = changes.with_message_id(numbered, self.last_stored_id)
         self._folders = (
@@ -90,7 +96,7 @@ class HistoryMerge:
         if inserted := sum(row.inserted for row in self._folders):
             self.warehouse.reserve_message_ids(self.last_stored_id + inserted)
         rewritten = [row.folder for row in self._folders if row.overwritten]
-        self._messages.merge(lambda stored: changes.upsert_messages(stored, self.changes), rewritten)
+        self._messages.merge(partial(changes.upsert_messages, changes=self.changes), rewritten)
 
     def write_reactions(self) -> None:
         """Append the new reactions. Their messages must have been written."""

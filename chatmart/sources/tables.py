@@ -27,6 +27,14 @@ WHOLE = "part"
 # How the folder begins in which Spark writes partitions aside, and its mark once all are written.
 _ASIDE = ".spark-staging-"
 _COMPLETE = "_SUCCESS"
+# A merge compacts the folders that it rewrites once they have more small files than this on average.
+_SMALL_FILES_PER_FOLDER = 4
+_SMALL_FILE_BYTES = 2 << 20
+
+
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, which suits texts better than Spark's default, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
 
 
 def write_table(
@@ -69,6 +77,12 @@ def in_months(months: Iterable[int]) -> Column:
     return _among(MONTH, months)
 
 
+def _small_files(scan: DataFrame) -> int:
+    if not scan.inputFiles():
+        return 0
+    return scan.where(f"_metadata.file_size < {_SMALL_FILE_BYTES}").select("_metadata.file_path").distinct().count()
+
+
 class Table:
     """One table below a root folder, always read with its declared schema.
 
@@ -135,15 +149,18 @@ class Table:
         self._swap(rows)
         self._on_change(self)
 
-    def merge(self, change: Callable[[DataFrame], DataFrame], folders: Collection[int]) -> None:
+    def merge(self, change: Callable[..., DataFrame], folders: Collection[int]) -> None:
         """Rewrite `folders` with what `change` makes of their rows, which must leave none empty.
 
-        Rows that it adds for other folders are appended to those.
+        Rows that it adds for other folders are appended to those. `change` may be given a function
+        `arrange` for the rows that it adds or moves; the rest then goes from file to file without a shuffle.
         """
-        changed, added = change(self.read_folders(folders)), change(self.read_folders(()))
+        stored, added = self.read_folders(folders), change(self.read_folders(()))
+        is_tidy = _small_files(stored) <= _SMALL_FILES_PER_FOLDER * len(folders)
+        changed = change(stored, arrange=self._arrange) if is_tidy else change(stored)
         writes = [lambda: self._write(added.where(~self.in_folders(folders)), "append")]
         if folders:
-            writes.append(lambda: self._swap(changed.where(self.in_folders(folders))))
+            writes.append(lambda: self._swap(changed.where(self.in_folders(folders)), is_arranged=is_tidy))
         run_together(self.spark, *writes)
         self._on_change(self)
 
@@ -207,17 +224,22 @@ class Table:
             return no_rows(self.spark, self._columns)
         return self.spark.read.schema(ddl(self._columns)).option("basePath", base).parquet(*paths)
 
-    def _swap(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns({name: F.expr(value) for name, value in self._levels.items()})
+        return placed.hint("rebalance", *self._levels).select(*rows.columns)
+
+    def _swap(self, rows: DataFrame, is_arranged: bool = False) -> None:
+        self._write(rows, "overwrite", is_arranged, partitionOverwriteMode="dynamic")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, is_arranged: bool = False, **options: str) -> None:
         declared = [f"CAST(`{name}` AS {kind})" for name, kind in self.spec.columns.items()]
         rows = rows.selectExpr(*declared, *(f"{value} AS {name}" for name, value in self._levels.items()))
-        if self.spec.monthly:
+        if self.spec.monthly and not is_arranged:
             # Rebalancing splits a large folder over many tasks and keeps small ones in one file.
             rows = rows.hint("rebalance", *self._levels)
         # Hadoop commits whatever lies in the job attempt's folder, and Spark's jobs all share
         # attempt 0. With a number of its own, a job leaves out what a killed one had written.
         options["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+        options["compression"] = parquet_codec(self.spark)
         write_table(rows, self.path, mode, partition_by=list(self._levels), **options)

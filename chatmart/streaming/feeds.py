@@ -12,7 +12,7 @@ from chatmart import files
 from chatmart.schemas import LANDED_LINES, TableSpec, ddl
 from chatmart.scratch import scratch_folder, scratch_scope
 from chatmart.sources.landing import land_lines, read_wrapped_lines
-from chatmart.sources.tables import write_table
+from chatmart.sources.tables import parquet_codec, write_table
 
 # A backlog is worked off in batches of about this many bytes, each of which commits on its own.
 BYTES_PER_BATCH = 1 << 40
@@ -63,7 +63,7 @@ def backfill(
     if spec is LANDED_LINES:
         land_lines(dealt, outbox, "delivery")
     else:
-        write_table(dealt, outbox, partition_by=["delivery"])
+        write_table(dealt, outbox, partition_by=["delivery"], compression=parquet_codec(spark))
     files.make_folder(spark, inbox)
     for number in range(deliveries):
         name = f"delivery={number}"

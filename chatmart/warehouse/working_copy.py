@@ -38,7 +38,7 @@ class _Uncopied(Table):
             super().append(self.read())
         super().replace_months(rows)
 
-    def merge(self, change: Callable[[DataFrame], DataFrame], folders: Collection[int]) -> None:
+    def merge(self, change: Callable[..., DataFrame], folders: Collection[int]) -> None:
         if self.exists():
             super().merge(change, folders)
         else:

@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatmart import schemas
+from chatmart.operators import changes
 from chatmart.operators.flatten import flatten_messages
-from chatmart.operators.messages import repair_text
+from chatmart.operators.messages import repair_text, with_month
 from chatmart.plans import catch_up, history
 from chatmart.plans.load_log import last_checkpoint
 from chatmart.sources.dataset import Dataset
@@ -140,6 +141,39 @@ def test_refetching_one_channel_over_all_months_leaves_most_files_untouched(spar
     assert (len(before), len(before - data_files(warehouse.root))) == (24, 3)
 
 
+def test_a_merge_shuffles_only_the_stored_messages_that_it_may_change(spark, tmp_path, monkeypatch):
+    messages = [(n, "C1", f"U{n}", JANUARY, "old") for n in range(500)]
+    source = Dataset(spark, write_dataset(tmp_path / "source", messages=messages, channels=[("C1",)]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.import_tables(source, TABLES)
+    shuffled, compare, arrange = [], changes.message_changes, Table._arrange
+
+    def counted(rows):
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(changes, "message_changes", lambda copies, rows: compare(copies, counted(rows)))
+    monkeypatch.setattr(Table, "_arrange", lambda table, rows: arrange(table, counted(rows)))
+    edit = page(1, channel_id="C1", messages=[item(JANUARY, "U7", "new")])
+    history.HistoryMerge(warehouse, pages_of(spark, edit)).write_messages()
+
+    assert shuffled == [1, 1]
+    assert rows_of(warehouse.messages, "message_id", "text") == bag(
+        *((n, "new" if n == 7 else "old") for n in range(500))
+    )
+
+
+def test_a_merge_compacts_a_folder_of_many_small_files(spark, new_warehouse):
+    warehouse = new_warehouse()
+    table = warehouse.table(schemas.MESSAGES)
+    for n in range(20, 25):
+        table.append(with_month(frame(spark, schemas.MESSAGES, [(n, "C1", f"U{n}", JANUARY, "added")])))
+
+    history.HistoryMerge(warehouse, pages_of(spark, PAGES[4])).write_messages()
+    assert len(data_files(Path(table.path, "month_key=201601"))) == 1
+    assert rows_of(table.read([201601]), "text") == {("edited late",): 1, ("added",): 5}
+
+
 def test_a_strict_load_waits_at_a_gap_and_moves_on_once_the_page_lands(spark, new_warehouse):
     warehouse, asked = new_warehouse(), {"channel_id": "C1", "oldest": str(CHECKPOINT)}
     first = page(1, **asked, latest=str(LATEST), has_more=True, messages=[item(AUGUST)])
