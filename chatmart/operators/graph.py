@@ -47,21 +47,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     outgoing = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS outgoing"))
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     # A loop without a share keeps each node in the result and hands it its own earlier scores.
-    links = stage(
+    shares = stage(
         _send(edges, outgoing)
         .selectExpr("source", "target", f"{damping}D * weight / outgoing AS share")
         .union(nodes.selectExpr("node", "node", "NULL"))
     )
-    scores = links.where("share IS NULL").selectExpr("source AS node", "1D AS s0")
-    for _ in range(_MAX_BLENDS):
-        for step in range(1, _STEPS_PER_BLEND + 1):
-            earlier = (F.expr(f"max(IF(share IS NULL, s{k}, NULL)) AS s{k}") for k in range(step))
-            inflow = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
-            scores = _send(links, scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
-        scores, miss = _blend(checkpoint(scores), _STEPS_PER_BLEND)
-        if miss <= tolerance:
-            total = scores.agg(F.sum("s0")).first()[0] or 1.0
-            return scores.selectExpr("node", f"s0 / {total!r}D AS score")
+    with Links(shares) as links:
+        scores = links.nodes.selectExpr("node", "1D AS s0")
+        for _ in range(_MAX_BLENDS):
+            for step in range(1, _STEPS_PER_BLEND + 1):
+                earlier = (F.expr(f"max(IF(share IS NULL, s{k}, NULL)) AS s{k}") for k in range(step))
+                inflow = F.expr(f"1 + coalesce(sum(share * s{step - 1}), 0) AS s{step}")
+                scores = links.send(links.edges, scores).groupBy(F.expr("target AS node")).agg(*earlier, inflow)
+            scores, miss = _blend(checkpoint(scores), _STEPS_PER_BLEND)
+            if miss <= tolerance:
+                total = scores.agg(F.sum("s0")).first()[0] or 1.0
+                return links.with_name(scores, "node", "name").selectExpr("name AS node", f"s0 / {total!r}D AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 

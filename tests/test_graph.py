@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from chatmart.network.queries import member_communities, member_influence
 from chatmart.operators import graph
 from chatmart.operators.links import Links
-from tests.support import bag, connect, frame, page, rows_of, write_dataset
+from tests.support import bag, connect, frame, page, physical_plan, rows_of, write_dataset
 
 
 def solved_page_rank(edges) -> dict:
@@ -40,6 +41,17 @@ def test_page_rank_solves_its_equation(spark, edges):
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), rel=2e-7)
 
 
+def test_the_steps_of_page_rank_shuffle_no_edges(split_session, monkeypatch):
+    plans, checkpoint = [], graph.checkpoint
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    edges = [(1, 2, 1), (1, 3, 2), (2, 3, 1)]
+    scores = graph.page_rank(frame(split_session, "source int, target int, weight int", edges))
+
+    assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), rel=2e-7)
+    joined_in_place = r"SortMergeJoin \[source.*\n(?:.*- (?:Sort|Filter|Project) .*\n)*.*- InMemoryTableScan \[source"
+    assert len(re.findall(joined_in_place, plans[0])) == graph._STEPS_PER_BLEND
+
+
 def test_influence_on_the_supplied_tables(spark, sample_dir):
     folder = sample_dir("sf0.01")
     edges = connect(folder).sql("""
